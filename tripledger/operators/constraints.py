@@ -1,0 +1,30 @@
+"""The constraints of the trip tables. Parquet enforces none of them, so they are counted instead."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripledger.schemas import MAX_TEXT_LENGTH
+
+
+def constraint_violations(rows: DataFrame, primary_key: str) -> DataFrame:
+    """One row per ``column_name`` and ``rule``, with its ``violations`` and the ``num_rows`` audited.
+
+    No column may be null, no string may be too long, and no key may come twice. Only the key check
+    shuffles, and it carries no other column along.
+    """
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    row_rules = [
+        *(_finding(name, "not_null", f"count_if({name} IS NULL)") for name in rows.columns),
+        *(_finding(name, "max_length", f"count_if(length({name}) > {MAX_TEXT_LENGTH})") for name in texts),
+    ]
+    key_rule = _finding(primary_key, "primary_key", f"count(*) - count(DISTINCT {primary_key})")
+    return _audit(rows, row_rules).unionByName(_audit(rows, [key_rule]))
+
+
+def _finding(column_name: str, rule: str, violations: str) -> Column:
+    return F.expr(f"struct('{column_name}' AS column_name, '{rule}' AS rule, {violations} AS violations)")
+
+
+def _audit(rows: DataFrame, findings: list[Column]) -> DataFrame:
+    counted = rows.agg(F.array(*findings).alias("findings"), F.count("*").alias("num_rows"))
+    return counted.select(F.inline("findings"), "num_rows")
