@@ -32,6 +32,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Enough realistic trips for hourly counts to show a pattern."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A small fleet that is dense with ties, gaps and damaged lines."""
@@ -48,3 +54,14 @@ def empty_dir(tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for large tables: nothing is broadcast for being small, and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -82,7 +82,7 @@ def mark_new_legs(trips: DataFrame, legs: DataFrame, rules: Rules = Rules.STANDA
     """
     wanted = (
         "is_new AND (stored IS NULL OR NOT array_contains(stored, leg.leg))"
-        if rules is Rules.STRICT
+        if rules == Rules.STRICT
         else "stored IS NULL"
     )
     marked = with_stored(trips, legs, F.collect_set("leg").alias("stored"))

@@ -6,7 +6,7 @@ unloads at its first stop).
 """
 
 from collections.abc import Sequence
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,7 @@ UNCHECKED_STOP = 1
 LEG_NAMES_AS_WRITTEN = f"filter(json_object_keys(line), name -> {is_leg_name('name')})"
 
 
-class Rules(Enum):
+class Rules(StrEnum):
     """How demanding the checks are.
 
     ``STANDARD`` accepts bare dates, coordinate items of any kind, a repeated leg (the last counts) and
@@ -40,7 +40,7 @@ def error_type(rules: Rules) -> str:
     schema = "NOT fits_format"
     legs = f"size(legs) > {MAX_LEGS} OR legs.leg != sequence(1, size(legs))"
     backward_drive = "departure > get(arrivals, stop)"
-    if rules is Rules.STRICT:
+    if rules == Rules.STRICT:
         schema += " OR has_bare_date OR NOT has_numeric_positions"
         legs += f" OR size({LEG_NAMES_AS_WRITTEN}) > size(legs)"
     else:
@@ -57,7 +57,7 @@ def error_type(rules: Rules) -> str:
 
 def is_good(rules: Rules, verdict: str = "error_type") -> str:
     """SQL that says whether a line with the given error type is accepted."""
-    return f"{verdict} IS NULL" if rules is Rules.STRICT else f"({verdict} IS NULL OR {verdict} = 'loading')"
+    return f"{verdict} IS NULL" if rules == Rules.STRICT else f"({verdict} IS NULL OR {verdict} = 'loading')"
 
 
 def check_lines(lines: DataFrame, rules: Rules = Rules.STANDARD, values: Sequence[str] = ()) -> DataFrame:
