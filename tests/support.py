@@ -46,8 +46,13 @@ def leg(job_id: str, number: int, arrive: float = 60, leave: float = 70, positio
 
 def stop(number: int, **changes) -> dict:
     """The value of a sound ``leg_<number>`` member."""
-    times = {"arrive_time": at(20 * number).isoformat(), "leave_time": at(20 * number + 5).isoformat()}
-    return {**times, "type": "LOAD", "coordinate": [40 + number / 100, 60.5], **changes}
+    return {
+        "arrive_time": at(20 * number).isoformat(),
+        "type": "LOAD",
+        "leave_time": at(20 * number + 5).isoformat(),
+        "coordinate": [40 + number / 100, 60.5],
+        **changes,
+    }
 
 
 def trip(job_id: object = "j", num_legs: int = 2, without: Sequence[str] = (), **changes) -> dict:

@@ -15,6 +15,7 @@ from tripledger.functions.json_values import (
     is_string,
     quoted,
 )
+from tripledger.functions.usual_lines import is_usual
 from tripledger.operators.parsing import select_once, with_members
 from tripledger.operators.validation import LEG_NAMES_AS_WRITTEN, UNCHECKED_STOP, check_lines
 from tripledger.schemas import CARGO_STATES, LEG_MEMBERS, LEG_TYPES, MAX_LEGS, TRIP_MEMBERS
@@ -60,7 +61,7 @@ def format_faults(lines: DataFrame) -> DataFrame:
     ``parent`` is the leg that holds the member, or empty. A JSON value that is not an object gives one
     row with an empty member; a line that is not JSON gives none.
     """
-    parsed = select_once(with_members(lines), ["line_id"], ["is_json", "members"]).where("is_json")
+    parsed = select_once(_parse_suspects(lines), ["line_id"], ["is_json", "members"]).where("is_json")
     kind = f"""CASE
         WHEN parent != '' THEN {_kind_of(LEG_MEMBERS)}
         WHEN {is_leg_name("member")} THEN 'leg'
@@ -88,7 +89,7 @@ def numbering_faults(lines: DataFrame) -> DataFrame:
     written = f"IF(members IS NULL, NULL, {LEG_NAMES_AS_WRITTEN}) AS names"
     numbers = "transform(names, name -> try_cast(substr(name, 5) AS INT))"
     named = (
-        select_once(with_members(lines), ["line_id"], [written])
+        select_once(_parse_suspects(lines), ["line_id"], [written])
         .where("size(names) > 0")
         .selectExpr("*", "size(array_distinct(names)) AS num_legs")
     )
@@ -129,6 +130,11 @@ def timing_faults(lines: DataFrame) -> DataFrame:
     )
 
 
+def _parse_suspects(lines: DataFrame) -> DataFrame:
+    """A line in the usual spelling has no fault of format or numbering, so only the others are parsed."""
+    return with_members(lines.where(f"NOT {is_usual('line')}"))
+
+
 def _kind_of(members: dict[str, str]) -> str:
     cases = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, kind in members.items())
     return f"CASE member {cases} END"

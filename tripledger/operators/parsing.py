@@ -1,13 +1,15 @@
-"""Turn raw lines into typed trips, with one JSON parse per line and no shuffle.
+"""Turn raw lines into typed trips, with at most one JSON parse per line and no shuffle.
 
 Legs are members with open-ended names (``leg_1``, ``leg_2``, ...) and any value may be of the wrong
-type, so a line is parsed into a ``VARIANT`` rather than against a fixed schema.
+type, so a line is parsed into a ``VARIANT`` rather than against a fixed schema. Lines in the usual
+spelling skip that; see ``tripledger.functions.usual_lines``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tripledger.functions import usual_lines
 from tripledger.functions.json_values import (
     as_array,
     as_number,
@@ -78,18 +80,29 @@ _ARRIVALS = f"""concat(
     transform(typed_legs, leg -> {instant("leg.arrive_time", "leg.arrive_offset")}),
     array({instant("end_time", "end_offset")}))"""
 
+# What follows from the values of a usual line, whose times are all in UTC.
+_USUAL_FINDINGS = {
+    "is_json": "true",
+    "departures": "concat(array(start_time), legs.leave_time)",
+    "arrivals": "concat(legs.arrive_time, array(end_time))",
+    "fits_format": "true",
+    "has_bare_date": "false",
+    "has_numeric_positions": "true",
+}
 
-def with_members(lines: DataFrame) -> DataFrame:
-    """Parse the ``line`` column.
+
+def with_members(lines: DataFrame, only_if: str = "true") -> DataFrame:
+    """Parse the ``line`` column, in the rows for which the SQL condition ``only_if`` holds.
 
     Adds ``is_json`` (the line is exactly one standard JSON value) and ``members`` (a map from name to
     value if that value is an object, else null). Of repeated members the last counts; this needs the
     session setting ``spark.sql.variant.allowDuplicateKeys``, which is switched on here.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = f"IF({only_if} AND is_valid_utf8(line), try_parse_json({_WRAPPED_LINE}), NULL)"
     return (
-        lines.selectExpr("*", f"IF(is_valid_utf8(line), try_parse_json({_WRAPPED_LINE}), NULL) AS wrapped")
-        .selectExpr("*", "try_variant_get(wrapped, '$[1]', 'bigint') <=> xxhash64(line) AS is_json")
+        lines.selectExpr("*", f"{wrapped} AS wrapped")
+        .selectExpr("*", "(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(line)) IS TRUE AS is_json")
         .selectExpr(
             "* EXCEPT (wrapped)",
             "IF(is_json, try_variant_get(wrapped, '$[0]', 'map<string, variant>'), NULL) AS members",
@@ -108,9 +121,27 @@ def with_trip(lines: DataFrame) -> DataFrame:
     - ``fits_format``: the line has exactly the members of a trip, with values of the right kinds;
     - ``has_bare_date`` and ``has_numeric_positions``: the two things that ``fits_format`` leaves open.
     """
-    texts = with_members(lines).selectExpr(
-        "*", *_terminal_texts("start"), *_terminal_texts("end"), f"{_LEG_TEXTS} AS leg_texts"
-    )
+    cut = lines.selectExpr("*", f"{usual_lines.cut('line')} AS pieces")
+    parsed = _members_as_trip(with_members(cut, only_if="pieces IS NULL"))
+    return _where_usual(_where_usual(parsed, usual_lines.trip_values("pieces")), _USUAL_FINDINGS).drop("pieces")
+
+
+def select_once(parsed: DataFrame, plain: Sequence[str], computed: Sequence[str]) -> DataFrame:
+    """Select ``plain`` columns and ``computed`` SQL expressions, evaluating the latter once per row.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, which would
+    parse a line again for every column that the filter names. Nothing is pushed below a generator's output.
+    """
+    return parsed.selectExpr(*plain, f"inline(array(struct({', '.join(computed)})))")
+
+
+def _where_usual(parsed: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    chosen = (f"IF(pieces IS NULL, {name}, {value}) AS {name}" for name, value in values.items())
+    return parsed.selectExpr(f"* EXCEPT ({', '.join(values)})", *chosen)
+
+
+def _members_as_trip(parsed: DataFrame) -> DataFrame:
+    texts = parsed.selectExpr("*", *_terminal_texts("start"), *_terminal_texts("end"), f"{_LEG_TEXTS} AS leg_texts")
     typed = texts.selectExpr(
         "* EXCEPT (members, start_text, start_items, end_text, end_items, leg_texts)",
         *(f"{as_string(_member(name))} AS {name}" for name in ("job_id", "driver_id")),
@@ -131,15 +162,6 @@ def with_trip(lines: DataFrame) -> DataFrame:
     )
 
 
-def select_once(parsed: DataFrame, plain: Sequence[str], computed: Sequence[str]) -> DataFrame:
-    """Select ``plain`` columns and ``computed`` SQL expressions, evaluating the latter once per row.
-
-    Spark pushes a filter below a projection by copying the projection's expressions into it, which would
-    parse a line again for every column that the filter names. Nothing is pushed below a generator's output.
-    """
-    return parsed.selectExpr(*plain, f"inline(array(struct({', '.join(computed)})))")
-
-
 def _member(name: str) -> str:
     return f"members['{name}']"
 
