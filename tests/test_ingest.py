@@ -95,9 +95,9 @@ def test_a_restart_completes_a_run_that_stopped_in_the_middle_of_any_write(site,
     append = Table.append
 
     def write_and_fail(table, rows, batch):
-        if not table.location.endswith(f"/{store}.parquet"):
+        if not table.location.endswith(f"/{store}"):
             return append(table, rows, batch)
-        rows.limit(1).write.parquet(table.batch_folder(batch))
+        rows.limit(1).write.parquet(f"{table.location}/_draft-of-a-killed-process")
         raise OSError("disk full")
 
     site.land("a.txt", *MIXED_BATCH)
@@ -157,7 +157,7 @@ def test_a_first_run_on_only_bad_lines_creates_empty_tables_and_cleans_up(spark,
     warehouse = site.run(history_dir=None)
     for table, schema in zip(warehouse.trip_tables(), (JOBS, LEGS), strict=True):
         assert table.batches() == ["schema"]
-        assert spark.read.parquet(*table.parts()).schema == schema
+        assert spark.read.parquet(table.location).drop("batch").schema == schema
     assert driver_report(spark, warehouse.table_dir).isEmpty()
     assert set(scratch.iterdir()) == before
 

@@ -38,8 +38,10 @@ def test_quantiles_are_exact_whichever_groups_count_as_large(spark, max_gathered
     assert found.keys() == groups.keys()
     for key, values in groups.items():
         present = [value for value in values if value is not None]
-        expected = np.quantile(present, list(FRACTIONS.values())) if present else [None] * len(FRACTIONS)
-        assert found[key] == approx([len(values), *expected], rel=1e-12)
+        if present:
+            assert found[key] == approx([len(values), *np.quantile(present, list(FRACTIONS.values()))], rel=1e-12)
+        else:
+            assert found[key] == [len(values), *[None] * len(FRACTIONS)]
 
 
 def test_running_totals_carry_over_from_slice_to_slice(spark):
@@ -56,7 +58,7 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
 def test_a_lookup_too_large_to_broadcast_joins_like_a_plain_join(spark, keep_unmatched):
     rows = spark.range(300).selectExpr("id", "IF(id < 100, 0, id DIV 2) AS k")
     facts = rows.where("k != 77").groupBy("k").count()
-    joined = GroupLookup(facts, ["k"], "count", max_broadcast_rows=10).join(rows, keep_unmatched)
+    joined = GroupLookup(facts, ["k"], "count", max_bytes=640).join(rows, keep_unmatched)
     assert rows_of(joined) == rows_of(rows.join(facts, "k", "left" if keep_unmatched else "inner"))
     assert "SortMergeJoin" in physical_plan(joined)
 

@@ -7,21 +7,32 @@ import pytest
 
 from tests.support import add_file, frame, job, rows_of
 from tripledger.schemas import JOBS
-from tripledger.sources import scratch
-from tripledger.sources.tables import KeyedTable, Table
-from tripledger.sources.warehouse import read_jobs
+from tripledger.sources import files, scratch
+from tripledger.sources.tables import KeyedTable
+from tripledger.sources.warehouse import Warehouse, read_jobs
+from tripledger.streaming.monitors import stream_driver_last_position
 
 
-def test_a_table_shows_plain_files_and_complete_batches_but_no_unfinished_one(spark, tmp_path):
+def test_a_table_shows_its_history_and_complete_batches_but_no_unfinished_one(spark, tmp_path):
     root = tmp_path / "odd [name]*"
     add_file(root, "jobs", [job("plain")])
-    table = Table(spark, str(root / "jobs.parquet"), JOBS)
+    table = Warehouse(spark, str(root)).jobs
     table.append(frame(spark, "jobs", [job("complete")]), "one")
     table.append(frame(spark, "jobs", [job("same name")]), "one")
-    frame(spark, "jobs", [job("unfinished")]).write.parquet(table.batch_folder("two"))
-    assert rows_of(table.read(), "job_id") == [("complete",), ("plain",)]
-    assert rows_of(table.read(without="one"), "job_id") == [("plain",)]
-    assert table.read_batch("two").isEmpty()
+    with files.publishing(spark, table.location, "batch=two") as draft:
+        frame(spark, "jobs", [job("unfinished")]).write.parquet(draft)
+        assert rows_of(table.read(), "job_id") == [("complete",), ("plain",)]
+        assert rows_of(table.read(without="one"), "job_id") == [("plain",)]
+        assert table.read_batch("two").isEmpty()
+        assert rows_of(stream_driver_last_position(spark, str(root)), "num_jobs") == [(2,)]
+    assert rows_of(table.read_batch("two"), "job_id") == [("unfinished",)]
+
+
+def test_of_two_writers_that_publish_the_same_name_the_second_fails_and_leaves_nothing(spark, tmp_path):
+    with pytest.raises(OSError, match="another job"), files.publishing(spark, str(tmp_path), "name") as draft:
+        spark.range(1).write.parquet(draft)
+        (tmp_path / "name").mkdir()
+    assert list(tmp_path.rglob("*")) == [tmp_path / "name"]
 
 
 def test_a_keyed_table_keeps_the_latest_row_per_key_across_snapshots(spark, tmp_path):

@@ -3,13 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import add_file, assert_matches_sql, frame, incoming, job, leg, line, rows_of, write_tables
 from tripledger.ingest.batch import load_only
 from tripledger.ingest.repairs import apply_corrections, compact
 from tripledger.ingest.totals import daily_driver_totals, refresh_totals
 from tripledger.plans import classic, classic_sql, loads
-from tripledger.sources.tables import Table
 from tripledger.sources.warehouse import Warehouse, read_trips
 
 
@@ -33,6 +33,12 @@ def test_loading_again_adds_nothing(spark, awkward_dir, tmp_path, load):
     assert [table.batches() for table in stored.trip_tables()] == batches
 
 
+def test_tables_that_are_single_files_can_be_continued_in_place(spark, tmp_path):
+    data_dir = write_tables(tmp_path, jobs=[job("a")], incoming_lines=incoming(line("a"), line("b")))
+    loads.load_jobs(spark, data_dir, data_dir)
+    assert rows_of(read_trips(spark, data_dir)[0], "job_id") == [("a",), ("b",)]
+
+
 def test_backfill_quarantines_what_it_cannot_load_once(spark, tmp_path):
     # The glued line is made up for the test.
     texts = [line("a") + line("b"), line("c", driver_id="x" * 256)] * 2
@@ -47,21 +53,21 @@ def test_a_correction_leaves_no_old_leg_and_merging_again_writes_nothing(spark,
     batch = lines_of(spark, line("a", num_legs=1), line("orphan"))
     assert rows_of(apply_corrections(batch, warehouse)) == [("a", "updated"), ("orphan", "inserted")]
     assert rows_of(warehouse.legs.read(), "leg_id") == [("a_1",), ("b_1",), ("orphan_1",), ("orphan_2",)]
-    tables = [table.parts() for table in warehouse.trip_tables()]
+    tables = [table.read().inputFiles() for table in warehouse.trip_tables()]
     assert rows_of(apply_corrections(batch, warehouse)) == [("a", "unchanged"), ("orphan", "unchanged")]
-    assert [table.parts() for table in warehouse.trip_tables()] == tables
+    assert [table.read().inputFiles() for table in warehouse.trip_tables()] == tables
 
 
 def test_a_correction_that_fails_on_one_table_changes_neither(spark, warehouse, monkeypatch):
-    append = Table.append
+    write = DataFrameWriter.parquet
 
-    def fail_on_legs(table, rows, batch):
-        if table.location.endswith("legs.parquet"):
+    def fail_on_legs(writer, location):
+        if location.endswith("legs.parquet"):
             raise OSError("disk full")
-        append(table, rows, batch)
+        write(writer, location)
 
     before = [rows_of(rows) for rows in read_trips(spark, warehouse.table_dir)]
-    monkeypatch.setattr(Table, "append", fail_on_legs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_on_legs)
     with pytest.raises(OSError, match="disk full"):
         apply_corrections(lines_of(spark, line("a")), warehouse)
     assert [rows_of(rows) for rows in read_trips(spark, warehouse.table_dir)] == before
@@ -87,7 +93,7 @@ def test_totals_follow_loads_and_corrections_and_rewrite_only_affected_rows(spar
     batch = lines_of(spark, line("no legs"), line("orphan", driver_id="ann"), line("b"))
     load_only(batch, warehouse, "first")
     assert_up_to_date(1)
-    rewritten = spark.read.parquet(str(max((tmp_path / "driver_totals").glob("batch-*"))))
+    rewritten = spark.read.parquet(str(max((tmp_path / "driver_totals").glob("batch=*"))))
     assert rows_of(rewritten, "driver_id", "num_jobs", "num_stops") == [("ann", 2, 4), ("cy", 1, 2)]
     load_only(batch, warehouse, "again")
     assert_up_to_date(1)

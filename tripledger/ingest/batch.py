@@ -10,7 +10,6 @@ from which each write reads only its own columns.
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from tripledger.operators.trips import (
     leg_rows,
     mark_new_jobs,
     mark_new_legs,
+    narrow_to,
     one_per_job,
 )
 from tripledger.operators.validation import TRIP_COLUMNS, Rules, check_lines
@@ -89,7 +89,7 @@ def quarantine_others(checked: DataFrame, taken: DataFrame, warehouse: Warehouse
     """Set aside the good lines that were not ``taken``: the ``unloadable`` and the ``duplicate`` ones."""
     others = checked.where("is_good").join(taken.select("line_id"), "line_id", "left_anti")
     reason = F.when(F.col("is_loadable"), "duplicate").otherwise("unloadable")
-    warehouse.quarantine.append(others.withColumns({"batch": F.lit(batch), "reason": reason}), batch)
+    warehouse.quarantine.append(others.withColumn("reason", reason), batch)
 
 
 def _archive(checked: DataFrame, warehouse: Warehouse, batch: str) -> None:
@@ -105,19 +105,11 @@ def _load(
     checked: DataFrame, warehouse: Warehouse, batch: str, rules: Rules, tables: Sequence[str], work: str
 ) -> LoadReport:
     jobs, legs = warehouse.trip_tables()
-    trips = first_versions(checked)
+    for name in tables:
+        getattr(warehouse, name).create()
     # Rows that an interrupted attempt at this batch stored are left out, so that it decides the same again.
-    if "jobs" in tables:
-        jobs.create()
-        trips = mark_new_jobs(trips, jobs.read(without=batch))
-    if "legs" in tables:
-        legs.create()
-        trips = mark_new_legs(trips, legs.read(without=batch), rules)
-    else:
-        trips = trips.withColumn("new_legs", F.slice("legs", 1, 0))
-    if "jobs" not in tables:
-        trips = trips.withColumn("is_new", F.size("new_legs") > 0)
-    trips = stage(trips.drop("legs", "file_name"), work)
+    stored = narrow_to(checked.where("is_loadable"), jobs.read(without=batch), legs.read(without=batch))
+    trips = stage(_decide(first_versions(checked), *stored, rules, tables).drop("legs", "file_name"), work)
 
     def store_trips() -> LoadReport:
         report = _count(checked, trips, batch)
@@ -131,6 +123,15 @@ def _load(
     return run_together(warehouse.spark, store_trips, lambda: quarantine_others(checked, trips, warehouse, batch))[0]
 
 
+def _decide(trips: DataFrame, jobs: DataFrame, legs: DataFrame, rules: Rules, tables: Sequence[str]) -> DataFrame:
+    """Add ``is_new`` and ``new_legs``, looking only at the tables that are being loaded."""
+    if "legs" not in tables:
+        return mark_new_jobs(trips, jobs).withColumn("new_legs", F.slice("legs", 1, 0))
+    if "jobs" not in tables:
+        return mark_new_legs(trips, legs).withColumn("is_new", F.size("new_legs") > 0)
+    return mark_new_legs(mark_new_jobs(trips, jobs), legs, rules)
+
+
 def _count(checked: DataFrame, trips: DataFrame, batch: str) -> LoadReport:
     per_line = checked.selectExpr(
         "1 AS num_lines", "INT(NOT is_good) AS num_bad", "INT(is_good AND NOT is_loadable) AS num_unloadable"

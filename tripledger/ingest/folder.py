@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.ingest.batch import ingest_lines
 from tripledger.operators.validation import Rules
+from tripledger.session import with_defaults
 from tripledger.sources import files
 from tripledger.sources.incoming import watch_folder
 from tripledger.sources.warehouse import Warehouse
@@ -57,5 +58,13 @@ def start_ingest(
 
     for table in warehouse.trip_tables():
         table.create()
-    lines = watch_folder(warehouse.spark, incoming_dir, max_files_per_batch)
-    return start_query(lines, ingest, files.join(warehouse.table_dir, "_ingest_checkpoint"), every)
+    spark = warehouse.spark
+    reading = {
+        # Parsing is slow, so a file's length counts for far more than the cost of opening it. With Spark's
+        # estimate of that cost, a bulk upload among many small files would be left to a single task.
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    with with_defaults(spark, reading):
+        lines = watch_folder(spark, incoming_dir, max_files_per_batch)
+        return start_query(lines, ingest, files.join(warehouse.table_dir, "_ingest_checkpoint"), every)

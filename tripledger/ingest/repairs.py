@@ -1,7 +1,6 @@
 """Put right what an insert-only load leaves behind: trips it missed, and corrections it ignored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripledger.concurrency import run_together
 from tripledger.ingest.batch import new_batch_name
@@ -14,6 +13,7 @@ from tripledger.operators.trips import (
     leg_rows,
     mark_new_jobs,
     mark_new_legs,
+    narrow_to,
     one_per_job,
 )
 from tripledger.operators.validation import TRIP_COLUMNS
@@ -76,7 +76,8 @@ def compact(warehouse: Warehouse) -> None:
 def _load_missing(loadable: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
     jobs, legs = warehouse.trip_tables()
     trips = one_per_job(loadable.select(*ARCHIVE_ORDER, *TRIP_COLUMNS), ARCHIVE_ORDER)
-    marked = mark_new_legs(mark_new_jobs(trips, jobs.read()), legs.read())
+    stored_jobs, stored_legs = narrow_to(loadable, jobs.read(), legs.read())
+    marked = mark_new_legs(mark_new_jobs(trips, stored_jobs), stored_legs)
     missing = stage(marked.drop("legs").where("is_new OR size(new_legs) > 0"))
     if not missing.isEmpty():
         legs.append(leg_rows(missing, "new_legs"), batch)
@@ -88,4 +89,4 @@ def _quarantine_once(unloadable: DataFrame, warehouse: Warehouse, batch: str) ->
     reason = "IF(is_good, 'unloadable', error_type) AS reason"
     lines = unloadable.selectExpr("file_name", "job_id", reason, "line").distinct()
     unseen = lines.join(warehouse.quarantine.read().select("line").distinct(), "line", "left_anti")
-    warehouse.quarantine.append(unseen.withColumn("batch", F.lit(batch)), batch)
+    warehouse.quarantine.append(unseen, batch)

@@ -1,21 +1,31 @@
 """Daily totals per driver, kept up to date from the batches that the trip tables gain."""
 
 import json
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.clock import total_seconds
 from tripledger.operators.segments import work_seconds
+from tripledger.operators.trips import narrow_to
 from tripledger.schemas import DRIVER_TOTALS
 from tripledger.sources import files
 from tripledger.sources.scratch import stage, work_folder
-from tripledger.sources.tables import KeyedTable
+from tripledger.sources.tables import KeyedTable, Table
 from tripledger.sources.warehouse import Warehouse
 
 _KEY = ("driver_id", "sdate")
 
 
+class _Coverage(NamedTuple):
+    """The state of the trip tables that a version of the totals sums up."""
+
+    history_sizes: dict[str, int]
+    job_batches: list[str]
+    leg_batches: list[str]
+
+
 def daily_driver_totals(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     """Jobs, stops and work time per driver and date on which the jobs started."""
     per_job = legs.groupBy("job_id").agg(F.count("*").alias("stops"), total_seconds(work_seconds()).alias("work"))
@@ -34,44 +44,49 @@ def daily_driver_totals(jobs: DataFrame, legs: DataFrame) -> DataFrame:
 def refresh_totals(warehouse: Warehouse) -> KeyedTable:
     """Bring the warehouse's totals up to date with its trip tables, and return them.
 
-    Each version of the totals notes the parts of the tables that it covers. A refresh aggregates only the
-    parts added since and rewrites only the rows that they affect, however old the trips' dates are. It
-    starts from scratch the first time, and after the tables were replaced by a new edition.
+    Each version of the totals notes the batches that it covers. A refresh aggregates only the batches added
+    since and rewrites only the rows that they affect, however old the trips' dates are. It starts from
+    scratch the first time, and when the rows before the first batch have changed, as in a new edition.
     """
     spark, location = warehouse.spark, files.join(warehouse.table_dir, "driver_totals")
     totals = KeyedTable(spark, location, DRIVER_TOTALS, _KEY)
     jobs, legs = warehouse.trip_tables()
-    job_parts, leg_parts = jobs.parts(), legs.parts()
-    parts = {*job_parts, *leg_parts}
+    history = [place for place in (*jobs.history, *legs.history) if files.exists(spark, place)]
+    now = _Coverage({place: files.size_in_bytes(spark, place) for place in history}, jobs.batches(), legs.batches())
 
     last = totals.version()
-    covered = set() if last is None else set(json.loads(files.read_note(spark, _coverage_note(location, last))))
-    if covered == parts:
+    before = None if last is None else _Coverage(*json.loads(files.read_note(spark, _coverage_note(location, last))))
+    if before == now:
         return totals
     version = 0 if last is None else last + 1
-    files.write_note(spark, _coverage_note(location, version), json.dumps(sorted(parts)))
+    files.write_note(spark, _coverage_note(location, version), json.dumps(now))
 
-    all_legs = legs.read_parts(leg_parts)
-    if not covered or not covered <= parts:
-        totals.replace(daily_driver_totals(jobs.read_parts(job_parts), all_legs), version)
+    if before is None or before.history_sizes != now.history_sizes:
+        totals.replace(daily_driver_totals(_up_to(jobs, now.job_batches), _up_to(legs, now.leg_batches)), version)
         return totals
-
-    old_jobs = jobs.read_parts([part for part in job_parts if part in covered])
-    new_jobs = jobs.read_parts([part for part in job_parts if part not in covered])
-    new_legs = legs.read_parts([part for part in leg_parts if part not in covered])
-    # A new job brings all its legs, even ones stored before it; an old job brings only its new legs.
-    from_new_jobs = daily_driver_totals(new_jobs, all_legs.join(new_jobs, "job_id", "left_semi"))
-    from_old_jobs = daily_driver_totals(old_jobs.join(new_legs, "job_id", "left_semi"), new_legs)
     sums = [
         F.sum("num_jobs").alias("num_jobs"),
         F.sum("num_stops").alias("num_stops"),
         total_seconds(F.col("work_seconds")).alias("work_seconds"),
     ]
     with work_folder(spark) as work:
-        increments = from_new_jobs.unionByName(from_old_jobs.withColumn("num_jobs", F.lit(0)))
-        totals.merge(stage(increments, work), version, sums)
+        totals.merge(stage(_increments(jobs, legs, before, now), work), version, sums)
     return totals
 
 
+def _increments(jobs: Table, legs: Table, before: _Coverage, now: _Coverage) -> DataFrame:
+    """A new job brings all its legs, even ones stored before it; an old job brings only its new legs."""
+    new_jobs = jobs.read_batches(sorted(set(now.job_batches) - set(before.job_batches)))
+    new_legs = legs.read_batches(sorted(set(now.leg_batches) - set(before.leg_batches)))
+    touched = new_jobs.select("job_id").union(new_legs.select("job_id"))
+    old_jobs, all_legs = narrow_to(touched, _up_to(jobs, before.job_batches), _up_to(legs, now.leg_batches))
+    from_old_jobs = daily_driver_totals(old_jobs, new_legs).where("num_stops > 0").withColumn("num_jobs", F.lit(0))
+    return daily_driver_totals(new_jobs, all_legs).unionByName(from_old_jobs)
+
+
+def _up_to(table: Table, batches: list[str]) -> DataFrame:
+    return table.read_history().union(table.read_batches(batches))
+
+
 def _coverage_note(location: str, version: int) -> str:
     return files.join(location, f"_covered-by-{version}.json")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.skew import broadcast_if_small
+from tripledger.operators.skew import broadcast_if_few
 from tripledger.sources.scratch import checkpoint
 
 _STEPS_PER_EXTRAPOLATION = 4
@@ -48,7 +48,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     known = checkpoint(origins.select("node", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")))
     while num_improved := known.where("improved").count():
         frontier = known.where("improved").select(F.col("node").alias("source"), "distance")
-        offers = links.join(broadcast_if_small(frontier, num_improved), "source").selectExpr(
+        offers = links.join(broadcast_if_few(frontier, num_improved), "source").selectExpr(
             "target AS node", "distance + length AS offer"
         )
         known = checkpoint(
@@ -79,7 +79,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     if not num_nodes:
         return nodes.withColumn("score", F.lit(0.0))
 
-    senders = broadcast_if_small(nodes.select(F.col("node").alias("source"), "weight_out"), num_nodes)
+    senders = broadcast_if_few(nodes.select(F.col("node").alias("source"), "weight_out"), num_nodes)
     # A link of share 0 from each node to itself keeps nodes that receive nothing, and their earlier ranks.
     shares = checkpoint(
         links.join(senders, "source")
@@ -107,7 +107,7 @@ def _power_steps(ranks: DataFrame, shares: DataFrame, damping: float, num_nodes:
     for step in range(_STEPS_PER_EXTRAPOLATION):
         earlier = [F.expr(f"max(IF(share = 0, rank_{k}, NULL)) AS rank_{k}") for k in range(step + 1)]
         state = (
-            shares.join(broadcast_if_small(state.withColumnRenamed("node", "source"), num_nodes), "source")
+            shares.join(broadcast_if_few(state.withColumnRenamed("node", "source"), num_nodes), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(*earlier, (F.expr(f"sum(share * rank_{step})") * damping + 1).alias(f"rank_{step + 1}"))
         )

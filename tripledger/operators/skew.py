@@ -2,41 +2,53 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.sources.scratch import checkpoint
 
-# Broadcast rows are narrow: a few numbers and at most one id.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 
+# What a row and each of its values take in a hash table, apart from the characters of a text.
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 16
 
-def broadcast_if_small(rows: DataFrame, num_rows: int) -> DataFrame:
-    """Mark rows for broadcast if their known number allows it; otherwise the join will shuffle them."""
-    return F.broadcast(rows) if num_rows <= MAX_BROADCAST_ROWS else rows
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows, which costs one pass over them, and say whether they may be sent to every executor."""
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_few(rows: DataFrame, num_rows: int) -> DataFrame:
+    """Mark rows of numbers for broadcast if their known count allows it; otherwise a join will shuffle them."""
+    return F.broadcast(rows) if num_rows * _fixed_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 class GroupLookup:
     """One row of facts per group, ready to be joined to the rows of groups of very unequal size.
 
-    If the groups are few, their facts are broadcast. Otherwise only those of groups that hold more than
-    1 / ``max_broadcast_rows`` of the total ``size`` are, and there cannot be more of those than the limit.
-    The other groups are too small to overload a task, so they are joined by a shuffle.
+    The facts are computed and measured once. If they fit into ``max_bytes`` they are broadcast. If only k
+    rows are sure to fit, only the facts of groups that hold more than 1 / k of the total ``size`` are, and
+    there cannot be more than k of those. The other groups are too small to overload a task, so they are
+    joined by a shuffle.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], size: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], size: str, max_bytes: int = MAX_BROADCAST_BYTES):
+        self.facts = checkpoint(facts)
         self._keys = list(keys)
-        self._facts = checkpoint(facts)
-        num_groups, total_size = self._facts.agg(F.count("*"), F.sum(size)).first()
-        self._is_hot = None if num_groups <= max_broadcast_rows else F.col(size) > total_size / max_broadcast_rows
+        width = _row_bytes(facts)
+        total_bytes, widest, total_size = self.facts.agg(F.sum(width), F.max(width), F.sum(size)).first()
+        self.is_empty = total_bytes is None
+        fits = self.is_empty or total_bytes <= max_bytes
+        self._is_hot = None if fits else F.col(size) > total_size * widest / max_bytes
 
     def join(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Add the facts of each row's group."""
         how = "left" if keep_unmatched else "inner"
         if self._is_hot is None:
-            return rows.join(F.broadcast(self._facts), self._keys, how)
-        hot = F.broadcast(self._facts.where(self._is_hot))
-        others = rows.join(hot, self._keys, "left_anti").join(self._facts.where(~self._is_hot), self._keys, how)
+            return rows.join(F.broadcast(self.facts), self._keys, how)
+        hot = F.broadcast(self.facts.where(self._is_hot))
+        others = rows.join(hot, self._keys, "left_anti").join(self.facts.where(~self._is_hot), self._keys, how)
         return rows.join(hot, self._keys).unionByName(others)
 
 
@@ -64,3 +76,12 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], t
     return within_slice.join(F.broadcast(carried), [*keys, "_slice"], "left").select(
         *rows.columns, *((F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in totals)
     )
+
+
+def _fixed_bytes(rows: DataFrame) -> int:
+    return _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "string")
+    return sum(texts, F.lit(_fixed_bytes(rows)))

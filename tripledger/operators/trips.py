@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.operators.skew import fits_broadcast
 from tripledger.operators.validation import TRIP_COLUMNS, Rules, check_lines
 from tripledger.schemas import JOBS, LEGS, MAX_TEXT_LENGTH
 
@@ -58,14 +59,22 @@ def one_per_job(trips: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, latest:
     )
 
 
-def with_stored(trips: DataFrame, stored: DataFrame, *summaries: Column) -> DataFrame:
-    """Add aggregates over each trip's rows in a stored table; they are null if it has none.
+def narrow_to(trips: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Prepare stored tables for a join with ``trips``, which should be cheap to read again.
 
-    The table is narrowed to the trips' jobs first. When there are few trips Spark then sends their ids
-    to the table, and a long history is scanned but never shuffled.
+    If the trips' ids are measured to be few, they are sent to the tables, which drop the rows of all other
+    jobs as they are scanned. A batch then never shuffles the history, however long that is. Otherwise the
+    tables are returned whole, and the join shuffles both sides.
     """
-    relevant = stored.join(trips.select("job_id"), "job_id", "left_semi")
-    return trips.join(relevant.groupBy("job_id").agg(*summaries), "job_id", "left")
+    ids = trips.select("job_id")
+    if not fits_broadcast(ids):
+        return list(tables)
+    return [rows.join(F.broadcast(ids), "job_id", "left_semi") for rows in tables]
+
+
+def with_stored(trips: DataFrame, stored: DataFrame, *summaries: Column) -> DataFrame:
+    """Add aggregates over each trip's rows in a stored table; they are null if it has none."""
+    return trips.join(stored.groupBy("job_id").agg(*summaries), "job_id", "left")
 
 
 def mark_new_jobs(trips: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -80,13 +89,12 @@ def mark_new_legs(trips: DataFrame, legs: DataFrame, rules: Rules = Rules.STANDA
     Under the standard rules each table decides alone, so these are all its legs if it has none stored.
     Under the strict rules, which need ``is_new``, a new job gets exactly the legs that it lacks.
     """
-    wanted = (
-        "is_new AND (stored IS NULL OR NOT array_contains(stored, leg.leg))"
-        if rules == Rules.STRICT
-        else "stored IS NULL"
-    )
-    marked = with_stored(trips, legs, F.collect_set("leg").alias("stored"))
-    return marked.selectExpr("* EXCEPT (stored)", f"filter(legs, leg -> {wanted}) AS new_legs")
+    marked = with_stored(trips, legs, F.expr("bit_or(shiftleft(1, leg)) AS stored"))
+    if rules == Rules.STRICT:
+        new_legs = "filter(legs, leg -> is_new AND (stored IS NULL OR bit_get(stored, leg.leg) = 0))"
+    else:
+        new_legs = "IF(stored IS NULL, legs, array())"
+    return marked.selectExpr("* EXCEPT (stored)", f"{new_legs} AS new_legs")
 
 
 def compare_with_stored(trips: DataFrame, jobs: DataFrame, legs: DataFrame) -> DataFrame:
@@ -94,6 +102,7 @@ def compare_with_stored(trips: DataFrame, jobs: DataFrame, legs: DataFrame) -> D
 
     Either is null if that table has nothing for the job. ``trips`` is read three times.
     """
+    jobs, legs = narrow_to(trips, jobs, legs)
     job = F.struct(*JOBS.names)
     stored_legs = F.sort_array(F.collect_list(F.struct(*_LEG_VALUES)))
     compared = with_stored(trips, jobs, F.first(job).alias("stored_job"))

@@ -1,6 +1,9 @@
-"""Listings and small marker files on whichever Hadoop file system a location names."""
+"""Listings, small notes and atomic publishing, on whichever Hadoop file system a location names."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -22,6 +25,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def depth(spark: SparkSession, location: str) -> int:
+    """The number of names in a location's full path."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).depth()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = resolve(spark, location)
@@ -32,8 +41,8 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, relative to the folder; none if the folder is absent."""
     file_system, path = resolve(spark, join(literal(folder), pattern))
     found = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.globStatus(path))
-    depth = pattern.count("/") + 1
-    return sorted("/".join(match.toString().split("/")[-depth:]) for match in found)
+    levels = pattern.count("/") + 1
+    return sorted("/".join(match.toString().split("/")[-levels:]) for match in found)
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
@@ -42,7 +51,31 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def write_note(spark: SparkSession, location: str, text: str = "") -> None:
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that is removed on exit."""
+    folder = join(parent, prefix + uuid.uuid4().hex)
+    try:
+        yield folder
+    finally:
+        file_system, path = resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+@contextmanager
+def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A hidden draft folder that is renamed to ``name`` if the block ends well.
+
+    Readers see all of it or none, on any file system that renames a folder in one step.
+    """
+    with temporary_folder(spark, parent, "_draft-") as draft:
+        yield draft
+        file_system, target = resolve(spark, join(parent, name))
+        if file_system.exists(target) or not file_system.rename(resolve(spark, draft)[1], target):
+            raise OSError(f"Could not publish {join(parent, name)}. Is another job writing there?")
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write a small text file."""
     file_system, path = resolve(spark, location)
     stream = file_system.create(path)

@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger import schemas
 from tripledger.sources import files
 from tripledger.sources.tables import ANY_FILE_AGE, Table
-from tripledger.sources.warehouse import read_existing
+from tripledger.sources.warehouse import Warehouse, read_existing, stream_existing
 
 TRIP_FILE_SUFFIX = ".txt"
 
 # Below this many stored bytes per core, a table may have too few row groups to keep every core busy.
-_SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
+_SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -20,21 +19,28 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int | No
     Files must appear whole; names that start with ``.`` or ``_`` are uploads in progress and are left
     alone. With ``max_files_per_batch`` a backlog is taken in several batches, oldest files first.
     """
-    reader = spark.readStream.options(pathGlobFilter=f"*{TRIP_FILE_SUFFIX}", maxFileAge=ANY_FILE_AGE)
+    # Without the recursive lookup, one name with a character such as "[" makes Spark read all others twice.
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{TRIP_FILE_SUFFIX}", "maxFileAge": ANY_FILE_AGE}
     if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(files.literal(folder)).select(_file_name(), F.col("value").alias("line"))
+        options["maxFilesPerTrigger"] = max_files_per_batch
+    file_depth = F.expr("regexp_count(parse_url(_metadata.file_path, 'PATH'), '/')")
+    return (
+        spark.readStream.options(**options)
+        .text(files.literal(folder))
+        .where(file_depth == files.depth(spark, folder) + 1)
+        .select(_file_name(), F.col("value").alias("line"))
+    )
 
 
 def read_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the ``incoming_lines`` table that come from ``.txt`` files."""
-    return read_for_parsing(_incoming_table(spark, data_dir)).where(_is_trip_file())
+    return read_for_parsing(Warehouse(spark, data_dir).incoming_lines).where(_is_trip_file())
 
 
 def stream_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``read_incoming_lines`` as a stream."""
-    table = _incoming_table(spark, data_dir)
-    return _spread_if_small(table.stream(), table).where(_is_trip_file())
+    table = Warehouse(spark, data_dir).incoming_lines
+    return _spread_if_small(stream_existing(table), table).where(_is_trip_file())
 
 
 def read_for_parsing(table: Table) -> DataFrame:
@@ -44,16 +50,8 @@ def read_for_parsing(table: Table) -> DataFrame:
 
 def _spread_if_small(lines: DataFrame, table: Table) -> DataFrame:
     cores = table.spark.sparkContext.defaultParallelism
-    allowance = cores * _SPREAD_BELOW_BYTES_PER_CORE
-    for part in table.parts():
-        allowance -= files.size_in_bytes(table.spark, part)
-        if allowance <= 0:
-            return lines
-    return lines.repartition(cores)
-
-
-def _incoming_table(spark: SparkSession, data_dir: str) -> Table:
-    return Table(spark, files.join(data_dir, "incoming_lines.parquet"), schemas.INCOMING_LINES)
+    size = sum(files.size_in_bytes(table.spark, location) for location in table.locations())
+    return lines.repartition(cores) if size < cores * _SPREAD_BELOW_BYTES_PER_CORE else lines
 
 
 def _is_trip_file() -> Column:

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.sources import files
 
+_PREFIX = "tripledger-"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tripledger-")
+        folder = tempfile.mkdtemp(prefix=_PREFIX)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -25,18 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A location in the shared folder that nothing else uses."""
-    return files.join(shared_folder(spark), f"tripledger-{uuid.uuid4().hex}")
+    return files.join(shared_folder(spark), _PREFIX + uuid.uuid4().hex)
 
 
-@contextmanager
-def work_folder(spark: SparkSession) -> Iterator[str]:
+def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """A new folder that is removed on exit, so that a standing job leaves nothing behind per batch."""
-    folder = new_folder(spark)
-    try:
-        yield folder
-    finally:
-        file_system, path = files.resolve(spark, folder)
-        file_system.delete(path, True)
+    return files.temporary_folder(spark, shared_folder(spark), _PREFIX)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,16 @@
 """Parquet tables whose writes can be repeated safely after a failure."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripledger.sources import files
 
-COMPLETE = "_COMPLETE"
-_BATCH_PREFIX = "batch-"
+BATCH = "batch"
 
 # By default Spark's file streams ignore a file that is a week older than the newest one.
 ANY_FILE_AGE = "36500d"
@@ -20,125 +18,123 @@ ANY_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Table:
-    """An append-only table: a Parquet file or folder, which grows by one sub-folder per named batch.
+    """An append-only Parquet table that is partitioned by the name of the batch that added each row.
 
-    A batch counts once its folder holds the completion marker, so readers never see half of one and
-    appending the same batch again does nothing. ``history`` is a table whose rows come before this
-    one's and which is only ever read.
+    A batch appears whole or not at all, and appending the same batch again does nothing. ``history`` lists
+    Parquet files or folders with earlier rows, which are only ever read. Absent locations hold no rows.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
-    history: Table | None = None
+    history: tuple[str, ...] = ()
+
+    def locations(self) -> list[str]:
+        """Those of the table's locations that exist."""
+        return [location for location in (*self.history, self.location) if files.exists(self.spark, location)]
 
     def batches(self) -> list[str]:
-        """The sorted names of the complete batches."""
-        markers = files.matches(self.spark, self.location, f"{_BATCH_PREFIX}*/{COMPLETE}")
-        return [marker.split("/")[0].removeprefix(_BATCH_PREFIX) for marker in markers]
-
-    def batch_folder(self, batch: str) -> str:
-        """Where a batch is or would be stored."""
-        return files.join(self.location, _BATCH_PREFIX + batch)
-
-    def parts(self) -> list[str]:
-        """The files and folders that hold the table's rows; none if it does not exist."""
-        earlier = self.history.parts() if self.history else []
-        if not files.exists(self.spark, self.location):
-            return earlier
-        names = files.matches(self.spark, self.location, "[^._]*")
-        plain = [files.join(self.location, name) for name in names if not name.startswith(_BATCH_PREFIX)]
-        if len(plain) == len(names):
-            return [*earlier, self.location]
-        return [*earlier, *plain, *map(self.batch_folder, self.batches())]
+        """The sorted names of the batches."""
+        return [name.partition("=")[2] for name in files.matches(self.spark, self.location, f"{BATCH}=*")]
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """All rows, or all but those of one batch. A table that does not exist has no rows."""
-        skipped = self.batch_folder(without) if without else None
-        return self.read_parts([part for part in self.parts() if part != skipped])
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch has been appended."""
+        return files.exists(self.spark, self._folder(batch))
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch added."""
-        return self.read_parts([self.batch_folder(batch)] if self.has_batch(batch) else [])
+    def read(self, without: str | None = None) -> DataFrame:
+        """All rows, or all but those of one batch."""
+        if without and self.has_batch(without):
+            return self.read_history().union(self.read_batches([name for name in self.batches() if name != without]))
+        return self.union(self.scans())
 
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of some of the table's ``parts``."""
-        return self.scan(parts).select(*self.schema.names)
+    def read_history(self) -> DataFrame:
+        """The rows that came before the first batch."""
+        return self.union([self._scan(location) for location in self.locations() if location != self.location])
 
-    def scan(self, parts: Sequence[str]) -> DataFrame:
-        """Like ``read_parts``, but with any columns that the folders are partitioned by."""
-        if not parts:
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one batch added; none if it was never appended."""
+        return self.read_batches([batch] if self.has_batch(batch) else [])
+
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's batches."""
+        folders = [files.literal(self._folder(batch)) for batch in batches]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return self.union([reader.parquet(*folders)] if folders else [])
+
+    def scans(self) -> list[DataFrame]:
+        """The rows of each location, still with any columns that it is partitioned by."""
+        return [self._scan(location) for location in self.locations()]
+
+    def union(self, scans: Sequence[DataFrame]) -> DataFrame:
+        """The rows of any number of scans, in the table's columns."""
+        if not scans:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal, parts))
-
-    def stream(self) -> DataFrame:
-        """The table's rows as a stream, which advances as files are added."""
-        rows = (
-            self.spark.readStream.schema(self.schema)
-            .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-            .parquet(files.literal(self.location))
-        )
-        return self.history.stream().unionByName(rows) if self.history else rows
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch has been written completely."""
-        return files.exists(self.spark, files.join(self.batch_folder(batch), COMPLETE))
+        return reduce(DataFrame.union, (rows.selectExpr(*self.schema.names) for rows in scans))
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows as a batch, unless a batch of that name is complete already."""
+        """Add rows as a batch, unless there is a batch of that name already."""
         if self.has_batch(batch):
             return
-        folder = self.batch_folder(batch)
-        rows.select(*self.schema.names).to(self.schema).write.mode("overwrite").parquet(folder)
-        files.write_note(self.spark, files.join(folder, COMPLETE))
+        with files.publishing(self.spark, self.location, f"{BATCH}={batch}") as draft:
+            rows.to(StructType([field for field in self.schema if field.name != BATCH])).write.parquet(draft)
 
     def create(self) -> None:
         """Create the table, empty and with its fixed schema, if it does not exist."""
-        if not self.parts():
+        if not self.locations():
             self.append(self.read(), "schema")
 
+    def _scan(self, location: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(files.literal(location))
+
+    def _folder(self, batch: str) -> str:
+        return files.join(self.location, f"{BATCH}={batch}")
+
 
 class KeyedTable:
     """A table with one row per key, kept up to date by writing only the rows that change.
 
     Every update has a version number and a key's row is that of its highest version. Every
     ``snapshot_every`` updates the whole table is written out, which bounds what a reader must merge.
+    Keys must not be null.
     """
 
     _SNAPSHOT = "-snapshot"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        key: Sequence[str],
-        snapshot_every: int = 30,
+        self, spark: SparkSession, location: str, schema: StructType, key: Sequence[str], snapshot_every: int = 30
     ):
         fields = [StructField(field.name, field.dataType) for field in schema]
-        self._log = Table(spark, location, StructType([*fields, StructField("_version", LongType())]))
+        self._log = Table(spark, location, StructType([*fields, StructField(BATCH, StringType())]))
         self._columns = schema.names
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
     def version(self) -> int | None:
-        """The number of the last complete update, if there was one."""
+        """The number of the last update, if there was one."""
         batches = self._log.batches()
         return int(batches[-1].removesuffix(self._SNAPSHOT)) if batches else None
 
+    def has_version(self, version: int) -> bool:
+        """Whether the update with this number, or a later one, is stored."""
+        stored = self.version()
+        return stored is not None and stored >= version
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         batches = self._since_snapshot()
-        rows = self._log.read_parts([self._log.batch_folder(batch) for batch in batches])
-        return (self._latest(rows) if len(batches) > 1 else rows).select(*self._columns)
+        snapshot = self._log.read_batches(batches[:1]).drop(BATCH)
+        if len(batches) <= 1:
+            return snapshot
+        values = F.struct(*(name for name in self._columns if name not in self._key))
+        newest = self._log.read_batches(batches[1:]).groupBy(*self._key).agg(F.max_by(values, BATCH).alias("row"))
+        return self._overlay(snapshot, newest.select(*self._key, "row.*"))
 
     def update(self, changed: DataFrame, version: int) -> None:
         """Insert or replace the rows of some keys. A version that is stored already is ignored."""
-        if len(self._since_snapshot()) < self._snapshot_every:
-            self._write(changed, version, "")
-            return
-        older, newer = self.read().withColumn("_version", F.lit(0)), changed.withColumn("_version", F.lit(1))
-        self.replace(self._latest(older.unionByName(newer)), version)
+        if not self.has_version(version):
+            self._log.append(changed, f"{version:012d}")
+        if len(self._since_snapshot()) > self._snapshot_every:
+            self._log.append(self.read(), f"{self.version():012d}{self._SNAPSHOT}")
 
     def merge(self, increments: DataFrame, version: int, combine: Sequence[Column]) -> None:
         """Update the keys of ``increments``, which is read twice, by aggregating them with the stored rows."""
@@ -147,23 +143,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make these rows the whole table. A version that is stored already is ignored."""
-        self._write(rows, version, self._SNAPSHOT)
-
-    def has_version(self, version: int) -> bool:
-        """Whether the update with this number, or a later one, is stored."""
-        stored = self.version()
-        return stored is not None and stored >= version
-
-    def _write(self, rows: DataFrame, version: int, suffix: str) -> None:
         if not self.has_version(version):
-            self._log.append(rows.withColumn("_version", F.lit(version)), f"{version:012d}{suffix}")
+            self._log.append(rows, f"{version:012d}{self._SNAPSHOT}")
 
     def _since_snapshot(self) -> list[str]:
         batches = self._log.batches()
         snapshots = [place for place, batch in enumerate(batches) if batch.endswith(self._SNAPSHOT)]
         return batches[max(snapshots, default=0) :]
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self._columns if name not in self._key))
-        newest = rows.groupBy(*self._key).agg(F.max_by(values, "_version").alias("row"))
-        return newest.select(*self._key, "row.*")
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, self._key, "left_anti").unionByName(newer).select(*self._columns)

@@ -1,13 +1,13 @@
-"""The tables that the ingest keeps, and the readers that reports start from.
+"""The tables of a data folder, and the readers that reports start from.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder.
+A table has two places in a data folder, of which either may be absent. ``<name>.parquet`` is a Parquet file
+or folder that was made elsewhere and is only read. ``<name>/batch=...`` holds the rows appended here.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,15 @@ from pyspark.sql.types import StructType
 from tripledger import schemas
 from tripledger.concurrency import run_together
 from tripledger.sources import files, scratch
-from tripledger.sources.tables import COMPLETE, Table
+from tripledger.sources.tables import ANY_FILE_AGE, Table
 
 # The partition column of tables that are stored by day, and the time that decides a row's day.
 DAY_COLUMN = "sdate"
 DAY_SOURCES = {"jobs": "start_time", "legs": "arrive_time"}
 
+PLAIN_SUFFIX = ".parquet"
+_EDITION_PREFIX = "edition-"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -48,25 +51,30 @@ class Warehouse:
         in_place = files.qualified(spark, output_dir) == files.qualified(spark, data_dir)
         return cls(spark, output_dir, history_dir=None if in_place else data_dir)
 
+    @property
+    def incoming_lines(self) -> Table:
+        """Lines that wait to be loaded, for senders that deliver a table rather than text files."""
+        return self._table(self.table_dir, "incoming_lines", schemas.INCOMING_LINES)
+
     @property
     def jobs(self) -> Table:
         """One row per trip."""
-        return self._trip_table("jobs", schemas.JOBS, self._edition())
+        return self._trip_table("jobs", schemas.JOBS, self.edition())
 
     @property
     def legs(self) -> Table:
         """One row per stop."""
-        return self._trip_table("legs", schemas.LEGS, self._edition())
+        return self._trip_table("legs", schemas.LEGS, self.edition())
 
     @property
     def good_archive(self) -> Table:
         """Every accepted line, verbatim."""
-        return self._archive("good_archive")
+        return self._continued(self.archive_dir or self.table_dir, "good_archive", schemas.ARCHIVE)
 
     @property
     def bad_archive(self) -> Table:
         """Every refused line, verbatim, with the reason."""
-        return self._archive("bad_archive")
+        return self._continued(self.archive_dir or self.table_dir, "bad_archive", schemas.ARCHIVE)
 
     @property
     def quarantine(self) -> Table:
@@ -80,42 +88,42 @@ class Warehouse:
 
     def trip_tables(self) -> tuple[Table, Table]:
         """``jobs`` and ``legs`` of one and the same edition, even while a new one is being published."""
-        edition = self._edition()
-        jobs = self._trip_table("jobs", schemas.JOBS, edition)
-        return jobs, self._trip_table("legs", schemas.LEGS, edition)
+        edition = self.edition()
+        return self._trip_table("jobs", schemas.JOBS, edition), self._trip_table("legs", schemas.LEGS, edition)
 
-    def replace_trips(self, jobs: DataFrame, legs: DataFrame) -> None:
-        """Publish a new edition of both trip tables at once.
+    def edition(self) -> int:
+        """How often the trip tables have been replaced."""
+        names = files.matches(self.spark, self.table_dir, f"{_EDITION_PREFIX}*")
+        return max((int(name.removeprefix(_EDITION_PREFIX)) for name in names), default=0)
 
-        Readers keep seeing the previous edition until a single marker says that both are written.
-        """
-        current = self._edition()
-        number = int(current.split("-")[1]) + 1 if current else 1
-        edition = f"edition-{number:06d}-{uuid.uuid4().hex}"
-        run_together(
-            self.spark,
-            lambda: self._trip_table("jobs", schemas.JOBS, edition).append(jobs, "merged"),
-            lambda: self._trip_table("legs", schemas.LEGS, edition).append(legs, "merged"),
-        )
-        files.write_note(self.spark, files.join(self.table_dir, edition, COMPLETE))
-
-    def _edition(self) -> str | None:
-        markers = files.matches(self.spark, self.table_dir, f"edition-*/{COMPLETE}")
-        return markers[-1].split("/")[0] if markers else None
-
-    def _trip_table(self, name: str, schema: StructType, edition: str | None) -> Table:
+    def replace_trips(self, jobs: DataFrame, legs: DataFrame) -> None:
+        """Publish a new edition of both trip tables at once. Earlier editions stay, for reports under way."""
+        with files.publishing(self.spark, self.table_dir, edition_name(self.edition() + 1)) as draft:
+            run_together(
+                self.spark,
+                lambda: jobs.to(schemas.JOBS).write.parquet(files.join(draft, f"jobs{PLAIN_SUFFIX}")),
+                lambda: legs.to(schemas.LEGS).write.parquet(files.join(draft, f"legs{PLAIN_SUFFIX}")),
+            )
+
+    def _trip_table(self, name: str, schema: StructType, edition: int) -> Table:
         if edition:
-            return self._table(files.join(self.table_dir, edition), name, schema)
-        return self._table(self.table_dir, name, schema, self._history(name))
+            return self._table(files.join(self.table_dir, edition_name(edition)), name, schema)
+        return self._continued(self.table_dir, name, schema)
+
+    def _continued(self, folder: str, name: str, schema: StructType) -> Table:
+        if not self.history_dir:
+            return self._table(folder, name, schema)
+        earlier = getattr(Warehouse(self.spark, self.history_dir), name)
+        return self._table(folder, name, schema, *earlier.history, earlier.location)
 
-    def _archive(self, name: str) -> Table:
-        return self._table(self.archive_dir or self.table_dir, name, schemas.ARCHIVE, self._history(name))
+    def _table(self, folder: str, name: str, schema: StructType, *history: str) -> Table:
+        location = files.join(folder, name)
+        return Table(self.spark, location, schema, (*history, location + PLAIN_SUFFIX))
 
-    def _history(self, name: str) -> Table | None:
-        return getattr(Warehouse(self.spark, self.history_dir), name) if self.history_dir else None
 
-    def _table(self, folder: str, name: str, schema: StructType, history: Table | None = None) -> Table:
-        return Table(self.spark, files.join(folder, f"{name}.parquet"), schema, history)
+def edition_name(edition: int) -> str:
+    """The name of the folder for an edition of the trip tables, or for something derived from one."""
+    return f"{_EDITION_PREFIX}{edition:06d}"
 
 
 def read_jobs(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
@@ -129,7 +137,7 @@ def read_legs(spark: SparkSession, data_dir: str, since: date | None = None) ->
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored jobs and legs."""
+    """The stored jobs and legs. Jobs are listed first, so that a load under way shows none without its legs."""
     jobs, legs = Warehouse(spark, data_dir).trip_tables()
     return read_existing(jobs), read_existing(legs)
 
@@ -139,13 +147,22 @@ def read_existing(table: Table, time_column: str | None = None, since: date | No
 
     The bound on the time reaches the Parquet scan, and skips whole folders if the table is stored by day.
     """
-    parts = table.parts()
-    if not parts:
-        raise FileNotFoundError(f"There is no table at {table.location}")
-    rows = table.scan(parts)
-    if since:
-        midnight = datetime.combine(since, time.min).isoformat()
-        rows = rows.where(F.col(time_column) >= F.lit(midnight).cast("timestamp_ntz"))
-        if DAY_COLUMN in rows.columns:
-            rows = rows.where(F.col(DAY_COLUMN) >= since)
-    return rows.select(*table.schema.names)
+
+    def recent(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col(time_column) >= F.lit(since).cast("timestamp_ntz"))
+        return rows.where(F.col(DAY_COLUMN) >= since) if DAY_COLUMN in rows.columns else rows
+
+    _require(table)
+    return table.union([recent(rows) if since else rows for rows in table.scans()])
+
+
+def stream_existing(table: Table) -> DataFrame:
+    """Both places of a table in its data folder as one stream, which advances as either gains files."""
+    _require(table)
+    reader = table.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(files.literal(table.location) + "{," + PLAIN_SUFFIX + "}")
+
+
+def _require(table: Table) -> None:
+    if not table.locations():
+        raise FileNotFoundError(f"There is no table at {table.location} or {table.location}{PLAIN_SUFFIX}")

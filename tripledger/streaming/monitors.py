@@ -18,7 +18,7 @@ from tripledger.operators.validation import with_outcome
 from tripledger.sources.incoming import stream_incoming_lines
 from tripledger.sources.scratch import stage, work_folder
 from tripledger.sources.tables import KeyedTable
-from tripledger.sources.warehouse import Warehouse
+from tripledger.sources.warehouse import Warehouse, stream_existing
 from tripledger.streaming.queries import keep_table_updated
 
 
@@ -38,7 +38,7 @@ def stream_hourly_stops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stops, loads and mean work time per calendar hour; a late trip corrects the hours that it touches."""
-    legs = Warehouse(spark, data_dir).legs.stream()
+    legs = stream_existing(Warehouse(spark, data_dir).legs)
     hours = legs.groupBy(hour_start("arrive_time").alias("hour")).agg(
         F.count("*").alias("num_legs"),
         F.count_if(F.col("type") == "LOAD").alias("num_loads"),
@@ -65,7 +65,7 @@ def stream_job_trend(
             .agg(F.sum("jobs").alias("num_jobs"), F.sum("loaded").alias("num_started_loaded"))
         )
 
-    jobs = Warehouse(spark, data_dir).jobs.stream()
+    jobs = stream_existing(Warehouse(spark, data_dir).jobs)
     daily = jobs.groupBy(F.to_date("start_time").alias("sdate")).agg(
         F.count("*").alias("jobs"), F.count_if(F.col("start_state") == "LOADED").alias("loaded")
     )
@@ -85,7 +85,7 @@ def stream_driver_last_position(
 ) -> DataFrame:
     """Where and in what cargo state each driver's latest trip ended, whatever order trips arrive in."""
     ending = F.struct("job_id", "end_time", "end_state", "end_xcoord", "end_ycoord")
-    jobs = Warehouse(spark, data_dir).jobs.stream()
+    jobs = stream_existing(Warehouse(spark, data_dir).jobs)
     positions = (
         jobs.groupBy("driver_id")
         .agg(F.max_by(ending, F.struct("end_time", "job_id")).alias("latest"), F.count("*").alias("num_jobs"))
@@ -112,7 +112,7 @@ def stream_driver_work_time(
             table.merge(stage(stops.groupBy("driver_id").agg(*sums), work), version, sums)
 
     jobs, legs = Warehouse(spark, data_dir).trip_tables()
-    stops = driver_stops(jobs.stream(), legs.stream()).selectExpr(
+    stops = driver_stops(stream_existing(jobs), stream_existing(legs)).selectExpr(
         "driver_id", "1L AS num_stops", "work_seconds AS total_seconds", "work_seconds AS max_work_seconds"
     )
     totals = keep_table_updated(stops, ["driver_id"], output_dir, every, output_mode="append", store=add)
