@@ -140,6 +140,14 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(finished: DataFrame) -> int:
+    """The size of the last shuffle of a result that has been collected."""
+    step = finished._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while step.nodeName() != "ShuffleQueryStage":
+        step = step.children().head()
+    return step.plan().metrics().apply("dataSize").value()
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, value) for value in row)
 

@@ -22,6 +22,10 @@ def test_ingest_then_report(spark, tmp_path, monkeypatch, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(date(2024, 4, 29), 1)]
     assert "ann" in capsys.readouterr().out
 
+    query = "SELECT (SELECT count(*) FROM segments), error_type FROM bad_archive"
+    cli.main(["run_sql", f"--data-dir={tables}", f"--query={query}", f"--save-to={tmp_path}/answer"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(3, "schema")]
+
 
 def test_help_lists_every_command(capsys):
     with pytest.raises(SystemExit):

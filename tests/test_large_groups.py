@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_matches_sql, at, frame, job, physical_plan, rows_of
+from tests.support import assert_matches_sql, at, frame, job, physical_plan, rows_of, shuffled_bytes
 from tripledger.operators.intervals import hourly_concurrency, shifts
 from tripledger.operators.quantiles import exact_quantiles
 from tripledger.operators.skew import GroupLookup, running_totals
@@ -27,6 +27,8 @@ def test_quantiles_are_exact_whichever_groups_count_as_large(spark, max_gathered
     groups = {
         "hot": [random.gauss(0, 1) for _ in range(1000)],
         "mostly one value": [5.0] * 400 + [random.uniform(0, 10) for _ in range(301)],
+        "close together": [1 + random.randrange(5000) * 2.0**-52 for _ in range(500)],
+        "far apart": [random.choice([-1, 0, 1]) * 10.0 ** random.randrange(-300, 300) for _ in range(401)],
         "two values": [1.0, 2.0] * 100,
         "with nulls": [None] * 100 + [float(k) for k in range(60)],
         "only nulls": [None] * 3,
@@ -39,7 +41,7 @@ def test_quantiles_are_exact_whichever_groups_count_as_large(spark, max_gathered
     for key, values in groups.items():
         present = [value for value in values if value is not None]
         if present:
-            assert found[key] == approx([len(values), *np.quantile(present, list(FRACTIONS.values()))], rel=1e-12)
+            assert found[key] == approx([len(values), *np.quantile(present, list(FRACTIONS.values()))], rel=1e-14)
         else:
             assert found[key] == [len(values), *[None] * len(FRACTIONS)]
 
@@ -54,6 +56,13 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
         assert total == so_far[key]
 
 
+def test_the_values_of_a_large_group_do_not_meet_in_one_task(spark):
+    rows = spark.range(200_000).selectExpr("0 AS k", "sqrt(id) AS v")
+    medians = exact_quantiles(rows, ["k"], "v", {"median": 0.5}, max_gathered=2000)
+    assert medians.collect()[0].median == approx(np.median(np.sqrt(np.arange(200_000))), rel=1e-15)
+    assert 0 < shuffled_bytes(medians) < 2000 * 50
+
+
 @pytest.mark.parametrize("keep_unmatched", [False, True])
 def test_a_lookup_too_large_to_broadcast_joins_like_a_plain_join(spark, keep_unmatched):
     rows = spark.range(300).selectExpr("id", "IF(id < 100, 0, id DIV 2) AS k")

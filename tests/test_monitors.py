@@ -5,7 +5,10 @@ from random import Random
 import pytest
 
 from tests import fleet
-from tests.support import add_file, assert_matches_sql, at, incoming, line, rows_of, write_tables
+from tests.support import add_file, assert_matches_sql, at, frame, incoming, job, leg, line, rows_of, write_tables
+from tripledger.ingest.batch import load_only
+from tripledger.ingest.repairs import compact
+from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming import monitors, monitors_sql
 
 NAMES = [name.lower() for name in vars(monitors_sql) if name.startswith("STREAM_")]
@@ -24,7 +27,7 @@ def test_shuffled_deliveries_with_a_replayed_batch_give_the_result_of_one(spark,
         result = getattr(monitors, name)(spark, str(growing), str(output))
         if delivery == 0:
             # As if the process had died after storing the batch, but before Spark noted that it was done.
-            (output / "_checkpoint" / "commits").rename(tmp_path / "commits never made")
+            next(output.rglob("_checkpoint/commits")).rename(tmp_path / "commits never made")
 
     assert_matches_sql(result, getattr(monitors_sql, name.upper()), write_tables(tmp_path / "whole", **tables))
 
@@ -37,3 +40,16 @@ def test_an_alert_is_written_again_only_for_a_higher_speed(spark, tmp_path):
         return spark.read.parquet(f"{tmp_path}/alerts").count()
 
     assert [rows_written(end_minute) for end_minute in (60, 60, 65, 600, 55)] == [1, 1, 1, 1, 2]
+
+
+def test_a_monitor_follows_loads_and_does_not_count_a_rewritten_table_twice(spark, tmp_path):
+    def stops_counted() -> int:
+        result = monitors.stream_driver_work_time(spark, warehouse.table_dir, str(tmp_path / "monitor"))
+        return result.first().num_stops
+
+    warehouse = Warehouse(spark, write_tables(tmp_path / "tables", jobs=[job("a")], legs=[leg("a", 1)]))
+    assert stops_counted() == 1
+    load_only(frame(spark, "incoming_lines", incoming(line("b", num_legs=2))), warehouse, "first")
+    assert stops_counted() == 3
+    compact(warehouse)
+    assert stops_counted() == 3

@@ -75,7 +75,7 @@ def test_zone_rank_equals_the_solution_of_its_equations(spark, any_dir):
 
 
 def test_page_rank_handles_cycles_dead_ends_and_islands_without_broadcasts(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     weights = {(0, 1): 9, (1, 2): 1, (2, 0): 1, (3, 0): 5, (3, 4): 1, (5, 6): 1, (6, 5): 1000}
     links = spark.createDataFrame([(*link, w) for link, w in weights.items()], "source int, target int, weight long")
     assert dict(rows_of(page_rank(links), "node", "score")) == approx(solve_page_rank(weights), rel=1e-3)

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
-from tripledger.operators.trips import check_for_loading, leg_rows, one_per_job
-from tripledger.plans import classic, drivers, loads, speed
+from tests.support import assert_matches_sql, physical_plan
+from tripledger.operators import skew
+from tripledger.operators.trips import check_for_loading, leg_rows, narrow_to, one_per_job
+from tripledger.plans import classic, drivers, speed, speed_sql, upkeep
+from tripledger.sources.warehouse import read_trips
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -15,7 +17,7 @@ def test_a_speed_ranking_reads_and_shuffles_each_table_once(spark, sample_dir):
     plan = physical_plan(classic.speed_best10(spark, sample_dir))
     assert plan.count("FileScan") == 2
     assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)", plan) == ["driver_id", "job_id", "job_id"]
-    assert "partial_avg" in plan and "TakeOrderedAndProject" in plan
+    assert "partial_sum" in plan and "TakeOrderedAndProject" in plan
 
 
 def test_a_look_back_reads_one_column_with_its_bound_pushed_down(spark, sample_dir):
@@ -25,11 +27,27 @@ def test_a_look_back_reads_one_column_with_its_bound_pushed_down(spark, sample_d
 
 
 def test_a_look_back_skips_the_folders_of_earlier_days(spark, awkward_dir, tmp_path):
-    loads.store_by_day(spark, awkward_dir, str(tmp_path))
+    upkeep.store_by_day(spark, awkward_dir, str(tmp_path))
     plan = physical_plan(classic.jobs_per_day_7d(spark, str(tmp_path)))
     assert re.search(r"PartitionFilters: \[[^\]]*sdate#\d+ >= 2024-04-24", plan)
 
 
+def test_tables_stored_by_job_give_the_same_segments_without_any_shuffle(spark, awkward_dir, tmp_path):
+    output_dir = str(tmp_path / "by job")
+    upkeep.store_by_job(spark, awkward_dir, output_dir, num_buckets=5)
+    segments = speed.trip_segments(spark, output_dir)
+    assert "Exchange" not in physical_plan(segments)
+    assert_matches_sql(segments, speed_sql.TRIP_SEGMENTS, awkward_dir)
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_the_ids_of_a_batch_are_broadcast_only_if_they_are_measured_to_fit(spark, awkward_dir, monkeypatch):
+    jobs, legs = read_trips(spark, awkward_dir)
+    assert "BroadcastHashJoin" in physical_plan(*narrow_to(jobs, legs))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    assert "Broadcast" not in physical_plan(*narrow_to(jobs, legs))
+
+
 def test_a_line_is_parsed_once_and_without_a_shuffle_whatever_is_filtered_afterwards(spark, sample_dir):
     lines = spark.read.parquet(f"{sample_dir}/incoming_lines.parquet")
     plan = physical_plan(leg_rows(check_for_loading(lines).where("is_loadable AND driver_id != ''")))

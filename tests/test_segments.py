@@ -62,5 +62,5 @@ def test_ties_in_a_ranking_go_to_the_smaller_id_in_byte_order(tables):
     ids = ["", "B", "a", "a ", "￮", "🚚"]
     stops = driver_stops(*tables([job(name, name) for name in ids], [leg(name, 1) for name in ids]))
     for longest_first in (False, True):
-        ranking = classic.work_time_ranking(stops, longest_first, limit=5)
+        ranking = classic.work_time_ranking(classic.work_time_means(stops), longest_first, limit=5)
         assert rows_of(ranking, "place", "driver_id") == list(enumerate(ids[:5], 1))

@@ -9,7 +9,7 @@ from tests.support import add_file, assert_matches_sql, frame, incoming, job, le
 from tripledger.ingest.batch import load_only
 from tripledger.ingest.repairs import apply_corrections, compact
 from tripledger.ingest.totals import daily_driver_totals, refresh_totals
-from tripledger.plans import classic, classic_sql, loads
+from tripledger.plans import classic, classic_sql, loads, upkeep
 from tripledger.sources.warehouse import Warehouse, read_trips
 
 
@@ -24,7 +24,7 @@ def lines_of(spark, *texts):
     return frame(spark, "incoming_lines", incoming(*texts))
 
 
-@pytest.mark.parametrize("load", [loads.load_jobs, loads.load_legs, loads.backfill_from_archive])
+@pytest.mark.parametrize("load", [loads.load_jobs, loads.load_legs, upkeep.backfill_from_archive])
 def test_loading_again_adds_nothing(spark, awkward_dir, tmp_path, load):
     stored = Warehouse(spark, str(tmp_path))
     assert not load(spark, awkward_dir, str(tmp_path)).isEmpty()
@@ -44,7 +44,7 @@ def test_backfill_quarantines_what_it_cannot_load_once(spark, tmp_path):
     texts = [line("a") + line("b"), line("c", driver_id="x" * 256)] * 2
     data_dir = write_tables(tmp_path / "data", good_archive=[{"run_date": date(2024, 4, 1), "line": t} for t in texts])
     for _ in range(2):
-        loads.backfill_from_archive(spark, data_dir, str(tmp_path / "out"))
+        upkeep.backfill_from_archive(spark, data_dir, str(tmp_path / "out"))
     quarantined = Warehouse(spark, str(tmp_path / "out")).quarantine.read()
     assert rows_of(quarantined, "reason", "line") == [("syntax", texts[0]), ("unloadable", texts[1])]
 
@@ -120,17 +120,17 @@ def test_publishing_stores_each_report_and_replaces_only_its_own_day(spark, awkw
 
 def test_storing_by_day_keeps_all_values_and_replaces_only_the_days_given(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "by day")
-    loads.store_by_day(spark, awkward_dir, output)
+    upkeep.store_by_day(spark, awkward_dir, output)
     original = [rows_of(rows) for rows in read_trips(spark, awkward_dir)]
     assert [rows_of(rows) for rows in read_trips(spark, output)] == original
     assert_matches_sql(classic.peak_hours_7d(spark, output), classic_sql.PEAK_HOURS_7D, awkward_dir)
 
     one_day = write_tables(tmp_path / "one day", jobs=[job("only", start=1440)])
-    days = dict(rows_of(loads.store_by_day(spark, one_day, output).where("table_name = 'jobs'"), "sdate", "num_rows"))
+    days = dict(rows_of(upkeep.store_by_day(spark, one_day, output).where("table_name = 'jobs'"), "sdate", "num_rows"))
     assert days.pop(date(2024, 4, 30)) == 1
     assert sum(days.values()) == sum(row[2].date() != date(2024, 4, 30) for row in original[0])
 
 
 def test_storing_by_day_refuses_to_write_over_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="folder of their own"):
-        loads.store_by_day(spark, write_tables(tmp_path), f"file:{tmp_path}/")
+        upkeep.store_by_day(spark, write_tables(tmp_path), f"file:{tmp_path}/")

@@ -10,11 +10,24 @@ from pyspark.sql import DataFrame
 
 from tripledger.ingest.folder import ingest_folder
 from tripledger.operators.validation import Rules
-from tripledger.plans import archives, classic, drivers, forecasts, lines, loads, places, speed, trips, volume
+from tripledger.plans import (
+    adhoc,
+    archives,
+    classic,
+    drivers,
+    forecasts,
+    lines,
+    loads,
+    places,
+    speed,
+    trips,
+    upkeep,
+    volume,
+)
 from tripledger.session import build_session
 from tripledger.streaming import monitors
 
-_MODULES = (loads, lines, archives, classic, volume, speed, drivers, trips, places, forecasts, monitors)
+_MODULES = (loads, upkeep, lines, archives, classic, volume, speed, drivers, trips, places, forecasts, monitors)
 
 # How to read the option for a parameter of each type. Parameters of other types keep their defaults.
 _OPTION_TYPES = {
@@ -38,7 +51,7 @@ def commands() -> dict[str, Callable]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     ]
-    return {function.__name__: function for function in (ingest_folder, *functions)}
+    return {function.__name__: function for function in (ingest_folder, *functions, adhoc.run_sql)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

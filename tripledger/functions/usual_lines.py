@@ -2,8 +2,8 @@
 
 Most lines have their members in the documented order, legs numbered in order, ids without escapes or
 commas, times in UTC and plain decimal coordinates. One regular expression proves that such a line fits the
-trip format, and cutting it at its commas then gives one piece per value. That takes a third of the time
-that typing the values of a ``VARIANT`` does. Lines that do not match are not wrong, only slower to read.
+trip format, and cutting it at its commas then gives one piece per value. That is more than twice as fast as
+typing the values of a ``VARIANT``. Lines that do not match are not wrong, only slower to read.
 """
 
 from collections.abc import Iterable, Mapping
@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from tripledger.schemas import CARGO_STATES, LEG_MEMBERS, LEG_TYPES, MAX_LEGS, TRIP_MEMBERS
 
 _COMMA = ", ?"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
 
 # The days that every year has: days 1 to 28, the 29th and 30th outside February, and the 31st of long months.
 _DATE = r"[12]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
@@ -19,7 +19,7 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 
 # Bytes that are not UTF-8 reach a regular expression as U+FFFD.
 _VALUES = {
-    "id": r'"[^"\\,\x00-\x1F\x{FFFD}]*+"',
+    "id": r'"[^"\\,\x00-\x1F\x{FFFD}]*"',
     "time": f'"{_DATE}T{_CLOCK}Z?"',
     "state": f'"(?:{"|".join(CARGO_STATES)})"',
     "type": f'"(?:{"|".join(LEG_TYPES)})"',
@@ -36,10 +36,10 @@ def is_usual(line: str) -> str:
     """Whether a line has the usual spelling. If so, it fits the strict format and its legs are 1 to n."""
     before_legs = _members_pattern(TRIP_MEMBERS, (name for name in TRIP_MEMBERS if not name.startswith("end_")))
     after_legs = _members_pattern(TRIP_MEMBERS, (name for name in TRIP_MEMBERS if name.startswith("end_")))
-    any_leg = rf'"leg_\d++": ?\{{{_members_pattern(LEG_MEMBERS, LEG_MEMBERS)}\}}{_COMMA}'
+    any_leg = rf'"leg_\d+": ?\{{{_members_pattern(LEG_MEMBERS, LEG_MEMBERS)}\}}{_COMMA}'
     numbered_in_order = ""
     for number in range(MAX_LEGS, 0, -1):
-        numbered_in_order = rf'(?:"leg_{number}"[^}}]*+\}}{_COMMA}{numbered_in_order})?'
+        numbered_in_order = rf'(?:"leg_{number}"[^}}]*\}}{_COMMA}{numbered_in_order})?'
     pattern = rf'\A *\{{{before_legs}{_COMMA}(?={numbered_in_order}"end_)(?:{any_leg})++{after_legs}\}} *\z'
     return f"{line} RLIKE r'{pattern}'"
 

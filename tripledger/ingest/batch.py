@@ -7,6 +7,7 @@ Lines need a unique ``line_id``, a ``file_name`` and the ``line``. They are pars
 from which each write reads only its own columns.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -31,6 +32,8 @@ from tripledger.sources.warehouse import Warehouse
 
 BOTH_TABLES = ("jobs", "legs")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -151,3 +154,4 @@ def _store_report(report: LoadReport, warehouse: Warehouse) -> None:
     counts = (F.lit(value).alias(name) for name, value in asdict(report).items())
     row = warehouse.spark.range(1, numPartitions=1).select(*counts, F.current_date().alias("run_date"))
     warehouse.load_reports.append(row, report.batch)
+    _log.info("%s", report)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.ingest.batch import ingest_lines
 from tripledger.operators.validation import Rules
-from tripledger.session import with_defaults
+from tripledger.session import separate_session
 from tripledger.sources import files
 from tripledger.sources.incoming import watch_folder
 from tripledger.sources.warehouse import Warehouse
@@ -65,6 +65,5 @@ def start_ingest(
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
-    with with_defaults(spark, reading):
-        lines = watch_folder(spark, incoming_dir, max_files_per_batch)
-        return start_query(lines, ingest, files.join(warehouse.table_dir, "_ingest_checkpoint"), every)
+    lines = watch_folder(separate_session(spark, reading), incoming_dir, max_files_per_batch)
+    return start_query(lines, ingest, files.join(warehouse.table_dir, "_ingest_checkpoint"), every)

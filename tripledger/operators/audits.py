@@ -1,4 +1,7 @@
-"""The constraints of the trip tables. Parquet enforces none of them, so they are counted instead."""
+"""Audits of stored tables: their sizes, and the constraints that Parquet does not enforce."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,14 @@ from pyspark.sql import functions as F
 from tripledger.schemas import MAX_TEXT_LENGTH
 
 
+def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The ``num_rows`` of each table, with its name in the column ``label``, counted in a single stage."""
+    spark = next(iter(tables.values())).sparkSession
+    none = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias(label), F.lit(0).alias("rows"))
+    one_each = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
+    return reduce(DataFrame.union, one_each, none).groupBy(label).agg(F.sum("rows").alias("num_rows"))
+
+
 def constraint_violations(rows: DataFrame, primary_key: str) -> DataFrame:
     """One row per ``column_name`` and ``rule``, with its ``violations`` and the ``num_rows`` audited.
 

@@ -1,4 +1,4 @@
-"""Centres that lie close to a set of weighted positions (k-means)."""
+"""Centres that lie close to a set of stops (k-means)."""
 
 import math
 
@@ -7,28 +7,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.geo import STOP, grid_square
 from tripledger.sources.scratch import checkpoint
 
 Position = tuple[float, float]
 
+_SQUARES_PER_DEGREE = 250
 
-def place_centres(positions: DataFrame, count: int, tolerance: float = 1e-3, seed: int = 1) -> DataFrame:
-    """``count`` centres for distinct positions (``xcoord``, ``ycoord``) that weigh ``num_stops`` each.
 
-    With fewer positions, each is a centre. Centres are numbered by position. Every centre is the nearest
-    to some position and lies within ``tolerance`` of the mean of those. MLlib guarantees neither, so its
-    result is checked and, if need be, improved until both hold.
-    """
-    positions = checkpoint(positions)
-    centres = [tuple(row) for row in positions.select("xcoord", "ycoord").take(count + 1)]
-    if len(centres) <= count:
-        return _assign(positions, centres or [(0.0, 0.0)]).drop("mean", "farthest")
+def place_centres(stops: DataFrame, count: int, tolerance: float = 0.0015, seed: int = 1) -> DataFrame:
+    """``count`` centres for stops at ``xcoord`` and ``ycoord``, or one per position if there are fewer.
 
-    features = positions.withColumn("features", array_to_vector(F.array("xcoord", "ycoord")))
-    model = KMeans(k=count, weightCol="num_stops", tol=tolerance / 2, maxIter=100, seed=seed).fit(features)
-    centres = [(float(x), float(y)) for x, y in model.clusterCenters()]
+    Centres are numbered by position. Each is the nearest to ``num_stops`` stops, at least one, and lies
+    within ``tolerance`` of their mean. The many iterations of k-means run on grid squares, whose number
+    depends on the area alone. Only the check of its result, and any last corrections, read every stop.
+    """
+    centres = _first_centres(stops, count, tolerance / 2, seed)
+    count = count if len(centres) == count else stops.select(*STOP).distinct().limit(count).count()
     while True:
-        clusters = _assign(positions, centres)
+        clusters = checkpoint(_assign(stops, centres or [(0.0, 0.0)]))
         found = clusters.collect()
         if len(found) == count and all(math.dist((c.xcoord, c.ycoord), c.mean) <= tolerance for c in found):
             return clusters.drop("mean", "farthest")
@@ -37,28 +34,38 @@ def place_centres(positions: DataFrame, count: int, tolerance: float = 1e-3, see
             centres.append(max(cluster.farthest for cluster in found)[1:])
 
 
-def _assign(positions: DataFrame, centres: list[Position]) -> DataFrame:
-    """One row per centre that is nearest to some position; ties go to the lower number."""
-    centres = sorted(centres)
-    distances = ", ".join(f"pow(xcoord - ({x!r}D), 2) + pow(ycoord - ({y!r}D), 2)" for x, y in centres)
+def _first_centres(stops: DataFrame, count: int, tolerance: float, seed: int) -> list[Position]:
+    squares = checkpoint(
+        stops.groupBy(*grid_square(STOP, "square", _SQUARES_PER_DEGREE)).agg(
+            F.count("*").alias("weight"), array_to_vector(F.array(F.avg(STOP.x), F.avg(STOP.y))).alias("features")
+        )
+    )
+    if squares.count() <= count or count == 1:
+        return [tuple(row) for row in stops.select(*STOP).distinct().take(count)]
+    model = KMeans(k=count, weightCol="weight", tol=tolerance, maxIter=100, seed=seed).fit(squares)
+    return [(float(x), float(y)) for x, y in model.clusterCenters()]
+
+
+def _assign(stops: DataFrame, centres: list[Position]) -> DataFrame:
+    """One row per centre that is nearest to some stop; ties go to the lower number.
+
+    Means are taken over offsets from the centre, so that the mean of stops at the centre is exactly the centre.
+    """
+    xs, ys = ([f"({value!r}D)" for value in axis] for axis in zip(*sorted(centres), strict=True))
+    distances = (f"(xcoord - {x}) * (xcoord - {x}) + (ycoord - {y}) * (ycoord - {y})" for x, y in zip(xs, ys, strict=True))
     return (
-        positions.selectExpr("*", f"array({distances}) AS sq_dists")
-        .selectExpr("*", "array_min(sq_dists) AS sq_dist")
-        .groupBy(F.expr("CAST(array_position(sq_dists, sq_dist) AS INT) AS centre"))
-        .agg(
-            F.expr("sum(num_stops) AS total_stops"),
-            F.expr("sum(num_stops * sq_dist) AS sum_sq_dist"),
-            F.expr("sum(num_stops * xcoord) AS sum_x"),
-            F.expr("sum(num_stops * ycoord) AS sum_y"),
-            F.expr("max(struct(sq_dist, xcoord, ycoord)) AS farthest"),
+        stops.selectExpr("xcoord AS x", "ycoord AS y", f"array({', '.join(distances)}) AS sq_dists")
+        .selectExpr("x", "y", "array_min(sq_dists) AS sq_dist", "INT(array_position(sq_dists, sq_dist)) AS centre")
+        .selectExpr(
+            "*",
+            f"element_at(array({', '.join(xs)}), centre) AS xcoord",
+            f"element_at(array({', '.join(ys)}), centre) AS ycoord",
         )
-        .select(
-            "centre",
-            F.element_at(F.lit([x for x, _ in centres]), F.col("centre")).alias("xcoord"),
-            F.element_at(F.lit([y for _, y in centres]), F.col("centre")).alias("ycoord"),
-            F.col("total_stops").alias("num_stops"),
-            "sum_sq_dist",
-            F.expr("struct(sum_x / total_stops, sum_y / total_stops) AS mean"),
-            "farthest",
+        .groupBy("centre", "xcoord", "ycoord")
+        .agg(
+            F.count("*").alias("num_stops"),
+            F.sum("sq_dist").alias("sum_sq_dist"),
+            F.expr("struct(xcoord + avg(x - xcoord), ycoord + avg(y - ycoord)) AS mean"),
+            F.expr("struct(max(sq_dist), max_by(x, sq_dist), max_by(y, sq_dist)) AS farthest"),
         )
     )

@@ -24,26 +24,40 @@ def daily_job_counts(jobs: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("jobs_per_day")).orderBy("sdate")
 
 
-def travel_hours(classic_segments: DataFrame) -> DataFrame:
+def segment_totals(classic_segments: DataFrame, *keys: str) -> DataFrame:
+    """The sums per group from which the reports on travel follow; Spark skips those that a report ignores."""
+    return classic_segments.groupBy(*keys).agg(
+        F.sum("minutes").alias("minutes"),
+        F.sum("speed").alias("sum_of_speeds"),
+        F.count("speed").alias("num_speeds"),
+        mean_seconds(F.col("work_seconds")).alias("work_seconds"),
+    )
+
+
+def work_time_means(stops: DataFrame) -> DataFrame:
+    """Each driver's mean ``work_seconds``, as in ``segment_totals`` but without the cost of forming segments."""
+    return stops.groupBy("driver_id").agg(mean_seconds(F.col("work_seconds")).alias("work_seconds"))
+
+
+def travel_hours(totals: DataFrame) -> DataFrame:
     """One row: the hours of all segments together. Summing whole minutes keeps the total exact."""
-    return classic_segments.agg((F.sum("minutes") / 60).alias("travel_hours"))
+    return totals.agg((F.sum("minutes") / 60).alias("travel_hours"))
 
 
-def mean_speed(classic_segments: DataFrame) -> DataFrame:
+def mean_speed(totals: DataFrame) -> DataFrame:
     """One row: the plain mean of the segments' speeds."""
-    return classic_segments.agg(F.avg("speed").alias("speed"))
+    return totals.agg(F.try_divide(F.sum("sum_of_speeds"), F.sum("num_speeds")).alias("speed"))
 
 
-def work_time_ranking(stops: DataFrame, longest_first: bool, limit: int) -> DataFrame:
+def work_time_ranking(driver_means: DataFrame, longest_first: bool, limit: int) -> DataFrame:
     """The drivers at one end of the ranking by mean ``work_seconds``."""
-    means = stops.groupBy("driver_id").agg(mean_seconds(F.col("work_seconds")).alias("work_seconds"))
-    return _one_end(means, "work_seconds", longest_first, limit)
+    return _one_end(driver_means.select("driver_id", "work_seconds"), "work_seconds", longest_first, limit)
 
 
-def speed_ranking(classic_segments: DataFrame, fastest_first: bool, limit: int) -> DataFrame:
+def speed_ranking(driver_totals: DataFrame, fastest_first: bool, limit: int) -> DataFrame:
     """The drivers at one end of the ranking by mean speed. Drivers without any speed are left out."""
-    means = classic_segments.groupBy("driver_id").agg(F.avg("speed").alias("speed"))
-    return _one_end(means.where("speed IS NOT NULL"), "speed", fastest_first, limit)
+    means = driver_totals.where("num_speeds > 0").selectExpr("driver_id", "sum_of_speeds / num_speeds AS speed")
+    return _one_end(means, "speed", fastest_first, limit)
 
 
 def segments_above(classic_segments: DataFrame, threshold: float) -> DataFrame:

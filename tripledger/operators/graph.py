@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     links = checkpoint(links.select(source, target))
     while not links.isEmpty():
-        seed = F.lit(len(renamings))
+        # A number would become part of the generated code, which Spark would then compile anew in every pass.
+        seed = F.lit(str(len(renamings)))
         lower = F.when(F.xxhash64(seed, target) < F.xxhash64(seed, source), target).otherwise(source)
         names = links.groupBy(source.alias("node")).agg(F.min_by(lower, F.xxhash64(seed, lower)).alias("name"))
         renamings.append(checkpoint(names))

@@ -7,7 +7,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.sources.scratch import checkpoint
+from tripledger.sources.scratch import stage
 
 # The spread on each side of the median is taken from the quantile that leaves this share outside.
 _TAIL = 0.05
@@ -25,7 +25,7 @@ def score_outliers(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     zero and negative values. Centre and spread come from quantiles, so the outliers do not hide themselves
     by widening the scale. Null measures are passed over.
     """
-    rows = checkpoint(rows)
+    rows = stage(rows)
     quantiles = rows.approxQuantile(list(measures), [_TAIL, 0.5, 1 - _TAIL], _QUANTILE_ERROR)
     scored = [_scored(name, *(found or (0.0, 0.0, 0.0))) for name, found in zip(measures, quantiles, strict=True)]
     others = [name for name in rows.columns if name not in measures]

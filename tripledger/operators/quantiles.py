@@ -1,22 +1,31 @@
 """Exact medians and quantiles per group, for groups of any size.
 
-Spark's own ``median`` and ``percentile`` gather all of a group's values in one task, which a shared
-account or the central depot would overwhelm. Here only groups that were counted and found small are
-gathered. Large ones are sorted across the cluster and their quantiles picked out by rank.
+Spark's own ``median`` and ``percentile`` gather all of a group's distinct values in one task, which a shared
+account or the central depot would overwhelm. Here only groups that were counted and found small are gathered
+whole. The values of a large group are counted into a histogram where they lie, which brackets each quantile,
+and the bracket is counted into finer bins until few values are left in it; one pass is usually enough. Moving
+all other values to the ends of the bracket then leaves the quantile as it is, and few values to gather.
 
 The quantile q of n sorted values lies at position q * (n - 1), counted from 0 and interpolated linearly.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.operators.skew import GroupLookup, running_totals
-from tripledger.sources.scratch import checkpoint
+from tripledger.operators.skew import GroupLookup
 
 MAX_GATHERED_VALUES = 100_000
 
+# Bins per doubling of the value in each pass. There are 2 ** 52 doubles per doubling, so whatever the data,
+# a bin of the last pass has room for fewer than 100,000 distinct values.
+_RESOLUTIONS = (2.0**8, 2.0**22, 2.0**36)
+
+# No double is closer to zero than 2 to this power.
+_LOWEST_EXPONENT = -1075
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -29,59 +38,93 @@ def exact_quantiles(
     """One row per group with the aggregates in ``also`` and one column per entry of ``fractions``.
 
     Keys must not be null. Null values are ignored, and a group without values has null quantiles.
-    ``rows`` is checkpointed, so it should have only the columns that are needed.
+    ``rows`` is read at least twice, so stage it if it takes more than a scan to compute.
     """
-    rows = checkpoint(rows)
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_group_size"))
-    large_groups = sizes.where(F.col("_group_size") > max_gathered)
-    if large_groups.isEmpty():
-        return _by_gathering(rows, keys, F.col(value), fractions, also)
-
-    marked = GroupLookup(large_groups, keys, "_group_size").join(rows, keep_unmatched=True)
-    is_large = F.col("_group_size").isNotNull()
-    gathered = _by_gathering(marked, keys, F.when(~is_large, F.col(value)), fractions, also)
-    ranked = _by_rank(marked.where(is_large & F.col(value).isNotNull()), keys, value, fractions)
+    brackets = _bracket_large_groups(rows, keys, value, fractions, max_gathered)
+    if brackets.is_empty:
+        return _by_sorting(rows, keys, F.col(value), fractions, also)
+
+    of_large_groups = F.struct(
+        *(F.percentile(_clamped(value, name), float(fraction)).alias(name) for name, fraction in fractions.items())
+    )
+    if_small = F.when(F.col("_group_size").isNull(), F.col(value))
+    marked = brackets.join(rows, keep_unmatched=True)
     return (
-        gathered.join(ranked.select(*keys, F.struct(*fractions).alias("_ranked")), list(keys), "left")
-        .withColumns({name: F.coalesce(name, f"_ranked.{name}") for name in fractions})
-        .drop("_ranked")
+        _by_sorting(marked, keys, if_small, fractions, [*also, of_large_groups.alias("_large")])
+        .withColumns({name: F.coalesce(name, f"_large.{name}") for name in fractions})
+        .drop("_large")
     )
 
 
-def _by_gathering(
+def _by_sorting(
     rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float], also: Sequence[Column]
 ) -> DataFrame:
-    def value_at(position: Column) -> Column:
-        return F.get("_sorted", position.cast("int"))
+    def quantile(fraction: float) -> Column:
+        position = (F.size("_sorted") - 1) * float(fraction)
+        low, high = (F.get("_sorted", rounded(position).cast("int")) for rounded in (F.floor, F.ceil))
+        weight = position % 1
+        return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
     return (
         rows.groupBy(*keys)
         .agg(*also, F.sort_array(F.collect_list(value)).alias("_sorted"))
-        .withColumns(_interpolate(fractions, F.size("_sorted"), value_at))
+        .withColumns({name: quantile(fraction) for name, fraction in fractions.items()})
         .drop("_sorted")
     )
 
 
-def _by_rank(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_values_so_far") > position, F.col(value)))
-
-    # Counting equal values first shrinks the sort, and stops one very common value from filling a slice.
-    counts = rows.groupBy(*keys, "_group_size", value).agg(F.count("*").alias("_copies"))
-    quantiles = _interpolate(fractions, F.col("_group_size"), value_at)
+def _bracket_large_groups(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], max_gathered: int
+) -> GroupLookup:
+    """Per large group its ``_group_size`` and, for each quantile, ``_low_<name>`` and ``_high_<name>``."""
+    unbounded = (f"DOUBLE(NULL) AS _{end}_{name}" for name in fractions for end in ("low", "high"))
+    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_group_size"))
+    large_groups = sizes.where(F.col("_group_size") > max_gathered).selectExpr("*", *unbounded)
+    brackets = GroupLookup(large_groups, keys, "_group_size")
+    if brackets.is_empty:
+        return brackets
+    too_wide = " OR ".join(f"_inside_{name} > {max_gathered}" for name in fractions)
+    for resolution in _RESOLUTIONS:
+        histogram = _histogram(brackets.join(rows.dropna(subset=value)), keys, value, fractions, resolution)
+        brackets = GroupLookup(_brackets(histogram, keys, fractions), keys, "_group_size")
+        if brackets.facts.where(too_wide).isEmpty():
+            break
+    return brackets
+
+
+def _histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], resolution: float
+) -> DataFrame:
+    """Bins of equal width on a log scale inside the brackets, and one for each stretch outside of them."""
+    fine_bin = F.zeroifnull(F.signum(value) * F.rint((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * resolution))
+    bins = (
+        F.when(F.col(value) < F.col(f"_low_{name}"), -math.inf)
+        .when(F.col(value) > F.col(f"_high_{name}"), math.inf)
+        .otherwise(fine_bin)
+        .alias(f"_bin_{name}")
+        for name in fractions
+    )
     return (
-        running_totals(counts, keys, [value], {"_values_so_far": "_copies"})
-        .groupBy(*keys, "_group_size")
-        .agg(*(quantile.alias(name) for name, quantile in quantiles.items()))
+        rows.groupBy(*keys, "_group_size", *bins)
+        .agg(F.count("*").alias("_count"), F.min(value).alias("_lowest"), F.max(value).alias("_highest"))
+        .withColumn("_so_far", F.sum("_count").over(Window.partitionBy(*keys).orderBy("_lowest")))
     )
 
 
-def _interpolate(
-    fractions: Mapping[str, float], size: Column, value_at: Callable[[Column], Column]
-) -> dict[str, Column]:
-    quantiles = {}
+def _brackets(histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Bracket each quantile by the one or two bins that hold the values on either side of its position."""
+    aggregates = []
     for name, fraction in fractions.items():
-        position = (size - 1) * float(fraction)
-        weight = position % 1
-        quantiles[name] = value_at(F.floor(position)) * (1 - weight) + value_at(F.ceil(position)) * weight
-    return quantiles
+        position = f"(_group_size - 1) * {fraction}D"
+        holds = f"_so_far - _count <= ceil({position}) AND floor({position}) < _so_far"
+        aggregates += [
+            f"min(_lowest) FILTER (WHERE {holds}) AS _low_{name}",
+            f"max(_highest) FILTER (WHERE {holds}) AS _high_{name}",
+            f"sum(_count) FILTER (WHERE {holds} AND _lowest < _highest) AS _inside_{name}",
+        ]
+    return histogram.groupBy(*keys, "_group_size").agg(*map(F.expr, aggregates))
+
+
+def _clamped(value: str, name: str) -> Column:
+    within = f"least(greatest({value}, _low_{name}), _high_{name})"
+    return F.expr(f"IF(_group_size IS NULL OR {value} IS NULL, NULL, {within})")

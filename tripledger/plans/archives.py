@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.skew import GroupLookup
-from tripledger.operators.trips import ARCHIVE_ORDER, compare_with_stored, mark_new_jobs, one_per_job
+from tripledger.operators.trips import ARCHIVE_ORDER, compare_with_stored, mark_new_jobs, narrow_to, one_per_job
 from tripledger.operators.validation import check_lines, good_trips
 from tripledger.sources.incoming import read_for_parsing
 from tripledger.sources.scratch import stage
-from tripledger.sources.warehouse import Warehouse, read_jobs, read_trips
+from tripledger.sources.warehouse import Warehouse, read_existing, read_jobs, read_trips
 
 _STATUS = """CASE
     WHEN same_job IS NULL AND same_legs IS NULL THEN 'not_loaded'
@@ -30,15 +30,15 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_archive_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each distinct line of the bad archive fails, and whether its job has been stored since."""
-    refused = read_for_parsing(Warehouse(spark, data_dir).bad_archive)
-    lines = stage(
-        check_lines(refused.selectExpr("run_date", "coalesce(line, '') AS line"), values=["job_id"])
-        .groupBy("run_date", "line", "error_type", "job_id")
+    refused = (
+        read_existing(Warehouse(spark, data_dir).bad_archive)
+        .groupBy("run_date", F.expr("coalesce(line, '') AS line"))
         .agg(F.count("*").alias("copies"))
     )
+    lines = stage(check_lines(refused, values=["job_id"]))
     # Lines without an id stay out of the join, where they would all share the null key.
     named, unnamed = lines.where("job_id IS NOT NULL"), lines.where("job_id IS NULL")
-    named_jobs = mark_new_jobs(named.groupBy("job_id").count(), read_jobs(spark, data_dir))
+    named_jobs = mark_new_jobs(named.groupBy("job_id").count(), *narrow_to(named, read_jobs(spark, data_dir)))
     return (
         GroupLookup(named_jobs, ["job_id"], "count")
         .join(named)

@@ -5,7 +5,7 @@ results. ``tripledger.plans.speed`` measures speed over the drives that really t
 """
 
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripledger.concurrency import run_together
 from tripledger.defaults import CLASSIC_SPEED_THRESHOLD, MONTH_DAYS, NUM_LEADERS, NUM_PEAK_HOURS, REPORT_DAY, WEEK_DAYS
 from tripledger.operators import classic
+from tripledger.operators.audits import row_counts
 from tripledger.operators.segments import classic_segments, driver_stops
 from tripledger.sources import files, scratch
 from tripledger.sources.warehouse import read_jobs, read_legs, read_trips
@@ -59,32 +60,32 @@ def trip_segments_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_travel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of all classic segments together."""
-    return classic.travel_hours(classic_segments(*read_trips(spark, data_dir)))
+    return classic.travel_hours(_segment_totals(spark, data_dir))
 
 
 def avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean speed of all classic segments, in coordinate units per hour."""
-    return classic.mean_speed(classic_segments(*read_trips(spark, data_dir)))
+    return classic.mean_speed(_segment_totals(spark, data_dir))
 
 
 def work_time_best10(spark: SparkSession, data_dir: str, limit: int = NUM_LEADERS) -> DataFrame:
     """The drivers who spend the least time at a stop, on average."""
-    return classic.work_time_ranking(driver_stops(*read_trips(spark, data_dir)), longest_first=False, limit=limit)
+    return classic.work_time_ranking(_work_time_means(spark, data_dir), longest_first=False, limit=limit)
 
 
 def work_time_worst10(spark: SparkSession, data_dir: str, limit: int = NUM_LEADERS) -> DataFrame:
     """The drivers who spend the most time at a stop, on average."""
-    return classic.work_time_ranking(driver_stops(*read_trips(spark, data_dir)), longest_first=True, limit=limit)
+    return classic.work_time_ranking(_work_time_means(spark, data_dir), longest_first=True, limit=limit)
 
 
 def speed_best10(spark: SparkSession, data_dir: str, limit: int = NUM_LEADERS) -> DataFrame:
     """The fastest drivers by the mean speed of their classic segments."""
-    return classic.speed_ranking(classic_segments(*read_trips(spark, data_dir)), fastest_first=True, limit=limit)
+    return classic.speed_ranking(_segment_totals(spark, data_dir, "driver_id"), fastest_first=True, limit=limit)
 
 
 def speed_worst10(spark: SparkSession, data_dir: str, limit: int = NUM_LEADERS) -> DataFrame:
     """The slowest drivers by the mean speed of their classic segments."""
-    return classic.speed_ranking(classic_segments(*read_trips(spark, data_dir)), fastest_first=False, limit=limit)
+    return classic.speed_ranking(_segment_totals(spark, data_dir, "driver_id"), fastest_first=False, limit=limit)
 
 
 def speeding_segments(spark: SparkSession, data_dir: str, threshold: float = CLASSIC_SPEED_THRESHOLD) -> DataFrame:
@@ -98,37 +99,47 @@ def publish_reports(
     """Store all eleven classic reports for a day, and count the rows stored for each.
 
     A report goes to ``<output_dir>/<report>/as_of=<today>``, replacing that day's earlier result and no
-    other. Jobs and legs are joined once, for all seven reports that need both.
+    other. The reports run side by side, and the six on hours, speeds and work times share one pass.
     """
     output_dir = output_dir or scratch.new_folder(spark)
+    segments = classic_segments(*read_trips(spark, data_dir))
 
     def publish(name: str, report: DataFrame) -> DataFrame:
         folder = files.join(output_dir, name, f"as_of={today.isoformat()}")
         report.write.mode("overwrite").parquet(folder)
-        stored = spark.read.schema(report.schema).parquet(files.literal(folder))
-        return stored.select(F.lit(name).alias("report"), F.lit(1).alias("num_rows"))
-
-    with scratch.work_folder(spark) as work:
-        needed = ("job_id", "leg", "end_leg_id", "driver_id", "minutes", "speed", "work_seconds")
-        segments = scratch.stage(classic_segments(*read_trips(spark, data_dir)).select(*needed), work)
-        reports = {
-            "peak_hours_7d": peak_hours_7d(spark, data_dir, today),
-            "jobs_per_day_7d": jobs_per_day_7d(spark, data_dir, today),
-            "peak_hours_30d": peak_hours_30d(spark, data_dir, today),
-            "jobs_per_day_30d": jobs_per_day_30d(spark, data_dir, today),
-            "total_travel_hours": classic.travel_hours(segments),
-            "avg_speed": classic.mean_speed(segments),
-            "work_time_best10": classic.work_time_ranking(segments, longest_first=False, limit=NUM_LEADERS),
-            "work_time_worst10": classic.work_time_ranking(segments, longest_first=True, limit=NUM_LEADERS),
-            "speed_best10": classic.speed_ranking(segments, fastest_first=True, limit=NUM_LEADERS),
-            "speed_worst10": classic.speed_ranking(segments, fastest_first=False, limit=NUM_LEADERS),
-            "speeding_segments": classic.segments_above(segments, CLASSIC_SPEED_THRESHOLD),
-        }
-        stored_rows = run_together(spark, *(partial(publish, *named) for named in reports.items()))
-
-    every_report = spark.range(1).select(F.explode(F.lit(list(reports))).alias("report"), F.lit(0).alias("num_rows"))
-    return (
-        reduce(DataFrame.unionByName, stored_rows, every_report)
-        .groupBy("report")
-        .agg(F.lit(today).alias("as_of"), F.sum("num_rows").alias("num_rows"))
-    )
+        return spark.read.schema(report.schema).parquet(files.literal(folder))
+
+    def publish_all(**reports: DataFrame) -> dict[str, DataFrame]:
+        stored = run_together(spark, *(partial(publish, *named) for named in reports.items()))
+        return dict(zip(reports, stored, strict=True))
+
+    def from_the_tables() -> dict[str, DataFrame]:
+        return publish_all(
+            peak_hours_7d=peak_hours_7d(spark, data_dir, today),
+            jobs_per_day_7d=jobs_per_day_7d(spark, data_dir, today),
+            peak_hours_30d=peak_hours_30d(spark, data_dir, today),
+            jobs_per_day_30d=jobs_per_day_30d(spark, data_dir, today),
+            speeding_segments=classic.segments_above(segments, CLASSIC_SPEED_THRESHOLD),
+        )
+
+    def from_driver_totals() -> dict[str, DataFrame]:
+        totals = scratch.checkpoint(classic.segment_totals(segments, "driver_id"))
+        return publish_all(
+            total_travel_hours=classic.travel_hours(totals),
+            avg_speed=classic.mean_speed(totals),
+            work_time_best10=classic.work_time_ranking(totals, longest_first=False, limit=NUM_LEADERS),
+            work_time_worst10=classic.work_time_ranking(totals, longest_first=True, limit=NUM_LEADERS),
+            speed_best10=classic.speed_ranking(totals, fastest_first=True, limit=NUM_LEADERS),
+            speed_worst10=classic.speed_ranking(totals, fastest_first=False, limit=NUM_LEADERS),
+        )
+
+    summed, direct = run_together(spark, from_driver_totals, from_the_tables)
+    return row_counts(summed | direct, "report").select("report", F.lit(today).alias("as_of"), "num_rows")
+
+
+def _segment_totals(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return classic.segment_totals(classic_segments(*read_trips(spark, data_dir)), *keys)
+
+
+def _work_time_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classic.work_time_means(driver_stops(*read_trips(spark, data_dir)))

@@ -15,6 +15,7 @@ from tripledger.operators.intervals import overlap_counts, shifts
 from tripledger.operators.quantiles import exact_quantiles
 from tripledger.operators.ranking import best_and_worst
 from tripledger.operators.segments import driver_stops, if_measurable, measurable_segments, segments
+from tripledger.sources.scratch import stage
 from tripledger.sources.warehouse import read_jobs, read_trips
 
 # An estimated median is at most 1 / accuracy of the values away from the true one.
@@ -23,7 +24,7 @@ _MEDIAN_ACCURACY = 500
 
 def median_work_time_leaders(spark: SparkSession, data_dir: str, limit: int = NUM_LEADERS) -> DataFrame:
     """The quickest (``best``) and slowest (``worst``) drivers by exact median time at a stop."""
-    stops = driver_stops(*read_trips(spark, data_dir)).select("driver_id", "work_seconds")
+    stops = stage(driver_stops(*read_trips(spark, data_dir)).select("driver_id", "work_seconds"))
     medians = exact_quantiles(
         stops, ["driver_id"], "work_seconds", {"median_seconds": 0.5}, also=[F.count("*").alias("num_stops")]
     ).select("driver_id", "median_seconds", "num_stops")
@@ -88,7 +89,7 @@ def driver_scorecard(spark: SparkSession, data_dir: str, limit_kmh: float = SPEE
         F.count_if("is_speeding").alias("num_speeding"),
     ]
     keys = ["driver_id", "week_start"]
-    return exact_quantiles(drives, keys, "work_seconds", {"median_work_seconds": 0.5}, also=totals).select(
+    return exact_quantiles(stage(drives), keys, "work_seconds", {"median_work_seconds": 0.5}, also=totals).select(
         *keys, "num_jobs", "num_stops", "median_work_seconds", "km", "kmh", "num_speeding"
     )
 
@@ -109,6 +110,24 @@ def driver_job_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_counts(read_jobs(spark, data_dir)).where("num_overlaps > 0")
 
 
+def driver_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver ids that differ from a busier one only in case or outer spaces, and so split one driver's figures.
+
+    ``usual_id`` is the spelling with most jobs; ties go to the smaller id.
+    """
+    spellings = (
+        read_jobs(spark, data_dir)
+        .groupBy("driver_id")
+        .agg(F.count("*").alias("num_jobs"))
+        .withColumn("plain_id", F.lower(F.trim("driver_id")))
+    )
+    usual = spellings.groupBy("plain_id").agg(
+        F.min_by("driver_id", F.struct(-F.col("num_jobs"), "driver_id")).alias("usual_id"),
+        F.max("num_jobs").alias("usual_num_jobs"),
+    )
+    return spellings.join(usual, "plain_id").where("driver_id != usual_id").drop("plain_id")
+
+
 def driver_shifts(spark: SparkSession, data_dir: str, break_hours: float = 2.0) -> DataFrame:
     """Each driver's working shifts; a pause of more than ``break_hours`` ends one."""
     return shifts(read_jobs(spark, data_dir), timedelta(hours=break_hours))

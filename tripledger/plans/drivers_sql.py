@@ -64,3 +64,10 @@ WITH openers AS (
 SELECT jobs.driver_id, shift_start, max(greatest(start_time, end_time)) AS shift_end, count(*) AS num_jobs
 FROM jobs ASOF JOIN openers ON jobs.driver_id = openers.driver_id AND start_time >= shift_start
 GROUP BY 1, 2"""
+
+DRIVER_ID_VARIANTS = """
+SELECT driver_id, num_jobs,
+    first_value(driver_id) OVER alike AS usual_id, first_value(num_jobs) OVER alike AS usual_num_jobs
+FROM (SELECT driver_id, count(*) AS num_jobs FROM jobs GROUP BY 1)
+WINDOW alike AS (PARTITION BY lower(trim(driver_id, ' ')) ORDER BY num_jobs DESC, driver_id)
+QUALIFY driver_id <> usual_id"""

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.clock import SECONDS_PER_HOUR, seconds_between
-from tripledger.operators.constraints import constraint_violations
+from tripledger.operators.audits import constraint_violations
 from tripledger.operators.diagnosis import format_faults, numbering_faults, timing_faults
 from tripledger.operators.quantiles import exact_quantiles
-from tripledger.operators.trips import ARRIVAL_ORDER, check_for_loading, job_rows, leg_rows, mark_new_jobs
+from tripledger.operators.trips import ARRIVAL_ORDER, check_for_loading, job_rows, leg_rows, mark_new_jobs, narrow_to
 from tripledger.operators.validation import Rules, check_lines, error_type, good_trips, with_outcome
 from tripledger.schemas import JOBS, PRIMARY_KEYS
 from tripledger.sources.incoming import read_incoming_lines
@@ -84,7 +84,7 @@ def batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("num_lines > 1")
     )
-    marked = mark_new_jobs(repeated, read_jobs(spark, data_dir))
+    marked = mark_new_jobs(repeated, *narrow_to(repeated, read_jobs(spark, data_dir)))
     return marked.selectExpr(*repeated.columns, "NOT is_new AS already_stored")
 
 
@@ -110,6 +110,6 @@ def landing_delay(spark: SparkSession, data_dir: str, late_after_hours: float =
         F.max("delay").alias("max_delay_seconds"),
         F.count_if(F.col("delay") > late_after_hours * SECONDS_PER_HOUR).alias("num_late"),
     ]
-    return exact_quantiles(delays, ["landed_date"], "delay", {"median_delay_seconds": 0.5}, others).select(
+    return exact_quantiles(stage(delays), ["landed_date"], "delay", {"median_delay_seconds": 0.5}, others).select(
         "landed_date", "num_lines", "median_delay_seconds", "max_delay_seconds", "num_late"
     )

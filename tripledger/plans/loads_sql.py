@@ -1,13 +1,6 @@
 """What the loading jobs return, as DuckDB SQL over the tables as they were before."""
 
-from tripledger.plans.shared_sql import (
-    CHECKED_GOOD_ARCHIVE,
-    CHECKED_INCOMING,
-    DIFFERENCES,
-    JOB_COLUMNS,
-    LOADED_INCOMING,
-    loaded,
-)
+from tripledger.plans.shared_sql import CHECKED_INCOMING, LOADED_INCOMING
 
 CLASSIFY_LINES = f"WITH {CHECKED_INCOMING} SELECT line_id, file_name, error_type, is_good FROM checked"
 
@@ -25,35 +18,3 @@ FROM archived GROUP BY 1, 2"""
 LOAD_JOBS = f"WITH {LOADED_INCOMING} SELECT * FROM new_jobs"
 
 LOAD_LEGS = f"WITH {LOADED_INCOMING} SELECT * FROM new_legs"
-
-BACKFILL_FROM_ARCHIVE = f"""WITH {CHECKED_GOOD_ARCHIVE}, {loaded("run_date, line")}
-SELECT * FROM (
-    SELECT job_id, run_date, driver_id, job_id IN (SELECT job_id FROM new_jobs) AS job_added,
-        (SELECT count(*) FROM new_legs WHERE new_legs.job_id = winners.job_id) AS legs_added
-    FROM winners)
-WHERE job_added OR legs_added > 0"""
-
-UPSERT_CORRECTED_TRIPS = f"""WITH {CHECKED_INCOMING}, {loaded("file_name DESC, line DESC")}, {DIFFERENCES}
-SELECT *, (SELECT count(*) FROM legs WHERE legs.job_id = jobs.job_id) AS num_legs, 'untouched' AS action
-FROM jobs ANTI JOIN winners USING (job_id)
-UNION ALL
-SELECT {JOB_COLUMNS}, num_legs, CASE
-    WHEN job_id NOT IN (SELECT job_id FROM jobs) THEN 'inserted'
-    WHEN job_id IN (SELECT job_id FROM job_differences UNION SELECT job_id FROM leg_differences) THEN 'updated'
-    ELSE 'unchanged' END
-FROM winners"""
-
-REFRESH_DAILY_DRIVER_TOTALS = f"""WITH {LOADED_INCOMING}
-SELECT driver_id, start_time::DATE AS sdate, count(DISTINCT job_id) AS num_jobs, count(leg) AS num_stops,
-    coalesce(sum(epoch_us(leave_time) - epoch_us(arrive_time)) / 1e6, 0) AS work_seconds
-FROM (SELECT * FROM jobs UNION ALL SELECT * FROM new_jobs)
-LEFT JOIN (SELECT * FROM legs UNION ALL SELECT * FROM new_legs) USING (job_id)
-GROUP BY 1, 2"""
-
-STORE_BY_DAY = """
-SELECT table_name, time::DATE AS sdate, count(*) AS num_rows, count(DISTINCT job_id) AS num_jobs,
-    min(time) AS first_time, max(time) AS last_time
-FROM (
-    SELECT 'jobs' AS table_name, job_id, start_time AS time FROM jobs
-    UNION ALL SELECT 'legs', job_id, arrive_time FROM legs)
-GROUP BY 1, 2"""

@@ -13,7 +13,7 @@ from tripledger.operators.graph import connected_components, page_rank, shortest
 from tripledger.operators.quantiles import exact_quantiles
 from tripledger.operators.segments import DESTINATION, ORIGIN, measurable_segments, work_seconds
 from tripledger.operators.skew import GroupLookup
-from tripledger.sources.scratch import checkpoint
+from tripledger.sources.scratch import checkpoint, stage
 from tripledger.sources.warehouse import read_legs, read_trips
 
 _ZONE = ["zone_x", "zone_y"]
@@ -122,13 +122,13 @@ def depot_centres(spark: SparkSession, data_dir: str, count: int = 12, reach_deg
     medians = exact_quantiles(legs.unpivot([], list(STOP), "axis", "degrees"), ["axis"], "degrees", {"median": 0.5})
     for axis, median in medians.take(len(STOP)):
         legs = legs.where(F.abs(F.col(axis) - median) <= reach_degrees)
-    return place_centres(legs.groupBy(*STOP).agg(F.count("*").alias("num_stops")), count)
+    return place_centres(legs, count)
 
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often trucks drive from one zone to another, with the exact median time and the mean distance."""
     return exact_quantiles(
-        _zoned_drives(spark, data_dir),
+        stage(_zoned_drives(spark, data_dir)),
         _ZONE_PAIR,
         "travel_seconds",
         {"median_seconds": 0.5},
@@ -149,7 +149,7 @@ def fastest_routes_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Routes use only links that trucks have driven, each at the median time that they took.
     """
-    drives = _zoned_drives(spark, data_dir).drop("km")
+    drives = stage(_zoned_drives(spark, data_dir).drop("km"))
     times = exact_quantiles(drives, _ZONE_PAIR, "travel_seconds", {"length": 0.5}, [F.count("*").alias("drives")])
     links = checkpoint(_as_links(times))
     departures = links.groupBy(F.col("source").alias("node")).agg(F.sum("drives").alias("drives"))

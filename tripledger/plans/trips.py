@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.clock import seconds_between
 from tripledger.functions.geo import JOB_END, JOB_START, has_fix
+from tripledger.operators.export import trip_lines
 from tripledger.operators.outliers import score_outliers
 from tripledger.operators.routes import FIRST_STOP, LAST_STOP, known_km, stop_totals
 from tripledger.operators.segments import if_measurable, segments
@@ -30,6 +31,14 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored trip that has legs as a trip line, to pass on or to replay where the archive does not reach.
+
+    Writing the ``line`` column with ``write.text`` gives a folder that the ingest can read.
+    """
+    return trip_lines(*read_trips(spark, data_dir))
+
+
 def stored_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trips that are incomplete or impossible: one row per job and issue, with its occurrences."""
 

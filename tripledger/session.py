@@ -3,8 +3,7 @@
 The library works in any session, whatever its time zone or ANSI mode, so using this one is optional.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -25,17 +24,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the user has chosen.
-
-    A streaming query copies the session's settings when it starts, so it keeps these for its whole life.
-    """
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def separate_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and some changes, which the caller's other queries do not see."""
+    # Unlike newSession, a clone keeps the settings made since the start, such as credentials for storage.
+    separate = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in changes.items():
+        separate.conf.set(name, value)
+    return separate

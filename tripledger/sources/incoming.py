@@ -51,7 +51,10 @@ def read_for_parsing(table: Table) -> DataFrame:
 def _spread_if_small(lines: DataFrame, table: Table) -> DataFrame:
     cores = table.spark.sparkContext.defaultParallelism
     size = sum(files.size_in_bytes(table.spark, location) for location in table.locations())
-    return lines.repartition(cores) if size < cores * _SPREAD_BELOW_BYTES_PER_CORE else lines
+    if size >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return lines
+    # Without a key to spread by, Spark sorts the rows first.
+    return lines.repartition(cores, "line_id") if "line_id" in lines.columns else lines.repartition(cores)
 
 
 def _is_trip_file() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripledger.sources import files
+from tripledger.sources.buckets import read_parquet
 
 BATCH = "batch"
 
@@ -84,7 +85,7 @@ class Table:
             self.append(self.read(), "schema")
 
     def _scan(self, location: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(files.literal(location))
+        return read_parquet(self.spark, location, self.schema)
 
     def _folder(self, batch: str) -> str:
         return files.join(self.location, f"{BATCH}={batch}")
@@ -104,6 +105,7 @@ class KeyedTable:
         self, spark: SparkSession, location: str, schema: StructType, key: Sequence[str], snapshot_every: int = 30
     ):
         fields = [StructField(field.name, field.dataType) for field in schema]
+        self.location = location
         self._log = Table(spark, location, StructType([*fields, StructField(BATCH, StringType())]))
         self._columns = schema.names
         self._key = list(key)
@@ -127,7 +129,8 @@ class KeyedTable:
             return snapshot
         values = F.struct(*(name for name in self._columns if name not in self._key))
         newest = self._log.read_batches(batches[1:]).groupBy(*self._key).agg(F.max_by(values, BATCH).alias("row"))
-        return self._overlay(snapshot, newest.select(*self._key, "row.*"))
+        changed = newest.select(*self._key, "row.*")
+        return snapshot.join(changed, self._key, "left_anti").unionByName(changed).select(*self._columns)
 
     def update(self, changed: DataFrame, version: int) -> None:
         """Insert or replace the rows of some keys. A version that is stored already is ignored."""
@@ -150,6 +153,3 @@ class KeyedTable:
         batches = self._log.batches()
         snapshots = [place for place, batch in enumerate(batches) if batch.endswith(self._SNAPSHOT)]
         return batches[max(snapshots, default=0) :]
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, self._key, "left_anti").unionByName(newer).select(*self._columns)

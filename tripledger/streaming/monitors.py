@@ -4,22 +4,36 @@ Each function takes the files that its tables have gained since it last ran with
 updates the result stored there and returns it. With ``every`` it keeps doing so until it is stopped.
 
 There are no watermarks: trips land weeks late and some are dated weeks ahead, so any watermark would
-drop rows. The state is kept small instead, by keying it by hour, day or driver wherever that will do.
+drop rows. Spark's state store holds only what is keyed by hour, day or driver. What must be remembered
+about every job is kept in Parquet tables instead, so that the executors' memory does not grow with history.
+
+Results on jobs and legs are kept per edition of those tables: after corrections or a compaction have
+replaced them, the next run starts afresh rather than counting the rewritten rows a second time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.defaults import MONTH_DAYS, SPEED_LIMIT_KMH, WEEK_DAYS
 from tripledger.functions.clock import hour_start, mean_seconds, total_seconds
 from tripledger.operators.calendar import trailing_days
-from tripledger.operators.segments import driver_stops, line_segments, work_seconds
+from tripledger.operators.segments import line_segments, work_seconds
+from tripledger.operators.trips import narrow_to
 from tripledger.operators.validation import with_outcome
+from tripledger.session import separate_session
+from tripledger.sources import files
 from tripledger.sources.incoming import stream_incoming_lines
-from tripledger.sources.scratch import stage, work_folder
-from tripledger.sources.tables import KeyedTable
-from tripledger.sources.warehouse import Warehouse, stream_existing
-from tripledger.streaming.queries import keep_table_updated
+from tripledger.sources.scratch import new_folder, stage, work_folder
+from tripledger.sources.tables import KeyedTable, Table
+from tripledger.sources.warehouse import Warehouse, edition_name, stream_existing
+from tripledger.streaming.queries import keep_updated
+
+# Every state partition writes files in every batch, and a century of hours fits into a few of them.
+_CALENDAR_SIZED_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_ALERT_KEY = ["job_id", "driver_id", "end_leg_id"]
 
 
 def stream_error_counts(
@@ -27,24 +41,26 @@ def stream_error_counts(
 ) -> DataFrame:
     """Incoming lines per landing hour and outcome of the checks."""
     counts = (
-        with_outcome(stream_incoming_lines(spark, data_dir))
+        with_outcome(stream_incoming_lines(separate_session(spark, _CALENDAR_SIZED_STATE), data_dir))
         .groupBy(hour_start("landed_at").alias("hour"), "outcome")
         .agg(F.count("*").alias("num_lines"))
     )
-    return keep_table_updated(counts, ["hour", "outcome"], output_dir, every)
+    table = KeyedTable(spark, output_dir or new_folder(spark), counts.schema, ["hour", "outcome"])
+    return keep_updated(table, counts, every)
 
 
 def stream_hourly_stops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stops, loads and mean work time per calendar hour; a late trip corrects the hours that it touches."""
-    legs = stream_existing(Warehouse(spark, data_dir).legs)
+    legs = stream_existing(Warehouse(separate_session(spark, _CALENDAR_SIZED_STATE), data_dir).legs)
     hours = legs.groupBy(hour_start("arrive_time").alias("hour")).agg(
         F.count("*").alias("num_legs"),
         F.count_if(F.col("type") == "LOAD").alias("num_loads"),
         mean_seconds(work_seconds()).alias("work_seconds"),
     )
-    return keep_table_updated(hours, ["hour"], output_dir, every)
+    table = KeyedTable(spark, _edition_dir(spark, data_dir, output_dir), hours.schema, ["hour"])
+    return keep_updated(table, hours, every)
 
 
 def stream_job_trend(
@@ -55,29 +71,12 @@ def stream_job_trend(
     The stream counts per day and the windows are summed from those counts, so a job is counted once
     rather than in each of its 37 windows.
     """
-
-    def windows(days: DataFrame) -> DataFrame:
-        return (
-            trailing_days(days, MONTH_DAYS)
-            .withColumn("days", F.explode(F.lit([WEEK_DAYS, MONTH_DAYS])))
-            .where("age < days")
-            .groupBy("days", "last_day")
-            .agg(F.sum("jobs").alias("num_jobs"), F.sum("loaded").alias("num_started_loaded"))
-        )
-
-    jobs = stream_existing(Warehouse(spark, data_dir).jobs)
+    jobs = stream_existing(Warehouse(separate_session(spark, _CALENDAR_SIZED_STATE), data_dir).jobs)
     daily = jobs.groupBy(F.to_date("start_time").alias("sdate")).agg(
         F.count("*").alias("jobs"), F.count_if(F.col("start_state") == "LOADED").alias("loaded")
     )
-    return keep_table_updated(
-        daily,
-        ["days", "last_day"],
-        output_dir,
-        every,
-        output_mode="complete",
-        schema=windows(daily).schema,
-        store=lambda table, days, version: table.replace(windows(days), version),
-    )
+    table = KeyedTable(spark, _edition_dir(spark, data_dir, output_dir), _windows(daily).schema, ["days", "last_day"])
+    return keep_updated(table, daily, every, "complete", lambda days, version: table.replace(_windows(days), version))
 
 
 def stream_driver_last_position(
@@ -85,13 +84,14 @@ def stream_driver_last_position(
 ) -> DataFrame:
     """Where and in what cargo state each driver's latest trip ended, whatever order trips arrive in."""
     ending = F.struct("job_id", "end_time", "end_state", "end_xcoord", "end_ycoord")
-    jobs = stream_existing(Warehouse(spark, data_dir).jobs)
     positions = (
-        jobs.groupBy("driver_id")
+        stream_existing(Warehouse(spark, data_dir).jobs)
+        .groupBy("driver_id")
         .agg(F.max_by(ending, F.struct("end_time", "job_id")).alias("latest"), F.count("*").alias("num_jobs"))
         .select("driver_id", "latest.*", "num_jobs")
     )
-    return keep_table_updated(positions, ["driver_id"], output_dir, every)
+    table = KeyedTable(spark, _edition_dir(spark, data_dir, output_dir), positions.schema, ["driver_id"])
+    return keep_updated(table, positions, every)
 
 
 def stream_driver_work_time(
@@ -99,23 +99,19 @@ def stream_driver_work_time(
 ) -> DataFrame:
     """Each driver's mean and longest time at a stop, from jobs and legs that arrive independently.
 
-    Either side may be first by any margin, so the join remembers two columns of every row.
+    Either side may be first by any margin, which a join of two streams could only serve by keeping every row
+    in its state store. Here each batch is stored, with its legs summed up per job, and joined to the others.
     """
-    sums = [
-        F.sum("num_stops").alias("num_stops"),
-        total_seconds(F.col("total_seconds")).alias("total_seconds"),
-        F.max("max_work_seconds").alias("max_work_seconds"),
-    ]
-
-    def add(table: KeyedTable, stops: DataFrame, version: int) -> None:
-        with work_folder(spark) as work:
-            table.merge(stage(stops.groupBy("driver_id").agg(*sums), work), version, sums)
-
-    jobs, legs = Warehouse(spark, data_dir).trip_tables()
-    stops = driver_stops(stream_existing(jobs), stream_existing(legs)).selectExpr(
-        "driver_id", "1L AS num_stops", "work_seconds AS total_seconds", "work_seconds AS max_work_seconds"
+    jobs, legs = map(stream_existing, Warehouse(spark, data_dir).trip_tables())
+    stops = legs.withColumn("work", work_seconds()).selectExpr(
+        "job_id", "1L AS num_stops", "work AS total_seconds", "work AS max_work_seconds"
     )
-    totals = keep_table_updated(stops, ["driver_id"], output_dir, every, output_mode="append", store=add)
+    arrivals = jobs.select("job_id", "driver_id").unionByName(stops, allowMissingColumns=True)
+
+    folder = _edition_dir(spark, data_dir, output_dir)
+    arrived = Table(spark, files.join(folder, "_arrived"), arrivals.schema)
+    table = KeyedTable(spark, folder, arrivals.drop("job_id").schema, ["driver_id"])
+    totals = keep_updated(table, arrivals, every, "append", partial(_credit_stops, table, arrived))
     return totals.selectExpr("driver_id", "num_stops", "total_seconds / num_stops AS work_seconds", "max_work_seconds")
 
 
@@ -131,17 +127,57 @@ def stream_speeding_alerts(
     The stored alerts are the only state. A trip that is sent again writes nothing, unless it shows a
     higher speed, which then updates its alert.
     """
-    key = ["job_id", "driver_id", "end_leg_id"]
-
-    def raise_alerts(table: KeyedTable, drives: DataFrame, version: int) -> None:
-        found = drives.groupBy(*key).agg(F.max("max_kmh").alias("max_kmh"))
-        known = table.read().withColumnRenamed("max_kmh", "known_kmh")
-        news = found.join(known, key, "left").where("known_kmh IS NULL OR max_kmh > known_kmh")
-        table.update(news.drop("known_kmh"), version)
-
     speeding = (
         line_segments(stream_incoming_lines(spark, data_dir))
         .where(F.col("is_measurable") & (F.col("kmh") > limit_kmh))
-        .select(*key, F.col("kmh").alias("max_kmh"))
+        .select(*_ALERT_KEY, F.col("kmh").alias("max_kmh"))
     )
-    return keep_table_updated(speeding, key, output_dir, every, output_mode="append", store=raise_alerts)
+    alerts = KeyedTable(spark, output_dir or new_folder(spark), speeding.schema, _ALERT_KEY)
+    return keep_updated(alerts, speeding, every, "append", partial(_raise_alerts, alerts))
+
+
+def _edition_dir(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    return files.join(output_dir or new_folder(spark), edition_name(Warehouse(spark, data_dir).edition()))
+
+
+def _windows(daily: DataFrame) -> DataFrame:
+    return (
+        trailing_days(daily, MONTH_DAYS)
+        .withColumn("days", F.explode(F.lit([WEEK_DAYS, MONTH_DAYS])))
+        .where("age < days")
+        .groupBy("days", "last_day")
+        .agg(F.sum("jobs").alias("num_jobs"), F.sum("loaded").alias("num_started_loaded"))
+    )
+
+
+def _credit_stops(totals: KeyedTable, arrived: Table, arrivals: DataFrame, version: int) -> None:
+    """New stops count for any job that has arrived, and earlier stops for the jobs that are new."""
+    batch = str(version)
+    arrived.append(arrivals.groupBy("job_id", "driver_id").agg(*_work_sums()), batch)
+    new = arrived.read_batch(batch)
+    (earlier,) = narrow_to(new, arrived.read(without=batch))
+    credited = _with_drivers(new, new.union(earlier)).union(_with_drivers(earlier, new))
+    with work_folder(arrived.spark) as work:
+        totals.merge(stage(credited.groupBy("driver_id").agg(*_work_sums()), work), version, _work_sums())
+
+
+def _with_drivers(stop_side: DataFrame, job_side: DataFrame) -> DataFrame:
+    """Join the stops among some arrivals, which name no driver, to the jobs among others."""
+    drivers = job_side.where("driver_id IS NOT NULL").select("job_id", "driver_id")
+    return stop_side.where("driver_id IS NULL").drop("driver_id").join(drivers, "job_id")
+
+
+def _work_sums() -> list[Column]:
+    return [
+        F.sum("num_stops").alias("num_stops"),
+        total_seconds(F.col("total_seconds")).alias("total_seconds"),
+        F.max("max_work_seconds").alias("max_work_seconds"),
+    ]
+
+
+def _raise_alerts(alerts: KeyedTable, speeding: DataFrame, version: int) -> None:
+    with work_folder(speeding.sparkSession) as work:
+        found = stage(speeding.groupBy(*_ALERT_KEY).agg(F.max("max_kmh").alias("max_kmh")), work)
+        (known,) = narrow_to(found, alerts.read().withColumnRenamed("max_kmh", "known_kmh"))
+        news = found.join(known, _ALERT_KEY, "left").where("known_kmh IS NULL OR max_kmh > known_kmh")
+        alerts.update(news.drop("known_kmh"), version)

@@ -1,12 +1,11 @@
 """Start streaming queries, and keep their results in tables that a replayed batch cannot harm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tripledger.sources import files, scratch
+from tripledger.sources import files
 from tripledger.sources.tables import KeyedTable
 
 
@@ -28,31 +27,25 @@ def start_query(
     )
 
 
-def keep_table_updated(
+def keep_updated(
+    table: KeyedTable,
     stream: DataFrame,
-    key: Sequence[str],
-    output_dir: str | None,
     every: str | None,
-    *,
     output_mode: str = "update",
-    schema: StructType | None = None,
-    store: Callable[[KeyedTable, DataFrame, int], None] = KeyedTable.update,
+    store: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Run a stream into a keyed table until the query ends, and return the table's rows.
 
     ``store`` writes one batch as one version. By default the batch holds the changed rows themselves.
-    Table and checkpoint both live in ``output_dir``, so giving the same folder again resumes.
+    The checkpoint lives in the table's folder, so giving the same table again resumes.
     """
-    spark = stream.sparkSession
-    output_dir = output_dir or scratch.new_folder(spark)
-    table = KeyedTable(spark, output_dir, schema or stream.schema, key)
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
             # The result was stored before a stop, but the batch must still run for Spark to save its state.
             rows.write.format("noop").mode("overwrite").save()
         else:
-            store(table, rows, batch_id)
+            (store or table.update)(rows, batch_id)
 
-    start_query(stream, handle_batch, files.join(output_dir, "_checkpoint"), every, output_mode).awaitTermination()
+    start_query(stream, handle_batch, files.join(table.location, "_checkpoint"), every, output_mode).awaitTermination()
     return table.read()
