@@ -62,8 +62,8 @@ def _trip(random: Random, job_id: str) -> tuple[dict, list[dict]]:
 
     def tick() -> datetime:
         nonlocal clock
-        usual = random.random() < 0.9
-        clock += timedelta(seconds=random.choice([0, 600, 600, 1200, 1800] if usual else [-90, -0.5, 59, 60.25, 90_000]))
+        steps = [0, 600, 600, 1200, 1800] if random.random() < 0.9 else [-90, -0.5, 59, 60.25, 90_000]
+        clock += timedelta(seconds=random.choice(steps))
         return clock
 
     def position(prefix: str) -> dict:

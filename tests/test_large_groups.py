@@ -34,7 +34,8 @@ def test_quantiles_are_exact_whichever_groups_count_as_large(spark, max_gathered
         "only nulls": [None] * 3,
         **{str(size): [random.random() for _ in range(size)] for size in (1, 2, 3, 50, 51)},
     }
-    rows = spark.createDataFrame(pa.Table.from_pylist([{"k": k, "v": v} for k, values in groups.items() for v in values]))
+    pairs = [{"k": k, "v": v} for k, values in groups.items() for v in values]
+    rows = spark.createDataFrame(pa.Table.from_pylist(pairs))
     result = exact_quantiles(rows, ["k"], "v", FRACTIONS, [F.count("*").alias("n")], max_gathered)
     found = {key: rest for key, *rest in rows_of(result, "k", "n", *FRACTIONS)}
     assert found.keys() == groups.keys()

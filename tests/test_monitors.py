@@ -37,7 +37,7 @@ def test_an_alert_is_written_again_only_for_a_higher_speed(spark, tmp_path):
         add_file(tmp_path, "incoming_lines", incoming(line(end_time=at(end_minute).isoformat())))
         alerts = monitors.stream_speeding_alerts(spark, str(tmp_path), str(tmp_path / "alerts"))
         assert rows_of(alerts, "job_id", "end_leg_id") == [("j", 999)]
-        return spark.read.parquet(f"{tmp_path}/alerts").count()
+        return spark.read.parquet(f"{tmp_path}/alerts/speeding_alerts").count()
 
     assert [rows_written(end_minute) for end_minute in (60, 60, 65, 600, 55)] == [1, 1, 1, 1, 2]
 

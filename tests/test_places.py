@@ -110,8 +110,9 @@ def test_a_long_way_of_short_links_beats_a_direct_one_and_links_are_one_way(spar
     assert rows_of(shortest_paths(links, spark.range(1).toDF("node"))) == [(k, k) for k in range(7)]
 
 
-def test_depot_centres_are_the_means_of_their_nearest_stops(spark, sample_dir, awkward_dir):
-    for data_dir in (sample_dir, awkward_dir):
+def test_depot_centres_are_the_means_of_their_nearest_stops(spark, sample_dir, awkward_dir, tmp_path):
+    nine_yards = [leg(str(k), 1, position=(41.001 + k // 20 / 10 + k % 20 / 1e5, 60.001)) for k in range(180)]
+    for data_dir in (sample_dir, awkward_dir, write_tables(tmp_path, legs=nine_yards)):
         stops = positions(data_dir)
         stops = stops[(np.abs(stops - np.median(stops, axis=0)) <= 2).all(axis=1)]
         rows = rows_of(places.depot_centres(spark, data_dir))

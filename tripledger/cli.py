@@ -8,7 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tripledger.ingest.folder import ingest_folder
+from tripledger.defaults import REPORT_DAY
+from tripledger.ingest.folder import ingest_folder, ingest_folder_into_database
 from tripledger.operators.validation import Rules
 from tripledger.plans import (
     adhoc,
@@ -51,7 +52,8 @@ def commands() -> dict[str, Callable]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     ]
-    return {function.__name__: function for function in (ingest_folder, *functions, adhoc.run_sql)}
+    functions = [ingest_folder, ingest_folder_into_database, *functions, adhoc.run_sql]
+    return {function.__name__: function for function in functions}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -87,5 +89,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         command.add_argument(flag, type=read, required=True)
     else:
-        default = date.today() if parameter.name == "today" else parameter.default
+        default = date.today() + (parameter.default - REPORT_DAY) if parameter.annotation is date else parameter.default
         command.add_argument(flag, type=read, default=default, help="default: %(default)s")

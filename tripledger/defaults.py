@@ -1,9 +1,12 @@
 """Default values of the reports' parameters."""
 
-from datetime import date
+from datetime import date, timedelta
 
-# Look-back reports never read the clock, so that a result can be reproduced. Pass ``today`` for another day.
+# The functions never read the clock, so that a result can be reproduced; pass another day to move on.
+# The command line moves all three days along with the current date.
 REPORT_DAY = date(2024, 5, 1)
+TRAINING_END = REPORT_DAY - timedelta(weeks=2)
+FORECAST_START = REPORT_DAY - timedelta(weeks=1)
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30

@@ -63,7 +63,7 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse, batch: str, rules: Rule
         report, _ = run_together(
             warehouse.spark,
             lambda: _load(checked, warehouse, batch, rules, BOTH_TABLES, work),
-            lambda: _archive(checked, warehouse, batch),
+            lambda: archive_checked(checked, warehouse, batch),
         )
     _store_report(report, warehouse)
 
@@ -71,7 +71,7 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse, batch: str, rules: Rule
 def archive_only(lines: DataFrame, warehouse: Warehouse, batch: str, rules: Rules = Rules.STANDARD) -> None:
     """Append every line, verbatim, to the good or the bad archive, and load nothing."""
     with work_folder(warehouse.spark) as work:
-        _archive(stage(check_lines(lines, rules), work), warehouse, batch)
+        archive_checked(stage(check_lines(lines, rules), work), warehouse, batch)
 
 
 def load_only(lines: DataFrame, warehouse: Warehouse, batch: str, tables: Sequence[str] = BOTH_TABLES) -> LoadReport:
@@ -90,12 +90,15 @@ def first_versions(checked: DataFrame) -> DataFrame:
 
 def quarantine_others(checked: DataFrame, taken: DataFrame, warehouse: Warehouse, batch: str) -> None:
     """Set aside the good lines that were not ``taken``: the ``unloadable`` and the ``duplicate`` ones."""
-    others = checked.where("is_good").join(taken.select("line_id"), "line_id", "left_anti")
-    reason = F.when(F.col("is_loadable"), "duplicate").otherwise("unloadable")
-    warehouse.quarantine.append(others.withColumn("reason", reason), batch)
+    # Only a repeated job has duplicates, so the texts of all other jobs can stay out of the shuffle.
+    (copies,) = narrow_to(taken.where("num_lines > 1"), checked.where("is_loadable"))
+    duplicates = copies.join(taken.select("line_id"), "line_id", "left_anti")
+    others = duplicates.unionByName(checked.where("is_good AND NOT is_loadable"))
+    warehouse.quarantine.append(others.selectExpr("*", "IF(is_loadable, 'duplicate', 'unloadable') AS reason"), batch)
 
 
-def _archive(checked: DataFrame, warehouse: Warehouse, batch: str) -> None:
+def archive_checked(checked: DataFrame, warehouse: Warehouse, batch: str) -> None:
+    """Append checked lines to the archive that their verdict names."""
     dated = checked.withColumn("run_date", F.current_date())
     run_together(
         warehouse.spark,

@@ -5,14 +5,17 @@ before the batch starts, so each file is consumed once, without being moved or d
 stopped is finished with the same files before any new ones are taken.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.ingest.batch import ingest_lines
+from tripledger.ingest.database import load_database
 from tripledger.operators.validation import Rules
-from tripledger.session import separate_session
 from tripledger.sources import files
+from tripledger.sources.database import Database
 from tripledger.sources.incoming import watch_folder
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.queries import start_query
@@ -49,21 +52,38 @@ def start_ingest(
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start ``ingest_folder`` in the background and return its query."""
+    stream = watch_folder(warehouse.spark, incoming_dir, max_files_per_batch)
+    for table in warehouse.trip_tables():
+        table.create()
+    return _start(stream, lambda lines, batch: ingest_lines(lines, warehouse, batch, rules), warehouse, every)
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
+
+def ingest_folder_into_database(
+    spark: SparkSession,
+    incoming_dir: str,
+    archive_dir: str,
+    *,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
+    database: Database | None = None,
+) -> None:
+    """Like ``ingest_folder``, but load into a relational database, by default the one that the environment names."""
+    database, archives = database or Database.from_environment(spark), Warehouse(spark, archive_dir)
+    stream = watch_folder(spark, incoming_dir, max_files_per_batch)
+    database.create_tables()
+
+    def ingest(lines: DataFrame, batch: str) -> None:
+        load_database(lines, database, archives, batch, archive=True)
+
+    _start(stream, ingest, archives, every).awaitTermination()
+
+
+def _start(
+    stream: DataFrame, ingest: Callable[[DataFrame, str], None], warehouse: Warehouse, every: str | None
+) -> StreamingQuery:
+    def handle_batch(lines: DataFrame, batch_id: int) -> None:
         # Batch numbers restart with a new checkpoint; the query id keeps their names apart.
         query_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-        ingest_lines(numbered, warehouse, f"{batch_id:09d}-{query_id}", rules)
+        ingest(lines.withColumn("line_id", F.monotonically_increasing_id()), f"{batch_id:09d}-{query_id}")
 
-    for table in warehouse.trip_tables():
-        table.create()
-    spark = warehouse.spark
-    reading = {
-        # Parsing is slow, so a file's length counts for far more than the cost of opening it. With Spark's
-        # estimate of that cost, a bulk upload among many small files would be left to a single task.
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    lines = watch_folder(separate_session(spark, reading), incoming_dir, max_files_per_batch)
-    return start_query(lines, ingest, files.join(warehouse.table_dir, "_ingest_checkpoint"), every)
+    return start_query(stream, handle_batch, files.join(warehouse.table_dir, "_ingest_checkpoint"), every)

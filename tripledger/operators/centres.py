@@ -40,8 +40,10 @@ def _first_centres(stops: DataFrame, count: int, tolerance: float, seed: int) ->
             F.count("*").alias("weight"), array_to_vector(F.array(F.avg(STOP.x), F.avg(STOP.y))).alias("features")
         )
     )
-    if squares.count() <= count or count == 1:
-        return [tuple(row) for row in stops.select(*STOP).distinct().take(count)]
+    some_means = [tuple(map(float, row.features)) for row in squares.take(count + 1)]
+    if len(some_means) <= count or count == 1:
+        positions = [tuple(row) for row in stops.select(*STOP).distinct().take(count + 1)]
+        return positions if len(positions) <= count else some_means[:count]
     model = KMeans(k=count, weightCol="weight", tol=tolerance, maxIter=100, seed=seed).fit(squares)
     return [(float(x), float(y)) for x, y in model.clusterCenters()]
 
@@ -52,7 +54,7 @@ def _assign(stops: DataFrame, centres: list[Position]) -> DataFrame:
     Means are taken over offsets from the centre, so that the mean of stops at the centre is exactly the centre.
     """
     xs, ys = ([f"({value!r}D)" for value in axis] for axis in zip(*sorted(centres), strict=True))
-    distances = (f"(xcoord - {x}) * (xcoord - {x}) + (ycoord - {y}) * (ycoord - {y})" for x, y in zip(xs, ys, strict=True))
+    distances = (f"pow(xcoord - {x}, 2) + pow(ycoord - {y}, 2)" for x, y in zip(xs, ys, strict=True))
     return (
         stops.selectExpr("xcoord AS x", "ycoord AS y", f"array({', '.join(distances)}) AS sq_dists")
         .selectExpr("x", "y", "array_min(sq_dists) AS sq_dist", "INT(array_position(sq_dists, sq_dist)) AS centre")

@@ -132,7 +132,7 @@ def timing_faults(lines: DataFrame) -> DataFrame:
 
 def _parse_suspects(lines: DataFrame) -> DataFrame:
     """A line in the usual spelling has no fault of format or numbering, so only the others are parsed."""
-    return with_members(lines.where(f"NOT {is_usual('line')}"))
+    return with_members(lines, only_if=f"NOT {is_usual('line')}")
 
 
 def _kind_of(members: dict[str, str]) -> str:

@@ -1,17 +1,21 @@
 """Graph algorithms as repeated joins and aggregates, for the networks that trucks trace on the map.
 
 Links are rows with ``source`` and ``target``. Every loop runs until its result is final, and checkpoints
-as it goes, so that plans stay short and a lost executor costs one pass at most.
+as it goes, so that plans stay short and a lost executor costs a few steps at most.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.skew import broadcast_if_few
 from tripledger.sources.scratch import checkpoint
 
-_STEPS_PER_EXTRAPOLATION = 4
+_STEPS_PER_CHECKPOINT = 4
+_LINKS_PER_PARTITION = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,23 +47,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The least ``distance`` to each ``node`` that can be reached from the ``origins``.
 
-    Links need a ``length`` that is not negative. Each pass follows only the links of nodes that the pass
-    before brought closer.
+    Links need a positive ``length``, and are read several times. Each step follows only the links of nodes
+    that the step before brought closer.
     """
-    known = checkpoint(origins.select("node", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")))
-    while num_improved := known.where("improved").count():
-        frontier = known.where("improved").select(F.col("node").alias("source"), "distance")
-        offers = links.join(broadcast_if_few(frontier, num_improved), "source").selectExpr(
-            "target AS node", "distance + length AS offer"
-        )
-        known = checkpoint(
-            known.drop("improved")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("distance").alias("before"), F.min("offer").alias("offer"))
-            .selectExpr("node", "least(before, offer) AS distance", "before IS NULL OR offer < before AS improved")
-        )
-    return known.drop("improved")
+    ends = links.selectExpr("explode(array(source, target)) AS node")
+    nodes = checkpoint(ends.union(origins.select("node")).distinct())
+    num_nodes = nodes.count()
+    known = origins.selectExpr("node", "0D AS distance", "true AS improved")
+    with _held_by_target(links.select("source", "target", "length"), nodes, links.count()) as held:
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                known = (
+                    _from_sources(held, known, num_nodes)
+                    .where("improved OR length = 0")
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(
+                        F.expr("min(distance + length) AS distance"),
+                        F.expr("min(IF(length = 0, distance, NULL)) AS before"),
+                    )
+                    .selectExpr("node", "distance", "before IS NULL OR distance < before AS improved")
+                )
+            known = checkpoint(known)
+            if known.where("improved").isEmpty():
+                return known.drop("improved")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -80,20 +90,36 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     if not num_nodes:
         return nodes.withColumn("score", F.lit(0.0))
 
-    senders = broadcast_if_few(nodes.select(F.col("node").alias("source"), "weight_out"), num_nodes)
-    # A link of share 0 from each node to itself keeps nodes that receive nothing, and their earlier ranks.
-    shares = checkpoint(
-        links.join(senders, "source")
-        .selectExpr("source", "target", "weight / weight_out AS share")
-        .unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS share"))
-    )
+    shares = _from_sources(links, nodes, num_nodes).selectExpr("source", "target", "weight / weight_out AS share")
     first_guess = 1 + F.col("weight_in") * (num_nodes * damping / (1 - damping) / total_weight)
     ranks = nodes.select("node", first_guess.alias("rank"))
-    while True:
-        ranks = _extrapolate(_power_steps(ranks, shares, damping, num_nodes))
-        low, high, total_rank = ranks.selectExpr("min(1 - residual)", "max(1 - residual)", "sum(rank)").first()
-        if max(high, 1) <= min(low, 1) * (1 + tolerance):
-            return nodes.join(ranks.select("node", (F.col("rank") / total_rank).alias("score")), "node")
+    with _held_by_target(shares, nodes, links.count()) as held:
+        while True:
+            ranks = _extrapolate(_power_steps(ranks, held, damping, num_nodes))
+            low, high, total_rank = ranks.selectExpr("min(1 - residual)", "max(1 - residual)", "sum(rank)").first()
+            if max(high, 1) <= min(low, 1) * (1 + tolerance):
+                return nodes.join(ranks.select("node", (F.col("rank") / total_rank).alias("score")), "node")
+
+
+@contextmanager
+def _held_by_target(links: DataFrame, nodes: DataFrame, num_links: int) -> Iterator[DataFrame]:
+    """Cache links by target, so that summing up what each node receives needs no further shuffle.
+
+    A link with the value 0 from each node to itself is added, along which a node keeps what it had.
+    """
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D")
+    held = links.union(loops).repartition(num_links // _LINKS_PER_PARTITION + 2, "target").persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        held.write.format("noop").mode("overwrite").save()
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _from_sources(links: DataFrame, values: DataFrame, num_nodes: int) -> DataFrame:
+    """Give each link the values of the ``node`` that is its source."""
+    return links.join(broadcast_if_few(values.withColumnRenamed("node", "source"), num_nodes), "source")
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -105,10 +131,10 @@ def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 def _power_steps(ranks: DataFrame, shares: DataFrame, damping: float, num_nodes: int) -> DataFrame:
     """Pass the ranks along the links several times; ``rank_k`` is a node's rank after k steps."""
     state = ranks.select("node", F.col("rank").alias("rank_0"))
-    for step in range(_STEPS_PER_EXTRAPOLATION):
+    for step in range(_STEPS_PER_CHECKPOINT):
         earlier = [F.expr(f"max(IF(share = 0, rank_{k}, NULL)) AS rank_{k}") for k in range(step + 1)]
         state = (
-            shares.join(broadcast_if_few(state.withColumnRenamed("node", "source"), num_nodes), "source")
+            _from_sources(shares, state, num_nodes)
             .groupBy(F.col("target").alias("node"))
             .agg(*earlier, (F.expr(f"sum(share * rank_{step})") * damping + 1).alias(f"rank_{step + 1}"))
         )
@@ -120,15 +146,15 @@ def _extrapolate(state: DataFrame) -> DataFrame:
 
     This more than halves the number of passes over the links. Only a 4 by 4 matrix leaves the cluster.
     """
-    steps = range(_STEPS_PER_EXTRAPOLATION)
-    changes = [F.col(f"rank_{k + 1}") - F.col(f"rank_{k}") for k in steps]
-    products = np.reshape(state.agg(*(F.sum(a * b) for a in changes for b in changes)).first(), (len(steps), -1))
+    steps = range(_STEPS_PER_CHECKPOINT)
+    changes = [f"(rank_{k + 1} - rank_{k})" for k in steps]
+    sums = state.selectExpr(*(f"sum({a} * {b})" for a in changes for b in changes)).first()
+    products = np.reshape(sums, (len(steps), -1))
     ridge = np.eye(len(steps)) * (1e-12 * np.trace(products) or 1.0)
     weights = np.linalg.solve(products + ridge, np.ones(len(steps)))
     weights /= weights.sum()
 
-    def mix(columns: list[Column]) -> Column:
-        return sum(column * float(weight) for column, weight in zip(columns, weights, strict=True))
+    def mix(terms: list[str]) -> str:
+        return " + ".join(f"{term} * {weight!r}D" for term, weight in zip(terms, weights.tolist(), strict=True))
 
-    ranks = [F.col(f"rank_{k + 1}") for k in steps]
-    return state.select("node", mix(ranks).alias("rank"), mix(changes).alias("residual"))
+    return state.selectExpr("node", f"{mix([f'rank_{k + 1}' for k in steps])} AS rank", f"{mix(changes)} AS residual")

@@ -21,7 +21,8 @@ segments AS (
 
 
 def _peak_hours(since: str) -> str:
-    return f"""SELECT time_bucket(INTERVAL 1 HOUR, arrive_time) AS hour, arrive_time::DATE AS sdate, count(*) AS num_legs
+    return f"""
+    SELECT time_bucket(INTERVAL 1 HOUR, arrive_time) AS hour, arrive_time::DATE AS sdate, count(*) AS num_legs
         FROM legs WHERE arrive_time >= '{since}' GROUP BY ALL ORDER BY num_legs DESC, hour LIMIT 5"""
 
 
@@ -31,7 +32,8 @@ def _jobs_per_day(since: str) -> str:
 
 
 def _work_time(direction: str) -> str:
-    return f"""WITH {STOPS}, means AS (SELECT driver_id, {MEAN_WORK_SECONDS} AS work_seconds FROM driver_stops GROUP BY 1)
+    return f"""WITH {STOPS},
+    means AS (SELECT driver_id, {MEAN_WORK_SECONDS} AS work_seconds FROM driver_stops GROUP BY 1)
         SELECT *, row_number() OVER (ORDER BY work_seconds {direction}, driver_id)::INT AS place
         FROM means QUALIFY place <= 10"""
 

@@ -17,7 +17,8 @@ def report_per_driver(jobs: str, legs: str) -> str:
 DRIVER_REPORT = report_per_driver("jobs", "legs")
 
 MEDIAN_WORK_TIME_LEADERS = f"""WITH {STOPS},
-medians AS (SELECT driver_id, median(work_seconds) AS median_seconds, count(*) AS num_stops FROM driver_stops GROUP BY 1)
+medians AS (
+    SELECT driver_id, median(work_seconds) AS median_seconds, count(*) AS num_stops FROM driver_stops GROUP BY 1)
 {ranking("medians", "median_seconds", best="ASC", worst="DESC")}"""
 
 DAILY_WORK_TIME_LEADERS = f"""WITH {STOPS},

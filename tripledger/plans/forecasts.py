@@ -5,15 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripledger.defaults import FORECAST_START, TRAINING_END
 from tripledger.functions.geo import CELLS_PER_DEGREE, STOP, grid_square
 from tripledger.operators.durations import DurationModel
 from tripledger.operators.segments import driver_stops, measurable_segments
 from tripledger.sources.scratch import stage
 from tripledger.sources.warehouse import read_legs, read_trips
 
-TRAINING_END = date(2024, 4, 17)
-FORECAST_START = date(2024, 4, 24)
-
 # Pulling out and parking take about as long as driving this far.
 _MANOEUVRING_KM = 1.0
 

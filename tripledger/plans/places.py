@@ -153,7 +153,7 @@ def fastest_routes_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     times = exact_quantiles(drives, _ZONE_PAIR, "travel_seconds", {"length": 0.5}, [F.count("*").alias("drives")])
     links = checkpoint(_as_links(times))
     departures = links.groupBy(F.col("source").alias("node")).agg(F.sum("drives").alias("drives"))
-    hub = departures.orderBy(F.desc("drives"), "node").limit(1)
+    hub = checkpoint(departures.orderBy(F.desc("drives"), "node").limit(1))
     return shortest_paths(links, hub).selectExpr("node.*", "distance AS seconds")
 
 

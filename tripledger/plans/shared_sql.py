@@ -15,7 +15,8 @@ def ranking(scores: str, measure: str, best: str, worst: str, per: str = "") ->
     """The ten best and ten worst rows of ``scores``; ``best`` and ``worst`` are sort directions."""
     partition = f"PARTITION BY {per}" if per else ""
     return " UNION ALL ".join(
-        f"""SELECT *, '{side}' AS side, row_number() OVER ({partition} ORDER BY {measure} {way}, driver_id)::INT AS place
+        f"""SELECT *, '{side}' AS side,
+            row_number() OVER ({partition} ORDER BY {measure} {way}, driver_id)::INT AS place
         FROM {scores} QUALIFY place <= 10"""
         for side, way in (("best", best), ("worst", worst))
     )
@@ -139,7 +140,8 @@ line_legs AS MATERIALIZED (
     FROM fields WHERE parent <> '' GROUP BY line_id, parent),
 late_pairs AS MATERIALIZED (
     SELECT * FROM (
-        SELECT line_id, 'start_end' AS comparison, 0 AS leg, start_instant AS earlier, end_instant AS later FROM line_jobs
+        SELECT line_id, 'start_end' AS comparison, 0 AS leg, start_instant AS earlier, end_instant AS later
+            FROM line_jobs
         UNION ALL SELECT line_id, 'start_first', 0, start_instant, arrive_instant
             FROM line_jobs JOIN line_legs USING (line_id) WHERE leg = 1
         UNION ALL SELECT a.line_id, 'between', a.leg, a.leave_instant, b.arrive_instant
@@ -183,7 +185,8 @@ def _field(member: str, column: str) -> str:
 
 
 def _terminal(side: str) -> str:
-    return f"""{_field(f"{side}_time", "reading")} AS {side}_time, {_field(f"{side}_time", "instant")} AS {side}_instant,
+    return f"""{_field(f"{side}_time", "reading")} AS {side}_time,
+        {_field(f"{side}_time", "instant")} AS {side}_instant,
         {_field(f"{side}_state", "text")} AS {side}_state,
         {_field(f"{side}_coordinate", "x")} AS {side}_xcoord, {_field(f"{side}_coordinate", "y")} AS {side}_ycoord"""
 

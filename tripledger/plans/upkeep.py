@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tripledger.concurrency import run_together
 from tripledger.ingest.batch import load_only, new_batch_name
+from tripledger.ingest.database import copy_database
 from tripledger.ingest.repairs import apply_corrections, backfill, compact
 from tripledger.ingest.totals import refresh_totals
 from tripledger.operators.audits import row_counts
 from tripledger.operators.trips import with_leg_count
 from tripledger.sources import files, scratch
 from tripledger.sources.buckets import write_by_job
+from tripledger.sources.database import Database
 from tripledger.sources.incoming import read_incoming_lines
 from tripledger.sources.layouts import write_by_day
 from tripledger.sources.warehouse import DAY_COLUMN, DAY_SOURCES, PLAIN_SUFFIX, Warehouse, read_trips
@@ -97,6 +99,12 @@ def compact_trip_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return _table_sizes(spark, warehouse.table_dir)
 
 
+def copy_from_database(spark: SparkSession, output_dir: str, database: Database | None = None) -> DataFrame:
+    """Make the jobs and legs of a relational database those of a data folder, to report on; count the rows."""
+    copy_database(database or Database.from_environment(spark), Warehouse(spark, output_dir))
+    return _table_sizes(spark, output_dir)
+
+
 def _folder_for_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     if output_dir and files.qualified(spark, output_dir) == files.qualified(spark, data_dir):
         raise ValueError("Copies of the tables need a folder of their own.")

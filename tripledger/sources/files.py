@@ -41,8 +41,10 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, relative to the folder; none if the folder is absent."""
     file_system, path = resolve(spark, join(literal(folder), pattern))
     found = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    # One call into the JVM for the whole listing, where iterating over it would take several per path.
+    listing = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\r\n")
     levels = pattern.count("/") + 1
-    return sorted("/".join(match.toString().split("/")[-levels:]) for match in found)
+    return sorted("/".join(match.split("/")[-levels:]) for match in listing.split("\r\n") if match)
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:

@@ -52,6 +52,10 @@ class Table:
         """The rows that came before the first batch."""
         return self.union([self._scan(location) for location in self.locations() if location != self.location])
 
+    def read_appended(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.read_batches(self.batches())
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch added; none if it was never appended."""
         return self.read_batches([batch] if self.has_batch(batch) else [])

@@ -1,7 +1,7 @@
 """Live figures on incoming lines, jobs and legs.
 
 Each function takes the files that its tables have gained since it last ran with the same ``output_dir``,
-updates the result stored there and returns it. With ``every`` it keeps doing so until it is stopped.
+updates its result in a folder of its own there and returns it. With ``every`` it goes on until it is stopped.
 
 There are no watermarks: trips land weeks late and some are dated weeks ahead, so any watermark would
 drop rows. Spark's state store holds only what is keyed by hour, day or driver. What must be remembered
@@ -45,7 +45,7 @@ def stream_error_counts(
         .groupBy(hour_start("landed_at").alias("hour"), "outcome")
         .agg(F.count("*").alias("num_lines"))
     )
-    table = KeyedTable(spark, output_dir or new_folder(spark), counts.schema, ["hour", "outcome"])
+    table = KeyedTable(spark, _folder(spark, output_dir, "error_counts"), counts.schema, ["hour", "outcome"])
     return keep_updated(table, counts, every)
 
 
@@ -59,8 +59,8 @@ def stream_hourly_stops(
         F.count_if(F.col("type") == "LOAD").alias("num_loads"),
         mean_seconds(work_seconds()).alias("work_seconds"),
     )
-    table = KeyedTable(spark, _edition_dir(spark, data_dir, output_dir), hours.schema, ["hour"])
-    return keep_updated(table, hours, every)
+    folder = _folder(spark, output_dir, "hourly_stops", _edition(spark, data_dir))
+    return keep_updated(KeyedTable(spark, folder, hours.schema, ["hour"]), hours, every)
 
 
 def stream_job_trend(
@@ -75,7 +75,8 @@ def stream_job_trend(
     daily = jobs.groupBy(F.to_date("start_time").alias("sdate")).agg(
         F.count("*").alias("jobs"), F.count_if(F.col("start_state") == "LOADED").alias("loaded")
     )
-    table = KeyedTable(spark, _edition_dir(spark, data_dir, output_dir), _windows(daily).schema, ["days", "last_day"])
+    folder = _folder(spark, output_dir, "job_trend", _edition(spark, data_dir))
+    table = KeyedTable(spark, folder, _windows(daily).schema, ["days", "last_day"])
     return keep_updated(table, daily, every, "complete", lambda days, version: table.replace(_windows(days), version))
 
 
@@ -90,8 +91,8 @@ def stream_driver_last_position(
         .agg(F.max_by(ending, F.struct("end_time", "job_id")).alias("latest"), F.count("*").alias("num_jobs"))
         .select("driver_id", "latest.*", "num_jobs")
     )
-    table = KeyedTable(spark, _edition_dir(spark, data_dir, output_dir), positions.schema, ["driver_id"])
-    return keep_updated(table, positions, every)
+    folder = _folder(spark, output_dir, "driver_last_position", _edition(spark, data_dir))
+    return keep_updated(KeyedTable(spark, folder, positions.schema, ["driver_id"]), positions, every)
 
 
 def stream_driver_work_time(
@@ -108,7 +109,7 @@ def stream_driver_work_time(
     )
     arrivals = jobs.select("job_id", "driver_id").unionByName(stops, allowMissingColumns=True)
 
-    folder = _edition_dir(spark, data_dir, output_dir)
+    folder = _folder(spark, output_dir, "driver_work_time", _edition(spark, data_dir))
     arrived = Table(spark, files.join(folder, "_arrived"), arrivals.schema)
     table = KeyedTable(spark, folder, arrivals.drop("job_id").schema, ["driver_id"])
     totals = keep_updated(table, arrivals, every, "append", partial(_credit_stops, table, arrived))
@@ -132,12 +133,16 @@ def stream_speeding_alerts(
         .where(F.col("is_measurable") & (F.col("kmh") > limit_kmh))
         .select(*_ALERT_KEY, F.col("kmh").alias("max_kmh"))
     )
-    alerts = KeyedTable(spark, output_dir or new_folder(spark), speeding.schema, _ALERT_KEY)
+    alerts = KeyedTable(spark, _folder(spark, output_dir, "speeding_alerts"), speeding.schema, _ALERT_KEY)
     return keep_updated(alerts, speeding, every, "append", partial(_raise_alerts, alerts))
 
 
-def _edition_dir(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    return files.join(output_dir or new_folder(spark), edition_name(Warehouse(spark, data_dir).edition()))
+def _folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:
+    return files.join(output_dir or new_folder(spark), *names)
+
+
+def _edition(spark: SparkSession, data_dir: str) -> str:
+    return edition_name(Warehouse(spark, data_dir).edition())
 
 
 def _windows(daily: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ FROM (SELECT *, unnest(range(days)) AS age FROM (SELECT *, unnest([7, 30]) AS da
 GROUP BY 1, 2"""
 
 STREAM_DRIVER_LAST_POSITION = """
-SELECT driver_id, job_id, end_time, end_state, end_xcoord, end_ycoord, count(*) OVER (PARTITION BY driver_id) AS num_jobs
+SELECT driver_id, job_id, end_time, end_state, end_xcoord, end_ycoord,
+    count(*) OVER (PARTITION BY driver_id) AS num_jobs
 FROM jobs QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY end_time DESC, job_id DESC) = 1"""
 
 STREAM_DRIVER_WORK_TIME = f"""WITH {STOPS}
@@ -29,8 +30,8 @@ FROM driver_stops GROUP BY 1"""
 # Every good line is treated as a trip of its own, with instants in place of clock readings.
 STREAM_SPEEDING_ALERTS = f"""WITH {CHECKED_INCOMING},
 sent_jobs AS (
-    SELECT line_id AS job_id, checked.job_id AS sent_id, driver_id, start_instant AS start_time, end_instant AS end_time,
-        start_xcoord, start_ycoord, end_xcoord, end_ycoord
+    SELECT line_id AS job_id, checked.job_id AS sent_id, driver_id,
+        start_instant AS start_time, end_instant AS end_time, start_xcoord, start_ycoord, end_xcoord, end_ycoord
     FROM checked WHERE is_good),
 sent_legs AS (
     SELECT line_id AS job_id, leg, arrive_instant AS arrive_time, leave_instant AS leave_time, xcoord, ycoord
