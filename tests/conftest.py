@@ -7,6 +7,7 @@ import pytest
 
 from tests import fleet
 from tests.support import write_tables
+from tripledger.operators import trips
 from tripledger.session import build_session
 
 
@@ -65,3 +66,9 @@ def as_if_large(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_long_history(monkeypatch):
+    """Narrow stored tables to the jobs of a batch, although they are too small for that to pay."""
+    monkeypatch.setattr(trips, "outweighs_broadcast", lambda rows: True)

@@ -90,6 +90,7 @@ def test_a_run_routes_every_line_and_a_second_run_changes_nothing(site):
     assert (site.incoming / "a.txt").exists()
 
 
+@pytest.mark.usefixtures("as_if_long_history")
 @pytest.mark.parametrize("store", AFTER_MIXED_BATCH)
 def test_a_restart_completes_a_run_that_stopped_in_the_middle_of_any_write(site, store, monkeypatch):
     append = Table.append

@@ -14,6 +14,7 @@ from tripledger.streaming import monitors, monitors_sql
 NAMES = [name.lower() for name in vars(monitors_sql) if name.startswith("STREAM_")]
 
 
+@pytest.mark.usefixtures("as_if_long_history")
 @pytest.mark.parametrize("name", NAMES)
 def test_shuffled_deliveries_with_a_replayed_batch_give_the_result_of_one(spark, tmp_path, name):
     tables = fleet.awkward_tables(seed=11, num_jobs=100, num_lines=400)

@@ -5,10 +5,8 @@ import re
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan
-from tripledger.operators import skew
 from tripledger.operators.trips import check_for_loading, leg_rows, narrow_to, one_per_job
-from tripledger.plans import classic, drivers, speed, speed_sql, upkeep
-from tripledger.sources.warehouse import read_trips
+from tripledger.plans import classic, drivers, loads, loads_sql, speed, speed_sql, upkeep, upkeep_sql
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -41,11 +39,26 @@ def test_tables_stored_by_job_give_the_same_segments_without_any_shuffle(spark,
     assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
-def test_the_ids_of_a_batch_are_broadcast_only_if_they_are_measured_to_fit(spark, awkward_dir, monkeypatch):
-    jobs, legs = read_trips(spark, awkward_dir)
-    assert "BroadcastHashJoin" in physical_plan(*narrow_to(jobs, legs))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
-    assert "Broadcast" not in physical_plan(*narrow_to(jobs, legs))
+@pytest.mark.parametrize(("id_length", "is_broadcast"), [(10, True), (100_000, False)])
+def test_a_batch_is_sent_to_a_long_history_only_if_its_ids_are_measured_to_fit(spark, id_length, is_broadcast):
+    history = spark.range(10**12).selectExpr("STRING(id) AS job_id")
+    batch = spark.range(1000).selectExpr(f"lpad(id, {id_length}, 'x') AS job_id")
+    assert ("BroadcastHashJoin" in physical_plan(*narrow_to(batch, history))) == is_broadcast
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (loads.load_jobs, loads_sql.LOAD_JOBS),
+        (loads.load_legs, loads_sql.LOAD_LEGS),
+        (upkeep.backfill_from_archive, upkeep_sql.BACKFILL_FROM_ARCHIVE),
+        (upkeep.upsert_corrected_trips, upkeep_sql.UPSERT_CORRECTED_TRIPS),
+        (upkeep.refresh_daily_driver_totals, upkeep_sql.REFRESH_DAILY_DRIVER_TOTALS),
+    ],
+    ids=["jobs", "legs", "backfill", "upsert", "totals"],
+)
+def test_narrowing_the_history_to_a_batch_changes_no_result(spark, awkward_dir, as_if_long_history, job, sql):
+    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
 def test_a_line_is_parsed_once_and_without_a_shuffle_whatever_is_filtered_afterwards(spark, sample_dir):

@@ -17,7 +17,6 @@ from tripledger.operators.trips import (
     one_per_job,
 )
 from tripledger.operators.validation import TRIP_COLUMNS
-from tripledger.sources.incoming import read_for_parsing
 from tripledger.sources.scratch import stage, work_folder
 from tripledger.sources.warehouse import Warehouse
 
@@ -28,14 +27,14 @@ _ACTION = """CASE
 END"""
 
 
-def backfill(warehouse: Warehouse) -> DataFrame:
+def backfill(archived: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the trips of the good archive that a table lacks, each in its first archived version.
 
     Lines that cannot be loaded are quarantined, once. Returns one row per job that gained anything.
     """
     batch = new_batch_name()
     with work_folder(warehouse.spark) as work:
-        checked = stage(check_for_loading(read_for_parsing(warehouse.good_archive).drop("error_type")), work)
+        checked = stage(check_for_loading(archived.drop("error_type")), work)
         added, _ = run_together(
             warehouse.spark,
             lambda: _load_missing(checked.where("is_loadable"), warehouse, batch),

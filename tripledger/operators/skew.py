@@ -19,6 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def outweighs_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are larger than any broadcast, by Spark's estimate from the sizes of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > MAX_BROADCAST_BYTES
+
+
 def broadcast_if_few(rows: DataFrame, num_rows: int) -> DataFrame:
     """Mark rows of numbers for broadcast if their known count allows it; otherwise a join will shuffle them."""
     return F.broadcast(rows) if num_rows * _fixed_bytes(rows) <= MAX_BROADCAST_BYTES else rows

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.skew import fits_broadcast
+from tripledger.operators.skew import fits_broadcast, outweighs_broadcast
 from tripledger.operators.validation import TRIP_COLUMNS, Rules, check_lines
 from tripledger.schemas import JOBS, LEGS, MAX_TEXT_LENGTH
 
@@ -62,12 +62,12 @@ def one_per_job(trips: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, latest:
 def narrow_to(trips: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """Prepare stored tables for a join with ``trips``, which should be cheap to read again.
 
-    If the trips' ids are measured to be few, they are sent to the tables, which drop the rows of all other
-    jobs as they are scanned. A batch then never shuffles the history, however long that is. Otherwise the
-    tables are returned whole, and the join shuffles both sides.
+    If the tables are large and the trips' ids are measured to be few, the ids are sent to the tables, which drop
+    the rows of all other jobs as they are scanned. A batch then never shuffles the history, however long that
+    is. Otherwise the tables are returned whole.
     """
     ids = trips.select("job_id")
-    if not fits_broadcast(ids):
+    if not (any(map(outweighs_broadcast, tables)) and fits_broadcast(ids)):
         return list(tables)
     return [rows.join(F.broadcast(ids), "job_id", "left_semi") for rows in tables]
 

@@ -1,4 +1,4 @@
-"""Reports that hold the two line archives against the stored tables."""
+"""Reports that hold the two line archives, from ``archive_dir`` or else the data folder, against the tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +20,18 @@ _STATUS = """CASE
 END"""
 
 
-def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """For each job in the good archive, whether the tables hold its first version, whole and unchanged."""
-    archived = good_trips(read_for_parsing(Warehouse(spark, data_dir).good_archive).select(*ARCHIVE_ORDER))
+    archived = good_trips(read_for_parsing(Warehouse(spark, data_dir, archive_dir).good_archive).select(*ARCHIVE_ORDER))
     first_versions = stage(one_per_job(archived, ARCHIVE_ORDER))
     compared = compare_with_stored(first_versions, *read_trips(spark, data_dir))
     return compared.selectExpr("job_id", "num_lines", f"{_STATUS} AS status")
 
 
-def bad_archive_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_archive_triage(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Why each distinct line of the bad archive fails, and whether its job has been stored since."""
     refused = (
-        read_existing(Warehouse(spark, data_dir).bad_archive)
+        read_existing(Warehouse(spark, data_dir, archive_dir).bad_archive)
         .groupBy("run_date", F.expr("coalesce(line, '') AS line"))
         .agg(F.count("*").alias("copies"))
     )

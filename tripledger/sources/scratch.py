@@ -44,5 +44,6 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows now into a Parquet table. Readers can prune its columns, and Spark knows its size."""
     spark = rows.sparkSession
     location = files.join(folder, uuid.uuid4().hex) if folder else new_folder(spark)
-    rows.write.parquet(location)
+    # Dictionaries take a third of the writing time, which a table that is read a few times does not earn back.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(location)
     return spark.read.schema(rows.schema).parquet(files.literal(location))
