@@ -10,7 +10,8 @@ from tripledger.ingest.batch import load_only
 from tripledger.ingest.repairs import apply_corrections, compact
 from tripledger.ingest.totals import daily_driver_totals, refresh_totals
 from tripledger.plans import classic, classic_sql, loads, upkeep
-from tripledger.sources.warehouse import Warehouse, read_trips
+from tripledger.sources.tables import Table
+from tripledger.sources.warehouse import Warehouse, WriteConflictError, read_trips
 
 
 @pytest.fixture
@@ -83,6 +84,29 @@ def test_compaction_keeps_every_row_and_loads_go_on_after_it(spark, warehouse):
     assert (report.num_known, report.num_added) == (1, 1)
 
 
+def test_a_replacement_that_would_undo_a_load_is_not_published(spark, warehouse):
+    state, tables = warehouse.state(), read_trips(spark, warehouse.table_dir)
+    load_only(lines_of(spark, line("x")), warehouse, "meanwhile")
+    with pytest.raises(WriteConflictError):
+        warehouse.replace_trips(*tables, based_on=state)
+    assert ("x",) in rows_of(warehouse.jobs.read(), "job_id")
+
+
+def test_a_load_that_a_compaction_overtakes_fails_and_is_whole_when_run_again(spark, warehouse, monkeypatch):
+    append = Table.append
+
+    def compact_before_jobs(table, rows, batch):
+        if table.location.endswith("/jobs"):
+            compact(warehouse)
+        append(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(WriteConflictError):
+        patch.setattr(Table, "append", compact_before_jobs)
+        load_only(lines_of(spark, line("x")), warehouse, "overtaken")
+    load_only(lines_of(spark, line("x")), warehouse, "overtaken")
+    assert [table.read().where("job_id = 'x'").count() for table in warehouse.trip_tables()] == [1, 2]
+
+
 def test_totals_follow_loads_and_corrections_and_rewrite_only_affected_rows(spark, warehouse, tmp_path):
     def assert_up_to_date(version):
         totals = refresh_totals(warehouse)

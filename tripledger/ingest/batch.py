@@ -28,7 +28,8 @@ from tripledger.operators.trips import (
 )
 from tripledger.operators.validation import TRIP_COLUMNS, Rules, check_lines
 from tripledger.sources.scratch import stage, work_folder
-from tripledger.sources.warehouse import Warehouse
+from tripledger.sources.tables import Table
+from tripledger.sources.warehouse import Warehouse, WriteConflictError
 
 BOTH_TABLES = ("jobs", "legs")
 
@@ -88,6 +89,16 @@ def first_versions(checked: DataFrame) -> DataFrame:
     return one_per_job(loadable, [*ARRIVAL_ORDER, "line_id"])
 
 
+def append_trips(trips: DataFrame, jobs: Table, legs: Table, warehouse: Warehouse, batch: str) -> None:
+    """Append the ``new_legs`` of staged trips and the jobs of those marked ``is_new``, if there are any."""
+    # Legs go first, so that nobody sees a new job without its legs.
+    for table, rows in ((legs, leg_rows(trips, "new_legs")), (jobs, job_rows(trips.where("is_new")))):
+        if not rows.isEmpty():
+            table.append(rows, batch)
+    if warehouse.jobs != jobs:
+        raise WriteConflictError(warehouse.table_dir)
+
+
 def quarantine_others(checked: DataFrame, taken: DataFrame, warehouse: Warehouse, batch: str) -> None:
     """Set aside the good lines that were not ``taken``: the ``unloadable`` and the ``duplicate`` ones."""
     # Only a repeated job has duplicates, so the texts of all other jobs can stay out of the shuffle.
@@ -117,16 +128,14 @@ def _load(
     stored = narrow_to(checked.where("is_loadable"), jobs.read(without=batch), legs.read(without=batch))
     trips = stage(_decide(first_versions(checked), *stored, rules, tables).drop("legs", "file_name"), work)
 
-    def store_trips() -> LoadReport:
-        report = _count(checked, trips, batch)
-        # Legs go first, so that nobody sees a new job without its legs.
-        if report.legs_added:
-            legs.append(leg_rows(trips, "new_legs"), batch)
-        if report.num_added and "jobs" in tables:
-            jobs.append(job_rows(trips.where("is_new")), batch)
-        return report
-
-    return run_together(warehouse.spark, store_trips, lambda: quarantine_others(checked, trips, warehouse, batch))[0]
+    to_store = trips if "jobs" in tables else trips.withColumn("is_new", F.lit(False))
+    report, *_ = run_together(
+        warehouse.spark,
+        lambda: _count(checked, trips, batch),
+        lambda: append_trips(to_store, jobs, legs, warehouse, batch),
+        lambda: quarantine_others(checked, trips, warehouse, batch),
+    )
+    return report
 
 
 def _decide(trips: DataFrame, jobs: DataFrame, legs: DataFrame, rules: Rules, tables: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tripledger.concurrency import run_together
-from tripledger.ingest.batch import new_batch_name
+from tripledger.ingest.batch import append_trips, new_batch_name
 from tripledger.operators.trips import (
     ARCHIVE_ORDER,
     ARRIVAL_ORDER,
@@ -51,6 +51,7 @@ def apply_corrections(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Both tables change together, as a new edition, and only if some trip differs. Returns the ``action``
     for each ``job_id`` of the batch: ``inserted``, ``updated`` or ``unchanged``.
     """
+    state = warehouse.state()
     jobs, legs = (table.read() for table in warehouse.trip_tables())
     loadable = check_for_loading(lines).where("is_loadable").select(*ARRIVAL_ORDER, *TRIP_COLUMNS)
     with work_folder(warehouse.spark) as work:
@@ -63,13 +64,15 @@ def apply_corrections(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         warehouse.replace_trips(
             jobs.join(changed_ids, "job_id", "left_anti").unionByName(job_rows(changed)),
             legs.join(changed_ids, "job_id", "left_anti").unionByName(leg_rows(changed)),
+            based_on=state,
         )
     return trips.select("job_id", "action")
 
 
 def compact(warehouse: Warehouse) -> None:
     """Rewrite jobs and legs as a new edition in evenly sized files, after many small batches."""
-    warehouse.replace_trips(*(table.read().hint("rebalance") for table in warehouse.trip_tables()))
+    state = warehouse.state()
+    warehouse.replace_trips(*(table.read().hint("rebalance") for table in warehouse.trip_tables()), based_on=state)
 
 
 def _load_missing(loadable: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
@@ -78,9 +81,7 @@ def _load_missing(loadable: DataFrame, warehouse: Warehouse, batch: str) -> Data
     stored_jobs, stored_legs = narrow_to(loadable, jobs.read(), legs.read())
     marked = mark_new_legs(mark_new_jobs(trips, stored_jobs), stored_legs)
     missing = stage(marked.drop("legs").where("is_new OR size(new_legs) > 0"))
-    if not missing.isEmpty():
-        legs.append(leg_rows(missing, "new_legs"), batch)
-        jobs.append(job_rows(missing.where("is_new")), batch)
+    append_trips(missing, jobs, legs, warehouse, batch)
     return missing
 
 

@@ -6,7 +6,7 @@ by driver, or uses the operators that split large groups.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.defaults import NUM_LEADERS, SPEED_LIMIT_KMH
@@ -115,17 +115,14 @@ def driver_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``usual_id`` is the spelling with most jobs; ties go to the smaller id.
     """
-    spellings = (
+    alike = Window.partitionBy(F.lower(F.trim("driver_id"))).orderBy(F.desc("num_jobs"), "driver_id")
+    return (
         read_jobs(spark, data_dir)
         .groupBy("driver_id")
         .agg(F.count("*").alias("num_jobs"))
-        .withColumn("plain_id", F.lower(F.trim("driver_id")))
-    )
-    usual = spellings.groupBy("plain_id").agg(
-        F.min_by("driver_id", F.struct(-F.col("num_jobs"), "driver_id")).alias("usual_id"),
-        F.max("num_jobs").alias("usual_num_jobs"),
+        .withColumns({"usual_id": F.first("driver_id").over(alike), "usual_num_jobs": F.first("num_jobs").over(alike)})
+        .where("driver_id != usual_id")
     )
-    return spellings.join(usual, "plain_id").where("driver_id != usual_id").drop("plain_id")
 
 
 def driver_shifts(spark: SparkSession, data_dir: str, break_hours: float = 2.0) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripledger.defaults import MONTH_DAYS, NUM_PEAK_HOURS, REPORT_DAY, WEEK_DAYS
 from tripledger.operators.calendar import every_day, trailing_days
 from tripledger.operators.intervals import hourly_concurrency
+from tripledger.sources.scratch import checkpoint
 from tripledger.sources.warehouse import read_jobs, read_legs
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8%.
@@ -46,7 +47,7 @@ def job_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     def jobs_aged(youngest: int, days: int) -> Column:
         return F.sum(F.when(F.col("age").between(youngest, youngest + days - 1), F.col("count")).otherwise(0))
 
-    daily = read_jobs(spark, data_dir).groupBy(F.to_date("start_time").alias("sdate")).count()
+    daily = checkpoint(read_jobs(spark, data_dir).groupBy(F.to_date("start_time").alias("sdate")).count())
     totals = (
         trailing_days(daily, MONTH_DAYS)
         .groupBy(F.col("last_day").alias("sdate"))

@@ -26,6 +26,13 @@ PLAIN_SUFFIX = ".parquet"
 _EDITION_PREFIX = "edition-"
 
 
+class WriteConflictError(RuntimeError):
+    """A load and a replacement of the trip tables overlapped. The job that sees this must be run again."""
+
+    def __init__(self, table_dir: str):
+        super().__init__(f"Another job wrote the trip tables of {table_dir} meanwhile. Run this one again.")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The trip tables, the two line archives, the quarantine and the load reports.
@@ -96,14 +103,24 @@ class Warehouse:
         names = files.matches(self.spark, self.table_dir, f"{_EDITION_PREFIX}*")
         return max((int(name.removeprefix(_EDITION_PREFIX)) for name in names), default=0)
 
-    def replace_trips(self, jobs: DataFrame, legs: DataFrame) -> None:
-        """Publish a new edition of both trip tables at once. Earlier editions stay, for reports under way."""
+    def state(self) -> tuple[int, list[str], list[str]]:
+        """A value that changes with every write to jobs or legs."""
+        return self.edition(), self.jobs.batches(), self.legs.batches()
+
+    def replace_trips(self, jobs: DataFrame, legs: DataFrame, based_on: tuple | None = None) -> None:
+        """Publish a new edition of both trip tables at once. Earlier editions stay, for reports under way.
+
+        If the rows derive from the tables, ``based_on`` is their ``state`` from before they were read. Nothing
+        is published if they have been written since, as that would undo the write.
+        """
         with files.publishing(self.spark, self.table_dir, edition_name(self.edition() + 1)) as draft:
             run_together(
                 self.spark,
                 lambda: jobs.to(schemas.JOBS).write.parquet(files.join(draft, f"jobs{PLAIN_SUFFIX}")),
                 lambda: legs.to(schemas.LEGS).write.parquet(files.join(draft, f"legs{PLAIN_SUFFIX}")),
             )
+            if based_on and based_on != self.state():
+                raise WriteConflictError(self.table_dir)
 
     def _trip_table(self, name: str, schema: StructType, edition: int) -> Table:
         if edition:
