@@ -166,6 +166,7 @@ def test_a_first_run_on_only_bad_lines_creates_empty_tables_and_cleans_up(spark,
 def test_a_standing_job_takes_files_as_they_land(site):
     query = start_ingest(site.warehouse, str(site.incoming), every="100 milliseconds", max_files_per_batch=1)
     try:
+        assert [active.id for active in site.spark.streams.active] == [query.id]
         for name in ("x", "y"):
             site.land(f"{name}.txt", line(name))
         while len(site.warehouse.load_reports.batches()) < 2:

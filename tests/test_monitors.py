@@ -30,6 +30,7 @@ def test_shuffled_deliveries_with_a_replayed_batch_give_the_result_of_one(spark,
             # As if the process had died after storing the batch, but before Spark noted that it was done.
             next(output.rglob("_checkpoint/commits")).rename(tmp_path / "commits never made")
 
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert_matches_sql(result, getattr(monitors_sql, name.upper()), write_tables(tmp_path / "whole", **tables))
 
 

@@ -27,6 +27,7 @@ from tripledger.operators.trips import (
     one_per_job,
 )
 from tripledger.operators.validation import TRIP_COLUMNS, Rules, check_lines
+from tripledger.schemas import JOBS
 from tripledger.sources.scratch import stage, work_folder
 from tripledger.sources.tables import Table
 from tripledger.sources.warehouse import Warehouse, WriteConflictError
@@ -77,8 +78,10 @@ def archive_only(lines: DataFrame, warehouse: Warehouse, batch: str, rules: Rule
 
 def load_only(lines: DataFrame, warehouse: Warehouse, batch: str, tables: Sequence[str] = BOTH_TABLES) -> LoadReport:
     """Load a batch's new trips into one or both tables by the standard rules, and archive nothing."""
+    legs = "legs" if "legs" in tables else "slice(legs, 1, 0) AS legs"
     with work_folder(warehouse.spark) as work:
-        report = _load(stage(check_for_loading(lines), work), warehouse, batch, Rules.STANDARD, tables, work)
+        checked = stage(check_for_loading(lines, values=[*JOBS.names, legs]), work)
+        report = _load(checked, warehouse, batch, Rules.STANDARD, tables, work)
     _store_report(report, warehouse)
     return report
 

@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.ingest.batch import ingest_lines
 from tripledger.ingest.database import load_database
 from tripledger.operators.validation import Rules
+from tripledger.session import changed_settings
 from tripledger.sources import files
 from tripledger.sources.database import Database
-from tripledger.sources.incoming import watch_folder
+from tripledger.sources.incoming import folder_settings, watch_folder
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.queries import start_query
 
@@ -40,7 +41,8 @@ def ingest_folder(
     until it is stopped. ``history_dir`` names existing tables to continue without changing them.
     """
     warehouse = Warehouse(spark, table_dir, archive_dir, history_dir)
-    start_ingest(warehouse, incoming_dir, rules, every, max_files_per_batch).awaitTermination()
+    with changed_settings(spark, folder_settings(spark)):
+        start_ingest(warehouse, incoming_dir, rules, every, max_files_per_batch).awaitTermination()
     return warehouse
 
 
@@ -51,7 +53,7 @@ def start_ingest(
     every: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start ``ingest_folder`` in the background and return its query."""
+    """Start ``ingest_folder`` in the background, best in a session with the ``folder_settings``."""
     stream = watch_folder(warehouse.spark, incoming_dir, max_files_per_batch)
     for table in warehouse.trip_tables():
         table.create()
@@ -67,7 +69,10 @@ def ingest_folder_into_database(
     max_files_per_batch: int | None = None,
     database: Database | None = None,
 ) -> None:
-    """Like ``ingest_folder``, but load into a relational database, by default the one that the environment names."""
+    """Like ``ingest_folder`` by the standard rules, but load into a relational database.
+
+    By default that is the one which the environment names. The quarantine is kept beside the archives.
+    """
     database, archives = database or Database.from_environment(spark), Warehouse(spark, archive_dir)
     stream = watch_folder(spark, incoming_dir, max_files_per_batch)
     database.create_tables()
@@ -75,7 +80,8 @@ def ingest_folder_into_database(
     def ingest(lines: DataFrame, batch: str) -> None:
         load_database(lines, database, archives, batch, archive=True)
 
-    _start(stream, ingest, archives, every).awaitTermination()
+    with changed_settings(spark, folder_settings(spark)):
+        _start(stream, ingest, archives, every).awaitTermination()
 
 
 def _start(

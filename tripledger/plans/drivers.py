@@ -55,8 +55,19 @@ def driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def driver_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's exact median time at a stop and exact median speed in coordinate units per hour."""
+    drives = segments(*read_trips(spark, data_dir))
+    values = stage(drives.select("driver_id", "work_seconds", if_measurable("speed").alias("speed")))
+
+    def medians(value: str, count: str) -> DataFrame:
+        return exact_quantiles(values, ["driver_id"], value, {f"median_{value}": 0.5}, [F.count(value).alias(count)])
+
+    return medians("work_seconds", "num_stops").join(medians("speed", "num_segments"), "driver_id")
+
+
 def approx_driver_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's median time at a stop and median speed, from sketches of bounded size."""
+    """Estimates of ``driver_medians`` in a single pass, from sketches of bounded size."""
     speed = if_measurable("speed")
     return (
         segments(*read_trips(spark, data_dir))

@@ -16,6 +16,12 @@ def report_per_driver(jobs: str, legs: str) -> str:
 
 DRIVER_REPORT = report_per_driver("jobs", "legs")
 
+DRIVER_MEDIANS = f"""WITH {STOPS}, {drives()}
+SELECT * REPLACE (coalesce(num_segments, 0) AS num_segments)
+FROM (SELECT driver_id, count(*) AS num_stops, median(work_seconds) AS median_work_seconds FROM driver_stops GROUP BY 1)
+LEFT JOIN (SELECT driver_id, count(*) AS num_segments, median(speed) AS median_speed FROM measurable GROUP BY 1)
+    USING (driver_id)"""
+
 MEDIAN_WORK_TIME_LEADERS = f"""WITH {STOPS},
 medians AS (
     SELECT driver_id, median(work_seconds) AS median_seconds, count(*) AS num_stops FROM driver_stops GROUP BY 1)

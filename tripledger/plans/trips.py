@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.clock import seconds_between
-from tripledger.functions.geo import JOB_END, JOB_START, has_fix
+from tripledger.functions.geo import JOB_END, JOB_START, STOP, Point, great_circle_km, has_fix
 from tripledger.operators.export import trip_lines
 from tripledger.operators.outliers import score_outliers
 from tripledger.operators.routes import FIRST_STOP, LAST_STOP, known_km, stop_totals
@@ -67,6 +67,25 @@ def stored_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def swapped_positions(spark: SparkSession, data_dir: str, reach_km: float = 300.0) -> DataFrame:
+    """Stops whose latitude and longitude seem to be swapped, which makes for absurd distances and speeds.
+
+    As stored, such a stop lies more than ``reach_km`` from both ends of its job; swapped, it lies within
+    that of one. Ends without a fix are not considered.
+    """
+
+    def km_to_job(stop: Point) -> Column:
+        return F.least(*(F.when(has_fix(end), great_circle_km(end, stop)) for end in (JOB_START, JOB_END)))
+
+    jobs, legs = read_trips(spark, data_dir)
+    return (
+        legs.join(jobs, "job_id")
+        .withColumns({"stored_km": km_to_job(STOP), "swapped_km": km_to_job(Point(STOP.y, STOP.x))})
+        .where((F.col("stored_km") > reach_km) & (F.col("swapped_km") <= reach_km))
+        .select("leg_id", "job_id", "driver_id", *STOP, "stored_km", "swapped_km")
+    )
+
+
 def trip_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
     """Score every trip by how unusual its route, speeds and work times are among all trips.
 

@@ -1,6 +1,6 @@
 """The reports on single trips as DuckDB SQL."""
 
-from tripledger.plans.shared_sql import STOPS, drives, seconds
+from tripledger.plans.shared_sql import GREAT_CIRCLE_KM, STOPS, drives, seconds
 
 TRIP_SUMMARY = f"""WITH {STOPS}, {drives()}
 SELECT job_id, driver_id, coalesce(num_stops, 0) AS num_stops, coalesce(num_loads, 0) AS num_loads,
@@ -25,3 +25,14 @@ cases AS (
     UNION ALL SELECT job_id, 'no_fix' FROM points WHERE x = 0 AND y = 0
     UNION ALL SELECT job_id, 'negative_travel' FROM drives WHERE travel_seconds < 0)
 SELECT job_id, issue, count(*) AS occurrences FROM cases GROUP BY ALL"""
+
+SWAPPED_POSITIONS = f"""
+WITH ends AS (
+    SELECT job_id, driver_id, start_xcoord AS x0, start_ycoord AS y0 FROM jobs
+    UNION ALL SELECT job_id, driver_id, end_xcoord, end_ycoord FROM jobs),
+readings AS (
+    SELECT *, false AS swapped, xcoord AS x1, ycoord AS y1 FROM legs UNION ALL SELECT *, true, ycoord, xcoord FROM legs)
+SELECT leg_id, job_id, driver_id, xcoord, ycoord,
+    min({GREAT_CIRCLE_KM}) FILTER (NOT swapped) AS stored_km, min({GREAT_CIRCLE_KM}) FILTER (swapped) AS swapped_km
+FROM readings JOIN ends USING (job_id) WHERE x0 <> 0 OR y0 <> 0
+GROUP BY ALL HAVING stored_km > 300 AND swapped_km <= 300"""

@@ -3,7 +3,8 @@
 The library works in any session, whatever its time zone or ANSI mode, so using this one is optional.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +28,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def separate_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
-    """A session with the settings of ``spark`` and some changes, which the caller's other queries do not see."""
-    # Unlike newSession, a clone keeps the settings made since the start, such as credentials for storage.
-    separate = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in changes.items():
-        separate.conf.set(name, value)
-    return separate
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.session import separate_session
 from tripledger.sources import files
 from tripledger.sources.tables import ANY_FILE_AGE, Table
 from tripledger.sources.warehouse import Warehouse, read_existing, stream_existing
@@ -20,26 +19,29 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int | No
     Files must appear whole; names that start with ``.`` or ``_`` are uploads in progress and are left
     alone. With ``max_files_per_batch`` a backlog is taken in several batches, oldest files first.
     """
-    settings = {
-        # Parsing is slow, so a file's length counts for far more than the cost of opening it. With Spark's
-        # estimate of that cost, a bulk upload among many small files would be left to a single task.
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
     # Without the recursive lookup, one name with a character such as "[" makes Spark read all others twice.
     options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{TRIP_FILE_SUFFIX}", "maxFileAge": ANY_FILE_AGE}
     if max_files_per_batch:
         options["maxFilesPerTrigger"] = max_files_per_batch
     file_depth = F.expr("regexp_count(parse_url(_metadata.file_path, 'PATH'), '/')")
     return (
-        separate_session(spark, settings)
-        .readStream.options(**options)
+        spark.readStream.options(**options)
         .text(files.literal(folder))
         .where(file_depth == files.depth(spark, folder) + 1)
         .select(_file_name(), F.col("value").alias("line"))
     )
 
 
+def folder_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings under which the files of ``watch_folder`` are shared evenly among the tasks."""
+    return {
+        # Parsing is slow, so a file's length counts for far more than the cost of opening it. With Spark's
+        # estimate of that cost, a bulk upload among many small files would be left to a single task.
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
 def read_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the ``incoming_lines`` table that come from ``.txt`` files."""
     return read_for_parsing(Warehouse(spark, data_dir).incoming_lines).where(_is_trip_file())

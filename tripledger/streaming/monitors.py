@@ -22,7 +22,6 @@ from tripledger.operators.calendar import trailing_days
 from tripledger.operators.segments import line_segments, work_seconds
 from tripledger.operators.trips import narrow_to
 from tripledger.operators.validation import with_outcome
-from tripledger.session import separate_session
 from tripledger.sources import files
 from tripledger.sources.incoming import stream_incoming_lines
 from tripledger.sources.scratch import new_folder, stage, work_folder
@@ -31,7 +30,7 @@ from tripledger.sources.warehouse import Warehouse, edition_name, stream_existin
 from tripledger.streaming.queries import keep_updated
 
 # Every state partition writes files in every batch, and a century of hours fits into a few of them.
-_CALENDAR_SIZED_STATE = {"spark.sql.shuffle.partitions": "4"}
+_CALENDAR_PARTITIONS = 4
 
 _ALERT_KEY = ["job_id", "driver_id", "end_leg_id"]
 
@@ -41,26 +40,27 @@ def stream_error_counts(
 ) -> DataFrame:
     """Incoming lines per landing hour and outcome of the checks."""
     counts = (
-        with_outcome(stream_incoming_lines(separate_session(spark, _CALENDAR_SIZED_STATE), data_dir))
+        with_outcome(stream_incoming_lines(spark, data_dir))
         .groupBy(hour_start("landed_at").alias("hour"), "outcome")
         .agg(F.count("*").alias("num_lines"))
     )
     table = KeyedTable(spark, _folder(spark, output_dir, "error_counts"), counts.schema, ["hour", "outcome"])
-    return keep_updated(table, counts, every)
+    return keep_updated(table, counts, every, state_partitions=_CALENDAR_PARTITIONS)
 
 
 def stream_hourly_stops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stops, loads and mean work time per calendar hour; a late trip corrects the hours that it touches."""
-    legs = stream_existing(Warehouse(separate_session(spark, _CALENDAR_SIZED_STATE), data_dir).legs)
+    legs = stream_existing(Warehouse(spark, data_dir).legs)
     hours = legs.groupBy(hour_start("arrive_time").alias("hour")).agg(
         F.count("*").alias("num_legs"),
         F.count_if(F.col("type") == "LOAD").alias("num_loads"),
         mean_seconds(work_seconds()).alias("work_seconds"),
     )
     folder = _folder(spark, output_dir, "hourly_stops", _edition(spark, data_dir))
-    return keep_updated(KeyedTable(spark, folder, hours.schema, ["hour"]), hours, every)
+    table = KeyedTable(spark, folder, hours.schema, ["hour"])
+    return keep_updated(table, hours, every, state_partitions=_CALENDAR_PARTITIONS)
 
 
 def stream_job_trend(
@@ -71,13 +71,17 @@ def stream_job_trend(
     The stream counts per day and the windows are summed from those counts, so a job is counted once
     rather than in each of its 37 windows.
     """
-    jobs = stream_existing(Warehouse(separate_session(spark, _CALENDAR_SIZED_STATE), data_dir).jobs)
+    jobs = stream_existing(Warehouse(spark, data_dir).jobs)
     daily = jobs.groupBy(F.to_date("start_time").alias("sdate")).agg(
         F.count("*").alias("jobs"), F.count_if(F.col("start_state") == "LOADED").alias("loaded")
     )
     folder = _folder(spark, output_dir, "job_trend", _edition(spark, data_dir))
     table = KeyedTable(spark, folder, _windows(daily).schema, ["days", "last_day"])
-    return keep_updated(table, daily, every, "complete", lambda days, version: table.replace(_windows(days), version))
+
+    def store(days: DataFrame, version: int) -> None:
+        table.replace(_windows(days), version)
+
+    return keep_updated(table, daily, every, "complete", store, _CALENDAR_PARTITIONS)
 
 
 def stream_driver_last_position(

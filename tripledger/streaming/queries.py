@@ -1,13 +1,18 @@
 """Start streaming queries, and keep their results in tables that a replayed batch cannot harm."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripledger.session import changed_settings
 from tripledger.sources import files
 from tripledger.sources.tables import KeyedTable
 
+# A query copies the settings of its session as it starts, so queries that need other ones start one at a time.
+_starting = Lock()
+
 
 def start_query(
     stream: DataFrame,
@@ -15,16 +20,14 @@ def start_query(
     checkpoint_dir: str,
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that takes what has arrived and ends, or that looks again ``every`` interval."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with _starting, changed_settings(stream.sparkSession, settings):
+        return writer.start(checkpointLocation=checkpoint_dir)
 
 
 def keep_updated(
@@ -33,6 +36,7 @@ def keep_updated(
     every: str | None,
     output_mode: str = "update",
     store: Callable[[DataFrame, int], None] | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run a stream into a keyed table until the query ends, and return the table's rows.
 
@@ -47,5 +51,6 @@ def keep_updated(
         else:
             (store or table.update)(rows, batch_id)
 
-    start_query(stream, handle_batch, files.join(table.location, "_checkpoint"), every, output_mode).awaitTermination()
+    checkpoint_dir = files.join(table.location, "_checkpoint")
+    start_query(stream, handle_batch, checkpoint_dir, every, output_mode, state_partitions).awaitTermination()
     return table.read()
