@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from tests.support import leg, rows_of, run_sql, write_tables
-from tripledger.operators import skew
+from tripledger.operators import graph, skew
 from tripledger.operators.graph import page_rank, shortest_paths
 from tripledger.plans import places, places_sql
 
@@ -74,7 +75,10 @@ def test_zone_rank_equals_the_solution_of_its_equations(spark, any_dir):
     assert rows_of(places.zone_rank(spark, any_dir)) == expected
 
 
-def test_page_rank_handles_cycles_dead_ends_and_islands_without_broadcasts(spark, as_if_large, monkeypatch):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("extrapolations", [1, 12])
+def test_page_rank_handles_cycles_dead_ends_and_islands_without_broadcasts(spark, monkeypatch, extrapolations):
+    monkeypatch.setattr(graph, "_MAX_EXTRAPOLATIONS", extrapolations)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     weights = {(0, 1): 9, (1, 2): 1, (2, 0): 1, (3, 0): 5, (3, 4): 1, (5, 6): 1, (6, 5): 1000}
     links = spark.createDataFrame([(*link, w) for link, w in weights.items()], "source int, target int, weight long")

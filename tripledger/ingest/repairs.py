@@ -15,6 +15,7 @@ from tripledger.operators.trips import (
     mark_new_legs,
     narrow_to,
     one_per_job,
+    without_jobs_of,
 )
 from tripledger.operators.validation import TRIP_COLUMNS
 from tripledger.sources.scratch import stage, work_folder
@@ -56,17 +57,12 @@ def apply_corrections(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     loadable = check_for_loading(lines).where("is_loadable").select(*ARRIVAL_ORDER, *TRIP_COLUMNS)
     with work_folder(warehouse.spark) as work:
         latest = stage(one_per_job(loadable, latest=True).select(*TRIP_COLUMNS), work)
-        trips = stage(compare_with_stored(latest, jobs, legs).selectExpr(*TRIP_COLUMNS, f"{_ACTION} AS action"))
-
-    changed = trips.where("action != 'unchanged'")
-    if not changed.isEmpty():
-        changed_ids = changed.select("job_id")
-        warehouse.replace_trips(
-            jobs.join(changed_ids, "job_id", "left_anti").unionByName(job_rows(changed)),
-            legs.join(changed_ids, "job_id", "left_anti").unionByName(leg_rows(changed)),
-            based_on=state,
-        )
-    return trips.select("job_id", "action")
+        actions = stage(compare_with_stored(latest, jobs, legs).selectExpr("job_id", f"{_ACTION} AS action"))
+        if not actions.where("action != 'unchanged'").isEmpty():
+            other_jobs, other_legs = without_jobs_of(latest, jobs, legs)
+            merged = other_jobs.unionByName(job_rows(latest)), other_legs.unionByName(leg_rows(latest))
+            warehouse.replace_trips(*merged, based_on=state)
+    return actions
 
 
 def compact(warehouse: Warehouse) -> None:

@@ -6,6 +6,7 @@ as it goes, so that plans stay short and a lost executor costs a few steps at mo
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +18,12 @@ from tripledger.sources.scratch import checkpoint
 _STEPS_PER_CHECKPOINT = 4
 _LINKS_PER_PARTITION = 100_000
 
+# Extrapolation usually ends a ranking within five checkpoints, but only plain steps are certain to end it.
+_MAX_EXTRAPOLATIONS = 12
+
+_RANKS = [f"rank_{step + 1}" for step in range(_STEPS_PER_CHECKPOINT)]
+_CHANGES = [f"(rank_{step + 1} - rank_{step})" for step in range(_STEPS_PER_CHECKPOINT)]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` a ``component``, which is one of its component's nodes.
@@ -80,6 +87,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     equations with constants between a and b in place of the 1 lie between a and b times the true ranks,
     so the loop stops only when every score is certain to be within the relative ``tolerance``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and less than 1.")
     links = checkpoint(links.select("source", "target", "weight"))
     nodes = checkpoint(
         links.selectExpr("stack(2, source, 0 * weight, weight, target, weight, 0 * weight) AS (node, received, sent)")
@@ -93,12 +102,15 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     shares = _from_sources(links, nodes, num_nodes).selectExpr("source", "target", "weight / weight_out AS share")
     first_guess = 1 + F.col("weight_in") * (num_nodes * damping / (1 - damping) / total_weight)
     ranks = nodes.select("node", first_guess.alias("rank"))
+    last_step_only = [0.0] * (_STEPS_PER_CHECKPOINT - 1) + [1.0]
     with _held_by_target(shares, nodes, links.count()) as held:
-        while True:
-            ranks = _extrapolate(_power_steps(ranks, held, damping, num_nodes))
+        for done in count():
+            state = _power_steps(ranks, held, damping, num_nodes)
+            ranks = _mix(state, _cancelling_weights(state) if done < _MAX_EXTRAPOLATIONS else last_step_only)
             low, high, total_rank = ranks.selectExpr("min(1 - residual)", "max(1 - residual)", "sum(rank)").first()
             if max(high, 1) <= min(low, 1) * (1 + tolerance):
-                return nodes.join(ranks.select("node", (F.col("rank") / total_rank).alias("score")), "node")
+                break
+    return nodes.join(ranks.select("node", (F.col("rank") / total_rank).alias("score")), "node")
 
 
 @contextmanager
@@ -141,20 +153,22 @@ def _power_steps(ranks: DataFrame, shares: DataFrame, damping: float, num_nodes:
     return checkpoint(state)
 
 
-def _extrapolate(state: DataFrame) -> DataFrame:
-    """Mix successive ranks so that their changes cancel as far as possible (reduced rank extrapolation).
+def _cancelling_weights(state: DataFrame) -> list[float]:
+    """Weights for the steps under which their changes cancel as far as possible (reduced rank extrapolation).
 
     This more than halves the number of passes over the links. Only a 4 by 4 matrix leaves the cluster.
     """
-    steps = range(_STEPS_PER_CHECKPOINT)
-    changes = [f"(rank_{k + 1} - rank_{k})" for k in steps]
-    sums = state.selectExpr(*(f"sum({a} * {b})" for a in changes for b in changes)).first()
-    products = np.reshape(sums, (len(steps), -1))
-    ridge = np.eye(len(steps)) * (1e-12 * np.trace(products) or 1.0)
-    weights = np.linalg.solve(products + ridge, np.ones(len(steps)))
-    weights /= weights.sum()
-
-    def mix(terms: list[str]) -> str:
-        return " + ".join(f"{term} * {weight!r}D" for term, weight in zip(terms, weights.tolist(), strict=True))
-
-    return state.selectExpr("node", f"{mix([f'rank_{k + 1}' for k in steps])} AS rank", f"{mix(changes)} AS residual")
+    sums = state.selectExpr(*(f"sum({a} * {b})" for a in _CHANGES for b in _CHANGES)).first()
+    products = np.reshape(sums, (len(_CHANGES), -1))
+    ridge = np.eye(len(_CHANGES)) * (1e-12 * np.trace(products) or 1.0)
+    weights = np.linalg.solve(products + ridge, np.ones(len(_CHANGES)))
+    return (weights / weights.sum()).tolist()
+
+
+def _mix(state: DataFrame, weights: list[float]) -> DataFrame:
+    """The weighted mean of the steps' ranks, and that of their changes as the ``residual``."""
+
+    def weighted(terms: list[str]) -> str:
+        return " + ".join(f"{term} * {weight!r}D" for term, weight in zip(terms, weights, strict=True))
+
+    return state.selectExpr("node", f"{weighted(_RANKS)} AS rank", f"{weighted(_CHANGES)} AS residual")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.sources.scratch import checkpoint
+from tripledger.sources.scratch import checkpoint, estimated_bytes
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -21,7 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def outweighs_broadcast(rows: DataFrame) -> bool:
     """Whether rows are larger than any broadcast, by Spark's estimate from the sizes of their files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > MAX_BROADCAST_BYTES
+    return estimated_bytes(rows) > MAX_BROADCAST_BYTES
 
 
 def broadcast_if_few(rows: DataFrame, num_rows: int) -> DataFrame:

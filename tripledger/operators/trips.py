@@ -67,11 +67,18 @@ def narrow_to(trips: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     is. Otherwise the tables are returned whole.
     """
     ids = trips.select("job_id")
-    if not (any(map(outweighs_broadcast, tables)) and fits_broadcast(ids)):
+    if not _should_broadcast(ids, tables):
         return list(tables)
     return [rows.join(F.broadcast(ids), "job_id", "left_semi") for rows in tables]
 
 
+def without_jobs_of(trips: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of stored tables that belong to none of the trips; as in ``narrow_to``, unshuffled if possible."""
+    ids = trips.select("job_id")
+    ids = F.broadcast(ids) if _should_broadcast(ids, tables) else ids
+    return [rows.join(ids, "job_id", "left_anti") for rows in tables]
+
+
 def with_stored(trips: DataFrame, stored: DataFrame, *summaries: Column) -> DataFrame:
     """Add aggregates over each trip's rows in a stored table; they are null if it has none."""
     return trips.join(stored.groupBy("job_id").agg(*summaries), "job_id", "left")
@@ -100,7 +107,7 @@ def mark_new_legs(trips: DataFrame, legs: DataFrame, rules: Rules = Rules.STANDA
 def compare_with_stored(trips: DataFrame, jobs: DataFrame, legs: DataFrame) -> DataFrame:
     """Add ``same_job`` and ``same_legs``: whether the tables hold exactly the trip's values.
 
-    Either is null if that table has nothing for the job. ``trips`` is read three times.
+    Either is null if that table has nothing for the job. ``trips`` should be cheap to read again.
     """
     jobs, legs = narrow_to(trips, jobs, legs)
     job = F.struct(*JOBS.names)
@@ -118,3 +125,7 @@ def with_leg_count(jobs: DataFrame, legs: DataFrame, name: str = "num_legs") ->
     """Add the number of rows that each job has in ``legs``."""
     counts = legs.groupBy("job_id").agg(F.count("*").alias(name))
     return jobs.join(counts, "job_id", "left").fillna(0, [name])
+
+
+def _should_broadcast(ids: DataFrame, tables: Sequence[DataFrame]) -> bool:
+    return any(map(outweighs_broadcast, tables)) and fits_broadcast(ids)

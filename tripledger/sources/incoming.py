@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.sources import files
+from tripledger.sources.scratch import estimated_bytes
 from tripledger.sources.tables import ANY_FILE_AGE, Table
 from tripledger.sources.warehouse import Warehouse, read_existing, stream_existing
 
@@ -50,17 +51,17 @@ def read_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``read_incoming_lines`` as a stream."""
     table = Warehouse(spark, data_dir).incoming_lines
-    return _spread_if_small(stream_existing(table), table).where(_is_trip_file())
+    return _spread_if_small(stream_existing(table), estimated_bytes(table.read())).where(_is_trip_file())
 
 
 def read_for_parsing(table: Table) -> DataFrame:
     """Read a table of raw lines so that parsing them, which costs far more than reading, uses every core."""
-    return _spread_if_small(read_existing(table), table)
+    lines = read_existing(table)
+    return _spread_if_small(lines, estimated_bytes(lines))
 
 
-def _spread_if_small(lines: DataFrame, table: Table) -> DataFrame:
-    cores = table.spark.sparkContext.defaultParallelism
-    size = sum(files.size_in_bytes(table.spark, location) for location in table.locations())
+def _spread_if_small(lines: DataFrame, size: int) -> DataFrame:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if size >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
         return lines
     # Without a key to spread by, Spark sorts the rows first.

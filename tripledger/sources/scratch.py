@@ -47,3 +47,8 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     # Dictionaries take a third of the writing time, which a table that is read a few times does not earn back.
     rows.write.option("parquet.enable.dictionary", "false").parquet(location)
     return spark.read.schema(rows.schema).parquet(files.literal(location))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of rows, from the files that it has listed. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
