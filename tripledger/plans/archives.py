@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripledger.operators.skew import GroupLookup
 from tripledger.operators.trips import ARCHIVE_ORDER, compare_with_stored, mark_new_jobs, narrow_to, one_per_job
 from tripledger.operators.validation import check_lines, good_trips
-from tripledger.sources.incoming import read_for_parsing
+from tripledger.sources.incoming import spread_for_parsing
 from tripledger.sources.scratch import stage
 from tripledger.sources.warehouse import Warehouse, read_existing, read_jobs, read_trips
 
@@ -22,8 +22,8 @@ END"""
 
 def reconcile_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """For each job in the good archive, whether the tables hold its first version, whole and unchanged."""
-    archived = good_trips(read_for_parsing(Warehouse(spark, data_dir, archive_dir).good_archive).select(*ARCHIVE_ORDER))
-    first_versions = stage(one_per_job(archived, ARCHIVE_ORDER))
+    archived = read_existing(Warehouse(spark, data_dir, archive_dir).good_archive).select(*ARCHIVE_ORDER)
+    first_versions = stage(one_per_job(good_trips(spread_for_parsing(archived)), ARCHIVE_ORDER))
     compared = compare_with_stored(first_versions, *read_trips(spark, data_dir))
     return compared.selectExpr("job_id", "num_lines", f"{_STATUS} AS status")
 
@@ -35,7 +35,7 @@ def bad_archive_triage(spark: SparkSession, data_dir: str, archive_dir: str | No
         .groupBy("run_date", F.expr("coalesce(line, '') AS line"))
         .agg(F.count("*").alias("copies"))
     )
-    lines = stage(check_lines(refused, values=["job_id"]))
+    lines = stage(check_lines(spread_for_parsing(refused), values=["job_id"]))
     # Lines without an id stay out of the join, where they would all share the null key.
     named, unnamed = lines.where("job_id IS NOT NULL"), lines.where("job_id IS NULL")
     named_jobs = mark_new_jobs(named.groupBy("job_id").count(), *narrow_to(named, read_jobs(spark, data_dir)))

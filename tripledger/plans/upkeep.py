@@ -19,9 +19,9 @@ from tripledger.operators.trips import with_leg_count
 from tripledger.sources import files, scratch
 from tripledger.sources.buckets import write_by_job
 from tripledger.sources.database import Database
-from tripledger.sources.incoming import read_for_parsing, read_incoming_lines
+from tripledger.sources.incoming import read_incoming_lines, spread_for_parsing
 from tripledger.sources.layouts import write_by_day
-from tripledger.sources.warehouse import DAY_COLUMN, DAY_SOURCES, PLAIN_SUFFIX, Warehouse, read_trips
+from tripledger.sources.warehouse import DAY_COLUMN, DAY_SOURCES, PLAIN_SUFFIX, Warehouse, read_existing, read_trips
 
 _LEGS_PER_BUCKET = 5_000_000
 
@@ -30,8 +30,8 @@ def backfill_from_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
     """Recover from aborted loads: store the archived good trips that never reached jobs or legs."""
-    archived = read_for_parsing(Warehouse(spark, data_dir, archive_dir).good_archive)
-    return backfill(archived, Warehouse.continuing(spark, data_dir, output_dir))
+    archived = read_existing(Warehouse(spark, data_dir, archive_dir).good_archive)
+    return backfill(spread_for_parsing(archived), Warehouse.continuing(spark, data_dir, output_dir))
 
 
 def upsert_corrected_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

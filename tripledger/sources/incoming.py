@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripledger.sources import files
 from tripledger.sources.scratch import estimated_bytes
-from tripledger.sources.tables import ANY_FILE_AGE, Table
+from tripledger.sources.tables import ANY_FILE_AGE
 from tripledger.sources.warehouse import Warehouse, read_existing, stream_existing
 
 TRIP_FILE_SUFFIX = ".txt"
@@ -45,7 +45,7 @@ def folder_settings(spark: SparkSession) -> dict[str, str]:
 
 def read_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the ``incoming_lines`` table that come from ``.txt`` files."""
-    return read_for_parsing(Warehouse(spark, data_dir).incoming_lines).where(_is_trip_file())
+    return spread_for_parsing(read_existing(Warehouse(spark, data_dir).incoming_lines)).where(_is_trip_file())
 
 
 def stream_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,8 @@ def stream_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_if_small(stream_existing(table), estimated_bytes(table.read())).where(_is_trip_file())
 
 
-def read_for_parsing(table: Table) -> DataFrame:
-    """Read a table of raw lines so that parsing them, which costs far more than reading, uses every core."""
-    lines = read_existing(table)
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Make sure that parsing the lines, which costs far more than reading them, uses every core."""
     return _spread_if_small(lines, estimated_bytes(lines))
 
 
