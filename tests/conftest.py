@@ -14,15 +14,16 @@ from tripledger.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    derby_log = f"-Dderby.stream.error.file={scratch / 'derby.log'}"
     settings = {
         "spark.driver.memory": "4g",
-        # Queries on small tables end before the optimising compiler of the JVM could pay for itself.
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_log}",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
+        # The tests run thousands of queries, whose plans nobody reads.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # A zone with daylight saving, so that any conversion of a clock reading shows up as a failure.
         "spark.sql.session.timeZone": "America/New_York",
     }
