@@ -7,6 +7,9 @@ import pytest
 from tests.support import assert_matches_sql, physical_plan
 from tripledger.operators.trips import check_for_loading, leg_rows, narrow_to, one_per_job
 from tripledger.plans import classic, drivers, loads, loads_sql, speed, speed_sql, upkeep, upkeep_sql
+from tripledger.session import changed_settings
+from tripledger.sources.incoming import folder_settings, watch_folder
+from tripledger.streaming.queries import start_query
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -61,6 +64,21 @@ def test_narrowing_the_history_to_a_batch_changes_no_result(spark, awkward_dir,
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_bulk_upload_among_many_small_files_is_shared_by_several_tasks(spark, tmp_path):
+    folder, tasks = tmp_path / "incoming", []
+    folder.mkdir()
+    (folder / "bulk.txt").write_text(f"{'x' * 999}\n" * 3000)
+    for number in range(32):
+        (folder / f"{number}.txt").write_text("x\n")
+
+    def note_tasks(lines, _):
+        tasks.extend(lines.selectExpr("file_name", "spark_partition_id()").distinct().collect())
+
+    with changed_settings(spark, folder_settings(spark)):
+        start_query(watch_folder(spark, str(folder)), note_tasks, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sum(task.file_name == "bulk.txt" for task in tasks) > 1
+
+
 def test_a_line_is_parsed_once_and_without_a_shuffle_whatever_is_filtered_afterwards(spark, sample_dir):
     lines = spark.read.parquet(f"{sample_dir}/incoming_lines.parquet")
     plan = physical_plan(leg_rows(check_for_loading(lines).where("is_loadable AND driver_id != ''")))
