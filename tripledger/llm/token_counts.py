@@ -77,7 +77,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     kept = _tokens_left(F.least(limit, length))
     return histogram.withColumn("limit", F.explode(answered)).select(
         limit,
-        F.when(limit < length, F.col("docs_at_least")).otherwise(0).alias("docs_cut"),
+        (F.col("docs_at_least") - F.when(limit < length, 0).otherwise(F.col("n_docs"))).alias("docs_cut"),
         kept.alias("tokens_kept"),
         (F.col("total_tokens") - kept).alias("tokens_lost"),
     )
