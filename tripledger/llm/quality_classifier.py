@@ -12,6 +12,7 @@ from tripledger.llm.tables import Carried, spread, stage
 from tripledger.sources.scratch import work_folder
 
 _FEATURE_BITS = 20
+_STEM_BYTES = (5, 7)
 _ENDING_BYTES = 2
 _VARIETY_STEPS = 10
 
@@ -33,14 +34,14 @@ def fit_quality_model(
     ratings: DataFrame,
     max_ratings: int = 10_000,
     max_features: int = 5_000_000,
-    penalty: float = 0.3,
+    penalty: float = 0.03,
     max_steps: int = 100,
 ) -> QualityModel:
     """Fit a model to ``ratings``, which are rows of a ``doc_id`` and a numeric ``grade``; higher is better.
 
     The fit uses a sample, drawn by hash, of at most ``max_ratings`` ratings whose whole documents have at most
-    ``max_features`` features together. These two bound its memory. Each feature is scaled by how far the grades
-    of its documents lie from the mean, so the ``penalty`` falls mostly on those that say nothing.
+    ``max_features`` features together. These two bound its memory. Each feature is scaled by how strongly its
+    documents lean to one side of some threshold, so the ``penalty`` falls mostly on those that say nothing.
 
     Ratings with a null id, without a finite grade or without a document are left out. Each of several ratings
     of an id counts, for each document with that id. Null texts count as empty. If only one grade occurs,
@@ -102,8 +103,10 @@ def _fit(sample: pa.Table, penalty: float, max_steps: int) -> QualityModel:
     columns = features.indices.to_numpy().astype(np.int64)
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
 
-    deviations = np.repeat((levels - levels.mean()) / (levels.std() or 1.0), np.diff(bounds))
-    scales = (np.bincount(columns, deviations) / (np.bincount(columns) + _PRIOR_ROWS)) ** 2
+    scales, counts = np.zeros(len(features.dictionary)), np.bincount(columns) + _PRIOR_ROWS
+    for is_above in (levels > level for level in range(len(grades) - 1)):
+        deviations = np.repeat((is_above - is_above.mean()) / is_above.std(), np.diff(bounds))
+        scales = np.maximum(scales, (np.bincount(columns, deviations) / counts) ** 2)
     fitted, thresholds = ordinal.fit(ordinal.SparseRows(bounds, columns, scales[columns]), levels, penalty, max_steps)
 
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
@@ -116,7 +119,7 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 
 
 def _features(texts: pa.Array) -> pa.ListArray:
-    """The distinct features of each text: its terms, how its words end, and steps for its length and variety."""
+    """The distinct features of each text: terms, their stems, word endings, and steps for length and variety."""
     terms, raw = words.split_terms(texts), words.split_words(texts)
     term_keys = _distinct_keys(terms.counts(), terms.hashes())
     endings = words.hash_ranges(raw.data, np.maximum(raw.starts, raw.ends - _ENDING_BYTES), raw.ends)
@@ -127,6 +130,10 @@ def _features(texts: pa.Array) -> pa.ListArray:
     steps = 2 * np.column_stack((length, variety)).astype(np.uint64) + np.array([1, 2], np.uint64)
 
     others = [(raw.counts(), words.mix(endings)), (np.full(len(texts), 2), words.mix(steps.ravel()))]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(terms.ends - terms.starts > size)
+        stems = words.hash_ranges(terms.data, terms.starts[longer], terms.starts[longer] + size)
+        others.append((np.diff(np.searchsorted(longer, terms.bounds)), words.mix(stems)))
     keys = arrays.distinct(np.concatenate([term_keys, *(_distinct_keys(*kind) for kind in others)]))
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << _FEATURE_BITS)
     return arrays.list_array(bounds, (keys & ((1 << _FEATURE_BITS) - 1)).astype(np.int32))
