@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tripledger.functions.clock import hour_start, minute_start
 from tripledger.operators.skew import running_totals
 
+_HOURS_PER_STRETCH = 1000
+
 
 def overlap_counts(jobs: DataFrame) -> DataFrame:
     """For each job that takes time, ``num_overlaps``: how many other jobs of its driver it overlaps.
@@ -87,9 +89,13 @@ def hourly_concurrency(jobs: DataFrame) -> DataFrame:
     ).selectExpr("*", "closing - net_change AS opening")
     peak = "opening + IF(on_the_hour, highest_change, greatest(highest_change, 0))"
     # The jobs still running at the end of an hour fill the hours up to the next start or end.
-    covered = "sequence(time, IF(closing > 0, next_time - INTERVAL 1 HOUR, time), INTERVAL 1 HOUR)"
+    # A wrong year can make that millions of hours, so the one ordered task only cuts them into stretches.
     return (
-        levels.selectExpr("*", f"explode({covered}) AS hour")
+        levels.selectExpr("*", "IF(closing > 0, (next_time - time) DIV INTERVAL 1 HOUR - 1, 0) AS last_step")
+        .selectExpr("*", f"explode(sequence(0, last_step, {_HOURS_PER_STRETCH})) AS first_step")
+        .repartition(jobs.sparkSession.sparkContext.defaultParallelism, "time", "first_step")
+        .selectExpr("*", f"explode(sequence(first_step, least(first_step + {_HOURS_PER_STRETCH - 1}, last_step))) step")
+        .selectExpr("*", "time + step * INTERVAL 1 HOUR AS hour")
         .selectExpr(
             "hour",
             "IF(hour = time, opening + joined, closing) AS num_jobs",

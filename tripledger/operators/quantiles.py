@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.operators.skew import GroupLookup
+from tripledger.sources.scratch import stage, staged
 
 MAX_GATHERED_VALUES = 100_000
 
@@ -56,6 +57,14 @@ def exact_quantiles(
     )
 
 
+def quantiles_of_computed(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], also: Sequence[Column] = ()
+) -> DataFrame:
+    """``exact_quantiles`` of rows that are costly to compute. They are staged meanwhile; only the result is kept."""
+    with staged(rows) as stored:
+        return stage(exact_quantiles(stored, keys, value, fractions, also))
+
+
 def _by_sorting(
     rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float], also: Sequence[Column]
 ) -> DataFrame:

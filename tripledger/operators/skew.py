@@ -64,9 +64,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], t
     be unique within a group. The rows are cut into equal slices of the overall order, whatever their
     groups; each slice sums its own rows and adds what its group had in earlier slices.
     """
-    # Slice borders come from a sample. The checkpoint fixes them for both uses below and for any retry.
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-
+    sliced = _sliced(rows, [*keys, *order])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")
@@ -83,6 +81,27 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], t
     )
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``previous`` row of each row's group, or null. Groups are cut into slices as in ``running_totals``."""
+    sliced, row = _sliced(rows, [*keys, *order]), F.struct(*rows.columns)
+    # One row per slice: the last one before it, which matters only if the slice starts in the same group.
+    handed_on = (
+        sliced.groupBy("_slice")
+        .agg(F.max_by(row, F.struct(*keys, *order)).alias("_last"))
+        .withColumn("_last", F.lag("_last").over(Window.orderBy("_slice")))
+        .select("_slice", *(f"_last.{key}" for key in keys), "_last")
+    )
+    within_slice = F.lag(row).over(Window.partitionBy("_slice", *keys).orderBy(*order))
+    return sliced.join(F.broadcast(handed_on), ["_slice", *keys], "left").select(
+        *rows.columns, F.coalesce(within_slice, "_last").alias("previous")
+    )
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Slice borders come from a sample. The checkpoint fixes them for every use and for any retry.
+    return checkpoint(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def _fixed_bytes(rows: DataFrame) -> int:
     return _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
 

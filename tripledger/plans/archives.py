@@ -7,7 +7,7 @@ from tripledger.operators.skew import GroupLookup
 from tripledger.operators.trips import ARCHIVE_ORDER, compare_with_stored, mark_new_jobs, narrow_to, one_per_job
 from tripledger.operators.validation import check_lines, good_trips
 from tripledger.sources.incoming import spread_for_parsing
-from tripledger.sources.scratch import stage
+from tripledger.sources.scratch import stage, staged
 from tripledger.sources.warehouse import Warehouse, read_existing, read_jobs, read_trips
 
 _STATUS = """CASE
@@ -23,9 +23,9 @@ END"""
 def reconcile_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """For each job in the good archive, whether the tables hold its first version, whole and unchanged."""
     archived = read_existing(Warehouse(spark, data_dir, archive_dir).good_archive).select(*ARCHIVE_ORDER)
-    first_versions = stage(one_per_job(good_trips(spread_for_parsing(archived)), ARCHIVE_ORDER))
-    compared = compare_with_stored(first_versions, *read_trips(spark, data_dir))
-    return compared.selectExpr("job_id", "num_lines", f"{_STATUS} AS status")
+    with staged(one_per_job(good_trips(spread_for_parsing(archived)), ARCHIVE_ORDER)) as first_versions:
+        compared = compare_with_stored(first_versions, *read_trips(spark, data_dir))
+        return stage(compared.selectExpr("job_id", "num_lines", f"{_STATUS} AS status"))
 
 
 def bad_archive_triage(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.defaults import NUM_LEADERS, SPEED_LIMIT_KMH
-from tripledger.functions.clock import SECONDS_PER_HOUR, mean_seconds, week_start
+from tripledger.functions.clock import SECONDS_PER_HOUR, mean_seconds, seconds_between, week_start
+from tripledger.functions.geo import JOB_END, JOB_START, Point, great_circle_km, has_fix
 from tripledger.operators.intervals import overlap_counts, shifts
-from tripledger.operators.quantiles import exact_quantiles
+from tripledger.operators.quantiles import exact_quantiles, quantiles_of_computed
 from tripledger.operators.ranking import best_and_worst
 from tripledger.operators.segments import driver_stops, if_measurable, measurable_segments, segments
-from tripledger.sources.scratch import stage
+from tripledger.operators.skew import with_previous
+from tripledger.sources.scratch import stage, staged
 from tripledger.sources.warehouse import read_jobs, read_trips
 
 # An estimated median is at most 1 / accuracy of the values away from the true one.
@@ -24,8 +26,8 @@ _MEDIAN_ACCURACY = 500
 
 def median_work_time_leaders(spark: SparkSession, data_dir: str, limit: int = NUM_LEADERS) -> DataFrame:
     """The quickest (``best``) and slowest (``worst``) drivers by exact median time at a stop."""
-    stops = stage(driver_stops(*read_trips(spark, data_dir)).select("driver_id", "work_seconds"))
-    medians = exact_quantiles(
+    stops = driver_stops(*read_trips(spark, data_dir)).select("driver_id", "work_seconds")
+    medians = quantiles_of_computed(
         stops, ["driver_id"], "work_seconds", {"median_seconds": 0.5}, also=[F.count("*").alias("num_stops")]
     ).select("driver_id", "median_seconds", "num_stops")
     return best_and_worst(medians, "median_seconds", highest_is_best=False, limit=limit)
@@ -58,12 +60,13 @@ def driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's exact median time at a stop and exact median speed in coordinate units per hour."""
     drives = segments(*read_trips(spark, data_dir))
-    values = stage(drives.select("driver_id", "work_seconds", if_measurable("speed").alias("speed")))
 
-    def medians(value: str, count: str) -> DataFrame:
+    def medians(values: DataFrame, value: str, count: str) -> DataFrame:
         return exact_quantiles(values, ["driver_id"], value, {f"median_{value}": 0.5}, [F.count(value).alias(count)])
 
-    return medians("work_seconds", "num_stops").join(medians("speed", "num_segments"), "driver_id")
+    with staged(drives.select("driver_id", "work_seconds", if_measurable("speed").alias("speed"))) as values:
+        work, speed = medians(values, "work_seconds", "num_stops"), medians(values, "speed", "num_segments")
+        return stage(work.join(speed, "driver_id"))
 
 
 def approx_driver_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def driver_scorecard(spark: SparkSession, data_dir: str, limit_kmh: float = SPEE
         F.count_if("is_speeding").alias("num_speeding"),
     ]
     keys = ["driver_id", "week_start"]
-    return exact_quantiles(stage(drives), keys, "work_seconds", {"median_work_seconds": 0.5}, also=totals).select(
+    return quantiles_of_computed(drives, keys, "work_seconds", {"median_work_seconds": 0.5}, also=totals).select(
         *keys, "num_jobs", "num_stops", "median_work_seconds", "km", "kmh", "num_speeding"
     )
 
@@ -116,6 +119,26 @@ def empty_running(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def between_job_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What no trip reports: the idle time, distance and change of cargo between a driver's consecutive jobs.
+
+    ``km`` is null if either position has no fix, and ``kmh`` also if the next job does not start later.
+    """
+    jobs = with_previous(read_jobs(spark, data_dir), ["driver_id"], ["start_time", "end_time", "job_id"])
+    left_at = Point(*(f"previous.{axis}" for axis in JOB_END))
+    idle = seconds_between("previous.end_time", "start_time")
+    km = F.when(has_fix(left_at) & has_fix(JOB_START), great_circle_km(left_at, JOB_START))
+    return jobs.where("previous IS NOT NULL").select(
+        "job_id",
+        F.col("previous.job_id").alias("prev_job_id"),
+        "driver_id",
+        idle.alias("idle_seconds"),
+        km.alias("km"),
+        F.when(idle > 0, km / (idle / SECONDS_PER_HOUR)).alias("kmh"),
+        F.expr("start_state != previous.end_state AS cargo_changed"),
+    )
+
+
 def driver_job_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that overlap other jobs of their driver, a sign of a shared account or a wrong clock."""
     return overlap_counts(read_jobs(spark, data_dir)).where("num_overlaps > 0")

@@ -1,6 +1,6 @@
 """The reports on truck drivers as DuckDB SQL, with their default parameters."""
 
-from tripledger.plans.shared_sql import MEAN_WORK_SECONDS, STOPS, drives, ranking
+from tripledger.plans.shared_sql import GREAT_CIRCLE_KM, MEAN_WORK_SECONDS, STOPS, drives, ranking, seconds
 
 
 def report_per_driver(jobs: str, legs: str) -> str:
@@ -78,3 +78,16 @@ SELECT driver_id, num_jobs,
 FROM (SELECT driver_id, count(*) AS num_jobs FROM jobs GROUP BY 1)
 WINDOW alike AS (PARTITION BY lower(trim(driver_id, ' ')) ORDER BY num_jobs DESC, driver_id)
 QUALIFY driver_id <> usual_id"""
+
+BETWEEN_JOB_MOVES = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY start_time, end_time, job_id) AS place FROM jobs),
+moves AS (
+    SELECT b.job_id, a.job_id AS prev_job_id, b.driver_id, {seconds("a.end_time", "b.start_time")} AS idle_seconds,
+        a.end_xcoord AS x0, a.end_ycoord AS y0, b.start_xcoord AS x1, b.start_ycoord AS y1,
+        a.end_state <> b.start_state AS cargo_changed
+    FROM numbered a JOIN numbered b ON a.driver_id = b.driver_id AND a.place + 1 = b.place)
+SELECT * EXCLUDE (x0, y0, x1, y1),
+    CASE WHEN (x0 <> 0 OR y0 <> 0) AND (x1 <> 0 OR y1 <> 0) THEN {GREAT_CIRCLE_KM} END AS km,
+    CASE WHEN idle_seconds > 0 THEN km / (idle_seconds / 3600) END AS kmh
+FROM moves"""

@@ -9,15 +9,13 @@ from tripledger.defaults import FORECAST_START, TRAINING_END
 from tripledger.functions.geo import CELLS_PER_DEGREE, STOP, grid_square
 from tripledger.operators.durations import DurationModel
 from tripledger.operators.segments import driver_stops, measurable_segments
-from tripledger.sources.scratch import stage
+from tripledger.sources.scratch import stage, staged
 from tripledger.sources.warehouse import read_legs, read_trips
 
 # Pulling out and parking take about as long as driving this far.
 _MANOEUVRING_KM = 1.0
 
 _HOURS_PER_WEEK = 7 * 24
-_WEEKS_FOR_SHAPE = 8
-_WEEKS_FOR_LEVEL = 3
 
 
 def travel_time_model(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
@@ -55,44 +53,44 @@ def work_time_model(spark: SparkSession, data_dir: str, training_end: date = TRA
     return predicted.select("leg_id", "actual_seconds", "predicted_seconds")
 
 
-def hourly_stop_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
-    """Forecast the stops of each hour of the week from ``start``, using only earlier stops.
+def hourly_stop_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = FORECAST_START,
+    shape_half_life_weeks: float = 8.0,
+    level_half_life_weeks: float = 1.5,
+) -> DataFrame:
+    """Forecast the stops of each hour of the week from ``start``, using all earlier stops and no others.
 
-    The shape of the week is the mean of the last eight weeks, which evens out noise. It is scaled to the
-    level of the last three, which follows growth.
+    The shape of the week is a mean of all weeks whose weights fade slowly with age, which evens out noise. It
+    is scaled to the level of a mean whose weights fade quickly, which follows growth.
     """
-    hours_from_start = F.date_diff(F.to_date("arrive_time"), F.lit(start)) * 24 + F.hour("arrive_time")
-    stops = (
-        read_legs(spark, data_dir, since=start - timedelta(weeks=_WEEKS_FOR_SHAPE))
-        .select(hours_from_start.alias("offset"))
-        .where(F.col("offset") < _HOURS_PER_WEEK)
+    half_lives = {"shape": shape_half_life_weeks, "level": level_half_life_weeks}
+    fades = {name: 0.5 ** (1 / weeks) for name, weeks in half_lives.items()}
+    offset, count = F.col("offset"), F.col("count")
+    hours = (
+        read_legs(spark, data_dir)
+        .where(F.col("arrive_time") < F.lit(start + timedelta(weeks=1)).cast("timestamp_ntz"))
+        .groupBy((F.date_diff(F.to_date("arrive_time"), F.lit(start)) * 24 + F.hour("arrive_time")).alias("offset"))
+        .count()
     )
-
-    def stops_in_last(weeks: int) -> Column:
-        return F.count_if(F.col("offset").between(-weeks * _HOURS_PER_WEEK, -1))
-
+    age = F.when(offset < 0, F.floor((-offset - 1) / _HOURS_PER_WEEK))
     slots = (
-        stops.withColumn("slot", F.pmod("offset", F.lit(_HOURS_PER_WEEK)))
+        hours.withColumn("slot", F.pmod(offset, F.lit(_HOURS_PER_WEEK)))
         .unionByName(spark.range(_HOURS_PER_WEEK).toDF("slot"), allowMissingColumns=True)
         .groupBy("slot")
         .agg(
-            F.count_if(F.col("offset") >= 0).alias("actual_legs"),
-            stops_in_last(_WEEKS_FOR_SHAPE).alias("shape"),
-            stops_in_last(_WEEKS_FOR_LEVEL).alias("level"),
-            F.min("offset").alias("earliest"),
+            F.zeroifnull(F.sum(F.when(offset >= 0, count))).alias("actual_legs"),
+            *(F.zeroifnull(F.sum(count * F.pow(fade, age))).alias(name) for name, fade in fades.items()),
+            F.min(offset).alias("earliest"),
         )
     )
     # From here on there are 168 rows, one per hour of the week.
     whole_week = Window.partitionBy()
-    weeks_seen = F.floor((F.col("slot") - F.min("earliest").over(whole_week)) / _HOURS_PER_WEEK)
-
-    def weekly_mean(total: str, weeks: int) -> Column:
-        return F.col(total) / F.least(F.greatest(weeks_seen, F.lit(1)), F.lit(weeks))
-
+    weeks_seen = F.greatest(F.floor((F.col("slot") - F.min("earliest").over(whole_week)) / _HOURS_PER_WEEK), F.lit(1))
+    means = {name: F.col(name) * (1 - fade) / (1 - F.pow(fade, weeks_seen)) for name, fade in fades.items()}
     growth = F.try_divide(F.sum("level").over(whole_week), F.sum("shape").over(whole_week))
-    return slots.withColumns(
-        {"shape": weekly_mean("shape", _WEEKS_FOR_SHAPE), "level": weekly_mean("level", _WEEKS_FOR_LEVEL)}
-    ).select(
+    return slots.withColumns(means).select(
         (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("slot"))).alias("hour"),
         "actual_legs",
         F.coalesce(F.col("shape") * growth, F.lit(0.0)).alias("predicted_legs"),
@@ -104,5 +102,5 @@ def _is_before(training_end: date) -> Column:
 
 
 def _learn_and_predict(rows: DataFrame, factors: list[list[str]]) -> DataFrame:
-    rows = stage(rows)
-    return DurationModel.fit(rows.where("is_training"), factors).predict(rows.where("NOT is_training"))
+    with staged(rows) as stored:
+        return stage(DurationModel.fit(stored.where("is_training"), factors).predict(stored.where("NOT is_training")))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tripledger.functions.geo import CELLS_PER_DEGREE, STOP, grid_square, has_fix
 from tripledger.operators.centres import place_centres
 from tripledger.operators.graph import connected_components, page_rank, shortest_paths
-from tripledger.operators.quantiles import exact_quantiles
+from tripledger.operators.quantiles import exact_quantiles, quantiles_of_computed
 from tripledger.operators.segments import DESTINATION, ORIGIN, measurable_segments, work_seconds
 from tripledger.operators.skew import GroupLookup
-from tripledger.sources.scratch import checkpoint, stage
+from tripledger.sources.scratch import checkpoint
 from tripledger.sources.warehouse import read_legs, read_trips
 
 _ZONE = ["zone_x", "zone_y"]
@@ -127,8 +127,8 @@ def depot_centres(spark: SparkSession, data_dir: str, count: int = 12, reach_deg
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often trucks drive from one zone to another, with the exact median time and the mean distance."""
-    return exact_quantiles(
-        stage(_zoned_drives(spark, data_dir)),
+    return quantiles_of_computed(
+        _zoned_drives(spark, data_dir),
         _ZONE_PAIR,
         "travel_seconds",
         {"median_seconds": 0.5},
@@ -149,9 +149,8 @@ def fastest_routes_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Routes use only links that trucks have driven, each at the median time that they took.
     """
-    drives = stage(_zoned_drives(spark, data_dir).drop("km"))
-    times = exact_quantiles(drives, _ZONE_PAIR, "travel_seconds", {"length": 0.5}, [F.count("*").alias("drives")])
-    links = checkpoint(_as_links(times))
+    drives, count = _zoned_drives(spark, data_dir).drop("km"), F.count("*").alias("drives")
+    links = _as_links(quantiles_of_computed(drives, _ZONE_PAIR, "travel_seconds", {"length": 0.5}, [count]))
     departures = links.groupBy(F.col("source").alias("node")).agg(F.sum("drives").alias("drives"))
     hub = checkpoint(departures.orderBy(F.desc("drives"), "node").limit(1))
     return shortest_paths(links, hub).selectExpr("node.*", "distance AS seconds")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tripledger.defaults import NUM_LEADERS, SPEED_LIMIT_KMH
 from tripledger.functions.clock import hour_start
-from tripledger.operators.quantiles import exact_quantiles
+from tripledger.operators.quantiles import quantiles_of_computed
 from tripledger.operators.ranking import best_and_worst
 from tripledger.operators.segments import measurable_segments, segments
-from tripledger.sources.scratch import stage
 from tripledger.sources.warehouse import read_trips
 
 # An estimated percentile is at most 1 / accuracy of the values away from the true one.
@@ -45,8 +44,8 @@ def daily_speed_leaders(spark: SparkSession, data_dir: str, limit: int = NUM_LEA
 
 def median_speed_leaders(spark: SparkSession, data_dir: str, limit: int = NUM_LEADERS) -> DataFrame:
     """The fastest and slowest drivers by exact median speed, which one wrong position cannot sway."""
-    speeds = stage(measurable_segments(*read_trips(spark, data_dir)).select("driver_id", "speed"))
-    medians = exact_quantiles(
+    speeds = measurable_segments(*read_trips(spark, data_dir)).select("driver_id", "speed")
+    medians = quantiles_of_computed(
         speeds, ["driver_id"], "speed", {"median_speed": 0.5}, also=[F.count("*").alias("num_segments")]
     ).select("driver_id", "median_speed", "num_segments")
     return best_and_worst(medians, "median_speed", highest_is_best=True, limit=limit)

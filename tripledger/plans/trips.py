@@ -9,6 +9,7 @@ from tripledger.operators.export import trip_lines
 from tripledger.operators.outliers import score_outliers
 from tripledger.operators.routes import FIRST_STOP, LAST_STOP, known_km, stop_totals
 from tripledger.operators.segments import if_measurable, segments
+from tripledger.operators.stop_order import plan_stop_orders
 from tripledger.sources.warehouse import read_trips
 
 # Over shorter distances, GPS drift and parking decide the speed.
@@ -39,6 +40,19 @@ def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_lines(*read_trips(spark, data_dir))
 
 
+def stop_order_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every trip with known positions, a shorter order of its stops and the driving that it would have saved.
+
+    A load and an unload always keep their driven order.
+    """
+    return plan_stop_orders(*read_trips(spark, data_dir)).withColumns(
+        {
+            "planned_order": F.array_join(F.col("planned_order").cast("array<string>"), ","),
+            "saved_km": F.col("driven_km") - F.col("planned_km"),
+        }
+    )
+
+
 def stored_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trips that are incomplete or impossible: one row per job and issue, with its occurrences."""
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,13 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.literal(location))
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block. Whatever must outlast the block has to be staged itself."""
+    with work_folder(rows.sparkSession) as folder:
+        yield stage(rows, folder)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of rows, from the files that it has listed. It runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
