@@ -9,6 +9,7 @@ from tests import fleet
 from tests.support import write_tables
 from tripledger.operators import trips
 from tripledger.session import build_session
+from tripledger.sources import job_log
 
 
 @pytest.fixture(scope="session")
@@ -30,16 +31,22 @@ def spark(tmp_path_factory):
     return build_session("local[*]", settings)
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A few thousand realistic trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Enough realistic trips for hourly counts to show a pattern."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +78,13 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_if_many_batches(monkeypatch):
+    """Fold the parts of a job log into a snapshot every two batches, and bucket it however small it is."""
+    monkeypatch.setattr(job_log, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(job_log, "_BYTES_PER_BUCKET", 1)
+
+
 @pytest.fixture
 def as_if_long_history(monkeypatch):
     """Narrow stored tables to the jobs of a batch, although they are too small for that to pay."""

@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -136,6 +138,37 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same_value, found, wanted)), f"{exact_first}: {found} != {wanted}"
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, keeping their lengths and times, so that any job that opens one fails."""
+    saved = {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in paths}
+    assert saved
+
+    def write(is_blank: bool) -> None:
+        for path, (content, time) in saved.items():
+            path.write_bytes(bytes(len(content)) if is_blank else content)
+            os.utime(path, ns=(time, time))
+
+    write(is_blank=True)
+    try:
+        yield
+    finally:
+        write(is_blank=False)
+
+
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What all jobs of an action write to shuffles."""
+
+    def so_far() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

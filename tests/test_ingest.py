@@ -4,16 +4,19 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.support import job, leg, line, rows_of, stop, write_tables
-from tripledger.ingest.folder import ingest_folder, start_ingest
+from tests.support import at, incoming, job, leg, line, rows_of, stop, unreadable, write_tables
+from tripledger.ingest.folder import FolderIngest, check_incoming_folder, ingest_folder
 from tripledger.operators.validation import Rules
+from tripledger.plans import lines, loads
 from tripledger.plans.drivers import driver_report
 from tripledger.schemas import JOBS, LEGS, LOAD_REPORTS
+from tripledger.session import changed_settings
+from tripledger.sources import files
 from tripledger.sources.scratch import shared_folder
 from tripledger.sources.tables import Table
 from tripledger.sources.warehouse import Warehouse
+from tripledger.streaming import monitors
 
 COUNTS = LOAD_REPORTS.names[2:]
 
@@ -42,9 +45,9 @@ class Site:
         )
         self.warehouse = Warehouse(spark, str(root / "tables"), str(root / "archive"), history)
 
-    def land(self, name: str, *lines: str) -> Path:
+    def land(self, name: str, *texts: str) -> Path:
         draft = self.incoming / ".draft"
-        draft.write_text("".join(f"{text}\n" for text in lines))
+        draft.write_text("".join(f"{text}\n" for text in texts))
         return draft.rename(self.incoming / name)
 
     def run(self, **options) -> Warehouse:
@@ -87,7 +90,9 @@ def test_a_run_routes_every_line_and_a_second_run_changes_nothing(site):
     site.run()
     site.run()
     assert site.contents() == AFTER_MIXED_BATCH
-    assert (site.incoming / "a.txt").exists()
+    assert not list(site.incoming.iterdir())
+    (kept,) = (site.root / "archive" / "consumed_files").rglob("*.txt")
+    assert kept.read_text().splitlines() == MIXED_BATCH
 
 
 @pytest.mark.usefixtures("as_if_long_history")
@@ -102,7 +107,7 @@ def test_a_restart_completes_a_run_that_stopped_in_the_middle_of_any_write(site,
         raise OSError("disk full")
 
     site.land("a.txt", *MIXED_BATCH)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(Table, "append", write_and_fail)
         site.run()
     jobs, legs = (table.read() for table in site.warehouse.trip_tables())
@@ -143,12 +148,107 @@ def test_the_first_loaded_version_stays_and_no_file_is_too_old(site):
     assert contents["load_reports"] == [(1, 0, 0, 0, 0, 1, 2), (2, 0, 0, 1, 0, 1, 2)]
 
 
-def test_a_new_checkpoint_does_not_mistake_its_batches_for_finished_ones(site):
+def test_hidden_names_colons_and_a_used_name_are_each_read_once_under_their_own_names(site):
+    names = ["_b.txt", ".b.txt", "2024-05-01T06:00:00.txt", "trips.txt"]
+    for delivery in (names, names[2:], []):
+        for name in delivery:
+            os.utime(site.land(name, line(name), "{"), (1e9, 1e9))
+        warehouse = site.run()
+        assert not list(site.incoming.iterdir())
+    for archive in (warehouse.good_archive, warehouse.bad_archive):
+        assert rows_of(archive.read(), "file_name") == sorted((name,) for name in names + names[2:])
+
+
+@pytest.mark.usefixtures("as_if_many_batches")
+@pytest.mark.parametrize("seconds_apart", [0, -60])
+def test_cutting_a_backlog_never_changes_the_stored_version(site, seconds_apart):
+    for number in (4, 1, 5, 0, 3, 2):
+        time = 1e9 + number * seconds_apart
+        os.utime(site.land(f"{number}.txt", line("x", driver_id=str(number)), line(f"y{number}")), (time, time))
+    warehouse = site.run(max_files_per_batch=2)
+    assert rows_of(warehouse.jobs.read().where("job_id = 'x'"), "driver_id") == [("0",)]
+    assert rows_of(warehouse.load_reports.read(), "num_known", "num_added") == [(0, 3), (2, 2), (2, 2)]
+
+
+def test_no_file_is_lost_if_a_run_stops_while_it_takes_them_and_their_names_are_used_again(site, monkeypatch):
+    move = files.move
+
+    def fail_on_second(spark, source, target):
+        if source.endswith("b.txt"):
+            raise OSError("connection lost")
+        move(spark, source, target)
+
+    for name in "ab":
+        site.land(f"{name}.txt", line(f"x{name}"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(files, "move", fail_on_second)
+        site.run()
+    site.land("a.txt", line("xc"))
+    assert rows_of(site.run().good_archive.read(), "line", "file_name") == [
+        (line("xa"), "a.txt"),
+        (line("xb"), "b.txt"),
+        (line("xc"), "a.txt"),
+    ]
+
+
+def test_a_byte_order_mark_spoils_its_line_and_an_empty_file_is_consumed(site):
+    texts = ["\ufeff" + line("marked"), line("second")]
+    site.land("a.txt", *texts)
+    site.land("empty.txt")
+    site.run()
+    assert site.contents()["bad_archive"] == [(texts[0], "syntax", "a.txt")]
+    assert site.contents()["good_archive"] == [(texts[1],)]
+
+
+def test_a_batch_opens_no_file_of_the_stored_trips(site):
     site.land("a.txt", line("x"))
     site.run()
-    (site.root / "tables" / "_ingest_checkpoint").rename(site.root / "earlier checkpoint")
-    site.land("b.txt", line("y"))
-    assert rows_of(site.run().jobs.read(), "job_id")[-3:] == [("stored",), ("x",), ("y",)]
+    site.land("b.txt", line("x"), line("y"), line("job only"), line("legs only"))
+    stored = [*site.root.glob("history/[jl]*.parquet"), *site.root.glob("tables/[jl]??s/*/*.parquet")]
+    with unreadable(stored):
+        site.run()
+    assert site.contents()["load_reports"][-1] == (4, 0, 0, 2, 0, 2, 4)
+
+
+def test_the_line_reports_and_monitors_see_the_same_in_text_files_as_in_a_table(spark, site):
+    texts = ["\ufeff" + line("a"), line("b", end_time=at(60).isoformat()), "", line("c", note=1, end_state="loaded")]
+    table_dir = write_tables(site.root / "table", incoming_lines=incoming(*texts, file_name="_06:00 [a].txt"))
+    site.land("_06:00 [a].txt", *texts)
+    check_incoming_folder(spark, str(site.incoming), f"{site.root}/checked")
+    site.run(lines_dir=f"{site.root}/ingested")
+    reports = {
+        loads.classify_lines: ["file_name", "error_type"],
+        lines.schema_violations: ["member", "rule"],
+        monitors.stream_error_counts: ["outcome", "num_lines"],
+        monitors.stream_speeding_alerts: ["job_id", "max_kmh"],
+    }
+    for report, columns in reports.items():
+        expected = rows_of(report(spark, table_dir), *columns)
+        assert expected and rows_of(report(spark, f"{site.root}/checked"), *columns) == expected
+    assert rows_of(monitors.stream_speeding_alerts(spark, f"{site.root}/ingested"), "job_id") == [("b",)]
+
+
+def test_a_check_numbers_the_lines_of_a_split_file_changes_nothing_and_replaces_its_outputs(spark, site):
+    texts = [line(str(number)) if number % 7 else "{" for number in range(1, 200)]
+    bulk, output = site.incoming / "bulk.txt", f"{site.root}/checked"
+    bulk.write_text("\n".join(texts))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        result = check_incoming_folder(spark, str(site.incoming), output)
+    assert rows_of(result, "line_no", "is_good") == [(number, number % 7 > 0) for number in range(1, 200)]
+    assert rows_of(spark.read.text(f"{output}/good_lines")) == sorted((text,) for text in texts if text != "{")
+    assert bulk.read_text() == "\n".join(texts)
+
+    bulk.rename(site.incoming / "bulk.csv")
+    assert check_incoming_folder(spark, str(site.incoming), output).isEmpty()
+    assert spark.read.text(f"{output}/bad_lines").isEmpty()
+
+
+def test_values_that_the_tables_cannot_hold_exactly_are_quarantined(site):
+    endless = line("far").replace("40.01", "-1e999")
+    site.land("a.txt", endless, line("s\ud800"), line("s\ud801"), line("s?"), line("s?\U0001f69a"), line("s?\\ud800"))
+    warehouse = site.run(history_dir=None)
+    assert rows_of(warehouse.jobs.read(), "job_id") == [("s?",), ("s?\\ud800",), ("s?\U0001f69a",)]
+    assert rows_of(warehouse.quarantine.read(), "reason") == [("unloadable",)] * 3
 
 
 def test_a_first_run_on_only_bad_lines_creates_empty_tables_and_cleans_up(spark, site):
@@ -164,13 +264,13 @@ def test_a_first_run_on_only_bad_lines_creates_empty_tables_and_cleans_up(spark,
 
 
 def test_a_standing_job_takes_files_as_they_land(site):
-    query = start_ingest(site.warehouse, str(site.incoming), every="100 milliseconds", max_files_per_batch=1)
+    query = FolderIngest(site.warehouse, str(site.incoming), max_files_per_batch=1).start(every="100 milliseconds")
     try:
         assert [active.id for active in site.spark.streams.active] == [query.id]
         for name in ("x", "y"):
             site.land(f"{name}.txt", line(name))
         while len(site.warehouse.load_reports.batches()) < 2:
-            query.processAllAvailable()
+            query.awaitTermination(0.2)
     finally:
         query.stop()
     assert site.contents()["jobs"][-2:] == [("x", "d"), ("y", "d")]

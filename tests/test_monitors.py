@@ -1,13 +1,28 @@
 """The live monitors end up right however their rows are cut up, and whenever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
 
 from tests import fleet
-from tests.support import add_file, assert_matches_sql, at, frame, incoming, job, leg, line, rows_of, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    frame,
+    incoming,
+    job,
+    leg,
+    line,
+    rows_of,
+    unreadable,
+    write_tables,
+)
 from tripledger.ingest.batch import load_only
-from tripledger.ingest.repairs import compact
+from tripledger.ingest.repairs import apply_corrections
+from tripledger.ingest.retention import compact
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming import monitors, monitors_sql
 
@@ -55,3 +70,37 @@ def test_a_monitor_follows_loads_and_does_not_count_a_rewritten_table_twice(spar
     assert stops_counted() == 3
     compact(warehouse)
     assert stops_counted() == 3
+
+
+def test_a_standing_monitor_on_a_continued_folder_follows_corrections(spark, tmp_path):
+    history = write_tables(tmp_path / "history", jobs=[job("a"), job("b")], legs=[leg("a", 1), leg("b", 1)])
+    warehouse, output = Warehouse.continuing(spark, history, f"{tmp_path}/tables"), tmp_path / "monitor"
+    apply_corrections(frame(spark, "incoming_lines", incoming(line("a", num_legs=5))), warehouse)
+
+    def wait_for(generations: int) -> None:
+        while len(list(output.glob("*/*/_checkpoint/commits/0"))) < generations and not standing.done():
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        standing = pool.submit(monitors.stream_hourly_stops, spark, warehouse.table_dir, str(output), "1 second")
+        try:
+            wait_for(1)
+            apply_corrections(frame(spark, "incoming_lines", incoming(line("a", num_legs=2))), warehouse)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(standing.result(), "hour", "num_legs") == [(at(0), 2), (at(60), 1)]
+
+
+@pytest.mark.usefixtures("as_if_many_batches")
+def test_the_work_time_monitor_does_not_go_back_to_old_batches(spark, tmp_path):
+    def stops_after(number: int) -> int:
+        add_file(tmp_path, "jobs", [job(str(number))])
+        add_file(tmp_path, "legs", [leg("0", number + 1), leg("3", number + 1)])
+        return monitors.stream_driver_work_time(spark, str(tmp_path), f"{tmp_path}/monitor").first().num_stops
+
+    assert [stops_after(number) for number in range(3)] == [1, 2, 3]
+    old = [*tmp_path.rglob("_drivers/parts/*-[01]/*.parquet"), *tmp_path.rglob("_waiting/batch=[01]/*.parquet")]
+    with unreadable(old):
+        assert stops_after(3) == 8

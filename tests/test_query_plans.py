@@ -1,15 +1,31 @@
 """The properties of the physical plans on which the cost at scale depends."""
 
 import re
+from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import (
+    assert_matches_sql,
+    bytes_shuffled_by,
+    frame,
+    incoming,
+    line,
+    physical_plan,
+    rows_of,
+    write_tables,
+)
+from tripledger.ingest.batch import load_only
+from tripledger.ingest.repairs import apply_corrections
+from tripledger.operators.segments import segments
 from tripledger.operators.trips import check_for_loading, leg_rows, narrow_to, one_per_job
-from tripledger.plans import classic, drivers, loads, loads_sql, speed, speed_sql, upkeep, upkeep_sql
+from tripledger.plans import classic, drivers, lines, loads, loads_sql, speed, speed_sql, upkeep, upkeep_sql
 from tripledger.session import changed_settings
-from tripledger.sources.incoming import folder_settings, watch_folder
-from tripledger.streaming.queries import start_query
+from tripledger.sources.incoming import folder_settings, list_trip_files, read_incoming_lines, read_lines
+from tripledger.sources.scratch import shared_folder
+from tripledger.sources.warehouse import Warehouse, read_jobs, read_trips
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -27,21 +43,48 @@ def test_a_look_back_reads_one_column_with_its_bound_pushed_down(spark, sample_d
     assert "ReadSchema: struct<arrive_time:timestamp_ntz>" in plan
 
 
-def test_a_look_back_skips_the_folders_of_earlier_days(spark, awkward_dir, tmp_path):
+def upkeep_steps(spark, data_dir):
+    """Pause as stored, after a load that also completes a stored trip, after a correction and after a compaction."""
+    warehouse = Warehouse(spark, data_dir)
+    yield "stored"
+    without_legs = warehouse.jobs.read().join(warehouse.legs.read(), "job_id", "left_anti").first().job_id
+    load_only(frame(spark, "incoming_lines", incoming(line("loaded"), line(without_legs))), warehouse, "first")
+    yield "loaded"
+    apply_corrections(frame(spark, "incoming_lines", incoming(line(without_legs, num_legs=3))), warehouse)
+    yield "corrected"
+    upkeep.compact_trip_tables(spark, data_dir, data_dir)
+    yield "compacted"
+
+
+def test_a_look_back_skips_the_folders_of_earlier_days_through_all_upkeep(spark, awkward_dir, tmp_path):
     upkeep.store_by_day(spark, awkward_dir, str(tmp_path))
-    plan = physical_plan(classic.jobs_per_day_7d(spark, str(tmp_path)))
-    assert re.search(r"PartitionFilters: \[[^\]]*sdate#\d+ >= 2024-04-24", plan)
+    for _ in upkeep_steps(spark, str(tmp_path)):
+        plan = physical_plan(classic.jobs_per_day_7d(spark, str(tmp_path)))
+        assert re.search(r"PartitionFilters: \[[^\]]*sdate#\d+ >= 2024-04-24", plan)
 
 
 def test_tables_stored_by_job_give_the_same_segments_without_any_shuffle(spark, awkward_dir, tmp_path):
     output_dir = str(tmp_path / "by job")
     upkeep.store_by_job(spark, awkward_dir, output_dir, num_buckets=5)
-    segments = speed.trip_segments(spark, output_dir)
-    assert "Exchange" not in physical_plan(segments)
-    assert_matches_sql(segments, speed_sql.TRIP_SEGMENTS, awkward_dir)
+    drives = speed.trip_segments(spark, output_dir)
+    assert "Exchange" not in physical_plan(drives)
+    assert_matches_sql(drives, speed_sql.TRIP_SEGMENTS, awkward_dir)
     assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
+def test_only_the_rows_added_since_the_last_compaction_are_dealt_into_buckets(spark, awkward_dir, tmp_path):
+    upkeep.store_by_job(spark, awkward_dir, str(tmp_path), num_buckets=5)
+    for step in upkeep_steps(spark, str(tmp_path)):
+        tables = read_trips(spark, str(tmp_path))
+        shuffles = re.findall(r"Exchange hashpartitioning\(.*\), ([A-Z_]+)", physical_plan(segments(*tables)))
+        if step != "corrected":
+            assert shuffles == ["REPARTITION_BY_NUM"] * (2 if step == "loaded" else 0)
+        unbucketed = (spark.createDataFrame(rows.toArrow(), rows.schema) for rows in tables)
+        assert rows_of(segments(*tables)) == rows_of(segments(*unbucketed))
+        with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+            assert "ENSURE_REQUIREMENTS" not in physical_plan(segments(*tables))
+
+
 @pytest.mark.parametrize(("id_length", "is_broadcast"), [(10, True), (100_000, False)])
 def test_a_batch_is_sent_to_a_long_history_only_if_its_ids_are_measured_to_fit(spark, id_length, is_broadcast):
     history = spark.range(10**12).selectExpr("STRING(id) AS job_id")
@@ -65,30 +108,43 @@ def test_narrowing_the_history_to_a_batch_changes_no_result(spark, awkward_dir,
 
 
 def test_a_bulk_upload_among_many_small_files_is_shared_by_several_tasks(spark, tmp_path):
-    folder, tasks = tmp_path / "incoming", []
-    folder.mkdir()
-    (folder / "bulk.txt").write_text(f"{'x' * 999}\n" * 3000)
+    (tmp_path / "bulk.txt").write_text(f"{'x' * 999}\n" * 3000)
     for number in range(32):
-        (folder / f"{number}.txt").write_text("x\n")
-
-    def note_tasks(lines, _):
-        tasks.extend(lines.selectExpr("file_name", "spark_partition_id()").distinct().collect())
-
+        (tmp_path / f"{number}.txt").write_text("x\n")
     with changed_settings(spark, folder_settings(spark)):
-        start_query(watch_folder(spark, str(folder)), note_tasks, str(tmp_path / "checkpoint")).awaitTermination()
+        texts = read_lines(spark, list_trip_files(spark, str(tmp_path)), f"{tmp_path}/work")
+        tasks = texts.selectExpr("file_name", "spark_partition_id()").distinct().collect()
     assert sum(task.file_name == "bulk.txt" for task in tasks) > 1
 
 
+@pytest.mark.parametrize("query", [loads.load_jobs, lines.batch_duplicates])
+def test_only_the_texts_of_repeated_jobs_are_shuffled(spark, tmp_path, as_if_long_history, query):
+    # Random blanks and tabs make the lines long without letting them compress.
+    draw = Random(0)
+    texts = [line(str(number % 399)) + "".join(draw.choices(" \t", k=5000)) for number in range(400)]
+    data_dir = write_tables(tmp_path, incoming_lines=incoming(*texts))
+    for_parsing = bytes_shuffled_by(spark, read_incoming_lines(spark, data_dir).collect)
+    assert bytes_shuffled_by(spark, lambda: query(spark, data_dir).collect()) < 1.1 * for_parsing
+
+
+def test_a_median_report_leaves_only_a_row_per_driver_behind(spark, sample_dir):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.rglob("*.parquet"))
+    speed.median_speed_leaders(spark, sample_dir).collect()
+    left = sum(pq.read_metadata(path).num_rows for path in set(scratch.rglob("*.parquet")) - before)
+    assert left <= read_jobs(spark, sample_dir).select("driver_id").distinct().count()
+
+
 def test_a_line_is_parsed_once_and_without_a_shuffle_whatever_is_filtered_afterwards(spark, sample_dir):
-    lines = spark.read.parquet(f"{sample_dir}/incoming_lines.parquet")
-    plan = physical_plan(leg_rows(check_for_loading(lines).where("is_loadable AND driver_id != ''")))
+    texts = spark.read.parquet(f"{sample_dir}/incoming_lines.parquet")
+    plan = physical_plan(leg_rows(check_for_loading(texts).where("is_loadable AND driver_id != ''")))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
 def test_copies_of_a_job_are_reduced_before_the_shuffle(spark, sample_dir):
-    lines = spark.read.parquet(f"{sample_dir}/incoming_lines.parquet")
-    plan = physical_plan(one_per_job(check_for_loading(lines)))
+    texts = spark.read.parquet(f"{sample_dir}/incoming_lines.parquet")
+    plan = physical_plan(one_per_job(check_for_loading(texts)))
     assert plan.index("partial_min") > plan.index("Exchange")
 
 

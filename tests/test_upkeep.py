@@ -1,13 +1,29 @@
 """The jobs that change stored tables and outputs: what a second run does, and what they leave alone."""
 
+import json
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import add_file, assert_matches_sql, frame, incoming, job, leg, line, rows_of, write_tables
-from tripledger.ingest.batch import load_only
-from tripledger.ingest.repairs import apply_corrections, compact
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    frame,
+    incoming,
+    job,
+    leg,
+    line,
+    rows_of,
+    stop,
+    trip,
+    unreadable,
+    write_tables,
+)
+from tripledger.ingest.batch import archive_only, load_only
+from tripledger.ingest.repairs import apply_corrections, reload_repaired
+from tripledger.ingest.retention import compact, expire
 from tripledger.ingest.totals import daily_driver_totals, refresh_totals
 from tripledger.plans import classic, classic_sql, loads, upkeep
 from tripledger.sources.tables import Table
@@ -59,6 +75,22 @@ def test_a_correction_leaves_no_old_leg_and_merging_again_writes_nothing(spark,
     assert [table.read().inputFiles() for table in warehouse.trip_tables()] == tables
 
 
+def test_a_correction_writes_only_its_trip_and_the_latest_one_counts(spark, warehouse, tmp_path):
+    add_file(tmp_path, "jobs", [job(str(number)) for number in range(5000)])
+    before = set(tmp_path.rglob("part-*.parquet"))
+    apply_corrections(lines_of(spark, line("a", num_legs=4)), warehouse)
+    written = spark.read.schema("job_id string").parquet(*map(str, set(tmp_path.rglob("part-*.parquet")) - before))
+    assert rows_of(written) == [("a",)] * 5
+
+    apply_corrections(lines_of(spark, line("a", num_legs=1, driver_id="last"), line("new")), warehouse)
+    assert load_only(lines_of(spark, line("a"), line("new", num_legs=3)), warehouse, "later").num_known == 2
+    for _ in range(2):
+        jobs, legs = (rows.where("job_id IN ('a', 'new')") for rows in read_trips(spark, warehouse.table_dir))
+        assert rows_of(jobs.join(legs, "job_id"), "leg_id", "driver_id") == [("a_1", "last"), ("new_1", "d"), ("new_2", "d")]
+        compact(warehouse)
+    assert not warehouse.jobs.corrections
+
+
 def test_a_correction_that_fails_on_one_table_changes_neither(spark, warehouse, monkeypatch):
     write = DataFrameWriter.parquet
 
@@ -84,6 +116,77 @@ def test_compaction_keeps_every_row_and_loads_go_on_after_it(spark, warehouse):
     assert (report.num_known, report.num_added) == (1, 1)
 
 
+def test_compaction_merges_the_archives_and_a_restart_still_appends_nothing_twice(spark, warehouse):
+    for batch in ("first", "second"):
+        archive_only(lines_of(spark, line(batch), "{"), warehouse, batch)
+    compact(warehouse)
+    for batch in ("second", "third"):
+        archive_only(lines_of(spark, line(batch), "{"), warehouse, batch)
+    assert rows_of(warehouse.good_archive.read(), "line") == [(line(name),) for name in ("first", "second", "third")]
+    assert len(warehouse.bad_archive.read_history().inputFiles()) == 1 and warehouse.bad_archive.batches() == ["third"]
+
+
+def test_a_continued_folder_shows_its_history_and_cannot_take_another(spark, tmp_path, empty_dir):
+    history = write_tables(tmp_path / "history", jobs=[job("old")], incoming_lines=incoming(line("new")))
+    loads.load_jobs(spark, history, f"{tmp_path}/out")
+    assert rows_of(read_trips(spark, f"{tmp_path}/out")[0], "job_id") == [("new",), ("old",)]
+    with pytest.raises(ValueError, match="continues"):
+        loads.load_jobs(spark, empty_dir, f"{tmp_path}/out")
+
+
+def test_old_trips_move_whole_and_once_even_after_a_stop_and_are_not_loaded_again(spark, warehouse, tmp_path, monkeypatch):
+    add_file(tmp_path, "legs", [leg("b", 2, leave=960)])
+    cut_off = date(2024, 4, 30)
+
+    def fail(*arguments, **options):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "replace_trips", fail)
+        expire(warehouse, cut_off)
+    assert warehouse.expired_ids().isEmpty()
+
+    expire(warehouse, cut_off)
+    compact(warehouse)
+    state = warehouse.state()
+    expire(warehouse, cut_off)
+    again = lines_of(spark, line("a"), line("no legs"), line("orphan"))
+    load_only(again, warehouse, "without index")
+    refresh_totals(warehouse)
+    load_only(again, warehouse, "with index")
+    apply_corrections(again, warehouse)
+    assert warehouse.state() == state
+    assert rows_of(warehouse.legs.read(), "leg_id") == [("b_1",), ("b_2",)]
+    assert rows_of(warehouse.cold("jobs").read()) == [tuple(job("a", "ann").values()), tuple(job("no legs", "cy").values())]
+    assert rows_of(warehouse.cold("legs").read(), "leg_id") == [("a_1",), ("a_2",), ("a_3",), ("orphan_1",)]
+
+
+def test_lines_with_faults_of_form_are_repaired_and_loaded_once(spark, tmp_path):
+    # The faulty lines are made up for the test.
+    mendable = {"start_state": " loaded ", "end_coordinate": ["4.05e1", "60.5"], 'no"te': None}
+    cases = [
+        (line("né\n", leg_2=stop(2, type="Load", by="me"), **mendable), ("loaded", "né\n", True, 2)),
+        (line("twice", note=2), ("duplicate", "twice", False, 0)),
+        (line("twice", note=1), ("loaded", "twice", True, 2)),
+        (line("sound", note=1), ("known", "sound", False, 0)),
+        (line("job only", note=1), ("loaded", "job only", False, 2)),
+    ]
+    hopeless = [None, "[]", "{", line(leg_03=stop(3)), line(end_state="\tLOADED"), line(driver_id=7), line("s\ud800")]
+    hopeless += [line(end_coordinate=[item, 1]) for item in (" 1", "+1", "01", "1e999", "NaN", None)]
+    texts = [text for text, _ in cases] + hopeless
+    data_dir = write_tables(tmp_path, jobs=[job("job only")], incoming_lines=incoming(*texts, *[line("sound")] * 2))
+
+    result = upkeep.reload_quarantine(spark, data_dir, data_dir)
+    expected = [outcome for _, outcome in cases] + [("unrepairable", None, False, 0)] * len(hopeless)
+    assert [row[1:] for row in rows_of(result.drop("repaired_line"))] == expected
+    assert json.loads(result.where("line_id = 0").first().repaired_line) == trip("né\n")
+
+    stored = Warehouse(spark, data_dir)
+    assert [text for _, text in rows_of(stored.records("repairs").read(), "line_id", "line")] == texts
+    assert reload_repaired(stored.quarantine.read(), stored).where("outcome = 'loaded'").isEmpty()
+    assert [table.read().count() for table in stored.trip_tables()] == [4, 8]
+
+
 def test_a_replacement_that_would_undo_a_load_is_not_published(spark, warehouse):
     state, tables = warehouse.state(), read_trips(spark, warehouse.table_dir)
     load_only(lines_of(spark, line("x")), warehouse, "meanwhile")
@@ -115,7 +218,9 @@ def test_totals_follow_loads_and_corrections_and_rewrite_only_affected_rows(spar
 
     assert_up_to_date(0)
     batch = lines_of(spark, line("no legs"), line("orphan", driver_id="ann"), line("b"))
-    load_only(batch, warehouse, "first")
+    with unreadable(tmp_path.glob("*.parquet/*.parquet")):
+        load_only(batch, warehouse, "first")
+        refresh_totals(warehouse)
     assert_up_to_date(1)
     rewritten = spark.read.parquet(str(max((tmp_path / "driver_totals").glob("batch=*"))))
     assert rows_of(rewritten, "driver_id", "num_jobs", "num_stops") == [("ann", 2, 4), ("cy", 1, 2)]
@@ -125,6 +230,16 @@ def test_totals_follow_loads_and_corrections_and_rewrite_only_affected_rows(spar
     assert_up_to_date(2)
 
 
+def test_totals_notice_a_history_that_is_replaced_by_files_of_equal_size(spark, tmp_path):
+    sizes = set()
+    for time, driver_id in enumerate(["ann", "bob"]):
+        warehouse = Warehouse(spark, write_tables(tmp_path, jobs=[job("a", driver_id)]))
+        os.utime(tmp_path / "jobs.parquet", (time, time))
+        sizes.add((tmp_path / "jobs.parquet").stat().st_size)
+        assert rows_of(refresh_totals(warehouse).read(), "driver_id") == [(driver_id,)]
+    assert len(sizes) == 1
+
+
 def test_classifying_replaces_both_outputs_of_the_batch_before(spark, tmp_path):
     output = tmp_path / "out"
     loads.classify_lines(spark, write_tables(tmp_path / "a", incoming_lines=incoming(line("a"), " {")), str(output))

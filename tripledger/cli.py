@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tripledger.defaults import REPORT_DAY
-from tripledger.ingest.folder import ingest_folder, ingest_folder_into_database
+from tripledger.ingest.folder import check_incoming_folder, ingest_folder, ingest_folder_into_database
 from tripledger.operators.validation import Rules
 from tripledger.plans import (
     adhoc,
@@ -52,7 +52,7 @@ def commands() -> dict[str, Callable]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     ]
-    functions = [ingest_folder, ingest_folder_into_database, *functions, adhoc.run_sql]
+    functions = [ingest_folder, ingest_folder_into_database, check_incoming_folder, *functions, adhoc.run_sql]
     return {function.__name__: function for function in functions}
 
 

@@ -11,6 +11,8 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _ZONE = r"Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _TIME_OR_BARE_DATE = rf"\A({_DATE}(?:{_CLOCK}|\z))(?:{_ZONE})?\z"
+_WHOLE_ESCAPE = r"(?i)\\\\|\\ud[89ab]..\\ud[c-f].."
+_SURROGATE = r"(?i)\\ud[89a-f]"
 
 
 def quoted(words: Iterable[str]) -> str:
@@ -54,6 +56,11 @@ def as_number(value: str) -> str:
     return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {number})"
 
 
+def has_lone_surrogate(text: str) -> str:
+    """Whether a JSON text has an escape for half of a surrogate pair, which no stored string can hold."""
+    return f"regexp_replace({text}, r'{_WHOLE_ESCAPE}', ' ') RLIKE r'{_SURROGATE}'"
+
+
 def clock_reading(text: str) -> str:
     """A time as written, without its offset. A bare date is midnight; an impossible time is null."""
     return f"try_cast(regexp_extract({text}, r'{_TIME_OR_BARE_DATE}', 1) AS TIMESTAMP_NTZ)"

@@ -16,23 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.concurrency import run_together
+from tripledger.ingest.job_index import JobIndex, scanned_entries
 from tripledger.operators.trips import (
     ARRIVAL_ORDER,
     check_for_loading,
+    choose_versions,
     job_rows,
     leg_rows,
-    mark_new_jobs,
-    mark_new_legs,
+    mark_new_rows,
     narrow_to,
-    one_per_job,
 )
 from tripledger.operators.validation import TRIP_COLUMNS, Rules, check_lines
 from tripledger.schemas import JOBS
 from tripledger.sources.scratch import stage, work_folder
 from tripledger.sources.tables import Table
-from tripledger.sources.warehouse import Warehouse, WriteConflictError
-
-BOTH_TABLES = ("jobs", "legs")
+from tripledger.sources.warehouse import TRIP_TABLES, Warehouse, WriteConflictError
 
 _log = logging.getLogger(__name__)
 
@@ -61,10 +59,14 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse, batch: str, rules: Rule
     if warehouse.load_reports.has_batch(batch):
         return
     with work_folder(warehouse.spark) as work:
-        checked = stage(check_for_loading(lines, rules), work)
+        checked, index = run_together(
+            warehouse.spark,
+            lambda: stage(check_for_loading(lines, rules), work),
+            lambda: JobIndex(warehouse).refresh(without=batch),
+        )
         report, _ = run_together(
             warehouse.spark,
-            lambda: _load(checked, warehouse, batch, rules, BOTH_TABLES, work),
+            lambda: _load(checked, warehouse, index, batch, work, rules),
             lambda: archive_checked(checked, warehouse, batch),
         )
     _store_report(report, warehouse)
@@ -76,12 +78,25 @@ def archive_only(lines: DataFrame, warehouse: Warehouse, batch: str, rules: Rule
         archive_checked(stage(check_lines(lines, rules), work), warehouse, batch)
 
 
-def load_only(lines: DataFrame, warehouse: Warehouse, batch: str, tables: Sequence[str] = BOTH_TABLES) -> LoadReport:
-    """Load a batch's new trips into one or both tables by the standard rules, and archive nothing."""
+def load_only(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    batch: str,
+    tables: Sequence[str] = TRIP_TABLES,
+    quarantine_bad: bool = False,
+) -> LoadReport:
+    """Load a batch's new trips into one or both tables by the standard rules, and archive nothing.
+
+    With ``quarantine_bad`` the bad lines are set aside too. A job index is used if there is one, but none is made.
+    """
     legs = "legs" if "legs" in tables else "slice(legs, 1, 0) AS legs"
     with work_folder(warehouse.spark) as work:
-        checked = stage(check_for_loading(lines, values=[*JOBS.names, legs]), work)
-        report = _load(checked, warehouse, batch, Rules.STANDARD, tables, work)
+        checked, index = run_together(
+            warehouse.spark,
+            lambda: stage(check_for_loading(lines, values=[*JOBS.names, legs]), work),
+            lambda: JobIndex(warehouse).refresh(without=batch) if JobIndex.is_kept(warehouse) else None,
+        )
+        report = _load(checked, warehouse, index, batch, work, tables=tables, quarantine_bad=quarantine_bad)
     _store_report(report, warehouse)
     return report
 
@@ -89,7 +104,7 @@ def load_only(lines: DataFrame, warehouse: Warehouse, batch: str, tables: Sequen
 def first_versions(checked: DataFrame) -> DataFrame:
     """The one line per job that a load takes from lines checked by ``check_for_loading``."""
     loadable = checked.where("is_loadable").select("line_id", *ARRIVAL_ORDER, *TRIP_COLUMNS)
-    return one_per_job(loadable, [*ARRIVAL_ORDER, "line_id"])
+    return choose_versions(loadable, [*ARRIVAL_ORDER, "line_id"])
 
 
 def append_trips(trips: DataFrame, jobs: Table, legs: Table, warehouse: Warehouse, batch: str) -> None:
@@ -102,13 +117,16 @@ def append_trips(trips: DataFrame, jobs: Table, legs: Table, warehouse: Warehous
         raise WriteConflictError(warehouse.table_dir)
 
 
-def quarantine_others(checked: DataFrame, taken: DataFrame, warehouse: Warehouse, batch: str) -> None:
-    """Set aside the good lines that were not ``taken``: the ``unloadable`` and the ``duplicate`` ones."""
+def quarantine_others(
+    checked: DataFrame, taken: DataFrame, warehouse: Warehouse, batch: str, with_bad: bool = False
+) -> None:
+    """Set aside the lines that were not ``taken``: the ``unloadable``, the ``duplicate``, and the bad if asked to."""
     # Only a repeated job has duplicates, so the texts of all other jobs can stay out of the shuffle.
     (copies,) = narrow_to(taken.where("num_lines > 1"), checked.where("is_loadable"))
     duplicates = copies.join(taken.select("line_id"), "line_id", "left_anti")
-    others = duplicates.unionByName(checked.where("is_good AND NOT is_loadable"))
-    warehouse.quarantine.append(others.selectExpr("*", "IF(is_loadable, 'duplicate', 'unloadable') AS reason"), batch)
+    others = duplicates.unionByName(checked.where((F.col("is_good") | F.lit(with_bad)) & ~F.col("is_loadable")))
+    reason = "CASE WHEN is_loadable THEN 'duplicate' WHEN is_good THEN 'unloadable' ELSE error_type END AS reason"
+    warehouse.quarantine.append(others.selectExpr("*", reason), batch)
 
 
 def archive_checked(checked: DataFrame, warehouse: Warehouse, batch: str) -> None:
@@ -122,34 +140,43 @@ def archive_checked(checked: DataFrame, warehouse: Warehouse, batch: str) -> Non
 
 
 def _load(
-    checked: DataFrame, warehouse: Warehouse, batch: str, rules: Rules, tables: Sequence[str], work: str
+    checked: DataFrame,
+    warehouse: Warehouse,
+    index: JobIndex | None,
+    batch: str,
+    work: str,
+    rules: Rules = Rules.STANDARD,
+    tables: Sequence[str] = TRIP_TABLES,
+    quarantine_bad: bool = False,
 ) -> LoadReport:
-    jobs, legs = warehouse.trip_tables()
-    for name in tables:
-        getattr(warehouse, name).create()
+    jobs, legs = (index.jobs, index.legs) if index else warehouse.trip_tables()
+    for name, table in zip(TRIP_TABLES, (jobs, legs), strict=True):
+        if name in tables:
+            table.create()
     # Rows that an interrupted attempt at this batch stored are left out, so that it decides the same again.
-    stored = narrow_to(checked.where("is_loadable"), jobs.read(without=batch), legs.read(without=batch))
-    trips = stage(_decide(first_versions(checked), *stored, rules, tables).drop("legs", "file_name"), work)
-
+    loadable = checked.where("is_loadable")
+    stored = narrow_to(loadable, index.read(batch))[0] if index else scanned_entries(warehouse, loadable, batch, tables)
+    trips = mark_new_rows(first_versions(checked), stored, rules)
+    if "jobs" not in tables:
+        trips = trips.withColumn("is_new", F.size("new_legs") > 0)
+    trips = stage(trips.drop("legs"), work)
     to_store = trips if "jobs" in tables else trips.withColumn("is_new", F.lit(False))
+
+    def store() -> None:
+        append_trips(to_store, jobs, legs, warehouse, batch)
+        if index:
+            index.refresh()
+
     report, *_ = run_together(
         warehouse.spark,
         lambda: _count(checked, trips, batch),
-        lambda: append_trips(to_store, jobs, legs, warehouse, batch),
-        lambda: quarantine_others(checked, trips, warehouse, batch),
+        lambda: warehouse.records("file_reports").append(_count_by_file(checked, to_store), batch),
+        store,
+        lambda: quarantine_others(checked, trips, warehouse, batch, quarantine_bad),
     )
     return report
 
 
-def _decide(trips: DataFrame, jobs: DataFrame, legs: DataFrame, rules: Rules, tables: Sequence[str]) -> DataFrame:
-    """Add ``is_new`` and ``new_legs``, looking only at the tables that are being loaded."""
-    if "legs" not in tables:
-        return mark_new_jobs(trips, jobs).withColumn("new_legs", F.slice("legs", 1, 0))
-    if "jobs" not in tables:
-        return mark_new_legs(trips, legs).withColumn("is_new", F.size("new_legs") > 0)
-    return mark_new_legs(mark_new_jobs(trips, jobs), legs, rules)
-
-
 def _count(checked: DataFrame, trips: DataFrame, batch: str) -> LoadReport:
     per_line = checked.selectExpr(
         "1 AS num_lines", "INT(NOT is_good) AS num_bad", "INT(is_good AND NOT is_loadable) AS num_unloadable"
@@ -165,6 +192,13 @@ def _count(checked: DataFrame, trips: DataFrame, batch: str) -> LoadReport:
     return LoadReport(batch, **totals.first().asDict())
 
 
+def _count_by_file(checked: DataFrame, trips: DataFrame) -> DataFrame:
+    per_line = checked.selectExpr("file_name", "INT(is_good) AS num_good", "INT(NOT is_good) AS num_bad")
+    per_trip = trips.selectExpr("file_name", "INT(is_new) AS jobs_added", "size(new_legs.leg) AS legs_added")
+    counts = per_line.unionByName(per_trip, allowMissingColumns=True)
+    return counts.groupBy("file_name").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]))
+
+
 def _store_report(report: LoadReport, warehouse: Warehouse) -> None:
     counts = (F.lit(value).alias(name) for name, value in asdict(report).items())
     row = warehouse.spark.range(1, numPartitions=1).select(*counts, F.current_date().alias("run_date"))

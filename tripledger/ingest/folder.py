@@ -1,27 +1,62 @@
-"""The ingest of an incoming folder, as a single run or as a standing job.
+"""The ingest of an incoming folder, as a single run or as a standing job, and its check without a load."""
 
-Both are the same Structured Streaming query. Its checkpoint records which files belong to which batch
-before the batch starts, so each file is consumed once, without being moved or deleted, and a run that
-stopped is finished with the same files before any new ones are taken.
-"""
-
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripledger.concurrency import run_together
 from tripledger.ingest.batch import ingest_lines
 from tripledger.ingest.database import load_database
-from tripledger.operators.validation import Rules
+from tripledger.operators.diagnosis import format_faults
+from tripledger.operators.validation import Rules, check_lines
 from tripledger.session import changed_settings
 from tripledger.sources import files
+from tripledger.sources.claims import consume_files
 from tripledger.sources.database import Database
-from tripledger.sources.incoming import folder_settings, watch_folder
+from tripledger.sources.incoming import TripFile, folder_settings, list_trip_files, made_readable, read_lines
+from tripledger.sources.scratch import work_folder
+from tripledger.sources.tables import PLAIN_SUFFIX
 from tripledger.sources.warehouse import Warehouse
-from tripledger.streaming.queries import start_query
+from tripledger.streaming.queries import start_repeating
 
 EVERY_MINUTE = "1 minute"
+CONSUMED_FOLDER = "consumed_files"
+
+
+@dataclass(frozen=True)
+class FolderIngest:
+    """``ingest_folder`` for a given warehouse, to be run once or started in the background."""
+
+    warehouse: Warehouse
+    incoming_dir: str
+    rules: Rules = Rules.STANDARD
+    lines_dir: str | None = None
+    consumed_dir: str | None = None
+    max_files_per_batch: int | None = None
+
+    def run(self) -> None:
+        """Create the tables if need be, finish any batch that a stop left open, and take the waiting files."""
+        warehouse = self.warehouse
+        warehouse.remember_history()
+        for table in warehouse.trip_tables():
+            table.create()
+        consumed_dir = self.consumed_dir or files.join(warehouse.archive_dir or warehouse.table_dir, CONSUMED_FOLDER)
+        consume_files(warehouse.spark, self.incoming_dir, consumed_dir, self._load, self.max_files_per_batch)
+
+    def start(self, every: str = EVERY_MINUTE) -> StreamingQuery:
+        """Run now and at every interval, until the returned query is stopped."""
+        return start_repeating(self.warehouse.spark, self.run, every)
+
+    def _load(self, trip_files: Sequence[TripFile], batch: str) -> None:
+        spark = self.warehouse.spark
+        with changed_settings(spark, folder_settings(spark)), work_folder(spark) as work:
+            lines = read_lines(spark, trip_files, work, numbered=bool(self.lines_dir))
+            if self.lines_dir:
+                Warehouse(spark, self.lines_dir).incoming_lines.append(lines, batch)
+            ingest_lines(lines.select("line_id", "file_name", "line"), self.warehouse, batch, self.rules)
 
 
 def ingest_folder(
@@ -33,39 +68,29 @@ def ingest_folder(
     rules: Rules = Rules.STANDARD,
     every: str | None = None,
     history_dir: str | None = None,
+    lines_dir: str | None = None,
+    consumed_dir: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> Warehouse:
-    """Validate, archive and load the ``.txt`` files of a folder that no earlier run has consumed.
+    """Validate, archive and load the ``.txt`` files of a folder, and take them out of it.
 
-    Returns when they are done. With ``every`` (such as ``EVERY_MINUTE``) it keeps watching the folder
-    until it is stopped. ``history_dir`` names existing tables to continue without changing them.
+    Returns when they are done. With ``every`` (such as ``EVERY_MINUTE``) it keeps watching the folder until it
+    is stopped. The files move to ``consumed_dir``, by default beside the archives, which must be on their file
+    system. ``history_dir`` names existing tables to continue without changing them. With ``lines_dir`` the lines
+    also go to the ``incoming_lines`` of that data folder, for the line reports and live monitors.
     """
     warehouse = Warehouse(spark, table_dir, archive_dir, history_dir)
-    with changed_settings(spark, folder_settings(spark)):
-        start_ingest(warehouse, incoming_dir, rules, every, max_files_per_batch).awaitTermination()
+    _run(spark, FolderIngest(warehouse, incoming_dir, rules, lines_dir, consumed_dir, max_files_per_batch).run, every)
     return warehouse
 
 
-def start_ingest(
-    warehouse: Warehouse,
-    incoming_dir: str,
-    rules: Rules = Rules.STANDARD,
-    every: str | None = None,
-    max_files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Start ``ingest_folder`` in the background, best in a session with the ``folder_settings``."""
-    stream = watch_folder(warehouse.spark, incoming_dir, max_files_per_batch)
-    for table in warehouse.trip_tables():
-        table.create()
-    return _start(stream, lambda lines, batch: ingest_lines(lines, warehouse, batch, rules), warehouse, every)
-
-
 def ingest_folder_into_database(
     spark: SparkSession,
     incoming_dir: str,
     archive_dir: str,
     *,
     every: str | None = None,
+    consumed_dir: str | None = None,
     max_files_per_batch: int | None = None,
     database: Database | None = None,
 ) -> None:
@@ -74,22 +99,43 @@ def ingest_folder_into_database(
     By default that is the one which the environment names. The quarantine is kept beside the archives.
     """
     database, archives = database or Database.from_environment(spark), Warehouse(spark, archive_dir)
-    stream = watch_folder(spark, incoming_dir, max_files_per_batch)
     database.create_tables()
 
-    def ingest(lines: DataFrame, batch: str) -> None:
-        load_database(lines, database, archives, batch, archive=True)
+    def load(trip_files: Sequence[TripFile], batch: str) -> None:
+        with changed_settings(spark, folder_settings(spark)), work_folder(spark) as work:
+            load_database(read_lines(spark, trip_files, work), database, archives, batch, archive=True)
 
-    with changed_settings(spark, folder_settings(spark)):
-        _start(stream, ingest, archives, every).awaitTermination()
+    consumed_dir = consumed_dir or files.join(archive_dir, CONSUMED_FOLDER)
+    _run(spark, lambda: consume_files(spark, incoming_dir, consumed_dir, load, max_files_per_batch), every)
 
 
-def _start(
-    stream: DataFrame, ingest: Callable[[DataFrame, str], None], warehouse: Warehouse, every: str | None
-) -> StreamingQuery:
-    def handle_batch(lines: DataFrame, batch_id: int) -> None:
-        # Batch numbers restart with a new checkpoint; the query id keeps their names apart.
-        query_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        ingest(lines.withColumn("line_id", F.monotonically_increasing_id()), f"{batch_id:09d}-{query_id}")
+def check_incoming_folder(spark: SparkSession, incoming_dir: str, output_dir: str) -> DataFrame:
+    """Check the ``.txt`` files of a folder without loading or changing them; one row per file and line number.
 
-    return start_query(stream, handle_batch, files.join(warehouse.table_dir, "_ingest_checkpoint"), every)
+    ``output_dir`` gets the text outputs ``good_lines`` and ``bad_lines`` and the table ``incoming_lines``, which
+    makes it a data folder for the line reports and live monitors. Earlier ones are set aside.
+    """
+    table = f"incoming_lines{PLAIN_SUFFIX}"
+    with changed_settings(spark, folder_settings(spark)), work_folder(spark) as work:
+        trip_files = [made_readable(spark, file, work) for file in list_trip_files(spark, incoming_dir)]
+        checked = check_lines(read_lines(spark, trip_files, work, numbered=True))
+        with files.replacing(spark, output_dir, table) as draft:
+            checked.write.parquet(draft)
+    checked = spark.read.schema(checked.schema).parquet(files.literal(files.join(output_dir, table)))
+
+    def write_text(name: str, verdict: str) -> None:
+        with files.replacing(spark, output_dir, name) as draft:
+            checked.where(verdict).select("line").write.text(draft)
+
+    run_together(spark, lambda: write_text("good_lines", "is_good"), lambda: write_text("bad_lines", "NOT is_good"))
+    violations = format_faults(checked.select("line_id", "line")).groupBy("line_id").count()
+    return checked.join(violations, "line_id", "left").select(
+        "file_name", "line_no", "error_type", "is_good", F.zeroifnull("count").alias("num_violations")
+    )
+
+
+def _run(spark: SparkSession, once: Callable[[], None], every: str | None) -> None:
+    if every:
+        start_repeating(spark, once, every).awaitTermination()
+    else:
+        once()

@@ -1,21 +1,23 @@
-"""Put right what an insert-only load leaves behind: trips it missed, and corrections it ignored."""
+"""Put right what an insert-only load leaves behind: trips it missed, corrections it ignored, lines it set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.concurrency import run_together
 from tripledger.ingest.batch import append_trips, new_batch_name
+from tripledger.ingest.job_index import scanned_entries
+from tripledger.operators.mending import mend_lines
 from tripledger.operators.trips import (
     ARCHIVE_ORDER,
     ARRIVAL_ORDER,
     check_for_loading,
+    choose_versions,
     compare_with_stored,
     job_rows,
     leg_rows,
-    mark_new_jobs,
-    mark_new_legs,
+    mark_new_rows,
     narrow_to,
     one_per_job,
-    without_jobs_of,
 )
 from tripledger.operators.validation import TRIP_COLUMNS
 from tripledger.sources.scratch import stage, work_folder
@@ -27,6 +29,13 @@ _ACTION = """CASE
     ELSE 'updated'
 END"""
 
+_OUTCOME = """CASE
+    WHEN NOT is_loadable THEN 'unrepairable'
+    WHEN is_new IS NULL THEN 'duplicate'
+    WHEN is_new OR legs_added > 0 THEN 'loaded'
+    ELSE 'known'
+END"""
+
 
 def backfill(archived: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the trips of the good archive that a table lacks, each in its first archived version.
@@ -36,49 +45,67 @@ def backfill(archived: DataFrame, warehouse: Warehouse) -> DataFrame:
     batch = new_batch_name()
     with work_folder(warehouse.spark) as work:
         checked = stage(check_for_loading(archived.drop("error_type")), work)
-        added, _ = run_together(
+        loadable = checked.where("is_loadable").select(*ARCHIVE_ORDER, *TRIP_COLUMNS)
+        trips, _ = run_together(
             warehouse.spark,
-            lambda: _load_missing(checked.where("is_loadable"), warehouse, batch),
+            lambda: _load_missing(loadable, ARCHIVE_ORDER, warehouse, batch, work),
             lambda: _quarantine_once(checked.where("NOT is_loadable"), warehouse, batch),
         )
-    return added.selectExpr(
-        "job_id", "run_date", "driver_id", "is_new AS job_added", "BIGINT(size(new_legs)) AS legs_added"
-    )
+        added = trips.where("is_new OR legs_added > 0")
+        return stage(added.selectExpr("job_id", "run_date", "driver_id", "is_new AS job_added", "legs_added"))
 
 
 def apply_corrections(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Make the last loadable version of each job in ``lines`` the stored one, with exactly its legs.
 
-    Both tables change together, as a new edition, and only if some trip differs. Returns the ``action``
-    for each ``job_id`` of the batch: ``inserted``, ``updated`` or ``unchanged``.
+    Only the trips that differ are written, to both tables together. Expired trips are left in the cold store.
+    Returns the ``action`` for each other ``job_id`` of the batch: ``inserted``, ``updated`` or ``unchanged``.
     """
     state = warehouse.state()
     jobs, legs = (table.read() for table in warehouse.trip_tables())
     loadable = check_for_loading(lines).where("is_loadable").select(*ARRIVAL_ORDER, *TRIP_COLUMNS)
     with work_folder(warehouse.spark) as work:
         latest = stage(one_per_job(loadable, latest=True).select(*TRIP_COLUMNS), work)
-        actions = stage(compare_with_stored(latest, jobs, legs).selectExpr("job_id", f"{_ACTION} AS action"))
-        if not actions.where("action != 'unchanged'").isEmpty():
-            other_jobs, other_legs = without_jobs_of(latest, jobs, legs)
-            merged = other_jobs.unionByName(job_rows(latest)), other_legs.unionByName(leg_rows(latest))
-            warehouse.replace_trips(*merged, based_on=state)
-    return actions
+        compared = compare_with_stored(latest, jobs, legs).withColumn("action", F.expr(_ACTION))
+        compared = stage(compared.join(*narrow_to(latest, warehouse.expired_ids()), "job_id", "left_anti"), work)
+        changed = compared.where("action != 'unchanged'")
+        if not changed.isEmpty():
+            warehouse.correct_trips(job_rows(changed), leg_rows(changed), based_on=state)
+        return stage(compared.select("job_id", "action"))
 
 
-def compact(warehouse: Warehouse) -> None:
-    """Rewrite jobs and legs as a new edition in evenly sized files, after many small batches."""
-    state = warehouse.state()
-    warehouse.replace_trips(*(table.read().hint("rebalance") for table in warehouse.trip_tables()), based_on=state)
+def reload_repaired(set_aside: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Mend the form of lines from the quarantine, load the trips that this recovers, and say what became of each.
+
+    Lines need a unique ``line_id``. They stay in the quarantine, and ``repairs`` keeps both of their texts.
+    """
+    batch, repairs = new_batch_name(), warehouse.records("repairs")
+    mended = mend_lines(set_aside.select("line_id", *ARRIVAL_ORDER))
+    with work_folder(warehouse.spark) as work:
+        checked = check_for_loading(mended.selectExpr("line_id", "file_name", "line AS original", "mended AS line"))
+        checked = stage(checked.withColumnRenamed("line", "mended").withColumnRenamed("original", "line"), work)
+        loadable = checked.where("is_loadable").select("line_id", *ARRIVAL_ORDER, *TRIP_COLUMNS)
+        winners = _load_missing(loadable, (*ARRIVAL_ORDER, "line_id"), warehouse, batch, work)
+        outcomes = checked.join(winners.select("line_id", "is_new", "legs_added"), "line_id", "left").selectExpr(
+            "line_id",
+            f"{_OUTCOME} AS outcome",
+            "IF(is_loadable, job_id, NULL) AS job_id",
+            "IF(is_loadable, mended, NULL) AS repaired_line",
+            "is_new IS TRUE AS job_added",
+            "zeroifnull(legs_added) AS legs_added",
+            *ARRIVAL_ORDER,
+        )
+        repairs.append(outcomes, batch)
+    return repairs.read_batch(batch)
 
 
-def _load_missing(loadable: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
+def _load_missing(loadable: DataFrame, order: tuple[str, ...], warehouse: Warehouse, batch: str, work: str) -> DataFrame:
+    """Load each job's first version, and return those with ``is_new`` and the number of ``legs_added``."""
     jobs, legs = warehouse.trip_tables()
-    trips = one_per_job(loadable.select(*ARCHIVE_ORDER, *TRIP_COLUMNS), ARCHIVE_ORDER)
-    stored_jobs, stored_legs = narrow_to(loadable, jobs.read(), legs.read())
-    marked = mark_new_legs(mark_new_jobs(trips, stored_jobs), stored_legs)
-    missing = stage(marked.drop("legs").where("is_new OR size(new_legs) > 0"))
-    append_trips(missing, jobs, legs, warehouse, batch)
-    return missing
+    trips = mark_new_rows(choose_versions(loadable, order), scanned_entries(warehouse, loadable))
+    trips = stage(trips.drop("legs").withColumn("legs_added", F.size("new_legs").cast("long")), work)
+    append_trips(trips, jobs, legs, warehouse, batch)
+    return trips
 
 
 def _quarantine_once(unloadable: DataFrame, warehouse: Warehouse, batch: str) -> None:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.clock import total_seconds
+from tripledger.ingest.job_index import JobIndex
 from tripledger.operators.segments import work_seconds
 from tripledger.operators.trips import narrow_to
 from tripledger.schemas import DRIVER_TOTALS
 from tripledger.sources import files
+from tripledger.sources.job_log import JobLog
 from tripledger.sources.scratch import stage, work_folder
-from tripledger.sources.tables import KeyedTable, Table
-from tripledger.sources.warehouse import Warehouse
+from tripledger.sources.tables import KeyedTable
+from tripledger.sources.warehouse import Warehouse, WriteConflictError
 
 _KEY = ("driver_id", "sdate")
 
@@ -21,9 +23,9 @@ _KEY = ("driver_id", "sdate")
 class _Coverage(NamedTuple):
     """The state of the trip tables that a version of the totals sums up."""
 
-    history_sizes: dict[str, int]
-    job_batches: list[str]
-    leg_batches: list[str]
+    fingerprint: str
+    num_corrections: int
+    num_parts: int
 
 
 def daily_driver_totals(jobs: DataFrame, legs: DataFrame) -> DataFrame:
@@ -44,15 +46,14 @@ def daily_driver_totals(jobs: DataFrame, legs: DataFrame) -> DataFrame:
 def refresh_totals(warehouse: Warehouse) -> KeyedTable:
     """Bring the warehouse's totals up to date with its trip tables, and return them.
 
-    Each version of the totals notes the batches that it covers. A refresh aggregates only the batches added
-    since and rewrites only the rows that they affect, however old the trips' dates are. It starts from
-    scratch the first time, and when the rows before the first batch have changed, as in a new edition.
+    After loads, a refresh reads neither trip table: it takes what they added from the job index, and rewrites
+    only the rows that this affects, however old the trips' dates are. It starts from scratch the first time,
+    after corrections, and when the name, length or time of any file before the first batch has changed.
     """
     spark, location = warehouse.spark, files.join(warehouse.table_dir, "driver_totals")
     totals = KeyedTable(spark, location, DRIVER_TOTALS, _KEY)
-    jobs, legs = warehouse.trip_tables()
-    history = [place for place in (*jobs.history, *legs.history) if files.exists(spark, place)]
-    now = _Coverage({place: files.size_in_bytes(spark, place) for place in history}, jobs.batches(), legs.batches())
+    state, index = warehouse.state(), JobIndex(warehouse).refresh()
+    now = _Coverage(index.fingerprint, len(index.jobs.corrections), len(index.log.labels()))
 
     last = totals.version()
     before = None if last is None else _Coverage(*json.loads(files.read_note(spark, _coverage_note(location, last))))
@@ -61,8 +62,11 @@ def refresh_totals(warehouse: Warehouse) -> KeyedTable:
     version = 0 if last is None else last + 1
     files.write_note(spark, _coverage_note(location, version), json.dumps(now))
 
-    if before is None or before.history_sizes != now.history_sizes:
-        totals.replace(daily_driver_totals(_up_to(jobs, now.job_batches), _up_to(legs, now.leg_batches)), version)
+    if before is None or before._replace(num_parts=now.num_parts) != now:
+        jobs, legs = index.jobs.read(), index.legs.read()
+        if warehouse.state() != state:
+            raise WriteConflictError(warehouse.table_dir)
+        totals.replace(daily_driver_totals(jobs, legs), version)
         return totals
     sums = [
         F.sum("num_jobs").alias("num_jobs"),
@@ -70,22 +74,30 @@ def refresh_totals(warehouse: Warehouse) -> KeyedTable:
         total_seconds(F.col("work_seconds")).alias("work_seconds"),
     ]
     with work_folder(spark) as work:
-        totals.merge(stage(_increments(jobs, legs, before, now), work), version, sums)
+        increments = _increments(index.log, before.num_parts, now.num_parts).groupBy(*_KEY).agg(*sums)
+        totals.merge(stage(increments, work), version, sums)
     return totals
 
 
-def _increments(jobs: Table, legs: Table, before: _Coverage, now: _Coverage) -> DataFrame:
-    """A new job brings all its legs, even ones stored before it; an old job brings only its new legs."""
-    new_jobs = jobs.read_batches(sorted(set(now.job_batches) - set(before.job_batches)))
-    new_legs = legs.read_batches(sorted(set(now.leg_batches) - set(before.leg_batches)))
-    touched = new_jobs.select("job_id").union(new_legs.select("job_id"))
-    old_jobs, all_legs = narrow_to(touched, _up_to(jobs, before.job_batches), _up_to(legs, now.leg_batches))
-    from_old_jobs = daily_driver_totals(old_jobs, new_legs).where("num_stops > 0").withColumn("num_jobs", F.lit(0))
-    return daily_driver_totals(new_jobs, all_legs).unionByName(from_old_jobs)
+def _increments(log: JobLog, start: int, stop: int) -> DataFrame:
+    """A new job brings all its legs, even ones stored before it; an old job brings only its new legs.
 
-
-def _up_to(table: Table, batches: list[str]) -> DataFrame:
-    return table.read_history().union(table.read_batches(batches))
+    Only half-loaded trips gain rows, and none of their legs has been counted yet.
+    """
+    new = log.read_parts(start, stop)
+    (old,) = narrow_to(new, log.read(start).where("NOT has_job OR leg_mask = 0"))
+    old = old.join(new, "job_id", "left_semi").withColumn("has_job", F.lit(False))
+    return (
+        new.unionByName(old)
+        .groupBy("job_id")
+        .agg(
+            *(F.max(name).alias(name) for name in _KEY),
+            F.count_if("has_job").alias("num_jobs"),
+            F.sum(F.bit_count("leg_mask")).alias("num_stops"),
+            total_seconds(F.zeroifnull("work_seconds")).alias("work_seconds"),
+        )
+        .where("driver_id IS NOT NULL")
+    )
 
 
 def _coverage_note(location: str, version: int) -> str:

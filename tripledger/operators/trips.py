@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.json_values import has_lone_surrogate
 from tripledger.operators.skew import fits_broadcast, outweighs_broadcast
 from tripledger.operators.validation import TRIP_COLUMNS, Rules, check_lines
 from tripledger.schemas import JOBS, LEGS, MAX_TEXT_LENGTH
+from tripledger.sources.scratch import checkpoint
 
 # Versions of a job are ordered by file, whose names sort by arrival, and then by text, so that the
 # choice does not depend on the order in which lines are read.
@@ -16,8 +18,12 @@ ARCHIVE_ORDER = ("run_date", "line")
 
 _LEG_VALUES = [name for name in LEGS.names if name not in ("leg_id", "job_id")]
 
-# The longest leg id is that of the last leg.
+# A number too large for a double reads as infinite, and half of a surrogate pair as "?", which would merge
+# distinct ids. The longest leg id is that of the last leg.
 _FITS_TABLES = f"""has_numeric_positions
+    AND greatest(abs(start_xcoord), abs(start_ycoord), abs(end_xcoord), abs(end_ycoord)) < DOUBLE('inf')
+    AND forall(legs, leg -> greatest(abs(leg.xcoord), abs(leg.ycoord)) < DOUBLE('inf'))
+    AND NOT ((contains(job_id, '?') OR contains(driver_id, '?')) AND {has_lone_surrogate("line")})
     AND length(driver_id) <= {MAX_TEXT_LENGTH}
     AND length(concat(job_id, '_', size(legs))) <= {MAX_TEXT_LENGTH}"""
 
@@ -59,6 +65,24 @@ def one_per_job(trips: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, latest:
     )
 
 
+def repeated_jobs(trips: DataFrame) -> DataFrame:
+    """The ``job_id`` of each job with several rows. Only the ids are shuffled."""
+    return trips.groupBy("job_id").count().where("count > 1").select("job_id")
+
+
+def choose_versions(trips: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, latest: bool = False) -> DataFrame:
+    """``one_per_job`` for trips that are cheap to read again.
+
+    Most jobs come once and need no choice. In a large batch whose repeated ids are measured to be few, only
+    their rows are sorted and shuffled, and the texts of the others go nowhere.
+    """
+    if not outweighs_broadcast(trips) or not fits_broadcast(repeated := checkpoint(repeated_jobs(trips))):
+        return one_per_job(trips, order, latest)
+    single = trips.join(F.broadcast(repeated), "job_id", "left_anti").drop("line")
+    chosen = one_per_job(trips.join(F.broadcast(repeated), "job_id", "left_semi"), order, latest)
+    return chosen.unionByName(single.withColumn("num_lines", F.lit(1)))
+
+
 def narrow_to(trips: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """Prepare stored tables for a join with ``trips``, which should be cheap to read again.
 
@@ -67,18 +91,11 @@ def narrow_to(trips: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     is. Otherwise the tables are returned whole.
     """
     ids = trips.select("job_id")
-    if not _should_broadcast(ids, tables):
+    if not (any(map(outweighs_broadcast, tables)) and fits_broadcast(ids)):
         return list(tables)
     return [rows.join(F.broadcast(ids), "job_id", "left_semi") for rows in tables]
 
 
-def without_jobs_of(trips: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """The rows of stored tables that belong to none of the trips; as in ``narrow_to``, unshuffled if possible."""
-    ids = trips.select("job_id")
-    ids = F.broadcast(ids) if _should_broadcast(ids, tables) else ids
-    return [rows.join(ids, "job_id", "left_anti") for rows in tables]
-
-
 def with_stored(trips: DataFrame, stored: DataFrame, *summaries: Column) -> DataFrame:
     """Add aggregates over each trip's rows in a stored table; they are null if it has none."""
     return trips.join(stored.groupBy("job_id").agg(*summaries), "job_id", "left")
@@ -90,18 +107,18 @@ def mark_new_jobs(trips: DataFrame, jobs: DataFrame) -> DataFrame:
     return marked.selectExpr("* EXCEPT (stored)", "stored IS NULL AS is_new")
 
 
-def mark_new_legs(trips: DataFrame, legs: DataFrame, rules: Rules = Rules.STANDARD) -> DataFrame:
-    """Add ``new_legs``: those of the trip's legs that a load should add.
+def mark_new_rows(trips: DataFrame, stored: DataFrame, rules: Rules = Rules.STANDARD) -> DataFrame:
+    """Add ``is_new`` and ``new_legs``, given any rows of ``has_job`` and ``leg_mask`` for what is ``stored``.
 
-    Under the standard rules each table decides alone, so these are all its legs if it has none stored.
-    Under the strict rules, which need ``is_new``, a new job gets exactly the legs that it lacks.
+    Under the standard rules each table decides alone, so a trip adds all its legs if it has none stored.
+    Under the strict rules a new job gets exactly the legs that it lacks, and an old one gets none.
     """
-    marked = with_stored(trips, legs, F.expr("bit_or(shiftleft(1, leg)) AS stored"))
+    marked = with_stored(trips, stored, F.expr("bool_or(has_job) AS has_job"), F.expr("bit_or(leg_mask) AS leg_mask"))
     if rules == Rules.STRICT:
-        new_legs = "filter(legs, leg -> is_new AND (stored IS NULL OR bit_get(stored, leg.leg) = 0))"
+        new_legs = "filter(legs, leg -> has_job IS NOT TRUE AND bit_get(zeroifnull(leg_mask), leg.leg) = 0)"
     else:
-        new_legs = "IF(stored IS NULL, legs, array())"
-    return marked.selectExpr("* EXCEPT (stored)", f"{new_legs} AS new_legs")
+        new_legs = "IF(zeroifnull(leg_mask) = 0, legs, array())"
+    return marked.selectExpr("* EXCEPT (has_job, leg_mask)", "has_job IS NOT TRUE AS is_new", f"{new_legs} AS new_legs")
 
 
 def compare_with_stored(trips: DataFrame, jobs: DataFrame, legs: DataFrame) -> DataFrame:
@@ -125,7 +142,3 @@ def with_leg_count(jobs: DataFrame, legs: DataFrame, name: str = "num_legs") ->
     """Add the number of rows that each job has in ``legs``."""
     counts = legs.groupBy("job_id").agg(F.count("*").alias(name))
     return jobs.join(counts, "job_id", "left").fillna(0, [name])
-
-
-def _should_broadcast(ids: DataFrame, tables: Sequence[DataFrame]) -> bool:
-    return any(map(outweighs_broadcast, tables)) and fits_broadcast(ids)

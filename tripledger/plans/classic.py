@@ -105,9 +105,10 @@ def publish_reports(
     segments = classic_segments(*read_trips(spark, data_dir))
 
     def publish(name: str, report: DataFrame) -> DataFrame:
-        folder = files.join(output_dir, name, f"as_of={today.isoformat()}")
-        report.write.mode("overwrite").parquet(folder)
-        return spark.read.schema(report.schema).parquet(files.literal(folder))
+        parent, day = files.join(output_dir, name), f"as_of={today.isoformat()}"
+        with files.replacing(spark, parent, day) as draft:
+            report.write.parquet(draft)
+        return spark.read.schema(report.schema).parquet(files.literal(files.join(parent, day)))
 
     def publish_all(**reports: DataFrame) -> dict[str, DataFrame]:
         stored = run_together(spark, *(partial(publish, *named) for named in reports.items()))

@@ -1,6 +1,7 @@
 """Reports on the lines that wait to be loaded: what they hold and what is wrong with them.
 
 They read the ``incoming_lines`` table, take the lines of ``.txt`` files and change no table.
+``check_incoming_folder`` makes that table from a folder of text files.
 """
 
 from functools import reduce
@@ -11,12 +12,24 @@ from pyspark.sql import functions as F
 from tripledger.functions.clock import SECONDS_PER_HOUR, seconds_between
 from tripledger.operators.audits import constraint_violations
 from tripledger.operators.diagnosis import format_faults, numbering_faults, timing_faults
-from tripledger.operators.quantiles import exact_quantiles
-from tripledger.operators.trips import ARRIVAL_ORDER, check_for_loading, job_rows, leg_rows, mark_new_jobs, narrow_to
+from tripledger.operators.quantiles import quantiles_of_computed
+from tripledger.operators.skew import fits_broadcast
+from tripledger.operators.trips import (
+    ARRIVAL_ORDER,
+    check_for_loading,
+    choose_versions,
+    job_rows,
+    leg_rows,
+    mark_new_jobs,
+    narrow_to,
+    repeated_jobs,
+    with_stored,
+)
 from tripledger.operators.validation import Rules, check_lines, error_type, good_trips, with_outcome
+from tripledger.operators.versions import job_values, leg_values, member_changes
 from tripledger.schemas import JOBS, PRIMARY_KEYS
 from tripledger.sources.incoming import read_incoming_lines
-from tripledger.sources.scratch import stage
+from tripledger.sources.scratch import stage, staged
 from tripledger.sources.warehouse import read_jobs, read_trips
 
 
@@ -71,33 +84,57 @@ def strict_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs that the batch holds more than once, with the line that a load would keep."""
-    repeated = stage(
-        check_for_loading(read_incoming_lines(spark, data_dir), values=["job_id"])
-        .where("is_loadable")
-        .groupBy("job_id")
-        .agg(
+    """The jobs that the batch holds more than once, with the line that a load would keep.
+
+    Jobs are counted by id first. Only the texts of repeated ones are compared, and each task passes on one per job.
+    """
+    loadable = check_for_loading(read_incoming_lines(spark, data_dir), values=["job_id"]).where("is_loadable")
+    with staged(loadable.select("job_id", "line_id", *ARRIVAL_ORDER)) as lines, staged(repeated_jobs(lines)) as ids:
+        copies = lines.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "job_id", "left_semi").groupBy("job_id")
+        kept = copies.agg(F.min_by("line_id", F.struct(*ARRIVAL_ORDER, "line_id")).alias("kept_line_id"))
+        counts = copies.agg(
             F.count("*").alias("num_lines"),
-            F.count_distinct("line").alias("num_versions"),
+            F.count_distinct(F.unhex(F.sha2("line", 256))).alias("num_versions"),
             F.count_distinct("file_name").alias("num_files"),
-            F.min_by("line_id", F.struct(*ARRIVAL_ORDER, "line_id")).alias("kept_line_id"),
         )
-        .where("num_lines > 1")
-    )
-    marked = mark_new_jobs(repeated, *narrow_to(repeated, read_jobs(spark, data_dir)))
-    return marked.selectExpr(*repeated.columns, "NOT is_new AS already_stored")
+        marked = mark_new_jobs(counts.join(kept, "job_id"), *narrow_to(ids, read_jobs(spark, data_dir)))
+        return stage(marked.selectExpr("* EXCEPT (is_new)", "NOT is_new AS already_stored"))
+
+
+def job_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which members of each loadable line differ from the trip that a load would keep for its job.
+
+    The kept job row and the kept legs are each the stored ones if there are any, and else those of the job's
+    first line. This shows whether corrections should replace stored trips.
+    """
+    loadable = check_for_loading(read_incoming_lines(spark, data_dir)).where("is_loadable")
+    sent = loadable.select("line_id", "job_id", *ARRIVAL_ORDER, job_values().alias("sent_job"), "legs")
+    with staged(sent.withColumnRenamed("legs", "sent_legs")) as lines:
+        jobs, legs = narrow_to(lines, *read_trips(spark, data_dir))
+        first = with_stored(choose_versions(lines), jobs, F.first(job_values()).alias("stored_job"))
+        kept = with_stored(first, legs, leg_values().alias("stored_legs")).selectExpr(
+            "job_id",
+            "coalesce(stored_job, sent_job) AS kept_job",
+            "coalesce(stored_legs, sent_legs) AS kept_legs",
+            "stored_job IS NOT NULL AS already_stored",
+            "num_lines > 1 OR stored_job IS NOT NULL OR stored_legs IS NOT NULL AS may_differ",
+        )
+        # Against a table, unlike an aggregate, Spark can split the lines of a job that is sent very often.
+        with staged(kept.where("may_differ").drop("may_differ")) as trips:
+            changes = member_changes(lines.drop(*ARRIVAL_ORDER).join(trips, "job_id"))
+            return stage(changes.select("line_id", "job_id", *changes.columns[3:], "already_stored"))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key, null and length violations that appending every good line unchecked would cause."""
     jobs, legs = read_trips(spark, data_dir)
-    trips = stage(good_trips(read_incoming_lines(spark, data_dir)).select(*JOBS.names, "legs"))
-    tables = {"jobs": jobs.unionByName(job_rows(trips)), "legs": legs.unionByName(leg_rows(trips))}
-    audits = (
-        constraint_violations(rows, PRIMARY_KEYS[name]).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, audits)
+    with staged(good_trips(read_incoming_lines(spark, data_dir)).select(*JOBS.names, "legs")) as trips:
+        tables = {"jobs": jobs.unionByName(job_rows(trips)), "legs": legs.unionByName(leg_rows(trips))}
+        audits = (
+            constraint_violations(rows, PRIMARY_KEYS[name]).select(F.lit(name).alias("table_name"), "*")
+            for name, rows in tables.items()
+        )
+        return stage(reduce(DataFrame.unionByName, audits))
 
 
 def landing_delay(spark: SparkSession, data_dir: str, late_after_hours: float = 24.0) -> DataFrame:
@@ -110,6 +147,6 @@ def landing_delay(spark: SparkSession, data_dir: str, late_after_hours: float =
         F.max("delay").alias("max_delay_seconds"),
         F.count_if(F.col("delay") > late_after_hours * SECONDS_PER_HOUR).alias("num_late"),
     ]
-    return exact_quantiles(stage(delays), ["landed_date"], "delay", {"median_delay_seconds": 0.5}, others).select(
+    return quantiles_of_computed(delays, ["landed_date"], "delay", {"median_delay_seconds": 0.5}, others).select(
         "landed_date", "num_lines", "median_delay_seconds", "max_delay_seconds", "num_late"
     )

@@ -1,6 +1,6 @@
 """The reports on incoming lines as DuckDB SQL, with their default parameters."""
 
-from tripledger.plans.shared_sql import CHECKED_INCOMING, JOB_COLUMNS, LEG_COLUMNS, seconds
+from tripledger.plans.shared_sql import CHECKED_INCOMING, JOB_COLUMNS, LEG_COLUMNS, LOADED_INCOMING, seconds
 from tripledger.schemas import JOBS, LEGS
 
 FLATTEN_JOBS = f"WITH {CHECKED_INCOMING} SELECT line_id, {JOB_COLUMNS}, num_legs FROM checked WHERE is_good"
@@ -62,3 +62,27 @@ all_legs AS MATERIALIZED (
         count(*) AS num_rows FROM all_{table}"""
     for table, column, rule, violations in _RULES
 )
+
+
+def _member_rows(keys: str, jobs: str, legs: str) -> str:
+    """One row per value of any pair of trip tables, in the column of its kind."""
+    kinds = {"string": "text", "timestamp_ntz": "time", "double": "number"}
+    return " UNION ALL BY NAME ".join(
+        f"""SELECT {keys}, {leg} AS leg, '{field.name}' AS member, {field.name} AS {kinds[field.dataType.typeName()]}
+        FROM {table}"""
+        for table, leg, fields in ((jobs, "0", JOBS.fields[1:]), (legs, "leg", LEGS.fields[3:]))
+        for field in fields
+    )
+
+
+JOB_VERSION_CHANGES = f"""WITH {LOADED_INCOMING},
+loadable AS (FROM checked WHERE is_loadable),
+sent AS ({_member_rows("line_id, job_id", "loadable", "loadable JOIN line_legs USING (line_id)")}),
+after_load AS ({_member_rows("job_id", "(FROM jobs UNION ALL FROM new_jobs)", "(FROM legs UNION ALL FROM new_legs)")}),
+kept AS (SELECT line_id, after_load.* FROM loadable JOIN after_load USING (job_id))
+SELECT line_id, job_id, leg, member,
+    CASE WHEN kept.member IS NULL THEN 'added' WHEN sent.member IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    kept.text AS kept_text, sent.text AS sent_text, kept.time AS kept_time, sent.time AS sent_time,
+    kept.number AS kept_number, sent.number AS sent_number, job_id IN (SELECT job_id FROM jobs) AS already_stored
+FROM kept FULL JOIN sent USING (line_id, job_id, leg, member)
+WHERE (kept.text, kept.time, kept.number) IS DISTINCT FROM (sent.text, sent.time, sent.number)"""

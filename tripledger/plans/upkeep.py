@@ -4,24 +4,29 @@ As in ``tripledger.plans.loads``, each job reads ``data_dir`` and writes to ``ou
 folder if none is given.
 """
 
-from functools import partial
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.concurrency import run_together
+from tripledger.defaults import MONTH_DAYS, REPORT_DAY
 from tripledger.ingest.batch import load_only, new_batch_name
 from tripledger.ingest.database import copy_database
-from tripledger.ingest.repairs import apply_corrections, backfill, compact
+from tripledger.ingest.repairs import apply_corrections, backfill, reload_repaired
+from tripledger.ingest.retention import compact, expire
 from tripledger.ingest.totals import refresh_totals
 from tripledger.operators.audits import row_counts
-from tripledger.operators.trips import with_leg_count
+from tripledger.operators.trips import ARRIVAL_ORDER, with_leg_count
 from tripledger.sources import files, scratch
 from tripledger.sources.buckets import write_by_job
 from tripledger.sources.database import Database
 from tripledger.sources.incoming import read_incoming_lines, spread_for_parsing
-from tripledger.sources.layouts import write_by_day
-from tripledger.sources.warehouse import DAY_COLUMN, DAY_SOURCES, PLAIN_SUFFIX, Warehouse, read_existing, read_trips
+from tripledger.sources.layouts import DAY_COLUMN, DAY_SOURCES, write_by_day
+from tripledger.sources.tables import PLAIN_SUFFIX
+from tripledger.sources.warehouse import Warehouse, read_existing, read_trips
 
 _LEGS_PER_BUCKET = 5_000_000
 
@@ -42,6 +47,17 @@ def upsert_corrected_trips(spark: SparkSession, data_dir: str, output_dir: str |
     return jobs.join(actions, "job_id", "left").fillna("untouched", ["action"])
 
 
+def reload_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the incoming trips, then repair the lines that were set aside for their form and load those too.
+
+    One row per bad or unloadable line, whose ``outcome`` is ``unrepairable``, ``duplicate``, ``known`` or ``loaded``.
+    """
+    warehouse, batch = Warehouse.continuing(spark, data_dir, output_dir), new_batch_name()
+    load_only(read_incoming_lines(spark, data_dir), warehouse, batch, quarantine_bad=True)
+    set_aside = warehouse.quarantine.read_batch(batch).where("reason != 'duplicate'")
+    return reload_repaired(spread_for_parsing(set_aside), warehouse).drop(*ARRIVAL_ORDER)
+
+
 def refresh_daily_driver_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the incoming trips and merge their effect into the daily totals per driver."""
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
@@ -90,24 +106,59 @@ def store_by_job(
     run_together(
         spark,
         lambda: write_by_job(jobs, files.join(output_dir, f"jobs{PLAIN_SUFFIX}"), num_buckets),
-        lambda: write_by_job(legs, files.join(output_dir, f"legs{PLAIN_SUFFIX}"), num_buckets, then_by=["leg"]),
+        lambda: write_by_job(legs, files.join(output_dir, f"legs{PLAIN_SUFFIX}"), num_buckets),
     )
     return _table_sizes(spark, output_dir)
 
 
-def compact_trip_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the small files that frequent loads leave into a new edition of jobs and legs, and count its rows."""
-    warehouse = Warehouse.continuing(spark, data_dir, output_dir)
+def compact_trip_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Merge the small files that frequent loads and corrections leave, and count the rows of jobs and legs.
+
+    Tables that are stored by day or by job stay so. The archives and other records are merged as well.
+    """
+    warehouse = _with_archives(spark, data_dir, output_dir, archive_dir)
     compact(warehouse)
     return _table_sizes(spark, warehouse.table_dir)
 
 
+def expire_old_trips(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+    today: date = REPORT_DAY,
+    days: int = MONTH_DAYS,
+) -> DataFrame:
+    """Move whole trips and archived lines from before the last ``days`` to the cold store, so that tables stay small.
+
+    Later loads do not add a moved trip again. Returns the rows that each store has kept and moved, per day.
+    """
+    warehouse = _with_archives(spark, data_dir, output_dir, archive_dir)
+    expire(warehouse, today - timedelta(days=days))
+    rows = (
+        table.read().selectExpr(f"'{name}' AS store", f"DATE({time}) AS sdate", f"{is_cold} AS is_cold")
+        for name, time in DAY_SOURCES.items()
+        for is_cold, table in ((False, getattr(warehouse, name)), (True, warehouse.cold(name)))
+    )
+    counts = F.expr("count_if(NOT is_cold) AS rows_kept"), F.expr("count_if(is_cold) AS rows_moved")
+    return reduce(DataFrame.union, rows).groupBy("store", "sdate").agg(*counts)
+
+
 def copy_from_database(spark: SparkSession, output_dir: str, database: Database | None = None) -> DataFrame:
     """Make the jobs and legs of a relational database those of a data folder, to report on; count the rows."""
     copy_database(database or Database.from_environment(spark), Warehouse(spark, output_dir))
     return _table_sizes(spark, output_dir)
 
 
+def _with_archives(spark: SparkSession, data_dir: str, output_dir: str | None, archive_dir: str | None) -> Warehouse:
+    warehouse = Warehouse.continuing(spark, data_dir, output_dir)
+    if archive_dir and warehouse.history_dir:
+        raise ValueError("Archives in a folder of their own can only be changed in place; give the data folder twice.")
+    return replace(warehouse, archive_dir=archive_dir)
+
+
 def _folder_for_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     if output_dir and files.qualified(spark, output_dir) == files.qualified(spark, data_dir):
         raise ValueError("Copies of the tables need a folder of their own.")

@@ -44,3 +44,15 @@ GROUP BY 1, 2"""
 _TABLE_SIZES = "SELECT 'jobs' AS table_name, count(*) AS num_rows FROM jobs UNION ALL SELECT 'legs', count(*) FROM legs"
 STORE_BY_JOB = _TABLE_SIZES
 COMPACT_TRIP_TABLES = _TABLE_SIZES
+
+EXPIRE_OLD_TRIPS = """
+WITH live AS (
+    SELECT job_id FROM jobs WHERE start_time >= '2024-04-01' OR end_time >= '2024-04-01'
+    UNION SELECT job_id FROM legs WHERE arrive_time >= '2024-04-01' OR leave_time >= '2024-04-01')
+SELECT store, sdate, count(*) FILTER (stays) AS rows_kept, count(*) FILTER (NOT stays) AS rows_moved
+FROM (
+    SELECT 'jobs' AS store, start_time::DATE AS sdate, job_id IN (FROM live) AS stays FROM jobs
+    UNION ALL SELECT 'legs', arrive_time::DATE, job_id IN (FROM live) FROM legs
+    UNION ALL SELECT 'good_archive', run_date, run_date >= '2024-04-01' FROM good_archive
+    UNION ALL SELECT 'bad_archive', run_date, run_date >= '2024-04-01' FROM bad_archive)
+GROUP BY 1, 2"""

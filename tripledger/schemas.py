@@ -1,6 +1,7 @@
 """The trip line format and the fixed schemas of the stored tables."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -84,12 +85,25 @@ ARCHIVE = _table(
 
 QUARANTINE = _table(
     batch=StringType(),
+    line_id=LongType(),
     file_name=StringType(),
     job_id=StringType(),
     reason=StringType(),
     line=StringType(),
 )
 
+# What became of each line that was taken from the quarantine to be repaired.
+REPAIRS = _table(
+    line_id=LongType(),
+    outcome=StringType(),
+    job_id=StringType(),
+    repaired_line=StringType(),
+    job_added=BooleanType(),
+    legs_added=LongType(),
+    file_name=StringType(),
+    line=StringType(),
+)
+
 LOAD_REPORTS = _table(
     batch=StringType(),
     run_date=DateType(),
@@ -102,6 +116,15 @@ LOAD_REPORTS = _table(
     legs_added=LongType(),
 )
 
+FILE_REPORTS = _table(
+    batch=StringType(),
+    file_name=StringType(),
+    num_good=LongType(),
+    num_bad=LongType(),
+    jobs_added=LongType(),
+    legs_added=LongType(),
+)
+
 DRIVER_TOTALS = _table(
     driver_id=StringType(),
     sdate=DateType(),
@@ -109,3 +132,24 @@ DRIVER_TOTALS = _table(
     num_stops=LongType(),
     work_seconds=DoubleType(),
 )
+
+# What the trip tables hold of a job. Bit k of the mask stands for leg k.
+JOB_INDEX = _table(
+    job_id=StringType(),
+    has_job=BooleanType(),
+    leg_mask=IntegerType(),
+    driver_id=StringType(),
+    sdate=DateType(),
+    work_seconds=DoubleType(),
+)
+
+TABLES = {
+    "jobs": JOBS,
+    "legs": LEGS,
+    "good_archive": ARCHIVE,
+    "bad_archive": ARCHIVE,
+    "quarantine": QUARANTINE,
+    "repairs": REPAIRS,
+    "file_reports": FILE_REPORTS,
+    "load_reports": LOAD_REPORTS,
+}

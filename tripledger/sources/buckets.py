@@ -7,6 +7,7 @@ the number of buckets is noted beside the table, which is registered only for th
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,26 +17,43 @@ from tripledger.sources import files
 _NOTE_SUFFIX = ".buckets"
 
 
-def write_by_job(rows: DataFrame, location: str, num_buckets: int, then_by: Sequence[str] = ()) -> None:
-    """Write rows to a new location, as one file per bucket, sorted by ``job_id`` and ``then_by``."""
-    spark = rows.sparkSession
+def write_by_job(rows: DataFrame, location: str, num_buckets: int) -> None:
+    """Write rows to a new location, as one file per bucket, sorted by ``job_id`` and any ``leg``."""
+    spark, order = rows.sparkSession, [name for name in ("job_id", "leg") if name in rows.columns]
     with files.publishing(spark, *location.rsplit("/", 1)) as draft, _external_table(spark) as name:
         writer = rows.repartition(num_buckets, "job_id").write.bucketBy(num_buckets, "job_id")
-        writer.sortBy("job_id", *then_by).saveAsTable(name, format="parquet", path=files.qualified(spark, draft))
+        writer.sortBy(order).saveAsTable(name, format="parquet", path=files.qualified(spark, draft))
     files.write_note(spark, location + _NOTE_SUFFIX, str(num_buckets))
 
 
+def count_buckets(spark: SparkSession, location: str) -> int | None:
+    """The number of buckets, if ``write_by_job`` wrote the location."""
+    note = files.read_optional_note(spark, location + _NOTE_SUFFIX)
+    return int(note) if note else None
+
+
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder, and let Spark know if ``write_by_job`` wrote it."""
-    if not files.exists(spark, location + _NOTE_SUFFIX):
+    num_buckets = count_buckets(spark, location)
+    if not num_buckets:
         return spark.read.schema(schema).parquet(files.literal(location))
-    num_buckets = int(files.read_note(spark, location + _NOTE_SUFFIX))
     with _external_table(spark) as name:
         layout = f"USING parquet CLUSTERED BY (job_id) INTO {num_buckets} BUCKETS LOCATION :location"
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {layout}", {"location": files.qualified(spark, location)})
         return spark.table(name)
 
 
+def extended(base: DataFrame, later: Sequence[DataFrame], num_buckets: int | None) -> DataFrame:
+    """A table and the rows added since. Dealing those into the same buckets spares the table any shuffle."""
+    if not later:
+        return base
+    added = reduce(DataFrame.union, later)
+    if not num_buckets:
+        return base.union(added)
+    # A union keeps the partitioning of its inputs, but under a join only if the key of the first cannot be null.
+    return added.fillna("", ["job_id"]).repartition(num_buckets, "job_id").union(base)
+
+
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
     """A name for a catalog table with a location of its own; dropping such a table leaves its files alone."""

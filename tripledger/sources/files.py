@@ -4,10 +4,13 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft-"
+
 
 def join(location: str, *names: str) -> str:
     """A location below another one."""
@@ -25,12 +28,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def depth(spark: SparkSession, location: str) -> int:
-    """The number of names in a location's full path."""
-    file_system, path = resolve(spark, location)
-    return file_system.makeQualified(path).depth()
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = resolve(spark, location)
@@ -47,10 +44,51 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-levels:]) for match in listing.split("\r\n") if match)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The files directly in a folder, whatever their names, with the millisecond of their last change."""
+    file_system, path = resolve(spark, folder)
+    found = file_system.listStatus(path)
+    return {status.getPath().getName(): status.getModificationTime() for status in found if status.isFile()}
+
+
+def is_readable_by_spark(spark: SparkSession, location: str) -> bool:
+    """Spark skips hidden names and expands patterns, and a colon breaks the name of a local checksum file."""
+    name = location.rpartition("/")[2]
+    return not name.startswith(("_", ".")) and literal(name) == name and not _breaks_checksums(spark, location)
+
+
+def head(spark: SparkSession, location: str, size: int) -> bytes:
+    """The first bytes of a file."""
     file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, to any file system."""
+    settings = spark._jsc.hadoopConfiguration()
+    _hadoop(spark, "fs.FileUtil").copy(*resolve(spark, source), *resolve(spark, target), False, settings)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its file system. The target must not exist."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    if _breaks_checksums(spark, target):
+        file_system, _ = resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}. Is another job writing there?")
+
+
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Like ``move``, but whatever is at the target is first set aside, under a name that readers skip."""
+    if exists(spark, target):
+        parent, name = target.rsplit("/", 1)
+        move(spark, target, join(parent, "_replaced", uuid.uuid4().hex, name))
+    move(spark, source, target)
 
 
 @contextmanager
@@ -70,11 +108,17 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
 
     Readers see all of it or none, on any file system that renames a folder in one step.
     """
-    with temporary_folder(spark, parent, "_draft-") as draft:
+    with temporary_folder(spark, parent, DRAFT_PREFIX) as draft:
         yield draft
-        file_system, target = resolve(spark, join(parent, name))
-        if file_system.exists(target) or not file_system.rename(resolve(spark, draft)[1], target):
-            raise OSError(f"Could not publish {join(parent, name)}. Is another job writing there?")
+        move(spark, draft, join(parent, name))
+
+
+@contextmanager
+def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Like ``publishing``, but an earlier ``name`` makes way as in ``replace``."""
+    with temporary_folder(spark, parent, DRAFT_PREFIX) as draft:
+        yield draft
+        replace(spark, draft, join(parent, name))
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
@@ -97,11 +141,23 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def read_optional_note(spark: SparkSession, location: str) -> str | None:
+    """Read a file written by ``write_note``, if there is one."""
+    return read_note(spark, location) if exists(spark, location) else None
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = _hadoop(spark, "fs.Path")(str(location))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.getRawFileSystem() if _breaks_checksums(spark, location) else file_system, path
+
+
+def _breaks_checksums(spark: SparkSession, location: str) -> bool:
+    folder, _, name = str(location).rpartition("/")
+    return ":" in name and resolve(spark, f"{folder}/")[0].getScheme() == "file"
 
 
+@cache
 def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

@@ -1,11 +1,16 @@
 """Trip lines that wait to be loaded: a folder of text files, or a table with one row per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import codecs
+import json
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.sources import files
-from tripledger.sources.scratch import estimated_bytes
-from tripledger.sources.tables import ANY_FILE_AGE
+from tripledger.sources.scratch import estimated_bytes, stage
 from tripledger.sources.warehouse import Warehouse, read_existing, stream_existing
 
 TRIP_FILE_SUFFIX = ".txt"
@@ -13,28 +18,65 @@ TRIP_FILE_SUFFIX = ".txt"
 # Below this many stored bytes per core, a table may have too few row groups to keep every core busy.
 _SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
 
+_FILE_FACTS = "array<struct<stored_name: string, file_name: string, landed_ms: long, has_mark: boolean>>"
+
+
+class TripFile(NamedTuple):
+    """A text file with the ``name`` that its sender gave it, which need not be that of its ``location``."""
+
+    name: str
+    landed_ms: int
+    location: str
+
+
+def list_trip_files(spark: SparkSession, folder: str) -> list[TripFile]:
+    """The files directly in a folder whose names end in ``.txt``, in the order of their names."""
+    listed = sorted(files.modification_times(spark, folder).items())
+    return [TripFile(name, time, files.join(folder, name)) for name, time in listed if name.endswith(TRIP_FILE_SUFFIX)]
+
 
-def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``file_name`` and ``line`` from the ``.txt`` files that land directly in a folder.
+def made_readable(spark: SparkSession, trip_file: TripFile, work: str) -> TripFile:
+    """The file itself, or a copy in a work folder if Spark would skip or misread its name."""
+    if files.is_readable_by_spark(spark, trip_file.location):
+        return trip_file
+    copy = trip_file._replace(location=files.join(work, uuid.uuid4().hex + TRIP_FILE_SUFFIX))
+    files.copy(spark, trip_file.location, copy.location)
+    return copy
 
-    Files must appear whole; names that start with ``.`` or ``_`` are uploads in progress and are left
-    alone. With ``max_files_per_batch`` a backlog is taken in several batches, oldest files first.
+
+def read_lines(spark: SparkSession, trip_files: Sequence[TripFile], work: str, numbered: bool = False) -> DataFrame:
+    """The lines of readable files, verbatim, as rows of the ``incoming_lines`` table.
+
+    ``numbered`` adds ``line_no``, from 1, and makes ids rise within a file and differ between batches.
+    That takes a copy of the lines in the work folder, since the pieces of a large file must be counted first.
     """
-    # Without the recursive lookup, one name with a character such as "[" makes Spark read all others twice.
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{TRIP_FILE_SUFFIX}", "maxFileAge": ANY_FILE_AGE}
-    if max_files_per_batch:
-        options["maxFilesPerTrigger"] = max_files_per_batch
-    file_depth = F.expr("regexp_count(parse_url(_metadata.file_path, 'PATH'), '/')")
-    return (
-        spark.readStream.options(**options)
-        .text(files.literal(folder))
-        .where(file_depth == files.depth(spark, folder) + 1)
-        .select(_file_name(), F.col("value").alias("line"))
-    )
+    # Spark drops a byte order mark at the start of a file. It belongs to the first line, and makes that bad.
+    marked = {file.name for file in trip_files if files.head(spark, file.location, 3) == codecs.BOM_UTF8}
+    facts = [
+        {
+            "stored_name": file.location.rpartition("/")[2],
+            "file_name": file.name,
+            "landed_ms": file.landed_ms,
+            "has_mark": file.name in marked,
+        }
+        for file in trip_files
+    ]
+    facts = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(facts)), _FILE_FACTS)))
+    lines = _scan(spark, trip_files)
+    columns = ["line_id", "file_name", "timestampadd(MILLISECOND, landed_ms, TIMESTAMP_NTZ '1970-01-01') AS landed_at"]
+    if not numbered and not marked:
+        return lines.join(F.broadcast(facts), "stored_name").selectExpr(*columns, "line")
+
+    lines = _with_line_numbers(stage(lines, work)).join(F.broadcast(facts), "stored_name")
+    mark = F.when(F.col("has_mark") & (F.col("line_no") == 1), codecs.BOM_UTF8.decode()).otherwise("")
+    batch = F.lit(trip_files[0].location if trip_files else "")
+    line_id = F.shiftrightunsigned(F.xxhash64("file_name", batch), 2) + F.col("line_no")
+    lines = lines.withColumns({"line": F.concat(mark, "line"), "line_id": line_id})
+    return lines.selectExpr(*columns, "line", *(["line_no"] if numbered else []))
 
 
 def folder_settings(spark: SparkSession) -> dict[str, str]:
-    """Session settings under which the files of ``watch_folder`` are shared evenly among the tasks."""
+    """Session settings under which the files of ``read_lines`` are shared evenly among the tasks."""
     return {
         # Parsing is slow, so a file's length counts for far more than the cost of opening it. With Spark's
         # estimate of that cost, a bulk upload among many small files would be left to a single task.
@@ -71,7 +113,21 @@ def _is_trip_file() -> Column:
     return F.col("file_name").endswith(TRIP_FILE_SUFFIX)
 
 
-def _file_name() -> Column:
+def _scan(spark: SparkSession, trip_files: Sequence[TripFile]) -> DataFrame:
     # Spark reports the name as in a URI, where "+" is itself; url_decode would make it a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    return spark.read.text([files.literal(file.location) for file in trip_files]).select(
+        F.url_decode(encoded).alias("stored_name"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Ids are consecutive within a piece of a file, so one shift per piece turns them into line numbers."""
+    earlier = Window.partitionBy("stored_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = lines.groupBy("stored_name", "piece").agg(F.count("*").alias("size"), F.min("line_id").alias("first_id"))
+    shift = F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("first_id")
+    shifts = F.broadcast(pieces.select("stored_name", "piece", shift.alias("shift")))
+    return lines.join(shifts, ["stored_name", "piece"]).withColumn("line_no", F.col("line_id") + F.col("shift"))

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.sources import files
-from tripledger.sources.warehouse import DAY_COLUMN
+from tripledger.sources.buckets import count_buckets, write_by_job
+
+# The partition column of tables that are stored by day, and the time that decides a row's day.
+DAY_COLUMN = "sdate"
+DAY_SOURCES = {"jobs": "start_time", "legs": "arrive_time", "good_archive": "run_date", "bad_archive": "run_date"}
 
 
 def write_by_verdict(checked: DataFrame, location: str) -> DataFrame:
@@ -13,7 +17,9 @@ def write_by_verdict(checked: DataFrame, location: str) -> DataFrame:
     Both folders of the batch before are replaced, even if this batch has lines for only one.
     """
     routed = checked.withColumn("verdict", F.when(F.col("is_good"), "good").otherwise("bad"))
-    return _write_partitioned(routed, "verdict", location, overwrite_mode="static")
+    with files.replacing(checked.sparkSession, *location.rsplit("/", 1)) as draft:
+        routed.write.partitionBy("verdict").parquet(draft)
+    return _read_back(routed, location)
 
 
 def write_by_day(rows: DataFrame, time_column: str, location: str) -> DataFrame:
@@ -21,11 +27,25 @@ def write_by_day(rows: DataFrame, time_column: str, location: str) -> DataFrame:
 
     Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
     """
+    spark = rows.sparkSession
     dated = rows.withColumn(DAY_COLUMN, F.to_date(time_column)).hint("rebalance", DAY_COLUMN)
-    return _write_partitioned(dated, DAY_COLUMN, location, overwrite_mode="dynamic")
+    with files.temporary_folder(spark, location, files.DRAFT_PREFIX) as draft:
+        dated.write.partitionBy(DAY_COLUMN).parquet(draft)
+        for day in files.matches(spark, draft, f"{DAY_COLUMN}=*"):
+            files.replace(spark, files.join(draft, day), files.join(location, day))
+    return _read_back(dated, location)
+
+
+def write_like(model: str | None, rows: DataFrame, time_column: str, location: str) -> None:
+    """Write a trip table in the layout of the one at ``model``: by job, by day, or else in ranges of time."""
+    spark = rows.sparkSession
+    if model and (num_buckets := count_buckets(spark, model)):
+        write_by_job(rows, location, num_buckets)
+    elif model and files.matches(spark, model, f"{DAY_COLUMN}=*"):
+        write_by_day(rows, time_column, location)
+    else:
+        rows.repartitionByRange(time_column, "job_id").sortWithinPartitions(time_column).write.parquet(location)
 
 
-def _write_partitioned(rows: DataFrame, column: str, location: str, overwrite_mode: str) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(column).parquet(location)
+def _read_back(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(location))

@@ -1,6 +1,6 @@
 """Parquet tables whose writes can be repeated safely after a failure."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripledger.sources import files
-from tripledger.sources.buckets import read_parquet
+from tripledger.sources.buckets import count_buckets, extended, read_parquet
 
 BATCH = "batch"
+PLAIN_SUFFIX = ".parquet"
 
 # By default Spark's file streams ignore a file that is a week older than the newest one.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,15 @@ class Table:
     """An append-only Parquet table that is partitioned by the name of the batch that added each row.
 
     A batch appears whole or not at all, and appending the same batch again does nothing. ``history`` lists
-    Parquet files or folders with earlier rows, which are only ever read. Absent locations hold no rows.
+    Parquet files or folders with earlier rows, which are only ever read, among them those of ``merged_batches``.
+    Absent locations hold no rows.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     history: tuple[str, ...] = ()
+    merged_batches: frozenset[str] = frozenset()
 
     def locations(self) -> list[str]:
         """Those of the table's locations that exist."""
@@ -40,13 +43,23 @@ class Table:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch has been appended."""
-        return files.exists(self.spark, self._folder(batch))
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """All rows, or all but those of one batch."""
-        if without and self.has_batch(without):
-            return self.read_history().union(self.read_batches([name for name in self.batches() if name != without]))
-        return self.union(self.scans())
+        return batch in self.merged_batches or files.exists(self.spark, self._folder(batch))
+
+    def read(
+        self, without: str | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """All rows, or all but those of one batch. ``narrow`` filters each scan, and sees its partition columns."""
+        parts = [rows.selectExpr(*self.schema.names) for rows in self._parts(without, narrow)]
+        if len(parts) < 2:
+            return self.union(parts)
+        first_location = next(iter(self.locations()), self.location)
+        return extended(parts[0], parts[1:], count_buckets(self.spark, first_location))
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream. It has the same sources whichever of the locations exist."""
+        places = dict.fromkeys(location.removesuffix(PLAIN_SUFFIX) for location in (*self.history, self.location))
+        patterns = (files.literal(place) + "{," + PLAIN_SUFFIX + "}" for place in places)
+        return self.union([stream_parquet(self.spark, pattern, self.schema) for pattern in patterns])
 
     def read_history(self) -> DataFrame:
         """The rows that came before the first batch."""
@@ -57,8 +70,8 @@ class Table:
         return self.read_batches(self.batches())
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch added; none if it was never appended."""
-        return self.read_batches([batch] if self.has_batch(batch) else [])
+        """The rows that one batch added; none if it was never appended, or has been merged since."""
+        return self.read_batches([batch] if files.exists(self.spark, self._folder(batch)) else [])
 
     def read_batches(self, batches: Sequence[str]) -> DataFrame:
         """The rows of some of the table's batches."""
@@ -66,10 +79,6 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return self.union([reader.parquet(*folders)] if folders else [])
 
-    def scans(self) -> list[DataFrame]:
-        """The rows of each location, still with any columns that it is partitioned by."""
-        return [self._scan(location) for location in self.locations()]
-
     def union(self, scans: Sequence[DataFrame]) -> DataFrame:
         """The rows of any number of scans, in the table's columns."""
         if not scans:
@@ -88,6 +97,12 @@ class Table:
         if not self.locations():
             self.append(self.read(), "schema")
 
+    def _parts(self, without: str | None, narrow: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        if without and files.exists(self.spark, self._folder(without)):
+            others = self.read_batches([name for name in self.batches() if name != without])
+            return [*map(narrow, map(self._scan, self.locations()[:-1])), narrow(others)]
+        return [narrow(self._scan(location)) for location in self.locations()]
+
     def _scan(self, location: str) -> DataFrame:
         return read_parquet(self.spark, location, self.schema)
 
@@ -95,6 +110,20 @@ class Table:
         return files.join(self.location, f"{BATCH}={batch}")
 
 
+def stream_parquet(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
+    """A stream of the Parquet files in and below whatever matches a glob pattern."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE).parquet(pattern)
+
+
+def file_fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A digest of the path, length and modification time of every data file in some locations; none is opened."""
+    existing = [files.literal(location) for location in locations if files.exists(spark, location)]
+    if not existing:
+        return "empty"
+    listed = spark.read.load(existing, format="binaryFile", recursiveFileLookup=True)
+    return listed.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+
+
 class KeyedTable:
     """A table with one row per key, kept up to date by writing only the rows that change.
 

@@ -1,41 +1,44 @@
 """The tables of a data folder, and the readers that reports start from.
 
 A table has two places in a data folder, of which either may be absent. ``<name>.parquet`` is a Parquet file
-or folder that was made elsewhere and is only read. ``<name>/batch=...`` holds the rows appended here.
+or folder that was made elsewhere and is only read. ``<name>/batch=...`` holds the rows appended here. Once a
+table has been rewritten, both places lie in its newest edition.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripledger import schemas
 from tripledger.concurrency import run_together
 from tripledger.sources import files, scratch
-from tripledger.sources.tables import ANY_FILE_AGE, Table
+from tripledger.sources.corrections import REVISION, TripTable
+from tripledger.sources.editions import Edition
+from tripledger.sources.layouts import DAY_COLUMN, DAY_SOURCES, write_like
+from tripledger.sources.tables import PLAIN_SUFFIX, Table
 
-# The partition column of tables that are stored by day, and the time that decides a row's day.
-DAY_COLUMN = "sdate"
-DAY_SOURCES = {"jobs": "start_time", "legs": "arrive_time"}
+TRIP_TABLES = ("jobs", "legs")
+ARCHIVES = ("good_archive", "bad_archive")
+RECORDS = (*ARCHIVES, "quarantine", "repairs", "file_reports", "load_reports")
 
-PLAIN_SUFFIX = ".parquet"
-_EDITION_PREFIX = "edition-"
+_HISTORY_NOTE = "_history"
 
 
 class WriteConflictError(RuntimeError):
-    """A load and a replacement of the trip tables overlapped. The job that sees this must be run again."""
+    """Two jobs that write the same tables overlapped. The job that sees this must be run again."""
 
     def __init__(self, table_dir: str):
-        super().__init__(f"Another job wrote the trip tables of {table_dir} meanwhile. Run this one again.")
+        super().__init__(f"Another job wrote the tables of {table_dir} meanwhile. Run this one again.")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The trip tables, the two line archives, the quarantine and the load reports.
+    """The trip tables, and the records: two line archives, the quarantine, and reports on loads and repairs.
 
     Archives live in ``archive_dir`` if that is given, everything else in ``table_dir``. With
     ``history_dir`` the warehouse continues the tables of another data folder, which it neither copies
@@ -56,91 +59,153 @@ class Warehouse:
         """
         output_dir = output_dir or scratch.new_folder(spark)
         in_place = files.qualified(spark, output_dir) == files.qualified(spark, data_dir)
-        return cls(spark, output_dir, history_dir=None if in_place else data_dir)
+        warehouse = cls(spark, output_dir, history_dir=None if in_place else data_dir)
+        warehouse.remember_history()
+        return warehouse
+
+    def remember_history(self) -> None:
+        """Note ``history_dir`` in the folders, so that whoever reads them later sees all rows."""
+        if not self.history_dir:
+            return
+        history = files.qualified(self.spark, self.history_dir)
+        for folder in {files.qualified(self.spark, own or self.table_dir) for own in (self.table_dir, self.archive_dir)}:
+            noted = files.read_optional_note(self.spark, files.join(folder, _HISTORY_NOTE))
+            if noted and noted != history:
+                raise ValueError(f"{folder} continues {noted}, so it cannot continue {history}.")
+            if not noted and folder != history:
+                files.write_note(self.spark, files.join(folder, _HISTORY_NOTE), history)
 
     @property
     def incoming_lines(self) -> Table:
         """Lines that wait to be loaded, for senders that deliver a table rather than text files."""
-        return self._table(self.table_dir, "incoming_lines", schemas.INCOMING_LINES)
+        location = files.join(self.table_dir, "incoming_lines")
+        return Table(self.spark, location, schemas.INCOMING_LINES, (location + PLAIN_SUFFIX,))
 
     @property
-    def jobs(self) -> Table:
+    def jobs(self) -> TripTable:
         """One row per trip."""
-        return self._trip_table("jobs", schemas.JOBS, self.edition())
+        return self.trip_tables()[0]
 
     @property
-    def legs(self) -> Table:
+    def legs(self) -> TripTable:
         """One row per stop."""
-        return self._trip_table("legs", schemas.LEGS, self.edition())
+        return self.trip_tables()[1]
 
     @property
     def good_archive(self) -> Table:
         """Every accepted line, verbatim."""
-        return self._continued(self.archive_dir or self.table_dir, "good_archive", schemas.ARCHIVE)
+        return self.records("good_archive")
 
     @property
     def bad_archive(self) -> Table:
         """Every refused line, verbatim, with the reason."""
-        return self._continued(self.archive_dir or self.table_dir, "bad_archive", schemas.ARCHIVE)
+        return self.records("bad_archive")
 
     @property
     def quarantine(self) -> Table:
         """Lines that were set aside during a load, with the reason."""
-        return self._table(self.table_dir, "quarantine", schemas.QUARANTINE)
+        return self.records("quarantine")
 
     @property
     def load_reports(self) -> Table:
         """One row of counts per finished load."""
-        return self._table(self.table_dir, "load_reports", schemas.LOAD_REPORTS)
-
-    def trip_tables(self) -> tuple[Table, Table]:
-        """``jobs`` and ``legs`` of one and the same edition, even while a new one is being published."""
-        edition = self.edition()
-        return self._trip_table("jobs", schemas.JOBS, edition), self._trip_table("legs", schemas.LEGS, edition)
-
-    def edition(self) -> int:
-        """How often the trip tables have been replaced."""
-        names = files.matches(self.spark, self.table_dir, f"{_EDITION_PREFIX}*")
-        return max((int(name.removeprefix(_EDITION_PREFIX)) for name in names), default=0)
-
-    def state(self) -> tuple[int, list[str], list[str]]:
+        return self.records("load_reports")
+
+    def trip_tables(self) -> tuple[TripTable, TripTable]:
+        """``jobs`` and ``legs`` with the same edition and corrections, even while new ones are being published."""
+        edition = self._edition("jobs")
+        names = files.matches(self.spark, edition.folder, f"{REVISION}-*")
+        corrections = tuple(files.join(edition.folder, name) for name in names)
+        earlier = self._earlier(edition)
+
+        def table(name: str, before: TripTable | None) -> TripTable:
+            places = _places(edition, name, before)
+            return TripTable(self.spark, **places, corrections=(before.corrections if before else ()) + corrections)
+
+        return tuple(map(table, TRIP_TABLES, earlier.trip_tables() if earlier else (None, None)))
+
+    def records(self, name: str) -> Table:
+        """One of the ``RECORDS``. Only the archives continue those of the history."""
+        edition = self._edition(name)
+        earlier = self._earlier(edition) if name in ARCHIVES else None
+        places = _places(edition, name, earlier and earlier.records(name))
+        return Table(self.spark, **places, merged_batches=frozenset(edition.merged_batches))
+
+    def cold(self, name: str) -> Table:
+        """The rows that have expired from a trip table or an archive. This table is only read."""
+        edition = self._edition(name)
+        earlier = self._history_of(edition.data_dir)
+        lots = tuple(self.cold_location(name, lot) for lot in edition.cold_lots)
+        history = (earlier.cold(name).history if earlier else ()) + lots
+        return Table(self.spark, files.join(edition.data_dir, "cold", name), schemas.TABLES[name], history)
+
+    def cold_location(self, name: str, lot: str) -> str:
+        """Where a lot of expired rows lies. It counts once an edition without those rows names it."""
+        return files.join(self._data_dir(name), "cold", lot, name + PLAIN_SUFFIX)
+
+    def expired_ids(self) -> DataFrame:
+        """The ``job_id`` of each job and leg in the cold store."""
+        return DataFrame.union(*(self.cold(name).read().select("job_id") for name in TRIP_TABLES))
+
+    def state(self) -> tuple:
         """A value that changes with every write to jobs or legs."""
-        return self.edition(), self.jobs.batches(), self.legs.batches()
+        return tuple((table, table.batches()) for table in self.trip_tables())
 
-    def replace_trips(self, jobs: DataFrame, legs: DataFrame, based_on: tuple | None = None) -> None:
-        """Publish a new edition of both trip tables at once. Earlier editions stay, for reports under way.
+    def replace_trips(
+        self, jobs: DataFrame, legs: DataFrame, based_on: tuple | None = None, cold_lot: str | None = None
+    ) -> None:
+        """Publish a new edition of both trip tables at once, in the layout that they have.
 
         If the rows derive from the tables, ``based_on`` is their ``state`` from before they were read. Nothing
         is published if they have been written since, as that would undo the write.
         """
-        with files.publishing(self.spark, self.table_dir, edition_name(self.edition() + 1)) as draft:
-            run_together(
-                self.spark,
-                lambda: jobs.to(schemas.JOBS).write.parquet(files.join(draft, f"jobs{PLAIN_SUFFIX}")),
-                lambda: legs.to(schemas.LEGS).write.parquet(files.join(draft, f"legs{PLAIN_SUFFIX}")),
-            )
-            if based_on and based_on != self.state():
+
+        def write(name: str, rows: DataFrame, draft: str) -> None:
+            table = getattr(self, name)
+            model = next(iter(table.locations()), None)
+            write_like(model, rows.to(table.schema), DAY_SOURCES[name], files.join(draft, name + PLAIN_SUFFIX))
+
+        with self._edition("jobs").publishing_next(cold_lot=cold_lot) as draft:
+            run_together(self.spark, partial(write, "jobs", jobs, draft), partial(write, "legs", legs, draft))
+            self._require_state(based_on)
+
+    def correct_trips(self, jobs: DataFrame, legs: DataFrame, based_on: tuple) -> None:
+        """Insert or replace whole trips in both tables at once, writing no other rows."""
+        revision = len(self.jobs.corrections) + 1
+
+        def write(name: str, rows: DataFrame, draft: str) -> None:
+            revised = rows.to(schemas.TABLES[name]).withColumn(REVISION, F.lit(revision))
+            revised.hint("rebalance").write.parquet(files.join(draft, name + PLAIN_SUFFIX))
+
+        with files.publishing(self.spark, self._edition("jobs").folder, f"{REVISION}-{revision:06d}") as draft:
+            run_together(self.spark, partial(write, "jobs", jobs, draft), partial(write, "legs", legs, draft))
+            self._require_state(based_on)
+
+    def replace_records(self, name: str, rows: DataFrame, batches: list[str], cold_lot: str | None = None) -> None:
+        """Publish a new edition of one of the ``RECORDS``, unless it has gained more than these ``batches``."""
+        with self._edition(name).publishing_next(batches, cold_lot) as draft:
+            by_day = ["run_date"] if name in ARCHIVES else []
+            rows.hint("rebalance", *by_day).write.parquet(files.join(draft, name + PLAIN_SUFFIX))
+            if self.records(name).batches() != batches:
                 raise WriteConflictError(self.table_dir)
 
-    def _trip_table(self, name: str, schema: StructType, edition: int) -> Table:
-        if edition:
-            return self._table(files.join(self.table_dir, edition_name(edition)), name, schema)
-        return self._continued(self.table_dir, name, schema)
+    def _require_state(self, state: tuple | None) -> None:
+        if state and state != self.state():
+            raise WriteConflictError(self.table_dir)
 
-    def _continued(self, folder: str, name: str, schema: StructType) -> Table:
-        if not self.history_dir:
-            return self._table(folder, name, schema)
-        earlier = getattr(Warehouse(self.spark, self.history_dir), name)
-        return self._table(folder, name, schema, *earlier.history, earlier.location)
+    def _data_dir(self, name: str) -> str:
+        return self.archive_dir if self.archive_dir and name in ARCHIVES else self.table_dir
 
-    def _table(self, folder: str, name: str, schema: StructType, *history: str) -> Table:
-        location = files.join(folder, name)
-        return Table(self.spark, location, schema, (*history, location + PLAIN_SUFFIX))
+    def _edition(self, name: str) -> Edition:
+        return Edition(self.spark, self._data_dir(name), "edition" if name in TRIP_TABLES else f"{name}-edition")
 
+    def _earlier(self, edition: Edition) -> Warehouse | None:
+        """The warehouse whose rows come first. An edition has absorbed them."""
+        return None if edition.number else self._history_of(edition.data_dir)
 
-def edition_name(edition: int) -> str:
-    """The name of the folder for an edition of the trip tables, or for something derived from one."""
-    return f"{_EDITION_PREFIX}{edition:06d}"
+    def _history_of(self, data_dir: str) -> Warehouse | None:
+        history_dir = self.history_dir or files.read_optional_note(self.spark, files.join(data_dir, _HISTORY_NOTE))
+        return Warehouse(self.spark, history_dir) if history_dir else None
 
 
 def read_jobs(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
@@ -170,14 +235,19 @@ def read_existing(table: Table, time_column: str | None = None, since: date | No
         return rows.where(F.col(DAY_COLUMN) >= since) if DAY_COLUMN in rows.columns else rows
 
     _require(table)
-    return table.union([recent(rows) if since else rows for rows in table.scans()])
+    return table.read(narrow=recent) if since else table.read()
 
 
 def stream_existing(table: Table) -> DataFrame:
-    """Both places of a table in its data folder as one stream, which advances as either gains files."""
+    """A table that must exist as a stream, which advances as any of its places gains files."""
     _require(table)
-    reader = table.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(files.literal(table.location) + "{," + PLAIN_SUFFIX + "}")
+    return table.stream()
+
+
+def _places(edition: Edition, name: str, earlier: Table | None) -> dict:
+    location = files.join(edition.folder, name)
+    history = (*earlier.history, earlier.location) if earlier else ()
+    return {"location": location, "schema": schemas.TABLES[name], "history": (*history, location + PLAIN_SUFFIX)}
 
 
 def _require(table: Table) -> None:

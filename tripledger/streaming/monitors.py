@@ -7,10 +7,11 @@ There are no watermarks: trips land weeks late and some are dated weeks ahead, s
 drop rows. Spark's state store holds only what is keyed by hour, day or driver. What must be remembered
 about every job is kept in Parquet tables instead, so that the executors' memory does not grow with history.
 
-Results on jobs and legs are kept per edition of those tables: after corrections or a compaction have
-replaced them, the next run starts afresh rather than counting the rewritten rows a second time.
+Results on jobs and legs are kept per generation of those tables: once corrections or a compaction have
+replaced rows, a monitor starts afresh rather than counting them a second time, also while it is standing.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +25,10 @@ from tripledger.operators.trips import narrow_to
 from tripledger.operators.validation import with_outcome
 from tripledger.sources import files
 from tripledger.sources.incoming import stream_incoming_lines
+from tripledger.sources.job_log import JobLog
 from tripledger.sources.scratch import new_folder, stage, work_folder
 from tripledger.sources.tables import KeyedTable, Table
-from tripledger.sources.warehouse import Warehouse, edition_name, stream_existing
+from tripledger.sources.warehouse import Warehouse, stream_existing
 from tripledger.streaming.queries import keep_updated
 
 # Every state partition writes files in every batch, and a century of hours fits into a few of them.
@@ -34,6 +36,9 @@ _CALENDAR_PARTITIONS = 4
 
 _ALERT_KEY = ["job_id", "driver_id", "end_leg_id"]
 
+# ``keep_updated``, with the schedule filled in.
+type _Run = Callable[..., DataFrame]
+
 
 def stream_error_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -52,15 +57,17 @@ def stream_hourly_stops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stops, loads and mean work time per calendar hour; a late trip corrects the hours that it touches."""
-    legs = stream_existing(Warehouse(spark, data_dir).legs)
-    hours = legs.groupBy(hour_start("arrive_time").alias("hour")).agg(
-        F.count("*").alias("num_legs"),
-        F.count_if(F.col("type") == "LOAD").alias("num_loads"),
-        mean_seconds(work_seconds()).alias("work_seconds"),
-    )
-    folder = _folder(spark, output_dir, "hourly_stops", _edition(spark, data_dir))
-    table = KeyedTable(spark, folder, hours.schema, ["hour"])
-    return keep_updated(table, hours, every, state_partitions=_CALENDAR_PARTITIONS)
+
+    def monitor(_jobs: Table, legs: Table, folder: str, run: _Run) -> DataFrame:
+        by_hour = stream_existing(legs).groupBy(hour_start("arrive_time").alias("hour"))
+        hours = by_hour.agg(
+            F.count("*").alias("num_legs"),
+            F.count_if(F.col("type") == "LOAD").alias("num_loads"),
+            mean_seconds(work_seconds()).alias("work_seconds"),
+        )
+        return run(KeyedTable(spark, folder, hours.schema, ["hour"]), hours, state_partitions=_CALENDAR_PARTITIONS)
+
+    return _follow(Warehouse(spark, data_dir), _folder(spark, output_dir, "hourly_stops"), every, monitor)
 
 
 def stream_job_trend(
@@ -71,32 +78,36 @@ def stream_job_trend(
     The stream counts per day and the windows are summed from those counts, so a job is counted once
     rather than in each of its 37 windows.
     """
-    jobs = stream_existing(Warehouse(spark, data_dir).jobs)
-    daily = jobs.groupBy(F.to_date("start_time").alias("sdate")).agg(
-        F.count("*").alias("jobs"), F.count_if(F.col("start_state") == "LOADED").alias("loaded")
-    )
-    folder = _folder(spark, output_dir, "job_trend", _edition(spark, data_dir))
-    table = KeyedTable(spark, folder, _windows(daily).schema, ["days", "last_day"])
 
-    def store(days: DataFrame, version: int) -> None:
-        table.replace(_windows(days), version)
+    def monitor(jobs: Table, _legs: Table, folder: str, run: _Run) -> DataFrame:
+        by_day = stream_existing(jobs).groupBy(F.to_date("start_time").alias("sdate"))
+        daily = by_day.agg(F.count("*").alias("jobs"), F.count_if(F.col("start_state") == "LOADED").alias("loaded"))
+        table = KeyedTable(spark, folder, _windows(daily).schema, ["days", "last_day"])
+
+        def store(days: DataFrame, version: int) -> None:
+            table.replace(_windows(days), version)
 
-    return keep_updated(table, daily, every, "complete", store, _CALENDAR_PARTITIONS)
+        return run(table, daily, output_mode="complete", store=store, state_partitions=_CALENDAR_PARTITIONS)
+
+    return _follow(Warehouse(spark, data_dir), _folder(spark, output_dir, "job_trend"), every, monitor)
 
 
 def stream_driver_last_position(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Where and in what cargo state each driver's latest trip ended, whatever order trips arrive in."""
-    ending = F.struct("job_id", "end_time", "end_state", "end_xcoord", "end_ycoord")
-    positions = (
-        stream_existing(Warehouse(spark, data_dir).jobs)
-        .groupBy("driver_id")
-        .agg(F.max_by(ending, F.struct("end_time", "job_id")).alias("latest"), F.count("*").alias("num_jobs"))
-        .select("driver_id", "latest.*", "num_jobs")
-    )
-    folder = _folder(spark, output_dir, "driver_last_position", _edition(spark, data_dir))
-    return keep_updated(KeyedTable(spark, folder, positions.schema, ["driver_id"]), positions, every)
+
+    def monitor(jobs: Table, _legs: Table, folder: str, run: _Run) -> DataFrame:
+        ending = F.struct("job_id", "end_time", "end_state", "end_xcoord", "end_ycoord")
+        positions = (
+            stream_existing(jobs)
+            .groupBy("driver_id")
+            .agg(F.max_by(ending, F.struct("end_time", "job_id")).alias("latest"), F.count("*").alias("num_jobs"))
+            .select("driver_id", "latest.*", "num_jobs")
+        )
+        return run(KeyedTable(spark, folder, positions.schema, ["driver_id"]), positions)
+
+    return _follow(Warehouse(spark, data_dir), _folder(spark, output_dir, "driver_last_position"), every, monitor)
 
 
 def stream_driver_work_time(
@@ -105,18 +116,23 @@ def stream_driver_work_time(
     """Each driver's mean and longest time at a stop, from jobs and legs that arrive independently.
 
     Either side may be first by any margin, which a join of two streams could only serve by keeping every row
-    in its state store. Here each batch is stored, with its legs summed up per job, and joined to the others.
+    in its state store. Here two tables are kept: each job's driver, and the stops that still wait for their job.
     """
-    jobs, legs = map(stream_existing, Warehouse(spark, data_dir).trip_tables())
-    stops = legs.withColumn("work", work_seconds()).selectExpr(
-        "job_id", "1L AS num_stops", "work AS total_seconds", "work AS max_work_seconds"
-    )
-    arrivals = jobs.select("job_id", "driver_id").unionByName(stops, allowMissingColumns=True)
 
-    folder = _folder(spark, output_dir, "driver_work_time", _edition(spark, data_dir))
-    arrived = Table(spark, files.join(folder, "_arrived"), arrivals.schema)
-    table = KeyedTable(spark, folder, arrivals.drop("job_id").schema, ["driver_id"])
-    totals = keep_updated(table, arrivals, every, "append", partial(_credit_stops, table, arrived))
+    def monitor(jobs: Table, legs: Table, folder: str, run: _Run) -> DataFrame:
+        job_drivers = stream_existing(jobs).select("job_id", "driver_id")
+        stops = (
+            stream_existing(legs)
+            .withColumn("work", work_seconds())
+            .selectExpr("job_id", "1L AS num_stops", "work AS total_seconds", "work AS max_work_seconds")
+        )
+        arrivals = job_drivers.unionByName(stops, allowMissingColumns=True)
+        drivers = JobLog(spark, files.join(folder, "_drivers"), job_drivers.schema)
+        waiting = Table(spark, files.join(folder, "_waiting"), arrivals.drop("driver_id").schema)
+        table = KeyedTable(spark, folder, arrivals.drop("job_id").schema, ["driver_id"])
+        return run(table, arrivals, output_mode="append", store=partial(_credit_stops, table, drivers, waiting))
+
+    totals = _follow(Warehouse(spark, data_dir), _folder(spark, output_dir, "driver_work_time"), every, monitor)
     return totals.selectExpr("driver_id", "num_stops", "total_seconds / num_stops AS work_seconds", "max_work_seconds")
 
 
@@ -141,12 +157,25 @@ def stream_speeding_alerts(
     return keep_updated(alerts, speeding, every, "append", partial(_raise_alerts, alerts))
 
 
-def _folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:
-    return files.join(output_dir or new_folder(spark), *names)
+def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return files.join(output_dir or new_folder(spark), name)
+
+
+def _follow(
+    warehouse: Warehouse, folder: str, every: str | None, monitor: Callable[[Table, Table, str, _Run], DataFrame]
+) -> DataFrame:
+    """Run a monitor on the trip tables. A standing one starts afresh whenever rows of them are replaced."""
+    while True:
+        jobs, legs = warehouse.trip_tables()
+        is_current = partial(_is_current, warehouse, jobs)
+        run = partial(keep_updated, every=every, is_current=is_current)
+        result = monitor(jobs, legs, files.join(folder, jobs.generation()), run)
+        if not every or is_current():
+            return result
 
 
-def _edition(spark: SparkSession, data_dir: str) -> str:
-    return edition_name(Warehouse(spark, data_dir).edition())
+def _is_current(warehouse: Warehouse, jobs: Table) -> bool:
+    return warehouse.jobs == jobs
 
 
 def _windows(daily: DataFrame) -> DataFrame:
@@ -159,21 +188,16 @@ def _windows(daily: DataFrame) -> DataFrame:
     )
 
 
-def _credit_stops(totals: KeyedTable, arrived: Table, arrivals: DataFrame, version: int) -> None:
-    """New stops count for any job that has arrived, and earlier stops for the jobs that are new."""
-    batch = str(version)
-    arrived.append(arrivals.groupBy("job_id", "driver_id").agg(*_work_sums()), batch)
-    new = arrived.read_batch(batch)
-    (earlier,) = narrow_to(new, arrived.read(without=batch))
-    credited = _with_drivers(new, new.union(earlier)).union(_with_drivers(earlier, new))
-    with work_folder(arrived.spark) as work:
-        totals.merge(stage(credited.groupBy("driver_id").agg(*_work_sums()), work), version, _work_sums())
-
-
-def _with_drivers(stop_side: DataFrame, job_side: DataFrame) -> DataFrame:
-    """Join the stops among some arrivals, which name no driver, to the jobs among others."""
-    drivers = job_side.where("driver_id IS NOT NULL").select("job_id", "driver_id")
-    return stop_side.where("driver_id IS NULL").drop("driver_id").join(drivers, "job_id")
+def _credit_stops(totals: KeyedTable, drivers: JobLog, waiting: Table, arrivals: DataFrame, version: int) -> None:
+    """Count the new and the waiting stops whose job has arrived, and let the others wait."""
+    with work_folder(waiting.spark) as work:
+        new = stage(arrivals.groupBy("job_id", "driver_id").agg(*_work_sums()), work)
+        drivers.append(new.where("driver_id IS NOT NULL"), str(version))
+        stops = new.where("driver_id IS NULL").drop("driver_id").unionByName(waiting.read_batch(str(version - 1)))
+        stops = stage(stops.join(*narrow_to(stops, drivers.read()), "job_id", "left"), work)
+        waiting.append(stops.where("driver_id IS NULL"), str(version))
+        credited = stops.where("driver_id IS NOT NULL").groupBy("driver_id").agg(*_work_sums())
+        totals.merge(credited, version, _work_sums())
 
 
 def _work_sums() -> list[Column]:

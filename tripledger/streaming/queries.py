@@ -3,16 +3,18 @@
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.session import changed_settings
-from tripledger.sources import files
+from tripledger.sources import files, scratch
 from tripledger.sources.tables import KeyedTable
 
 # A query copies the settings of its session as it starts, so queries that need other ones start one at a time.
 _starting = Lock()
 
+_SECONDS_BETWEEN_CHECKS = 2
+
 
 def start_query(
     stream: DataFrame,
@@ -30,6 +32,12 @@ def start_query(
         return writer.start(checkpointLocation=checkpoint_dir)
 
 
+def start_repeating(spark: SparkSession, action: Callable[[], None], every: str) -> StreamingQuery:
+    """Run an action that keeps its own state now and ``every`` interval, as a query that can be watched and stopped."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_query(ticks, lambda _rows, _number: action(), scratch.new_folder(spark), every)
+
+
 def keep_updated(
     table: KeyedTable,
     stream: DataFrame,
@@ -37,8 +45,9 @@ def keep_updated(
     output_mode: str = "update",
     store: Callable[[DataFrame, int], None] | None = None,
     state_partitions: int | None = None,
+    is_current: Callable[[], bool] = lambda: True,
 ) -> DataFrame:
-    """Run a stream into a keyed table until the query ends, and return the table's rows.
+    """Run a stream into a keyed table until it ends or no longer ``is_current``, and return the table's rows.
 
     ``store`` writes one batch as one version. By default the batch holds the changed rows themselves.
     The checkpoint lives in the table's folder, so giving the same table again resumes.
@@ -52,5 +61,8 @@ def keep_updated(
             (store or table.update)(rows, batch_id)
 
     checkpoint_dir = files.join(table.location, "_checkpoint")
-    start_query(stream, handle_batch, checkpoint_dir, every, output_mode, state_partitions).awaitTermination()
+    query = start_query(stream, handle_batch, checkpoint_dir, every, output_mode, state_partitions)
+    while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
+        if every and not is_current():
+            query.stop()
     return table.read()
