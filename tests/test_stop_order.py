@@ -59,8 +59,8 @@ def test_routes_are_allowed_and_within_a_percent_of_the_shortest(spark, any_dir)
 def test_twenty_shuffled_stops_along_a_road_are_put_in_order_unless_their_types_alternate(spark, tmp_path):
     places = Random(1).sample(range(1, 21), 20)
     legs = [
-        leg(name, number, position=(40 + place / 100, 60.0), type="UNLOAD" if name == "mixed" and number % 2 else "LOAD")
-        for name in ("mixed", "plain")
+        leg(name, number, position=(40 + place / 100, 60.0), type=types[number % 2])
+        for name, types in {"mixed": ("LOAD", "UNLOAD"), "plain": ("LOAD", "LOAD")}.items()
         for number, place in enumerate(places, 1)
     ]
     data_dir = write_tables(tmp_path, jobs=[job(name, end_xcoord=41.0) for name in ("mixed", "plain")], legs=legs)

@@ -86,7 +86,8 @@ def test_a_correction_writes_only_its_trip_and_the_latest_one_counts(spark, ware
     assert load_only(lines_of(spark, line("a"), line("new", num_legs=3)), warehouse, "later").num_known == 2
     for _ in range(2):
         jobs, legs = (rows.where("job_id IN ('a', 'new')") for rows in read_trips(spark, warehouse.table_dir))
-        assert rows_of(jobs.join(legs, "job_id"), "leg_id", "driver_id") == [("a_1", "last"), ("new_1", "d"), ("new_2", "d")]
+        stops = rows_of(jobs.join(legs, "job_id"), "leg_id", "driver_id")
+        assert stops == [("a_1", "last"), ("new_1", "d"), ("new_2", "d")]
         compact(warehouse)
     assert not warehouse.jobs.corrections
 
@@ -134,7 +135,7 @@ def test_a_continued_folder_shows_its_history_and_cannot_take_another(spark, tmp
         loads.load_jobs(spark, empty_dir, f"{tmp_path}/out")
 
 
-def test_old_trips_move_whole_and_once_even_after_a_stop_and_are_not_loaded_again(spark, warehouse, tmp_path, monkeypatch):
+def test_old_trips_move_whole_even_after_a_stop_and_never_come_back(spark, warehouse, tmp_path, monkeypatch):
     add_file(tmp_path, "legs", [leg("b", 2, leave=960)])
     cut_off = date(2024, 4, 30)
 
@@ -157,7 +158,8 @@ def test_old_trips_move_whole_and_once_even_after_a_stop_and_are_not_loaded_agai
     apply_corrections(again, warehouse)
     assert warehouse.state() == state
     assert rows_of(warehouse.legs.read(), "leg_id") == [("b_1",), ("b_2",)]
-    assert rows_of(warehouse.cold("jobs").read()) == [tuple(job("a", "ann").values()), tuple(job("no legs", "cy").values())]
+    moved = [job("a", "ann"), job("no legs", "cy")]
+    assert rows_of(warehouse.cold("jobs").read()) == [tuple(row.values()) for row in moved]
     assert rows_of(warehouse.cold("legs").read(), "leg_id") == [("a_1",), ("a_2",), ("a_3",), ("orphan_1",)]
 
 

@@ -108,7 +108,8 @@ def test_long_stop_outliers(spark, tmp_path):
     # Of 21 sorted times, the quartiles are the 6th and the 16th: 6 and 16 minutes, for a limit of 46.
     legs = [leg(str(minutes), 1, 0, minutes) for minutes in (*range(1, 20), 46, 47)]
     legs.append(leg("too few peers", 1, 0, 900, type="UNLOAD"))
-    assert rows_of(places.long_stop_outliers(spark, write_tables(tmp_path, legs=legs))) == [("47_1", "47", 2820, 2760, 21)]
+    result = places.long_stop_outliers(spark, write_tables(tmp_path, legs=legs))
+    assert rows_of(result) == [("47_1", "47", 2820, 2760, 21)]
 
 
 def test_swapped_positions(spark, tmp_path):
@@ -131,7 +132,8 @@ def test_reconcile_archive(spark, tmp_path):
     jobs = [as_stored("job_differs", driver_id="e"), *map(as_stored, ("legs_differ", "legs_missing", "match"))]
     legs = [row for name in ("job_differs", "job_missing", "match") for row in stored_legs(name)]
     data_dir = write_tables(tmp_path, jobs=jobs, legs=legs + stored_legs("legs_differ", 3), good_archive=archived)
-    assert rows_of(archives.reconcile_archive(spark, data_dir)) == [(name, 1 + (name == "match"), name) for name in statuses]
+    result = archives.reconcile_archive(spark, data_dir)
+    assert rows_of(result) == [(name, 1 + (name == "match"), name) for name in statuses]
 
 
 def test_bad_archive_triage(spark, tmp_path):
@@ -155,7 +157,8 @@ def test_batch_duplicates(spark, tmp_path):
 
 def test_constraint_audit(spark, tmp_path):
     texts = incoming(line("a"), line("b", driver_id="é" * 256, end_coordinate=[None, 1]), line("c" * 254, num_legs=1))
-    result = lines.constraint_audit(spark, write_tables(tmp_path, jobs=[job("a")], legs=[leg("a", 2)], incoming_lines=texts))
+    data_dir = write_tables(tmp_path, jobs=[job("a")], legs=[leg("a", 2)], incoming_lines=texts)
+    result = lines.constraint_audit(spark, data_dir)
     assert result.count() == 27
     assert rows_of(result.where("violations > 0")) == [
         ("jobs", "driver_id", "max_length", 1, 4),

@@ -1,5 +1,7 @@
 """Put right what an insert-only load leaves behind: trips it missed, corrections it ignored, lines it set aside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def reload_repaired(set_aside: DataFrame, warehouse: Warehouse) -> DataFrame:
     return repairs.read_batch(batch)
 
 
-def _load_missing(loadable: DataFrame, order: tuple[str, ...], warehouse: Warehouse, batch: str, work: str) -> DataFrame:
+def _load_missing(loadable: DataFrame, order: Sequence[str], warehouse: Warehouse, batch: str, work: str) -> DataFrame:
     """Load each job's first version, and return those with ``is_new`` and the number of ``legs_added``."""
     jobs, legs = warehouse.trip_tables()
     trips = mark_new_rows(choose_versions(loadable, order), scanned_entries(warehouse, loadable))

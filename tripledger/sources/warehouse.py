@@ -68,7 +68,7 @@ class Warehouse:
         if not self.history_dir:
             return
         history = files.qualified(self.spark, self.history_dir)
-        for folder in {files.qualified(self.spark, own or self.table_dir) for own in (self.table_dir, self.archive_dir)}:
+        for folder in {files.qualified(self.spark, own) for own in (self.table_dir, self.archive_dir) if own}:
             noted = files.read_optional_note(self.spark, files.join(folder, _HISTORY_NOTE))
             if noted and noted != history:
                 raise ValueError(f"{folder} continues {noted}, so it cannot continue {history}.")
