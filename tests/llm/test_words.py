@@ -62,6 +62,13 @@ def test_special_strings_and_other_tokenizers_are_encoded_whole(name):
     assert encoded(encoder(name), texts) == [token_ids(text, name) for text in texts]
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(wordwise):
+    # The broken text is made up for the test.
+    broken = pa.array([b"One \xff Two"]).view(pa.string())
+    assert spelt(words.split_terms(broken)) == [["one", "\ufffd", "two"]]
+    assert wordwise.encode(broken)[0].tolist() == token_ids("One \ufffd Two")
+
+
 def test_forgetting_known_words_changes_no_ids(wordwise, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_BYTES", 100)
     for text in (prose(seed, 50, vocabulary=80) for seed in range(3)):

@@ -89,7 +89,7 @@ class Encoder:
         data, byte_bounds = words.utf8_bytes(texts)
         lowered = data.tobytes().lower()
         if not self._is_wordwise or any(token in lowered for token in self._added):
-            whole = self._id_lists([self._ids(text or "") for text in texts.to_pylist()])
+            whole = self._id_lists([self._ids(text) for text in words.decoded(texts)])
             return whole, pa.array(np.arange(len(texts))), np.arange(len(texts) + 1)
 
         # A letter before a combining mark keeps its case, since it may compose differently in lower case.

@@ -65,6 +65,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((data, np.full(8, ord(" "), np.uint8))), bounds
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Python strings, with the replacement character for bytes that are not UTF-8. Null counts as empty."""
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Which bytes lie in a range of characters."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
@@ -83,7 +88,11 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """Search terms: the lower-case runs of characters between white space and punctuation."""
-    data, bounds = utf8_bytes(pc.utf8_lower(texts))
+    try:
+        lowered = pc.utf8_lower(texts)
+    except pa.ArrowInvalid:
+        lowered = pc.utf8_lower(pa.array(decoded(texts)))
+    data, bounds = utf8_bytes(lowered)
     inside = is_between(data, "a", "z") | is_between(data, "0", "9") | (data >= 0x80)
 
     # In UTF-8, Latin-1 signs start with C2, general punctuation with E2 80 or E2 81, CJK punctuation with E3 80.
