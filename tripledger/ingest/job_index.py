@@ -16,7 +16,6 @@ from tripledger.operators.trips import narrow_to
 from tripledger.schemas import JOB_INDEX
 from tripledger.sources import files
 from tripledger.sources.job_log import JobLog
-from tripledger.sources.tables import file_fingerprint
 from tripledger.sources.warehouse import TRIP_TABLES, Warehouse, read_trips
 
 _FOLDER = "job_index"
@@ -28,7 +27,7 @@ class JobIndex:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self.jobs, self.legs = warehouse.trip_tables()
-        self.fingerprint = file_fingerprint(warehouse.spark, [*self.jobs.history, *self.legs.history])
+        self.fingerprint = warehouse.fingerprint()
         location = files.join(warehouse.table_dir, _FOLDER, self.fingerprint)
         self.log = JobLog(warehouse.spark, location, JOB_INDEX, _condense)
 

@@ -63,6 +63,8 @@ def apply_corrections(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Only the trips that differ are written, to both tables together. Expired trips are left in the cold store.
     Returns the ``action`` for each other ``job_id`` of the batch: ``inserted``, ``updated`` or ``unchanged``.
     """
+    for table in warehouse.trip_tables():
+        table.create()
     state = warehouse.state()
     jobs, legs = (table.read() for table in warehouse.trip_tables())
     loadable = check_for_loading(lines).where("is_loadable").select(*ARRIVAL_ORDER, *TRIP_COLUMNS)

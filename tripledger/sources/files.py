@@ -69,8 +69,7 @@ def head(spark: SparkSession, location: str, size: int) -> bytes:
 
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file, to any file system."""
-    settings = spark._jsc.hadoopConfiguration()
-    _hadoop(spark, "fs.FileUtil").copy(*resolve(spark, source), *resolve(spark, target), False, settings)
+    _hadoop(spark, "fs.FileUtil").copy(*resolve(spark, source), *resolve(spark, target), False, _hadoop_settings(spark))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -148,14 +147,22 @@ def read_optional_note(spark: SparkSession, location: str) -> str | None:
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    path = _hadoop(spark, "fs.Path")(str(location))
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _resolve(spark, location)
     return file_system.getRawFileSystem() if _breaks_checksums(spark, location) else file_system, path
 
 
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _hadoop(spark, "fs.Path")(str(location))
+    return path.getFileSystem(_hadoop_settings(spark)), path
+
+
 def _breaks_checksums(spark: SparkSession, location: str) -> bool:
-    folder, _, name = str(location).rpartition("/")
-    return ":" in name and resolve(spark, f"{folder}/")[0].getScheme() == "file"
+    return ":" in str(location).rpartition("/")[2] and _resolve(spark, location)[0].getScheme() == "file"
+
+
+@cache
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsc.hadoopConfiguration()
 
 
 @cache

@@ -95,7 +95,7 @@ class Table:
     def create(self) -> None:
         """Create the table, empty and with its fixed schema, if it does not exist."""
         if not self.locations():
-            self.append(self.read(), "schema")
+            self.append(self.union([]), "schema")
 
     def _parts(self, without: str | None, narrow: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
         if without and files.exists(self.spark, self._folder(without)):
@@ -121,6 +121,7 @@ def file_fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
     if not existing:
         return "empty"
     listed = spark.read.load(existing, format="binaryFile", recursiveFileLookup=True)
+    listed = listed.coalesce(spark.sparkContext.defaultParallelism)
     return listed.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
 
 

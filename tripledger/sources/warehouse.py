@@ -20,7 +20,7 @@ from tripledger.sources import files, scratch
 from tripledger.sources.corrections import REVISION, TripTable
 from tripledger.sources.editions import Edition
 from tripledger.sources.layouts import DAY_COLUMN, DAY_SOURCES, write_like
-from tripledger.sources.tables import PLAIN_SUFFIX, Table
+from tripledger.sources.tables import PLAIN_SUFFIX, Table, file_fingerprint
 
 TRIP_TABLES = ("jobs", "legs")
 ARCHIVES = ("good_archive", "bad_archive")
@@ -147,6 +147,12 @@ class Warehouse:
         """The ``job_id`` of each job and leg in the cold store."""
         return DataFrame.union(*(self.cold(name).read().select("job_id") for name in TRIP_TABLES))
 
+    def fingerprint(self) -> str:
+        """A name for the trips before the first batch. An edition never changes; files made elsewhere may."""
+        if number := self._edition("jobs").number:
+            return f"edition-{number:06d}"
+        return file_fingerprint(self.spark, [place for table in self.trip_tables() for place in table.history])
+
     def state(self) -> tuple:
         """A value that changes with every write to jobs or legs."""
         return tuple((table, table.batches()) for table in self.trip_tables())
