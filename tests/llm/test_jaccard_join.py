@@ -3,7 +3,7 @@
 import pytest
 
 from tests.llm import support
-from tripledger.llm import queries
+from tripledger.llm import chosen_path, components, exact_links, queries
 from tripledger.llm.chosen_path import ChosenPathSearch
 from tripledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
 
@@ -17,15 +17,21 @@ def test_sample_documents(spark, sample_dir):
     assert found(queries.near_duplicate_classes(spark, sample_dir)) == expected
 
 
-def test_large_groups_chains_and_a_common_passage_in_small_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("by_shuffles", [False, True])
+def test_large_groups_chains_and_a_common_passage_in_small_buckets(spark, monkeypatch, by_shuffles):
+    monkeypatch.setattr(exact_links, "_MAX_BLOCK_SETS", 24)
+    if by_shuffles:
+        monkeypatch.setattr(chosen_path, "MAX_SETS_PER_TASK", 24)
+        monkeypatch.setattr(components, "MAX_BRIDGES_PER_TASK", 0)
     base, chain, passage = support.prose(1, 300), support.prose(2, 500).split(), support.prose(3, 70)
     texts = [support.edited(base, seed, seed % 7) for seed in range(90)]
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 300, 15)]
     texts += [f"{passage} {support.prose(100 + seed // 2, 25)} end{seed}" for seed in range(120)]
     runs, run = [], ChosenPathSearch._run
     monkeypatch.setattr(ChosenPathSearch, "_run", lambda *arguments: runs.append(arguments[2]) or run(*arguments))
-    assert found(jaccard_join(support.documents(spark, texts), max_bucket=24)) == support.classes_and_links(enumerate(texts))
-    assert len(runs) > 1
+    result = jaccard_join(support.documents(spark, texts), max_bucket=24)
+    assert found(result) == support.classes_and_links(enumerate(texts))
+    assert (len(runs) > 1) == by_shuffles
 
 
 def test_links_at_the_threshold_are_recalled_and_none_below_it(spark):

@@ -4,10 +4,13 @@ A run puts all sets in one bucket and splits it by sampled tokens that its sets
 token is sampled depends on the path so far. Two sets of similarity s stay together for d tokens with
 probability s^d. Small buckets are compared by brute force on their sketches. A large bucket is split further,
 unless its sets are so alike that no token would part them; then all of them are candidates for each other.
+
+Shuffles split a bucket until it fits into a task, which takes the recursion from there.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count, pairwise
 
@@ -17,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm import arrays
-from tripledger.llm.components import local_labels
+from tripledger.llm.components import LABELS, local_labels
 from tripledger.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, sketch_matrix
 from tripledger.llm.tables import stage
 
+MAX_SETS_PER_TASK = 5000
+
 _TOKENS_PER_SPLIT = 2
 _DENSITY_SAMPLES = 5
 
@@ -30,13 +35,17 @@ _SPLITS_PLANNED = 2
 # The part of the allowed misses that comparing sketches instead of sets may cause.
 _SKETCH_SHARE = 0.1
 
+# A task repeats its own splits until it finds a pair of its bucket with this probability.
+_TASK_RECALL = 0.9
+
 
 class ChosenPathSearch:
     """Connects the sets that may have a similarity of ``threshold``, missing such a pair with 1 - ``recall``."""
 
     def __init__(self, threshold: float, recall: float, max_bucket: int, folder: str):
-        self._threshold, self._max_bucket, self._folder = min(threshold, 0.999), max_bucket, folder
+        self._survival, self._folder = min(threshold, 0.999) ** _TOKENS_PER_SPLIT, folder
         self._min_agreement = _binomial_quantile(SKETCH_TOKENS, threshold, (1 - recall) * _SKETCH_SHARE)
+        self._in_task = _TaskSearch(self._survival, self._min_agreement, max_bucket)
         self._allowed_log_miss = math.log((1 - recall) * (1 - _SKETCH_SHARE))
         self._runs_at_once = math.ceil(self._allowed_log_miss / self._log_miss(_SPLITS_PLANNED))
 
@@ -71,8 +80,8 @@ class ChosenPathSearch:
             members = _split(members)
             sizes = stage(members.groupBy("bucket").count().where("count > 1"), self._folder)
             shared = stage(members.join(sizes, "bucket"), self._folder)
-            small.append(shared.where(F.col("count") <= self._max_bucket))
-            large = shared.where(F.col("count") > self._max_bucket)
+            small.append(shared.where(F.col("count") <= MAX_SETS_PER_TASK))
+            large = shared.where(F.col("count") > MAX_SETS_PER_TASK)
             if large.isEmpty():
                 break
             large = stage(self._with_density(large.join(sets, "node")), self._folder)
@@ -84,12 +93,10 @@ class ChosenPathSearch:
                 members.select("node", F.lit(self._log_miss(splits + 1) - self._log_miss(splits)).alias("log_miss"))
             )
 
-        min_agreement = self._min_agreement
+        in_task = self._in_task
         buckets = _union(small).join(sets, "node").groupBy("bucket")
         buckets = buckets.agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-        compared = buckets.mapInArrow(
-            lambda batches: _brute_force(batches, min_agreement), "node long, label long, links long"
-        )
+        compared = buckets.mapInArrow(lambda batches: map(in_task.label, batches), LABELS)
         return _union([compared, *dense]), deeper
 
     def _with_density(self, members: DataFrame) -> DataFrame:
@@ -104,8 +111,62 @@ class ChosenPathSearch:
         return members.join(stage(buckets, self._folder), "bucket")
 
     def _log_miss(self, splits: int) -> float:
-        """The logarithm of the chance that so many splits part two sets at the threshold."""
-        return math.log1p(-(self._threshold ** (splits * _TOKENS_PER_SPLIT)))
+        """The logarithm of the chance that a run with so many shuffled splits misses a pair at the threshold."""
+        return math.log1p(-_TASK_RECALL * self._survival**splits)
+
+
+@dataclass(frozen=True)
+class _TaskSearch:
+    """The recursion within a task. A pair at the threshold outlasts one split with the chance ``survival``."""
+
+    survival: float
+    min_agreement: int
+    max_bucket: int
+
+    def label(self, buckets: pa.RecordBatch) -> pa.RecordBatch:
+        """Label the members of each bucket that have a candidate in it."""
+        bounds, members = arrays.list_parts(buckets["members"])
+        nodes, sketches = members.field("node").to_numpy(), sketch_matrix(members.field("sketch"))
+        links, found = np.zeros(len(nodes), np.int64), [(np.zeros(0, np.int64),) * 2]
+        for bucket, (start, end) in zip(buckets["bucket"].to_pylist(), pairwise(bounds.tolist()), strict=True):
+            for leaf in self._leaves(np.arange(start, end), sketches, bucket):
+                degrees, roots = self._compare(leaf, sketches)
+                links[leaf] = np.maximum(links[leaf], degrees)
+                found.append((leaf, roots))
+        labels = local_labels(nodes, *map(np.concatenate, zip(*found, strict=True)))
+        return pa.record_batch({"node": nodes, "label": labels, "links": links}).filter(pa.array(links > 0))
+
+    def _leaves(self, rows: np.ndarray, sketches: np.ndarray, bucket: int) -> Iterator[np.ndarray]:
+        """The small and the dense parts of a bucket, from as many runs as each of its sets needs."""
+        if len(rows) <= self.max_bucket:
+            yield rows
+            return
+        first, draw = rows[0], np.random.default_rng(bucket % 2**64)
+        rows, miss = rows[np.lexsort(sketches[rows].T)], np.ones(len(rows))
+        while len(rows := rows[miss[rows - first] > 1 - _TASK_RECALL]) > 1:
+            parts, survival = [rows], np.ones(len(miss))
+            while parts:
+                part = parts.pop()
+                if len(part) <= self.max_bucket or self._is_dense(sketches[draw.permutation(part)]):
+                    yield part
+                    continue
+                survival[part - first] *= self.survival
+                tokens = sketches[np.ix_(part, draw.integers(SKETCH_TOKENS, size=_TOKENS_PER_SPLIT))]
+                _, child, sizes = np.unique(tokens, axis=0, return_inverse=True, return_counts=True)
+                parts += [part[child == shared] for shared in np.flatnonzero(sizes > 1)]
+            miss[rows - first] *= 1 - survival[rows - first]
+
+    def _is_dense(self, shuffled: np.ndarray) -> bool:
+        return (shuffled[1:] == shuffled[:-1]).sum(axis=1).mean() >= self.min_agreement
+
+    def _compare(self, leaf: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray | int, np.ndarray]:
+        """How many candidates each row of a leaf has, and the least row that they connect it to."""
+        if len(leaf) <= self.max_bucket:
+            are_close = (sketches[leaf, None] == sketches[leaf]).sum(axis=2, dtype=np.uint8) >= self.min_agreement
+            degrees = are_close.sum(axis=1) - 1
+            if not are_close.all():
+                return degrees, local_labels(leaf, *are_close.nonzero()) if degrees.any() else leaf
+        return len(leaf) - 1, np.full(len(leaf), leaf.min())
 
 
 def _split(members: DataFrame) -> DataFrame:
@@ -124,23 +185,6 @@ def _agreement(one: str, other: str) -> Column:
     return F.size(F.filter(positions, lambda position: _token(one, position) == _token(other, position)))
 
 
-def _brute_force(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
-    """Compare all sketches of each bucket, and label the members that have a candidate."""
-    for batch in batches:
-        bounds, members = arrays.list_parts(batch["members"])
-        nodes, sketches = members.field("node").to_numpy(), sketch_matrix(members.field("sketch"))
-        labels, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for start, end in pairwise(bounds.tolist()):
-            own = sketches[start:end]
-            are_close = (own[:, None] == own).sum(axis=2, dtype=np.uint8) >= min_agreement
-            links[start:end] = are_close.sum(axis=1) - 1
-            if are_close.all():
-                labels[start:end] = nodes[start:end].min()
-            elif links[start:end].any():
-                labels[start:end] = local_labels(nodes[start:end], *are_close.nonzero())
-        yield pa.record_batch({"node": nodes, "label": labels, "links": links}).filter(pa.array(links > 0))
-
-
 def _binomial_quantile(trials: int, chance: float, risk: float) -> int:
     """The most successes that are reached in all but ``risk`` of the cases."""
     below = 0.0

@@ -3,13 +3,19 @@
 Each task reduces its links to one label per node, and only those labels are merged across tasks.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.tables import stage
 from tripledger.operators.graph import connected_components
 
+LABELS = "node long, label long, links long"
+MAX_BRIDGES_PER_TASK = 1_000_000
+
 
 def local_labels(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The least node that each one is connected to, given links between the positions ``left`` and ``right``."""
@@ -29,12 +35,22 @@ def merge_labels(labels: DataFrame, folder: str) -> DataFrame:
     """Give each ``node`` its ``component`` and the sum of its ``links``.
 
     A row says that a task connected a node to the node ``label``, which has a row from the same task too.
+    Tasks mostly agree, so few bridges are left between labels. They are counted, and merged by one task if they
+    fit into it, or else by joins.
     """
     labels = stage(labels, folder)
     nodes = stage(labels.groupBy("node").agg(F.min("label").alias("least"), F.sum("links").alias("links")), folder)
     bridges = labels.join(nodes, "node").where("label != least")
     bridges = stage(bridges.selectExpr("stack(2, label, least, least, label) AS (source, target)").distinct(), folder)
-    if bridges.isEmpty():
-        return nodes.withColumnRenamed("least", "component")
-    merged = connected_components(bridges).withColumnRenamed("node", "least")
+    if bridges.count() > MAX_BRIDGES_PER_TASK:
+        merged = connected_components(bridges).withColumnRenamed("node", "least")
+    else:
+        merged = stage(bridges.repartition(1).mapInArrow(_merge_bridges, "least long, component long"), folder)
     return nodes.join(merged, "least", "left").selectExpr("node", "coalesce(component, least) AS component", "links")
+
+
+def _merge_bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = np.array([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        nodes, positions = np.unique(ends, return_inverse=True)
+        yield pa.record_batch({"least": nodes, "component": local_labels(nodes, *positions.reshape(ends.shape))})

@@ -17,16 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm import arrays, words
-from tripledger.llm.components import local_labels
+from tripledger.llm.components import LABELS, local_labels
 from tripledger.llm.shingles import shingle_sets
 from tripledger.llm.tables import shuffle_partitions, stage
 
 _DIFFERENCES = "node long, neighbourhood long, copies long, size long, is_core boolean, difference binary"
+
+# Small blocks balance the work, but each set is sent once per block, so blocks grow with their neighbourhood.
+_WANTED_BLOCKS = 16
+_MIN_BLOCK_SETS = 128
+_MAX_BLOCK_SETS = 1024
 _MAX_BLOCK_BYTES = 4 << 20
+
 _COLUMNS_AT_ONCE = 4096
 
 
-def verify_links(members: DataFrame, shingle_size: int, threshold: float, max_block: int, folder: str) -> DataFrame:
+def verify_links(members: DataFrame, shingle_size: int, threshold: float, folder: str) -> DataFrame:
     """Labels for ``merge_labels``, in which a link to a set counts once for each of its copies.
 
     Members have a ``node``, its ``neighbourhood``, ``text``, number of ``copies`` and ``centrality``.
@@ -38,8 +44,8 @@ def verify_links(members: DataFrame, shingle_size: int, threshold: float, max_bl
 
     is_core, core_blocks, outer_blocks = F.col("is_core"), F.col("core_blocks"), F.col("outer_blocks")
     layouts = sets.groupBy("neighbourhood").agg(
-        _num_blocks(is_core, max_block).alias("core_blocks"),
-        _num_blocks(~is_core, max_block).alias("outer_blocks"),
+        _num_blocks(is_core).alias("core_blocks"),
+        _num_blocks(~is_core).alias("outer_blocks"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(is_core, F.col("node"))).alias("core_label"),
     )
@@ -58,13 +64,14 @@ def verify_links(members: DataFrame, shingle_size: int, threshold: float, max_bl
         .groupBy("neighbourhood", "left", "right")
         .agg(F.collect_list(F.struct("node", "block", "copies", "size", "difference")).alias("members"))
     )
-    within_tiles = tiles.mapInArrow(lambda batches: _compare_tiles(batches, limit), "node long, label long, links long")
+    within_tiles = tiles.mapInArrow(lambda batches: _compare_tiles(batches, limit), LABELS)
     return within_cores.unionByName(within_tiles)
 
 
-def _num_blocks(is_member: Column, max_block: int) -> Column:
-    size = F.sum(F.when(is_member, F.octet_length("difference")))
-    return F.ceil(F.greatest(F.count_if(is_member) / max_block, size / _MAX_BLOCK_BYTES))
+def _num_blocks(is_member: Column) -> Column:
+    count, size = F.count_if(is_member), F.sum(F.when(is_member, F.octet_length("difference")))
+    wanted = F.least(count / _MIN_BLOCK_SETS, F.lit(_WANTED_BLOCKS))
+    return F.ceil(F.greatest(wanted, count / _MAX_BLOCK_SETS, size / _MAX_BLOCK_BYTES))
 
 
 def _differences(batches: Iterator[pa.RecordBatch], shingle_size: int, limit: Fraction) -> Iterator[pa.RecordBatch]:

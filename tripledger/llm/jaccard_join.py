@@ -22,8 +22,8 @@ def jaccard_join(
     group of links, named by its least ``doc_id``; all other rows of it are duplicates. Every link is verified
     on the whole sets. A link at the threshold is found with probability ``recall``, closer ones more surely.
 
-    Equal sets are joined once, whatever their number. Links are counted but never listed, and no task
-    compares blocks of many more than ``max_bucket`` sets, however large a class is.
+    Equal sets are joined once, whatever their number. Buckets of up to ``max_bucket`` sets are compared by
+    brute force. Links are counted but never listed, in tiles of bounded size however large a class is.
 
     A text with fewer words than a shingle is one shingle. Null and blank texts are linked to nothing, and long
     ones are read whole. Repeated rows are copies of each other. Null ids come last, and rows that share an id
@@ -61,7 +61,7 @@ def _classify(docs: DataFrame, shingle_size: int, threshold: float, recall: floa
             .join(texts.drop("doc_id"), DOCUMENT_KEY)
             .dropDuplicates(["node"])
         )
-        linked = merge_labels(verify_links(stage(members, folder), shingle_size, threshold, max_bucket, folder), folder)
+        linked = merge_labels(verify_links(stage(members, folder), shingle_size, threshold, folder), folder)
         return stage(_by_document(rows, sets.drop("sketch").join(linked, "node", "left"), folder))
 
 
