@@ -12,6 +12,14 @@ def found(result):
     return {row.doc_id: (row.class_id, row.n_links) for row in result.collect()}
 
 
+def tangled_texts():
+    """A group of close and loose copies, a chain of overlapping texts, and pairs that all share one passage."""
+    base, chain, passage = support.prose(1, 300), support.prose(2, 500).split(), support.prose(3, 70)
+    texts = [support.edited(base, seed, seed % 9) for seed in range(90)]
+    texts += [" ".join(chain[start : start + 200]) for start in range(0, 300, 15)]
+    return texts + [f"{passage} {support.prose(100 + seed // 2, 25)} end{seed}" for seed in range(120)]
+
+
 def test_sample_documents(spark, sample_dir):
     expected = support.classes_and_links(support.stored_rows(sample_dir, "documents", "doc_id", "text"))
     assert found(queries.near_duplicate_classes(spark, sample_dir)) == expected
@@ -23,17 +31,20 @@ def test_large_groups_chains_and_a_common_passage_in_small_buckets(spark, monkey
     if by_shuffles:
         monkeypatch.setattr(chosen_path, "MAX_SETS_PER_TASK", 24)
         monkeypatch.setattr(components, "MAX_BRIDGES_PER_TASK", 0)
-    base, chain, passage = support.prose(1, 300), support.prose(2, 500).split(), support.prose(3, 70)
-    texts = [support.edited(base, seed, seed % 7) for seed in range(90)]
-    texts += [" ".join(chain[start : start + 200]) for start in range(0, 300, 15)]
-    texts += [f"{passage} {support.prose(100 + seed // 2, 25)} end{seed}" for seed in range(120)]
-    runs, run = [], ChosenPathSearch._run
+    texts, runs, run = tangled_texts(), [], ChosenPathSearch._run
     monkeypatch.setattr(ChosenPathSearch, "_run", lambda *arguments: runs.append(arguments[2]) or run(*arguments))
     result = jaccard_join(support.documents(spark, texts), max_bucket=24)
     assert found(result) == support.classes_and_links(enumerate(texts))
     assert (len(runs) > 1) == by_shuffles
 
 
+def test_dropping_copies_needs_no_counts_to_keep_one_document_per_class(spark):
+    texts = tangled_texts()
+    kept = drop_near_duplicates(support.documents(spark, texts)).collect()
+    classes = {class_id for class_id, _ in support.classes_and_links(enumerate(texts)).values()}
+    assert sorted(row.doc_id for row in kept) == sorted(classes)
+
+
 def test_links_at_the_threshold_are_recalled_and_none_below_it(spark):
     texts = []
     for seed in range(600):

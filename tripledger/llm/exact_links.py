@@ -32,15 +32,16 @@ _MAX_BLOCK_BYTES = 4 << 20
 _COLUMNS_AT_ONCE = 4096
 
 
-def verify_links(members: DataFrame, shingle_size: int, threshold: float, folder: str) -> DataFrame:
+def verify_links(members: DataFrame, shingle_size: int, threshold: float, count: bool, folder: str) -> DataFrame:
     """Labels for ``merge_labels``, in which a link to a set counts once for each of its copies.
 
-    Members have a ``node``, its ``neighbourhood``, ``text``, number of ``copies`` and ``centrality``.
+    Members have a ``node``, its ``neighbourhood``, ``text``, number of ``copies`` and ``centrality``. Unless
+    the links must ``count`` exactly, the core takes in every set that is linked to the pivot, which connects them.
     """
     limit = Fraction(threshold).limit_denominator(1_000_000)
     pivots = members.groupBy("neighbourhood").agg(F.max_by("text", F.struct("centrality", "node")).alias("pivot"))
-    sets = members.join(stage(pivots, folder), "neighbourhood")
-    sets = stage(sets.mapInArrow(lambda batches: _differences(batches, shingle_size, limit), _DIFFERENCES), folder)
+    sets, radius = members.join(stage(pivots, folder), "neighbourhood"), (1 - limit) / (2 if count else 1)
+    sets = stage(sets.mapInArrow(lambda batches: _differences(batches, shingle_size, radius), _DIFFERENCES), folder)
 
     is_core, core_blocks, outer_blocks = F.col("is_core"), F.col("core_blocks"), F.col("outer_blocks")
     layouts = sets.groupBy("neighbourhood").agg(
@@ -74,7 +75,7 @@ def _num_blocks(is_member: Column) -> Column:
     return F.ceil(F.greatest(wanted, count / _MAX_BLOCK_SETS, size / _MAX_BLOCK_BYTES))
 
 
-def _differences(batches: Iterator[pa.RecordBatch], shingle_size: int, limit: Fraction) -> Iterator[pa.RecordBatch]:
+def _differences(batches: Iterator[pa.RecordBatch], shingle_size: int, radius: Fraction) -> Iterator[pa.RecordBatch]:
     for chunk in words.chunks(batches):
         pivots = chunk["pivot"].dictionary_encode()
         pivot_sets = shingle_sets(pivots.dictionary, shingle_size)
@@ -83,7 +84,7 @@ def _differences(batches: Iterator[pa.RecordBatch], shingle_size: int, limit: Fr
             difference = np.setxor1d(own, pivot_sets[pivot], assume_unique=True)
             union = (len(own) + len(pivot_sets[pivot]) + len(difference)) // 2
             sizes.append(len(own))
-            is_core.append(2 * len(difference) <= (1 - limit) * union)
+            is_core.append(len(difference) <= radius * union)
             differences.append(difference.tobytes())
         kept = {name: chunk[name] for name in ("node", "neighbourhood", "copies")}
         yield pa.record_batch({**kept, "size": sizes, "is_core": is_core, "difference": differences})

@@ -30,7 +30,7 @@ def jaccard_join(
     are ordered by a hash of their text; classes named by such ids need not have distinct names. Other columns
     are ignored. No rows give no rows.
     """
-    return _classify(docs, shingle_size, threshold, recall, max_bucket).drop(*DOCUMENT_KEY)
+    return _classify(docs, shingle_size, threshold, recall, max_bucket, count_links=True).drop(*DOCUMENT_KEY)
 
 
 def drop_near_duplicates(
@@ -38,15 +38,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each class of ``jaccard_join``, with all its columns.
 
+    No links are counted, so the near copies of one text cost linear time, whatever their number.
+
     Of rows that have the same id and the same text, even a null or blank one, any one stays.
     """
-    firsts = _classify(docs, shingle_size, threshold, recall, max_bucket).where("NOT is_duplicate")
+    firsts = _classify(docs, shingle_size, threshold, recall, max_bucket, count_links=False).where("NOT is_duplicate")
     carried = Carried(docs)
     rows = carried.documents().drop("doc_id", "text").dropDuplicates(DOCUMENT_KEY)
     return carried.restore(rows.join(firsts, DOCUMENT_KEY, "left_semi"))
 
 
-def _classify(docs: DataFrame, shingle_size: int, threshold: float, recall: float, max_bucket: int) -> DataFrame:
+def _classify(
+    docs: DataFrame, shingle_size: int, threshold: float, recall: float, max_bucket: int, count_links: bool
+) -> DataFrame:
     if shingle_size < 1 or max_bucket < 2 or not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("Needed: shingle_size >= 1, max_bucket >= 2, 0 < threshold <= 1 and 0 < recall < 1.")
     texts = Carried(spread(docs)).documents().select(*DOCUMENT_KEY, "doc_id", "text")
@@ -61,7 +65,8 @@ def _classify(docs: DataFrame, shingle_size: int, threshold: float, recall: floa
             .join(texts.drop("doc_id"), DOCUMENT_KEY)
             .dropDuplicates(["node"])
         )
-        linked = merge_labels(verify_links(stage(members, folder), shingle_size, threshold, folder), folder)
+        labels = verify_links(stage(members, folder), shingle_size, threshold, count_links, folder)
+        linked = merge_labels(labels, folder)
         return stage(_by_document(rows, sets.drop("sketch").join(linked, "node", "left"), folder))
 
 
