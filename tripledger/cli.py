@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tripledger.defaults import REPORT_DAY
-from tripledger.ingest.folder import check_incoming_folder, ingest_folder, ingest_folder_into_database
+from tripledger.ingest import folder
 from tripledger.operators.validation import Rules
 from tripledger.plans import (
     adhoc,
@@ -44,22 +45,34 @@ _OPTION_TYPES = {
 _ROWS_SHOWN = 50
 
 
-def commands() -> dict[str, Callable]:
-    """The function behind each sub-command."""
-    functions = [
-        function
-        for module in _MODULES
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that some modules define for others to use, by name."""
+    return {
+        name: function
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-    functions = [ingest_folder, ingest_folder_into_database, check_incoming_folder, *functions, adhoc.run_sql]
-    return {function.__name__: function for function in functions}
+    }
+
+
+def commands() -> dict[str, Callable]:
+    """The function behind each sub-command."""
+    return public_functions(folder, *_MODULES) | {"run_sql": adhoc.run_sql}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
-    function, save_to = commands()[options.pop("command")], options.pop("save_to", None)
+    """Run one of the ``commands``."""
+    parser = argparse.ArgumentParser(prog="tripledger", description="Validate, store and analyse delivery trips.")
+    run_command(parser, commands(), arguments)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, functions: Mapping[str, Callable], arguments: Sequence[str] | None = None
+) -> None:
+    """Run the function that the arguments name, and save its result or show the first rows."""
+    _add_commands(parser, functions)
+    options = vars(parser.parse_args(arguments))
+    function, save_to = functions[options.pop("command")], options.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripledger").setLevel(logging.INFO)
 
@@ -70,10 +83,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(_ROWS_SHOWN, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tripledger", description="Validate, store and analyse delivery trips.")
+def _add_commands(parser: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in functions.items():
         description, signature = inspect.getdoc(function), inspect.signature(function)
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in signature.parameters.values():
@@ -81,7 +93,6 @@ def _parser() -> argparse.ArgumentParser:
                 _add_option(command, parameter)
         if signature.return_annotation is DataFrame:
             command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
-    return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

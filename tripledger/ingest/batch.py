@@ -124,9 +124,10 @@ def quarantine_others(
     # Only a repeated job has duplicates, so the texts of all other jobs can stay out of the shuffle.
     (copies,) = narrow_to(taken.where("num_lines > 1"), checked.where("is_loadable"))
     duplicates = copies.join(taken.select("line_id"), "line_id", "left_anti")
-    others = duplicates.unionByName(checked.where((F.col("is_good") | F.lit(with_bad)) & ~F.col("is_loadable")))
+    others = checked.where((F.col("is_good") | F.lit(with_bad)) & ~F.col("is_loadable")).unionByName(duplicates)
     reason = "CASE WHEN is_loadable THEN 'duplicate' WHEN is_good THEN 'unloadable' ELSE error_type END AS reason"
-    warehouse.quarantine.append(others.selectExpr("*", reason), batch)
+    if not others.isEmpty():
+        warehouse.quarantine.append(others.selectExpr("*", reason), batch)
 
 
 def archive_checked(checked: DataFrame, warehouse: Warehouse, batch: str) -> None:
