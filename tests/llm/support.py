@@ -41,8 +41,8 @@ def edited(text, seed, num_edits):
 def documents(spark, rows, partitions=2):
     """A table from pairs of an id and a text, or from texts, which are then numbered."""
     pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    columns = {"doc_id": pa.array([i for i, _ in pairs], pa.int64()), "text": pa.array([t for _, t in pairs], pa.string())}
-    return spark.createDataFrame(pa.table(columns)).coalesce(partitions)
+    ids, texts = pa.array([i for i, _ in pairs], pa.int64()), pa.array([text for _, text in pairs], pa.string())
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).coalesce(partitions)
 
 
 def with_clashing_columns(rows):

@@ -14,7 +14,8 @@ ITEMS = "item_id long, question string, answer string"
 
 
 def leaks(result):
-    return {row.doc_id: sorted(m.item_id for m in row.matches if m.is_leak) for row in result.collect() if row.contaminated}
+    rows = result.where("contaminated").collect()
+    return {row.doc_id: sorted(match.item_id for match in row.matches if match.is_leak) for row in rows}
 
 
 @pytest.mark.parametrize("threshold", [0.05, 1.5, 4.0, 99.0])
@@ -54,7 +55,7 @@ def test_scores_are_bm25_relative_to_the_item_itself(spark):
 def test_planted_items_are_found_anywhere_and_verified(spark, max_index_terms):
     question, answer, essay = support.prose(1, 40), "Blue whale", support.prose(2, 500)
     items = [(0, question, answer), (1, essay, None), *((n, support.prose(n + 10, 20), "yes") for n in range(2, 20))]
-    texts = [f"{support.prose(at, at + 1, 9)} {question} {answer} {support.prose(at, 70, 9)}" for at in range(0, 140, 7)]
+    texts = [f"{support.prose(at, at, 9)} {question} {answer} {support.prose(at, 70, 9)}" for at in range(1, 141, 7)]
     texts += [
         f"{question.upper().replace(' ', ' -- ')}\nAnswer: BLUE, whale!",
         f"{support.edited(question, 1, 3)} {answer}",

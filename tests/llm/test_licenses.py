@@ -36,18 +36,23 @@ def test_cosines_equal_those_of_dense_vectors(spark):
         }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
+    def cosine(one, other):
+        return sum(weight * other.get(term, 0) for term, weight in one.items())
+
     for text, row in zip(texts, scan_texts(spark, texts, templates=templates, min_cosine=0.6), strict=True):
-        cosines = {t.license: sum(w * vector(t.text).get(term, 0) for term, w in vector(text).items()) for t in templates}
+        cosines = {name: cosine(vector(text), vector(wording)) for name, wording in templates}
         best = max(cosines, key=cosines.get)
-        assert (row.license, row.cosine) == ((best, pytest.approx(cosines[best])) if cosines[best] >= 0.6 else (None, None))
+        expected = (best, pytest.approx(cosines[best])) if cosines[best] >= 0.6 else (None, None)
+        assert (row.license, row.cosine) == expected
 
 
 def test_headers_are_found_in_comments_and_at_the_end_of_long_texts(spark):
     bsd = max((template.text for template in TEMPLATES if template.license == "BSD-3-Clause"), key=len)
     comment = "# All rights reserved.\n#\n# " + bsd.replace("\n", "\n# ").replace(". ", ".\n#\n# ")
     body = support.prose(1, 100_000)
-    texts = [f"{comment}\n\n{body}", f"{body}\n// {MIT}", "All rights reserved.", "We discussed the license at MIT.", "", None]
-    assert [row.license for row in scan_texts(spark, texts)] == ["BSD-3-Clause", "MIT", RESERVED, None, None, None]
+    texts = [f"{comment}\n\n{body}", f"{body}\n// {MIT}", "All rights reserved.", "We discussed the license at MIT."]
+    rows = scan_texts(spark, [*texts, "", None])
+    assert [row.license for row in rows] == ["BSD-3-Clause", "MIT", RESERVED, None, None, None]
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark):

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import support
@@ -28,9 +27,10 @@ def corpus_dir(spark, tmp_path_factory):
         (9, ""),
         *[(None, LONG)] * 2,
     ]
-    docs = support.documents(spark, pairs).withColumns({"n_chars": F.length("text").cast("long"), "lang": F.lit(None).cast("string")})
+    docs = support.documents(spark, pairs).selectExpr("*", "BIGINT(length(text)) AS n_chars", "STRING(NULL) AS lang")
     support.with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(0, ITEM), (1, None), (None, "")], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    items = spark.createDataFrame([(0, ITEM), (1, None), (None, "")], "item_id long, text string")
+    items.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -49,7 +49,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
 
 def test_the_whole_run_packs_what_is_left(spark, corpus_dir):
     rows = corpus_pipeline.run(spark, corpus_dir).orderBy("doc_id", "piece").collect()
-    expected = [token for text in (LONG, FIRST, f"{SECOND} {PASSAGE}", THIRD) for token in (*support.token_ids(text), 0)]
+    left = (LONG, FIRST, f"{SECOND} {PASSAGE}", THIRD)
+    expected = [token for text in left for token in (*support.token_ids(text), 0)]
     assert np.frombuffer(b"".join(row.ids for row in rows), "<u4").tolist() == expected
 
 

@@ -41,7 +41,7 @@ def test_odd_rows_and_uneven_grades(spark):
     marks = {1: "dire awful dull", 2.5: "dull", 10: "fine lucid"}
     grades = [*marks] * 40
     pairs = [(i, f"{marks[grade]} {support.prose(i, 8)}") for i, grade in enumerate(grades)]
-    odd = [(None, None), (200, None), (201, ""), (0, pairs[0][1]), (202, f"{support.prose(1, 10**5, 9)} dire awful dull")]
+    odd = [(None, None), (200, None), (201, ""), pairs[0], (202, f"{support.prose(1, 10**5, 9)} dire awful dull")]
     ratings = [(i, float(grade)) for i, grade in enumerate(grades)]
     ratings += [(None, 7.0), (1, None), (2, float("nan")), (999, 8.0), (0, 1.0), (200, 2.5)]
     docs = support.with_clashing_columns(support.documents(spark, pairs + odd))

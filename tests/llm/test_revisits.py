@@ -48,8 +48,9 @@ def test_canonical_urls(spark):
 
 def test_a_url_that_spans_many_slices_resolves_like_any_other(spark, as_if_large):
     draw = random.Random(4)
-    visits = [(f"{n:03}", draw.choice(["hot"] * 5 + [*"abcxyz"]), draw.randrange(200), draw.random() < 0.05) for n in range(900)]
-    records = [response(*visit, payload=visit[0].encode()) if is_full else revisit(*visit) for *visit, is_full in visits]
+    pages = ["hot"] * 5 + [*"abcxyz"]
+    visits = [(f"{n:03}", draw.choice(pages), draw.randrange(200), draw.random() < 0.05) for n in range(900)]
+    records = [response(*visit, payload=visit[0].encode()) if full else revisit(*visit) for *visit, full in visits]
     rows = resolved(spark, records)
     assert len(rows) == sum(not is_full for *_, is_full in visits)
     for name, page, minute, is_full in visits:

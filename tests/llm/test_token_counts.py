@@ -28,9 +28,9 @@ def assert_answers(histogram, lengths):
         for length, count in sorted(Counter(lengths).items())
     ]
     limits = sorted({0, 1, 2, 512, ordered[len(ordered) // 2], ordered[-1] - 1, ordered[-1], ordered[-1] + 5})
+    kept = {limit: sum(min(length, limit) for length in lengths) for limit in limits}
     assert sorted(map(tuple, truncated_totals(histogram, limits).collect())) == [
-        (limit, sum(n > limit for n in lengths), sum(min(n, limit) for n in lengths), sum(max(n - limit, 0) for n in lengths))
-        for limit in limits
+        (limit, sum(length > limit for length in lengths), kept[limit], sum(lengths) - kept[limit]) for limit in limits
     ]
     shares = [0, 0.07, 0.5, 0.99, 1]
     assert dict(length_quantiles(histogram, shares).collect()) == {
@@ -53,4 +53,5 @@ def test_odd_rows_each_count_and_histograms_merge(spark):
 
 def test_no_rows(spark):
     histogram = length_histogram(support.documents(spark, []))
-    assert histogram.isEmpty() and truncated_totals(histogram, [8]).isEmpty() and length_quantiles(histogram, [1]).isEmpty()
+    assert histogram.isEmpty()
+    assert truncated_totals(histogram, [8]).isEmpty() and length_quantiles(histogram, [1]).isEmpty()
