@@ -68,5 +68,5 @@ def test_other_columns_and_no_rows(spark):
 
 def test_a_filter_on_the_verdict_repeats_no_work(spark):
     plan = support.plan_of(clean_documents(support.documents(spark, ["a"])).where("kept"))
-    assert plan.count("sequence(") == 1
+    assert plan.count("xxhash64(") == 1
     assert "Exchange" not in plan and "Python" not in plan

@@ -14,9 +14,10 @@ from tripledger.llm.tables import WORD, Carried, let, spread
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
 _REPEAT_WINDOW = 5
-_SYMBOLS = "[#*$%&|<>]+"
-_LOUD_MARKS = "[!?#*$%&|<>~^=]+"
-_MENU_SEPARATOR = r" [|>/»›·•] "
+_MAX_SEARCHED = 64
+_SYMBOLS = "#*$%&|<>"
+_LOUD_MARKS = "!?#*$%&|<>~^="
+_MENU_SIGNS = "|>/»›·•"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]?(?:\s|$)|[。！？।؟]"""
 
 
@@ -106,33 +107,41 @@ def _word_figures(words: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in repeated windows. Hashes clear most texts; the others sort their windows."""
+    """How many words lie in repeated windows. Hashes clear most windows; the others are sorted and compared."""
+    size = F.lit(_REPEAT_WINDOW)
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_REPEAT_WINDOW)]
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, _REPEAT_WINDOW)
+    def spelt_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).cast("binary").alias("words"), start.alias("start"))
 
     def starts_of_repeats(ordered: Column) -> Column:
         def is_repeated(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return ((entry.hash == before.hash) & (entry.words == before.words)) | (
-                (entry.hash == after.hash) & (entry.words == after.words)
-            )
+            return (entry.words == F.get(ordered, i - 1).words) | (entry.words == F.get(ordered, i + 1).words)
 
         return F.sort_array(F.filter(ordered, is_repeated).start)
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, size)))
 
-    def count(hashes: Column) -> Column:
-        entries = F.transform(
-            hashes, lambda value, i: F.struct(value.alias("hash"), window(i).alias("words"), i.alias("start"))
-        )
-        some_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(some_repeat, let(let(F.sort_array(entries), starts_of_repeats), covered)).otherwise(0)
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda start: F.xxhash64(*window(start)))
+    suspects = F.sort_array(F.transform(let(hashes, _maybe_repeated), spelt_out))
+    return F.when(F.size(words) > size, let(let(suspects, starts_of_repeats), covered)).otherwise(0)
 
-    size = F.lit(_REPEAT_WINDOW)
-    window_hashes = F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda start: F.xxhash64(window(start)))
-    return F.when(F.size(words) > size, let(window_hashes, count)).otherwise(0)
+
+def _maybe_repeated(values: Column) -> Column:
+    """The positions of the values that occur twice. If many do, all positions, since a search would not pay."""
+
+    def repeated(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda value, i: value == F.get(ordered, i + 1)))
+
+    def positions(wanted: Column) -> Column:
+        every, are_many = F.sequence(F.lit(0), F.size(values) - 1), F.size(wanted) > _MAX_SEARCHED
+        return F.filter(every, lambda i: are_many | F.array_contains(wanted, values[i]))
+
+    has_repeats = F.size(F.array_distinct(values)) < F.size(values)
+    return F.when(has_repeats, let(let(F.sort_array(values), repeated), positions)).otherwise(F.array())
 
 
 def _line_figures(lines: Column, rules: QualityRules) -> Column:
@@ -152,18 +161,22 @@ def _line_figures(lines: Column, rules: QualityRules) -> Column:
 
 def _line_fault(line: Column, rules: QualityRules) -> Column:
     """The first rule that a line fails, or null. Cheap tests come first, so that few lines are split into words."""
-    n_words, separators = F.size(_words(line)), F.regexp_count(line, F.lit(_MENU_SEPARATOR))
-    is_menu = line.rlike(_MENU_SEPARATOR) & (n_words - separators <= rules.max_words_per_menu_item * (separators + 1))
+    n_words, separators = F.regexp_count(line, F.lit(WORD)), F.regexp_count(line, F.lit(f" [{_MENU_SIGNS}] "))
+    has_short_items = let(separators, lambda n: (n > 0) & (n_words - n <= rules.max_words_per_menu_item * (n + 1)))
     is_short = F.length(line) <= rules.max_boilerplate_chars
     is_label = is_short & line.rlike(rf"(?iU)^\W*{_any_of(rules.navigation_labels)}\W*$")
-    is_stock = is_short & F.lower(line).rlike(_any_of(rules.boilerplate_phrases))
-    is_loud = line.rlike(_LOUD_MARKS) & (_count_ascii(line, _LOUD_MARKS) > n_words)
-    return (
-        F.when(~line.rlike(WORD), F.lit(None))
-        .when(is_menu | is_label, "navigation")
-        .when(is_stock, "boilerplate")
-        .when(is_loud | ~(line.endswith(".") | line.rlike(_SENTENCE_END)), "punctuation")
-    )
+    phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases]).cast("array<string>")
+    is_stock = is_short & let(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
+    ends_no_sentence = ~line.endswith(".") & ~line.rlike(_SENTENCE_END) & line.rlike(WORD)
+
+    def fault(has_signs: Column) -> Column:
+        return (
+            F.when((has_signs & has_short_items) | is_label, "navigation")
+            .when(is_stock, "boilerplate")
+            .when((has_signs & (_count_ascii(line, _LOUD_MARKS) > n_words)) | ends_no_sentence, "punctuation")
+        )
+
+    return let(line.rlike(f"[{_LOUD_MARKS}{_MENU_SIGNS}]"), fault)
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
@@ -174,8 +187,8 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _count_ascii(text: Column, pattern: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.regexp_replace(text, pattern, ""))
+def _count_ascii(text: Column, characters: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
 def _total(numbers: Column) -> Column:
