@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripledger.llm import arrays
 from tripledger.llm.components import LABELS, local_labels
 from tripledger.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, sketch_matrix
-from tripledger.llm.tables import stage
+from tripledger.llm.tables import group_totals, stage
 
 MAX_SETS_PER_TASK = 5000
 
@@ -75,23 +75,22 @@ class ChosenPathSearch:
         """The labels from several runs, and what each split after the first added to a set's ``log_miss``."""
         runs = F.explode(F.sequence(F.lit(first_run), F.lit(first_run + self._runs_at_once - 1)))
         members = sets.withColumn("run", runs).withColumn("bucket", F.xxhash64("run"))
-        small, dense, deeper = [], [], []
+        small, dense, deeper, fits_task = [], [], [], F.col("count") <= MAX_SETS_PER_TASK
         for splits in count(1):
             members = _split(members)
             sizes = stage(members.groupBy("bucket").count().where("count > 1"), self._folder)
-            shared = stage(members.join(sizes, "bucket"), self._folder)
-            small.append(shared.where(F.col("count") <= MAX_SETS_PER_TASK))
-            large = shared.where(F.col("count") > MAX_SETS_PER_TASK)
-            if large.isEmpty():
+            small.append(members.join(sizes.where(fits_task), "bucket"))
+            if sizes.where(~fits_task).isEmpty():
                 break
-            large = stage(self._with_density(large.join(sets, "node")), self._folder)
+            large = members.join(sizes.where(~fits_task), "bucket").join(sets, "node")
+            large = stage(self._with_density(large).drop("sketch"), self._folder)
             dense.append(large.where("is_dense").selectExpr("node", "label", "count - 1 AS links"))
-            members = large.where("NOT is_dense")
-            if members.isEmpty():
+            loose = large.where("NOT is_dense")
+            if loose.isEmpty():
                 break
-            deeper.append(
-                members.select("node", F.lit(self._log_miss(splits + 1) - self._log_miss(splits)).alias("log_miss"))
-            )
+            added = self._log_miss(splits + 1) - self._log_miss(splits)
+            deeper.append(loose.select("node", F.lit(added).alias("log_miss")))
+            members = loose.join(sets, "node")
 
         in_task = self._in_task
         buckets = _union(small).join(sets, "node").groupBy("bucket")
@@ -103,12 +102,14 @@ class ChosenPathSearch:
         """Add whether random members of the bucket are, on average, candidates for each other, and its ``label``."""
         samples = [f"sample_{number}" for number in range(_DENSITY_SAMPLES)]
         agreement = sum(_agreement(one, other) for one, other in pairwise(samples)) / (len(samples) - 1)
-        buckets = members.groupBy("bucket").agg(
+        buckets = group_totals(
+            members,
+            "bucket",
             F.min("node").alias("label"),
             *(F.min_by("sketch", F.xxhash64(F.lit(name), "bucket", "sketch")).alias(name) for name in samples),
         )
         buckets = buckets.select("bucket", "label", (agreement >= self._min_agreement).alias("is_dense"))
-        return members.join(stage(buckets, self._folder), "bucket")
+        return members.join(buckets, "bucket")
 
     def _log_miss(self, splits: int) -> float:
         """The logarithm of the chance that a run with so many shuffled splits misses a pair at the threshold."""

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.tables import stage
@@ -39,8 +39,8 @@ def merge_labels(labels: DataFrame, folder: str) -> DataFrame:
     fit into it, or else by joins.
     """
     labels = stage(labels, folder)
-    nodes = stage(labels.groupBy("node").agg(F.min("label").alias("least"), F.sum("links").alias("links")), folder)
-    bridges = labels.join(nodes, "node").where("label != least")
+    nodes = labels.groupBy("node").agg(F.min("label").alias("least"), F.sum("links").alias("links"))
+    bridges = labels.withColumn("least", F.min("label").over(Window.partitionBy("node"))).where("label != least")
     bridges = stage(bridges.selectExpr("stack(2, label, least, least, label) AS (source, target)").distinct(), folder)
     if bridges.count() > MAX_BRIDGES_PER_TASK:
         merged = connected_components(bridges).withColumnRenamed("node", "least")

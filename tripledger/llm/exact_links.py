@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripledger.llm import arrays, words
 from tripledger.llm.components import LABELS, local_labels
 from tripledger.llm.shingles import shingle_sets
-from tripledger.llm.tables import shuffle_partitions, stage
+from tripledger.llm.tables import group_totals, shuffle_partitions, stage
 
 _DIFFERENCES = "node long, neighbourhood long, copies long, size long, is_core boolean, difference binary"
 
@@ -39,30 +39,35 @@ def verify_links(members: DataFrame, shingle_size: int, threshold: float, count:
     the links must ``count`` exactly, the core takes in every set that is linked to the pivot, which connects them.
     """
     limit = Fraction(threshold).limit_denominator(1_000_000)
-    pivots = members.groupBy("neighbourhood").agg(F.max_by("text", F.struct("centrality", "node")).alias("pivot"))
-    sets, radius = members.join(stage(pivots, folder), "neighbourhood"), (1 - limit) / (2 if count else 1)
+    pivots = group_totals(members, "neighbourhood", F.max_by("text", F.struct("centrality", "node")).alias("pivot"))
+    sets, radius = members.join(pivots, "neighbourhood"), (1 - limit) / (2 if count else 1)
     sets = stage(sets.mapInArrow(lambda batches: _differences(batches, shingle_size, radius), _DIFFERENCES), folder)
 
     is_core, core_blocks, outer_blocks = F.col("is_core"), F.col("core_blocks"), F.col("outer_blocks")
-    layouts = sets.groupBy("neighbourhood").agg(
+    layouts = group_totals(
+        sets,
+        "neighbourhood",
         _num_blocks(is_core).alias("core_blocks"),
         _num_blocks(~is_core).alias("outer_blocks"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(is_core, F.col("node"))).alias("core_label"),
     )
-    sets = sets.join(stage(layouts, folder), "neighbourhood")
+    sets = sets.join(layouts, "neighbourhood")
     within_cores = sets.where(is_core).selectExpr("node", "core_label AS label", "core_copies - copies AS links")
 
     draw = F.xxhash64("node")
     block = F.when(is_core, F.pmod(draw, core_blocks)).otherwise(core_blocks + F.pmod(draw, outer_blocks))
     partners = F.sequence(F.when(is_core, core_blocks).otherwise(0), core_blocks + outer_blocks - 1)
+    # A neighbourhood's tiles are dealt out in turn, since hashing would give some tasks several and others none.
+    num_tasks = shuffle_partitions(members.sparkSession)
+    turn = F.hash("neighbourhood") + F.shiftright(F.col("right") * (F.col("right") + 1), 1) + F.col("left")
     tiles = (
         sets.where(outer_blocks > 0)
         .withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        # A tile's work grows faster than its bytes, so small partitions must not be merged.
-        .repartition(shuffle_partitions(members.sparkSession), "neighbourhood", "left", "right")
-        .groupBy("neighbourhood", "left", "right")
+        .withColumn("task", F.pmod(turn, F.lit(num_tasks)).cast("int"))
+        .repartitionById(num_tasks, "task")
+        .groupBy("task", "neighbourhood", "left", "right")
         .agg(F.collect_list(F.struct("node", "block", "copies", "size", "difference")).alias("members"))
     )
     within_tiles = tiles.mapInArrow(lambda batches: _compare_tiles(batches, limit), LABELS)

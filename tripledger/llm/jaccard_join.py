@@ -8,7 +8,7 @@ from tripledger.llm import shingles, words
 from tripledger.llm.chosen_path import ChosenPathSearch
 from tripledger.llm.components import merge_labels
 from tripledger.llm.exact_links import verify_links
-from tripledger.llm.tables import DOCUMENT_KEY, Carried, spread, stage
+from tripledger.llm.tables import DOCUMENT_KEY, Carried, group_totals, spread, stage
 from tripledger.sources.scratch import work_folder
 
 
@@ -67,7 +67,7 @@ def _classify(
         )
         labels = verify_links(stage(members, folder), shingle_size, threshold, count_links, folder)
         linked = merge_labels(labels, folder)
-        return stage(_by_document(rows, sets.drop("sketch").join(linked, "node", "left"), folder))
+        return stage(_by_document(rows, sets.drop("sketch").join(linked, "node", "left")))
 
 
 def _sketched(texts: DataFrame, shingle_size: int) -> DataFrame:
@@ -87,13 +87,12 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.select("digest", "copies", "first.*")
 
 
-def _by_document(rows: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+def _by_document(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Hand each set's ``component`` and ``links``, which are null if it has none, on to its rows."""
-    sets = stage(sets.withColumn("component", F.coalesce("component", "node")), folder)
-    classes = sets.groupBy("component").agg(
-        F.min(F.struct(*DOCUMENT_KEY, "node", "doc_id")).alias("first"), F.sum("copies").alias("class_size")
-    )
-    verdicts = sets.join(stage(classes, folder), "component").select("digest", "first", "class_size", "links", "copies")
+    sets = sets.withColumn("component", F.coalesce("component", "node"))
+    first_row = F.min(F.struct(*DOCUMENT_KEY, "node", "doc_id"))
+    classes = group_totals(sets, "component", first_row.alias("first"), F.sum("copies").alias("class_size"))
+    verdicts = sets.join(classes, "component").select("digest", "first", "class_size", "links", "copies")
     first = F.col("first")
     # Rows without a set have no verdict; their own number keeps them from meeting in one task.
     rows = rows.withColumn("digest", F.coalesce("digest", F.unhex(F.hex("node"))))

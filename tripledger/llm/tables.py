@@ -74,11 +74,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def stage(rows: DataFrame, folder: str | None = None, compression: str = "snappy") -> DataFrame:
-    """Write rows to the shared folder and free the shuffle files behind them, which nothing will read again.
-
-    Stage the totals of groups before joining them back to their rows. Spark splits a hot key of a join with a
-    table, but not of a join with an aggregate on the same key.
-    """
+    """Write rows to the shared folder and free the shuffle files behind them, which nothing will read again."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": compression,
@@ -87,6 +83,15 @@ def stage(rows: DataFrame, folder: str | None = None, compression: str = "snappy
         return scratch.stage(rows, folder)
 
 
+def group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row per group, to be joined back to groups of any size.
+
+    Spark splits a hot key only in a join that shuffles both sides itself. Carrying the key as a value keeps the
+    join from reusing this aggregate's partitions. Staging the totals does the same, if they are needed twice.
+    """
+    return rows.groupBy(F.col(key).alias("group")).agg(F.max(key).alias(key), *aggregates).drop("group")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once, however often ``use`` refers to it, even inside a loop over an array."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
