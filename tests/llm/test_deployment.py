@@ -1,7 +1,8 @@
 """The command line, and that tasks can run where this package is not installed."""
 
 import pickle
-from io import BytesIO
+import subprocess
+import sys
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
@@ -12,18 +13,15 @@ from tripledger.llm import queries
 from tripledger.llm.__main__ import main
 from tripledger.llm.licenses import scan_licenses
 
+LOAD_WITHOUT_PACKAGE = """
+import pickle, sys
+from pyspark.core import broadcast
 
-class WithoutPackage(pickle.Unpickler):
-    """Loads a task as an executor would that lacks the package."""
-
-    def find_class(self, module, name):
-        found = super().find_class(self._elsewhere(module), name)
-        return (lambda wanted: found(self._elsewhere(wanted))) if name == "subimport" else found
-
-    @staticmethod
-    def _elsewhere(module):
-        assert not module.startswith("tripledger")
-        return module
+sys.modules["tripledger"] = None
+broadcast._from_id = str
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
 
 
 @pytest.fixture(scope="module")
@@ -55,4 +53,5 @@ def test_tasks_carry_their_code(spark, corpus_dir, monkeypatch):
         queries.token_length_histogram,
     ):
         query(spark, corpus_dir)
-    assert sent and all(WithoutPackage(BytesIO(task)).load() for task in sent)
+    assert sent
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_PACKAGE], input=pickle.dumps(sent), check=True)
