@@ -66,7 +66,7 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse, batch: str, rules: Rule
         )
         report, _ = run_together(
             warehouse.spark,
-            lambda: _load(checked, warehouse, index, batch, work, rules),
+            lambda: _load(checked, warehouse, index, batch, work, rules, report_files=True),
             lambda: archive_checked(checked, warehouse, batch),
         )
     _store_report(report, warehouse)
@@ -149,6 +149,7 @@ def _load(
     rules: Rules = Rules.STANDARD,
     tables: Sequence[str] = TRIP_TABLES,
     quarantine_bad: bool = False,
+    report_files: bool = False,
 ) -> LoadReport:
     jobs, legs = (index.jobs, index.legs) if index else warehouse.trip_tables()
     for name, table in zip(TRIP_TABLES, (jobs, legs), strict=True):
@@ -168,13 +169,10 @@ def _load(
         if index:
             index.refresh()
 
-    report, *_ = run_together(
-        warehouse.spark,
-        lambda: _count(checked, trips, batch),
-        lambda: warehouse.records("file_reports").append(_count_by_file(checked, to_store), batch),
-        store,
-        lambda: quarantine_others(checked, trips, warehouse, batch, quarantine_bad),
-    )
+    writes = [store, lambda: quarantine_others(checked, trips, warehouse, batch, quarantine_bad)]
+    if report_files:
+        writes.append(lambda: warehouse.records("file_reports").append(_count_by_file(checked, to_store), batch))
+    report, *_ = run_together(warehouse.spark, lambda: _count(checked, trips, batch), *writes)
     return report
 
 

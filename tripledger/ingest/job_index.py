@@ -16,6 +16,7 @@ from tripledger.operators.trips import narrow_to
 from tripledger.schemas import JOB_INDEX
 from tripledger.sources import files
 from tripledger.sources.job_log import JobLog
+from tripledger.sources.tables import EMPTY_BATCH
 from tripledger.sources.warehouse import TRIP_TABLES, Warehouse, read_trips
 
 _FOLDER = "job_index"
@@ -43,7 +44,7 @@ class JobIndex:
             self.log.start_from(history.unionByName(_expired(self._warehouse.expired_ids())))
         known = set(self.log.labels())
         job_batches, leg_batches = set(self.jobs.batches()), set(self.legs.batches())
-        for batch in sorted((job_batches | leg_batches) - {without}):
+        for batch in sorted((job_batches | leg_batches) - {without, EMPTY_BATCH}):
             # A load that stopped between its two writes is indexed in two parts.
             missing = [
                 name

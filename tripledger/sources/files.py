@@ -39,7 +39,7 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, path = resolve(spark, join(literal(folder), pattern))
     found = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.globStatus(path))
     # One call into the JVM for the whole listing, where iterating over it would take several per path.
-    listing = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\r\n")
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(found).mkString("\r\n")
     levels = pattern.count("/") + 1
     return sorted("/".join(match.split("/")[-levels:]) for match in listing.split("\r\n") if match)
 
@@ -165,6 +165,10 @@ def _hadoop_settings(spark: SparkSession) -> JavaObject:
     return spark._jsc.hadoopConfiguration()
 
 
-@cache
 def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
-    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+    return _java_class(spark, f"org.apache.hadoop.{class_name}")
+
+
+@cache
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -12,6 +12,7 @@ from tripledger.sources import files
 from tripledger.sources.buckets import count_buckets, extended, read_parquet
 
 BATCH = "batch"
+EMPTY_BATCH = "schema"
 PLAIN_SUFFIX = ".parquet"
 
 # By default Spark's file streams ignore a file that is a week older than the newest one.
@@ -82,7 +83,8 @@ class Table:
     def union(self, scans: Sequence[DataFrame]) -> DataFrame:
         """The rows of any number of scans, in the table's columns."""
         if not scans:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return reduce(DataFrame.union, (rows.selectExpr(*self.schema.names) for rows in scans))
 
     def append(self, rows: DataFrame, batch: str) -> None:
@@ -95,7 +97,7 @@ class Table:
     def create(self) -> None:
         """Create the table, empty and with its fixed schema, if it does not exist."""
         if not self.locations():
-            self.append(self.union([]), "schema")
+            self.append(self.union([]), EMPTY_BATCH)
 
     def _parts(self, without: str | None, narrow: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
         if without and files.exists(self.spark, self._folder(without)):
