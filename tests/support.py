@@ -3,7 +3,9 @@
 import json
 import math
 import os
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -156,17 +158,39 @@ def unreadable(paths: Iterable[Path]) -> Iterator[None]:
         write(is_blank=False)
 
 
-def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """What all jobs of an action write to shuffles."""
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Tell the scheduler again and again that the host with all shuffle files is gone, so that they are made anew.
+
+    A job is hit only once, since Spark gives up on a stage that fails four times in a row.
+    """
+    context, jobs = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    hit, done = set(), threading.Event()
+
+    def lose_host() -> None:
+        while not done.wait(0.002):
+            active = set(jobs.getActiveJobsIds())
+            if active and not active & hit:
+                hit.update(active)
+                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
+
+    failed_before = _task_totals(spark).failedTasks()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losses = pool.submit(lose_host)
+        try:
+            yield
+        finally:
+            done.set()
+    losses.result()
+    assert _task_totals(spark).failedTasks() > failed_before, "No task missed a shuffle file."
 
-    def so_far() -> int:
-        context = spark._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
-    before = so_far()
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What all jobs of an action write to shuffles."""
+    before = _task_totals(spark).totalShuffleWrite()
     action()
-    return so_far() - before
+    return _task_totals(spark).totalShuffleWrite() - before
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -181,6 +205,12 @@ def shuffled_bytes(finished: DataFrame) -> int:
     return step.plan().metrics().apply("dataSize").value()
 
 
+def _task_totals(spark: SparkSession):
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver")
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, value) for value in row)
 

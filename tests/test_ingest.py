@@ -1,12 +1,26 @@
 """The ingest of a folder: routing, loading, repeating and restarting. Damaged lines are made up for the tests."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, incoming, job, leg, line, rows_of, stop, unreadable, write_tables
+from tests.support import (
+    add_file,
+    at,
+    incoming,
+    job,
+    leg,
+    line,
+    losing_shuffle_files,
+    rows_of,
+    stop,
+    unreadable,
+    write_tables,
+)
 from tripledger.ingest.folder import FolderIngest, check_incoming_folder, ingest_folder
+from tripledger.ingest.retention import compact, expire
 from tripledger.operators.validation import Rules
 from tripledger.plans import lines, loads
 from tripledger.plans.drivers import driver_report
@@ -117,6 +131,33 @@ def test_a_restart_completes_a_run_that_stopped_in_the_middle_of_any_write(site,
     assert site.contents() == AFTER_MIXED_BATCH
 
 
+def test_a_restart_archives_nothing_twice_after_a_compaction_and_an_expiry(site, monkeypatch):
+    append = Table.append
+
+    def fail_on_jobs(table, rows, batch):
+        if table.location.endswith("/jobs"):
+            raise OSError("disk full")
+        append(table, rows, batch)
+
+    add_file(site.root / "archive", "good_archive", [{"run_date": date(2020, 1, 1), "line": line("old")}])
+    site.land("a.txt", *MIXED_BATCH)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Table, "append", fail_on_jobs)
+        site.run()
+    compact(site.warehouse)
+    expire(site.warehouse, date(2021, 1, 1))
+    site.run()
+    # The compaction made the legs of the first attempt part of the history, so the restart reports none as added.
+    assert site.contents() == {**AFTER_MIXED_BATCH, "load_reports": [(10, 2, 1, 2, 2, 3, 0)]}
+
+
+def test_a_run_survives_lost_shuffle_files(spark, site):
+    site.land("a.txt", *MIXED_BATCH)
+    with losing_shuffle_files(spark):
+        site.run()
+    assert site.contents() == AFTER_MIXED_BATCH
+
+
 def test_strict_rules_refuse_more_and_complete_only_the_legs_of_new_jobs(site):
     site.land("a.txt", *MIXED_BATCH)
     site.run(rules=Rules.STRICT)

@@ -10,11 +10,14 @@ from tripledger.sources import files
 
 _NOTE = "_edition.json"
 
+# An unfinished batch holds up the folder ingest, so it is always among the latest ones.
+_EARLIER_BATCHES_REMEMBERED = 10_000
+
 
 class Edition:
     """The newest ``<prefix>-<number>`` of a data folder; number 0 is the data folder itself.
 
-    ``merged_batches`` names the batches that went into it, so that none is appended again by a restart.
+    ``merged_batches`` names the batches that went into it or its recent predecessors, so that no restart repeats one.
     ``cold_lots`` names the folders of the cold store that hold what it and earlier editions left out.
     """
 
@@ -29,6 +32,7 @@ class Edition:
     @contextmanager
     def publishing_next(self, merged_batches: Sequence[str] = (), cold_lot: str | None = None) -> Iterator[str]:
         """A draft of the next edition. Earlier ones stay, for the reports that are under way."""
+        merged_batches = [*self.merged_batches[-_EARLIER_BATCHES_REMEMBERED:], *merged_batches]
         cold_lots = [*self.cold_lots, cold_lot] if cold_lot else self.cold_lots
         with files.publishing(self._spark, self.data_dir, self._name(self.number + 1)) as draft:
             files.write_note(self._spark, files.join(draft, _NOTE), json.dumps([merged_batches, cold_lots]))
