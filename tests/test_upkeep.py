@@ -25,6 +25,7 @@ from tripledger.ingest.batch import archive_only, load_only
 from tripledger.ingest.repairs import apply_corrections, reload_repaired
 from tripledger.ingest.retention import compact, expire
 from tripledger.ingest.totals import daily_driver_totals, refresh_totals
+from tripledger.operators.validation import Rules
 from tripledger.plans import classic, classic_sql, loads, upkeep
 from tripledger.sources.tables import Table
 from tripledger.sources.warehouse import Warehouse, WriteConflictError, read_trips
@@ -189,6 +190,34 @@ def test_lines_with_faults_of_form_are_repaired_and_loaded_once(spark, tmp_path)
     assert [table.read().count() for table in stored.trip_tables()] == [4, 8]
 
 
+@pytest.mark.parametrize("rules", Rules)
+def test_refused_trips_are_recovered_once_in_their_first_mendable_version(spark, tmp_path, rules):
+    # The faulty lines are made up for the test.
+    refused = [
+        (2, line("x", driver_id="first", start_state="loaded")),
+        (1, line("empty truck", start_state="unloaded", leg_1=stop(1, type="UNLOAD"))),
+        (1, line("job only", note=1)),
+        (1, line("x", driver_id=7)),
+        (3, line("x", driver_id="afterwards", note=1)),
+        (1, line("sent again", driver_id="other", note=1)),
+        (1, "{"),
+        (1, None),
+    ]
+    archive = [{"run_date": date(2024, 4, day), "line": text} for day, text in refused * 2]
+    stored = {"jobs": [job("job only"), job("sent again")], "legs": [leg("sent again", 1)]}
+    data_dir = write_tables(tmp_path, bad_archive=archive, **stored)
+    expected = [("x", date(2024, 4, 2), "first", True, 2, refused[0][1])]
+    if rules == Rules.STANDARD:
+        expected.append(("empty truck", date(2024, 4, 1), "d", True, 2, refused[1][1]))
+        expected.append(("job only", date(2024, 4, 1), "d", False, 2, refused[2][1]))
+
+    assert rows_of(upkeep.recover_refused_trips(spark, data_dir, data_dir, rules=rules)) == sorted(expected)
+    assert upkeep.recover_refused_trips(spark, data_dir, data_dir, rules=rules).isEmpty()
+    jobs, legs = read_trips(spark, data_dir)
+    assert {("sent again", "d"), ("x", "first")} <= set(rows_of(jobs, "job_id", "driver_id"))
+    assert legs.count() == 1 + 2 * len(expected)
+
+
 def test_a_replacement_that_would_undo_a_load_is_not_published(spark, warehouse):
     state, tables = warehouse.state(), read_trips(spark, warehouse.table_dir)
     load_only(lines_of(spark, line("x")), warehouse, "meanwhile")

@@ -21,7 +21,7 @@ from tripledger.operators.trips import (
     narrow_to,
     one_per_job,
 )
-from tripledger.operators.validation import TRIP_COLUMNS
+from tripledger.operators.validation import TRIP_COLUMNS, Rules
 from tripledger.sources.scratch import stage, work_folder
 from tripledger.sources.warehouse import Warehouse
 
@@ -84,10 +84,8 @@ def reload_repaired(set_aside: DataFrame, warehouse: Warehouse) -> DataFrame:
     Lines need a unique ``line_id``. They stay in the quarantine, and ``repairs`` keeps both of their texts.
     """
     batch, repairs = new_batch_name(), warehouse.records("repairs")
-    mended = mend_lines(set_aside.select("line_id", *ARRIVAL_ORDER))
     with work_folder(warehouse.spark) as work:
-        checked = check_for_loading(mended.selectExpr("line_id", "file_name", "line AS original", "mended AS line"))
-        checked = stage(checked.withColumnRenamed("line", "mended").withColumnRenamed("original", "line"), work)
+        checked = stage(_check_mended(set_aside.select("line_id", *ARRIVAL_ORDER)), work)
         loadable = checked.where("is_loadable").select("line_id", *ARRIVAL_ORDER, *TRIP_COLUMNS)
         winners = _load_missing(loadable, (*ARRIVAL_ORDER, "line_id"), warehouse, batch, work)
         outcomes = checked.join(winners.select("line_id", "is_new", "legs_added"), "line_id", "left").selectExpr(
@@ -103,10 +101,38 @@ def reload_repaired(set_aside: DataFrame, warehouse: Warehouse) -> DataFrame:
     return repairs.read_batch(batch)
 
 
-def _load_missing(loadable: DataFrame, order: Sequence[str], warehouse: Warehouse, batch: str, work: str) -> DataFrame:
+def recover_refused(refused: DataFrame, warehouse: Warehouse, rules: Rules = Rules.STANDARD) -> DataFrame:
+    """Mend the form of lines from the bad archive, and load what a table lacks of those that then pass the rules.
+
+    Of several such lines of a job the first archived one counts. Returns one row per job that gained anything,
+    with its ``line`` as it was archived. The archive itself does not change.
+    """
+    with work_folder(warehouse.spark) as work:
+        checked = _check_mended(refused.select(*ARCHIVE_ORDER), rules)
+        loadable = stage(checked.where("is_loadable").select(*ARCHIVE_ORDER, *TRIP_COLUMNS), work)
+        loadable = loadable.withColumn("original", F.col("line"))
+        trips = _load_missing(loadable, ARCHIVE_ORDER, warehouse, new_batch_name(), work, rules)
+        columns = "job_id", "run_date", "driver_id", "is_new AS job_added", "legs_added", "original AS line"
+        return stage(trips.where("is_new OR legs_added > 0").selectExpr(*columns))
+
+
+def _check_mended(lines: DataFrame, rules: Rules = Rules.STANDARD) -> DataFrame:
+    """Add each line's ``mended`` text, and what ``check_for_loading`` finds in that."""
+    mended = mend_lines(lines).selectExpr("* EXCEPT (line, mended)", "line AS original", "mended AS line")
+    return check_for_loading(mended, rules).withColumnRenamed("line", "mended").withColumnRenamed("original", "line")
+
+
+def _load_missing(
+    loadable: DataFrame,
+    order: Sequence[str],
+    warehouse: Warehouse,
+    batch: str,
+    work: str,
+    rules: Rules = Rules.STANDARD,
+) -> DataFrame:
     """Load each job's first version, and return those with ``is_new`` and the number of ``legs_added``."""
     jobs, legs = warehouse.trip_tables()
-    trips = mark_new_rows(choose_versions(loadable, order), scanned_entries(warehouse, loadable))
+    trips = mark_new_rows(choose_versions(loadable, order), scanned_entries(warehouse, loadable), rules)
     trips = stage(trips.drop("legs").withColumn("legs_added", F.size("new_legs").cast("long")), work)
     append_trips(trips, jobs, legs, warehouse, batch)
     return trips

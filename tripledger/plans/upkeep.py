@@ -15,11 +15,12 @@ from tripledger.concurrency import run_together
 from tripledger.defaults import MONTH_DAYS, REPORT_DAY
 from tripledger.ingest.batch import load_only, new_batch_name
 from tripledger.ingest.database import copy_database
-from tripledger.ingest.repairs import apply_corrections, backfill, reload_repaired
+from tripledger.ingest.repairs import apply_corrections, backfill, recover_refused, reload_repaired
 from tripledger.ingest.retention import compact, expire
 from tripledger.ingest.totals import refresh_totals
 from tripledger.operators.audits import row_counts
 from tripledger.operators.trips import ARRIVAL_ORDER, with_leg_count
+from tripledger.operators.validation import Rules
 from tripledger.sources import files, scratch
 from tripledger.sources.buckets import write_by_job
 from tripledger.sources.database import Database
@@ -58,6 +59,21 @@ def reload_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     return reload_repaired(spread_for_parsing(set_aside), warehouse).drop(*ARRIVAL_ORDER)
 
 
+def recover_refused_trips(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+    rules: Rules = Rules.STANDARD,
+) -> DataFrame:
+    """Store the trips that earlier runs refused only for their form, and that nobody has sent again.
+
+    The repairs are those of ``reload_quarantine``, applied to the whole bad archive. Stored rows never change.
+    """
+    refused = read_existing(Warehouse(spark, data_dir, archive_dir).bad_archive)
+    return recover_refused(spread_for_parsing(refused), Warehouse.continuing(spark, data_dir, output_dir), rules)
+
+
 def refresh_daily_driver_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the incoming trips and merge their effect into the daily totals per driver."""
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
