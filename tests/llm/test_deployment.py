@@ -40,6 +40,26 @@ def test_a_query_runs_from_the_command_line(spark, corpus_dir, tmp_path, monkeyp
     assert dict(spark.read.parquet(f"{tmp_path}/out").select("doc_id", "shard").collect()) == {0: 0, 1: 1}
 
 
+def test_licences_and_revisits_run_from_the_command_line(spark, tmp_path, monkeypatch):
+    tables = {
+        "files": "VALUES ('r', 'LICENSE', 'Released under the MIT License.'), ('r', 'a.py', 'x') t(repo, path, text)",
+        "warc_records": """VALUES
+            ('a', 'response', 'http://example.org', TIMESTAMP '2024-01-01', 200, array(('ETag', '1')), X'07'),
+            ('b', 'revisit', 'http://example.org/', TIMESTAMP '2024-01-02', 304, array(('ETag', '1')), NULL)
+            t(record_id, warc_type, target_uri, warc_date, http_status, http_headers, payload)""",
+    }
+    for name, values in tables.items():
+        spark.sql(values).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    def result(command, *columns):
+        main([command, f"--data-dir={tmp_path}", f"--save-to={tmp_path}/{command}"])
+        return dict(spark.read.parquet(f"{tmp_path}/{command}").select(*columns).collect())
+
+    assert result("repository_licenses", "path", "license") == {"LICENSE": "MIT", "a.py": "MIT"}
+    assert result("revisit_contents", "record_id", "payload") == {"b": b"\x07"}
+
+
 def test_tasks_carry_their_code(spark, corpus_dir, monkeypatch):
     sent, dumps = [], CloudPickleSerializer.dumps
     monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda own, task: sent.append(dumps(own, task)) or sent[-1])

@@ -1,7 +1,9 @@
 """The operators applied, with their usual settings, to the tables of a data folder.
 
-The tables are ``documents`` (doc_id, text, ...), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality,
-toxic). Results carry checksums in place of texts and token ids, so that they are small and easy to compare.
+The tables are ``documents`` (doc_id, text, ...), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality,
+toxic), ``files`` (repo, path, text) and ``warc_records`` (see ``resolve_revisits``); each query reads only those
+that it needs. Results on documents carry checksums in place of texts and token ids, so that they are small and
+easy to compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tripledger.llm.decontamination import as_continuations, flag_contaminated
 from tripledger.llm.jaccard_join import jaccard_join
+from tripledger.llm.licenses import scan_licenses
 from tripledger.llm.packing import pack_documents
 from tripledger.llm.quality_classifier import fit_quality_model, grade_documents
 from tripledger.llm.quality_rules import clean_documents
+from tripledger.llm.revisits import resolve_revisits
 from tripledger.llm.sharding import assign_shards
 from tripledger.llm.substring_dedup import remove_repeated_spans
 from tripledger.llm.tables import read_table
@@ -83,6 +87,16 @@ def line_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_documents(_documents(spark, data_dir)).drop("text", "clean_text")
 
 
+def repository_licenses(spark: SparkSession, data_dir: str, min_cosine: float = 0.8) -> DataFrame:
+    """The licence of each row of ``files``, whether its own or inherited, and the file that states it."""
+    return scan_licenses(read_table(spark, data_dir, "files"), min_cosine=min_cosine)
+
+
+def revisit_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-modified revisits of ``warc_records``, with the payloads and headers that they stand for."""
+    return resolve_revisits(read_table(spark, data_dir, "warc_records"))
+
+
 def graded(labels: DataFrame) -> DataFrame:
     """Read the flags ``quality`` and ``toxic`` as one ``grade``, which is null if they leave it open."""
     is_sound, toxic = F.col("quality") == 1, F.col("toxic")
