@@ -1,9 +1,10 @@
 """Classes and link counts against the exact overlap of all pairs."""
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import support
-from tripledger.llm import chosen_path, components, exact_links, queries
+from tripledger.llm import chosen_path, components, exact_links, queries, shingles
 from tripledger.llm.chosen_path import ChosenPathSearch
 from tripledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
 
@@ -20,6 +21,12 @@ def tangled_texts():
     return texts + [f"{passage} {support.prose(100 + seed // 2, 25)} end{seed}" for seed in range(120)]
 
 
+def crowded_pair(seed, crowd):
+    """Two texts at the threshold that share only a passage, and a crowd of texts of which it is one half."""
+    passage, own_words = support.prose(seed, 44), [5, 5] + [40] * crowd
+    return [f"{passage} {support.prose(f'{seed} {number}', size)}" for number, size in enumerate(own_words)]
+
+
 def test_sample_documents(spark, sample_dir):
     expected = support.classes_and_links(support.stored_rows(sample_dir, "documents", "doc_id", "text"))
     assert found(queries.near_duplicate_classes(spark, sample_dir)) == expected
@@ -55,6 +62,25 @@ def test_links_at_the_threshold_are_recalled_and_none_below_it(spark):
     assert not any(links[doc_id][1] for doc_id in range(2, 1200, 4))
 
 
+def test_a_task_recalls_pairs_that_share_only_a_common_passage(tmp_path):
+    sketches = shingles.sketch_texts(pa.array(crowded_pair(1, 1000)), 5).field("sketch")
+    members = pa.StructArray.from_arrays([pa.array(range(len(sketches))), sketches], ["node", "sketch"])
+    members = pa.ListArray.from_arrays([0, len(members)], members)
+    search, recalled = ChosenPathSearch(0.8, 0.999, 4, str(tmp_path))._in_task, 0
+    for bucket in range(40):
+        labels = search.label(pa.record_batch({"bucket": [bucket], "members": members})).to_pylist()
+        recalled += any((row["node"], row["label"]) == (1, 0) for row in labels)
+    assert recalled >= 0.9 * 40
+
+
+def test_sets_of_a_common_passage_stay_in_all_runs_and_their_pairs_are_recalled(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "MAX_SETS_PER_TASK", 24)
+    texts, sizes, run = [text for seed in range(8) for text in crowded_pair(seed, 80)], [], ChosenPathSearch._run
+    monkeypatch.setattr(ChosenPathSearch, "_run", lambda *given: sizes.append(given[1].count()) or run(*given))
+    assert found(jaccard_join(support.documents(spark, texts))) == support.classes_and_links(enumerate(texts))
+    assert len(sizes) > 1 and sizes[1] == sizes[-1] >= 0.9 * len(texts)
+
+
 def test_odd_rows(spark):
     long = support.prose(4, 150_000)
     pairs = [(1, None), (2, None), (3, " "), (4, "so short"), (None, "so\nshort"), (5, "so short too")]

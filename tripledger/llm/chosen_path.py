@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, pairwise
+from itertools import combinations, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ _DENSITY_SAMPLES = 5
 # Runs are made together, as many as suffice for sets that need this many splits in every run.
 _SPLITS_PLANNED = 2
 
+# Further runs are made together up to as many bucket members as the first runs had, or this many if that is more.
+_MEMBERS_AT_ONCE = 1_000_000
+
 # The part of the allowed misses that comparing sketches instead of sets may cause.
 _SKETCH_SHARE = 0.1
 
@@ -47,35 +50,34 @@ class ChosenPathSearch:
         self._min_agreement = _binomial_quantile(SKETCH_TOKENS, threshold, (1 - recall) * _SKETCH_SHARE)
         self._in_task = _TaskSearch(self._survival, self._min_agreement, max_bucket)
         self._allowed_log_miss = math.log((1 - recall) * (1 - _SKETCH_SHARE))
-        self._runs_at_once = math.ceil(self._allowed_log_miss / self._log_miss(_SPLITS_PLANNED))
+        self._runs_at_once = self._runs_needed(_SPLITS_PLANNED)
 
     def candidates(self, sets: DataFrame) -> DataFrame:
         """Labels for ``merge_labels`` from rows of ``node`` and ``sketch``, which are read several times.
 
-        The depths at which a set's buckets were compared bound the chance that it has missed a partner.
-        Runs are repeated for the sets whose chance is still too high, until there are none.
+        A pair that shares only a common passage meets no sooner than that passage's bucket has become small, and
+        a set that left the bucket early has met nobody by that. So all sets that were ever in a large, loose bucket
+        stay in the runs until these suffice for the deepest split of any run. The other sets have missed a partner
+        only if each of the first runs lost it at its first split or within a task.
         """
-        sets, found = sets.select("node", "sketch"), []
-        open_sets, chances = sets, None
-        for first_run in count(0, self._runs_at_once):
-            labels, deeper = self._run(open_sets, first_run)
-            found.append(labels)
-            history = deeper + ([] if chances is None else [chances])
-            if not history:
-                break
-            log_miss = F.sum("log_miss") + self._runs_at_once * self._log_miss(1)
-            chances = _union(history).groupBy("node").agg(log_miss.alias("log_miss"))
-            chances = stage(chances.where(F.col("log_miss") > self._allowed_log_miss), self._folder)
-            if chances.isEmpty():
-                break
-            open_sets = stage(sets.join(chances, "node", "left_semi"), self._folder)
+        sets, done = sets.select("node", "sketch"), self._runs_at_once
+        labels, crowded, deepest = self._run(sets, range(done))
+        if done >= self._runs_needed(deepest):
+            return labels
+        found = [stage(labels, self._folder)]
+        crowded = stage(sets.join(crowded, "node", "left_semi"), self._folder)
+        at_once = max(done * sets.count(), _MEMBERS_AT_ONCE) // crowded.count()
+        while runs := range(done, min(self._runs_needed(deepest), done + at_once)):
+            labels, _, splits = self._run(crowded, runs)
+            found.append(stage(labels, self._folder))
+            done, deepest = runs.stop, max(deepest, splits)
         return _union(found)
 
-    def _run(self, sets: DataFrame, first_run: int) -> tuple[DataFrame, list[DataFrame]]:
-        """The labels from several runs, and what each split after the first added to a set's ``log_miss``."""
-        runs = F.explode(F.sequence(F.lit(first_run), F.lit(first_run + self._runs_at_once - 1)))
-        members = sets.withColumn("run", runs).withColumn("bucket", F.xxhash64("run"))
-        small, dense, deeper, fits_task = [], [], [], F.col("count") <= MAX_SETS_PER_TASK
+    def _run(self, sets: DataFrame, runs: range) -> tuple[DataFrame, DataFrame, int]:
+        """The labels from several runs, the nodes that took more than one split, and the most splits that any took."""
+        numbers = F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1])))
+        members = sets.withColumn("run", numbers).withColumn("bucket", F.xxhash64("run"))
+        small, dense, crowded, fits_task = [], [], sets.limit(0), F.col("count") <= MAX_SETS_PER_TASK
         for splits in count(1):
             members = _split(members)
             sizes = stage(members.groupBy("bucket").count().where("count > 1"), self._folder)
@@ -88,15 +90,15 @@ class ChosenPathSearch:
             loose = large.where("NOT is_dense")
             if loose.isEmpty():
                 break
-            added = self._log_miss(splits + 1) - self._log_miss(splits)
-            deeper.append(loose.select("node", F.lit(added).alias("log_miss")))
+            if splits == 1:
+                crowded = loose
             members = loose.join(sets, "node")
 
         in_task = self._in_task
         buckets = _union(small).join(sets, "node").groupBy("bucket")
         buckets = buckets.agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
         compared = buckets.mapInArrow(lambda batches: map(in_task.label, batches), LABELS)
-        return _union([compared, *dense]), deeper
+        return _union([compared, *dense]), crowded.select("node"), splits
 
     def _with_density(self, members: DataFrame) -> DataFrame:
         """Add whether random members of the bucket are, on average, candidates for each other, and its ``label``."""
@@ -111,9 +113,9 @@ class ChosenPathSearch:
         buckets = buckets.select("bucket", "label", (agreement >= self._min_agreement).alias("is_dense"))
         return members.join(buckets, "bucket")
 
-    def _log_miss(self, splits: int) -> float:
-        """The logarithm of the chance that a run with so many shuffled splits misses a pair at the threshold."""
-        return math.log1p(-_TASK_RECALL * self._survival**splits)
+    def _runs_needed(self, splits: int) -> int:
+        """How many runs find a pair at the threshold surely enough if it must outlast so many shuffled splits."""
+        return math.ceil(self._allowed_log_miss / math.log1p(-_TASK_RECALL * self._survival**splits))
 
 
 @dataclass(frozen=True)
@@ -138,24 +140,31 @@ class _TaskSearch:
         return pa.record_batch({"node": nodes, "label": labels, "links": links}).filter(pa.array(links > 0))
 
     def _leaves(self, rows: np.ndarray, sketches: np.ndarray, bucket: int) -> Iterator[np.ndarray]:
-        """The small and the dense parts of a bucket, from as many runs as each of its sets needs."""
+        """The small and the dense parts of a bucket, from as many runs as the deepest split of any of them needs.
+
+        If that takes more runs than there are tiles of all pairs, the tiles follow instead, which miss nothing.
+        """
         if len(rows) <= self.max_bucket:
             yield rows
             return
-        first, draw = rows[0], np.random.default_rng(bucket % 2**64)
-        rows, miss = rows[np.lexsort(sketches[rows].T)], np.ones(len(rows))
-        while len(rows := rows[miss[rows - first] > 1 - _TASK_RECALL]) > 1:
-            parts, survival = [rows], np.ones(len(miss))
+        rows, draw = rows[np.lexsort(sketches[rows].T)], np.random.default_rng(bucket % 2**64)
+        num_blocks = math.ceil(len(rows) / (self.max_bucket // 2))
+        done, needed = 0, 1
+        while done < needed:
+            if needed > math.comb(num_blocks, 2):
+                yield from map(np.concatenate, combinations(np.array_split(rows, num_blocks), 2))
+                return
+            parts = [(rows, 0)]
             while parts:
-                part = parts.pop()
+                part, splits = parts.pop()
                 if len(part) <= self.max_bucket or self._is_dense(sketches[draw.permutation(part)]):
                     yield part
                     continue
-                survival[part - first] *= self.survival
+                needed = max(needed, math.log1p(-_TASK_RECALL) / math.log1p(-(self.survival ** (splits + 1))))
                 tokens = sketches[np.ix_(part, draw.integers(SKETCH_TOKENS, size=_TOKENS_PER_SPLIT))]
                 _, child, sizes = np.unique(tokens, axis=0, return_inverse=True, return_counts=True)
-                parts += [part[child == shared] for shared in np.flatnonzero(sizes > 1)]
-            miss[rows - first] *= 1 - survival[rows - first]
+                parts += [(part[child == shared], splits + 1) for shared in np.flatnonzero(sizes > 1)]
+            done += 1
 
     def _is_dense(self, shuffled: np.ndarray) -> bool:
         return (shuffled[1:] == shuffled[:-1]).sum(axis=1).mean() >= self.min_agreement
