@@ -2,8 +2,11 @@
 
 import math
 import random
+import textwrap
 from collections import Counter
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from tests.llm import support
@@ -19,6 +22,13 @@ def scan_texts(spark, texts, **options):
     return sorted(scan_licenses(files, **options).collect(), key=lambda row: int(row.path))
 
 
+def installed_license(name):
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip(f"This system has no {path}.")
+    return path.read_text(encoding="utf-8")
+
+
 def test_every_template_is_recognised(spark):
     rows = scan_texts(spark, [template.text for template in TEMPLATES])
     assert [(row.license, row.cosine) for row in rows] == [(template.license, 1.0) for template in TEMPLATES]
@@ -55,6 +65,26 @@ def test_headers_are_found_in_comments_and_at_the_end_of_long_texts(spark):
     assert [row.license for row in rows] == ["BSD-3-Clause", "MIT", RESERVED, None, None, None]
 
 
+def test_long_licences_are_recognised_rewrapped_and_without_title_or_appendix(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0"}
+    names |= {"LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    names |= {"GPL-1": "GPL-1.0", "MPL-1.1": "MPL-1.1"}
+    terms = [installed_license(name).split("END OF TERMS")[0].split("Exhibit A - ")[0] for name in names]
+    # The copyright line is made up for the test.
+    altered = ["Copyright 2031 Example Ltd.\n\n" + textwrap.fill(" ".join(text.split()[30:])) for text in terms]
+    assert [row.license for row in scan_texts(spark, terms + altered)] == [*names.values()] * 2
+
+
+def test_the_header_of_the_apache_software_foundation_is_recognised(spark):
+    (row,) = scan_texts(spark, [Path(pyspark.__file__).read_text(encoding="utf-8")])
+    assert row.license == "Apache-2.0"
+
+
+def test_other_long_licences_are_not_taken_for_known_ones(spark):
+    texts = [installed_license(name) for name in ("Artistic", "GFDL-1.2", "GFDL-1.3")]
+    assert [row.license for row in scan_texts(spark, [" ".join(text.split()) for text in texts])] == [None] * 3
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     tree = {
         ("r", "LICENSE", MIT): ("MIT", "own", "LICENSE"),

@@ -1,5 +1,7 @@
-"""Wordings by which files state common licences: SPDX tags, usual notices, and short licences in full."""
+"""Wordings by which files state common licences: SPDX tags, usual notices, and the licences in full."""
 
+from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -45,12 +47,23 @@ ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEAL
 _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
 
+_ASF_HEADER = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See
+the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses
+this file to you under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at"""
+
+# The Affero licence is the GPL with one more section, so its title is what tells them apart.
+_AFFERO_TITLE = "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"
+
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
 _MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
 
+_OLD_MOZILLA_NOTICE = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+"License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"""
+
 # SPDX identifiers of the GNU licences, with their names and versions.
 _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -77,15 +90,32 @@ _NAMES = {
 
 _OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
 
+# The licences whose text is in the folder license_texts.
+_IN_FULL = "Apache-2.0 CC0-1.0 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0".split()
+
+
+def _full_texts(spdx: str) -> Iterator[Template]:
+    """A long licence as published, and without the appendix on how to apply it, which many copies leave out."""
+    text = resources.files(__package__).joinpath("license_texts", f"{spdx}.txt").read_text(encoding="utf-8")
+    yield Template(spdx, text)
+    terms, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+    if appendix:
+        yield Template(spdx, terms + end)
+
+
 TEMPLATES = (
     *(Template(spdx, f"{opening} {name}.") for spdx, name in _NAMES.items() for opening in _OPENINGS),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(Template(spdx, _GNU_NOTICE.format(name=name, version=version)) for spdx, (name, version) in _GNU.items()),
+    *(template for spdx in _IN_FULL for template in _full_texts(spdx)),
+    Template("AGPL-3.0", _AFFERO_TITLE),
     Template("Apache-2.0", _APACHE_NOTICE),
+    Template("Apache-2.0", _ASF_HEADER),
     Template("BSD-2-Clause", _BSD.format(third_clause="")),
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     Template("ISC", _ISC_GRANT),
     Template("MIT", _MIT),
+    Template("MPL-1.1", _OLD_MOZILLA_NOTICE),
     Template("MPL-2.0", _MOZILLA_NOTICE),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template(RESERVED, "All rights reserved."),

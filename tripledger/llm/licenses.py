@@ -16,6 +16,10 @@ UNKNOWN = "NOASSERTION"
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _PRODUCTS_AT_ONCE = 1 << 20
 
+# Any two long legal texts have a high cosine, so a template of this many terms is also compared by runs of terms.
+_LONG_TEMPLATE_TERMS = 500
+_RUN_TERMS = 3
+
 
 def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_cosine: float = 0.8) -> DataFrame:
     """Replace the ``text`` of each file, which also has a ``repo`` and a ``path``, by its ``license``.
@@ -26,6 +30,8 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, m
     nearest folder above it, in its repository, that has a file named like LICENSE or COPYING. ``basis`` is
     ``own`` or ``inherited``, and ``license_path`` is the file with the evidence. All four are null otherwise.
 
+    To match the full text of a long licence, a passage must also have half of that text's runs of three terms.
+
     A licence file that matches nothing gives ``NOASSERTION`` rather than letting a higher one through. Of several
     in one folder the best cosine wins, then the first path. Paths are split at ``/``; empty names and ``.`` are
     skipped. Null and empty texts match nothing, and long ones are read whole. A file with a null repository or
@@ -101,6 +107,11 @@ class _Matcher:
         self._licenses = np.array([template.license for template in templates], object)
         found = words.split_terms(pa.array([template.text for template in templates]))
         self._vocabulary, terms = np.unique(found.hashes(), return_inverse=True)
+        self._runs = {
+            template: _runs(hashes)
+            for template, hashes in enumerate(np.split(found.hashes(), found.bounds[1:-1]))
+            if len(hashes) >= _LONG_TEMPLATE_TERMS
+        }
         terms, self._templates, counts = _count_pairs(terms, arrays.owners(found.counts()))
 
         names, license_of = np.unique(self._licenses, return_inverse=True)
@@ -124,11 +135,17 @@ class _Matcher:
         docs = np.searchsorted(found.bounds, starts, "right") - 1
         for passage, template, cosine in self._matches(terms, starts, ends - starts):
             candidate = (self._licenses[template] != RESERVED, round(cosine, 9), -template)
-            best[docs[passage]] = max(best[docs[passage]], candidate)
+            if candidate > best[docs[passage]] and self._has_wording(hashes[starts[passage] : ends[passage]], template):
+                best[docs[passage]] = candidate
         licenses = pa.array([self._licenses[-rank] if cosine else None for _, cosine, rank in best], pa.string())
         cosines = pa.array([cosine or None for _, cosine, _ in best], pa.float64())
         return pa.StructArray.from_arrays([licenses, cosines], ["license", "cosine"])
 
+    def _has_wording(self, hashes: np.ndarray, template: int) -> bool:
+        """Whether the template is short, or the passage has half of its runs."""
+        runs = self._runs.get(template)
+        return runs is None or (2 * len(hashes) >= len(runs) and np.isin(runs, _runs(hashes)).mean() >= 0.5)
+
     def _matches(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every passage, template and cosine that reaches the minimum."""
         passages, terms, counts = _count_pairs(arrays.owners(sizes), terms[arrays.ranges(starts, sizes)])
@@ -153,6 +170,10 @@ class _Matcher:
                 yield passages[bounds[part.start + cell // width]], cell % width, float(cosines[cell])
 
 
+def _runs(hashes: np.ndarray) -> np.ndarray:
+    return arrays.distinct(words.ngram_hashes(hashes, _RUN_TERMS))
+
+
 def _passages(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
     """The first term and the end of each distinct line, paragraph, block and whole text.
 
