@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import support
 from tripledger.llm import block_max, queries
-from tripledger.llm.decontamination import LeakSearch, drop_contaminated, flag_contaminated
+from tripledger.llm.decontamination import LeakSearch, as_continuations, drop_contaminated, flag_contaminated
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -70,6 +70,20 @@ def test_planted_items_are_found_anywhere_and_verified(spark, max_index_terms):
     assert result.where("size(matches) = 1").count() == len(texts)
 
 
+def test_excerpts_from_any_part_of_a_continuation_are_leaks(spark):
+    wholes = [support.prose(seed, size) for seed, size in enumerate((59, 500, 20))]
+    usual, long, short = (text.split() for text in wholes)
+    leaked = [(0, usual[:44]), (0, usual[-40:]), (0, usual[:20]), (1, long[54:74]), (1, long[-20:]), (2, short[:14])]
+    clean = [usual[:19], short[:10], usual[::-1], usual[-10:] + long[:10]]
+    parts = [" ".join(part) for part in [part for _, part in leaked] + clean]
+    texts = [f"{support.prose(7, 120, 9)} {part} {support.prose(8, 70, 9)}" for part in parts]
+    docs = support.documents(spark, [*texts, None, " ".join(usual[:10]), " ".join(usual[10:20])], 1)
+    items = as_continuations(support.documents(spark, wholes).toDF("item_id", "text"))
+    result = flag_contaminated(docs, items)
+    assert leaks(result) == {doc_id: [item] for doc_id, (item, _) in enumerate(leaked)}
+    assert result.where("doc_id = 2").first().matches[0].score == pytest.approx(20 / 59, abs=0.02)
+
+
 def test_odd_rows_and_odd_items(spark):
     question = support.prose(1, 12)
     items = spark.createDataFrame([(None, question, "")] * 2 + [(2, None, None), (3, "?", "!")], ITEMS)

@@ -34,6 +34,10 @@ class LeakSearch:
     An overlap is the share of the question's or the answer's terms that stand near the passage in runs of
     ``min_run``, or all in one run if there are fewer. A leak has both overlaps at their minimum or above.
 
+    The halves of a continuation are not a real question and answer, so it leaks in two more ways: if it is
+    retrieved and overlaps by ``min_item_overlap`` as a whole, or if a document has any ``excerpt_terms`` of its
+    terms in a row. Such excerpts are looked up by their hashes, so they are found whatever their score.
+
     An index holds about ``max_index_terms`` terms. More items take several passes over the corpus, with the
     same results.
     """
@@ -46,9 +50,12 @@ class LeakSearch:
     k1: float = 1.2
     b: float = 0.75
     max_index_terms: int = 1_000_000
+    min_item_overlap: float = 0.6
+    excerpt_terms: int = 20
 
     def __post_init__(self):
-        if not 0.01 <= self.min_score <= 1 or min(self.min_run, self.segment_terms, self.max_index_terms) < 1:
+        sizes = self.min_run, self.segment_terms, self.max_index_terms, self.excerpt_terms
+        if not 0.01 <= self.min_score <= 1 or min(sizes) < 1:
             raise ValueError("The least score must lie between 0.01 and 1, and all sizes must be positive.")
 
 
@@ -60,6 +67,7 @@ def as_continuations(items: DataFrame) -> DataFrame:
         "item_id",
         F.array_join(F.slice(found, 1, half), " ").alias("question"),
         F.array_join(F.slice(found, half + 1, half), " ").alias("answer"),
+        F.lit(True).alias("is_continuation"),
     )
 
 
@@ -68,7 +76,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
 
     Items have an ``item_id``, a ``question`` and an ``answer``. A match has ``is_leak``, the ``score``,
     ``question_overlap`` and ``answer_overlap`` of its best passage, and the ``item_id``. Case and
-    punctuation play no part.
+    punctuation play no part. Items for which the optional ``is_continuation`` is true also leak by excerpts.
 
     A question or answer that is null or has no terms needs no overlap, and gets 1; an item with neither
     matches nothing, and repeated items count once. Null and empty texts are clean, and long ones are searched
@@ -120,9 +128,12 @@ def _item_terms(items: DataFrame) -> DataFrame:
         return pa.concat_arrays([arrays.list_array(part.bounds, part.hashes().view(np.int64)) for part in parts])
 
     terms = F.arrow_udf(hash_terms, "array<long>").asNondeterministic()
+    parts = (terms(F.col(name).cast("string")).alias(name) for name in ("question", "answer"))
+    is_continuation = F.col("is_continuation").eqNullSafe(True) if "is_continuation" in items.columns else F.lit(False)
     return (
-        items.select("item_id", *(terms(F.col(name).cast("string")).alias(name) for name in ("question", "answer")))
-        .select("item_id", F.concat("question", "answer").alias("terms"), F.size("question").alias("question_terms"))
+        items.select("item_id", is_continuation.alias("is_continuation"), *parts)
+        .withColumns({"terms": F.concat("question", "answer"), "question_terms": F.size("question")})
+        .drop("question", "answer")
         .where(F.size("terms") > 0)
         .distinct()
         .withColumn("item", F.monotonically_increasing_id())
@@ -151,7 +162,7 @@ def _postings(segments: DataFrame, num_segments: int, mean_length: float, search
 
 def _search(texts: DataFrame, items: DataFrame, postings: DataFrame, search: LeakSearch, folder: str) -> DataFrame:
     """Send a bounded part of the index to the executors, and query it with every passage."""
-    tables = items.select("item", "terms", "question_terms").toArrow().sort_by("item"), postings.toArrow()
+    tables = items.drop("item_id").toArrow().sort_by("item"), postings.toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def query(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +188,20 @@ class _Searcher:
         item = np.searchsorted(self._items, postings["item"].to_numpy())
         segments, entries = np.unique((item << 32) | postings["segment"].to_numpy(), return_inverse=True)
         self._item_of_entry = (segments >> 32).tolist()
-        self._index = BlockMaxIndex(postings["term"].to_numpy().view(np.uint64), entries, postings["weight"].to_numpy())
+        terms, weights = postings["term"].to_numpy().view(np.uint64), postings["weight"].to_numpy()
+        self._index = BlockMaxIndex(terms, entries, weights)
+
+        by_item = np.argsort(item, kind="stable")
+        self._postings = terms[by_item], postings["segment"].to_numpy()[by_item], weights[by_item]
+        self._posting_bounds = arrays.bounds_of(np.bincount(item))
+
+        self._is_continuation = items["is_continuation"].to_numpy()
+        excerpts = words.ngram_hashes(self._terms, search.excerpt_terms)
+        item = arrays.owners(np.diff(self._bounds))[: len(excerpts)]
+        wanted = self._is_continuation[item] & (np.arange(len(item)) + search.excerpt_terms <= self._bounds[item + 1])
+        self._excerpts, excerpt = np.unique(excerpts[wanted], return_inverse=True)
+        pairs = arrays.distinct((excerpt << 32) | item[wanted])
+        self._excerpt_items, self._excerpt_bounds = pairs & 0xFFFFFFFF, arrays.bounds_of(np.bincount(pairs >> 32))
 
     def hits(self, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The best evidence for each document and retrieved item."""
@@ -189,13 +213,21 @@ class _Searcher:
         sizes = np.minimum(found.bounds[docs + 1] - starts, 2 * stride)
         terms = self._index.term_numbers(hashes)[arrays.ranges(starts, sizes)]
 
-        best = {}
+        scores = {}
         for passage, entry, score in self._index.search(arrays.owners(sizes), terms, self._search.min_score):
-            doc, start, item = docs[passage], starts[passage], self._item_of_entry[entry]
+            pair = passage, self._item_of_entry[entry]
+            scores[pair] = max(score, scores.get(pair, score))
+        excerpted = self._excerpted(hashes, starts, found.bounds[docs + 1])
+        for passage, item in excerpted - scores.keys():
+            scores[passage, item] = self._score(item, hashes[starts[passage] :][: sizes[passage]])
+
+        best = {}
+        for (passage, item), score in scores.items():
+            doc, start = docs[passage], starts[passage]
             reach = self._bounds[item + 1] - self._bounds[item] + stride
             first, end = found.bounds[doc : doc + 2]
             near = hashes[max(start - reach, first) : min(start + 2 * stride + reach, end)]
-            evidence = self._verify(item, near, score)
+            evidence = self._verify(item, near, score, (passage, item) in excerpted)
             best[doc, item] = max(evidence, best.get((doc, item), evidence))
         if best:
             rows, items = np.array(list(best)).T
@@ -203,10 +235,31 @@ class _Searcher:
             evidence = zip(("is_leak", *_EVIDENCE), map(list, zip(*best.values(), strict=True)), strict=True)
             yield pa.record_batch({**key, "item": self._items[items], **dict(evidence)})
 
-    def _verify(self, item: int, text: np.ndarray, score: float) -> tuple[bool, float, float, float]:
-        parts = np.split(self._terms[self._bounds[item] : self._bounds[item + 1]], [self._question_terms[item]])
+    def _excerpted(self, hashes: np.ndarray, starts: np.ndarray, doc_ends: np.ndarray) -> set[tuple[int, int]]:
+        """Each passage in which an excerpt starts, with the item that it is from."""
+        excerpts = arrays.look_up(self._excerpts, words.ngram_hashes(hashes, self._search.excerpt_terms))
+        places = np.flatnonzero(excerpts >= 0)
+        passages = np.searchsorted(starts, places, "right") - 1
+        is_inside = places + self._search.excerpt_terms <= doc_ends[passages]
+        return {
+            (passage, item)
+            for passage, excerpt in zip(passages[is_inside].tolist(), excerpts[places[is_inside]], strict=True)
+            for item in self._excerpt_items[self._excerpt_bounds[excerpt] : self._excerpt_bounds[excerpt + 1]].tolist()
+        }
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The score of the item's best segment, however low."""
+        own = slice(*self._posting_bounds[item : item + 2])
+        terms, segments, weights = (column[own] for column in self._postings)
+        return float(np.bincount(segments, weights * np.isin(terms, passage)).max())
+
+    def _verify(self, item: int, text: np.ndarray, score: float, has_excerpt: bool) -> tuple[bool, float, float, float]:
+        terms = self._terms[self._bounds[item] : self._bounds[item + 1]]
+        parts = np.split(terms, [self._question_terms[item]])
         question, answer = (_overlap(part, text, self._search.min_run) for part in parts)
         is_leak = question >= self._search.min_question_overlap and answer >= self._search.min_answer_overlap
+        if self._is_continuation[item] and not is_leak:
+            is_leak = has_excerpt or _overlap(terms, text, self._search.min_run) >= self._search.min_item_overlap
         return is_leak, round(score, 9), question, answer
 
 
