@@ -11,8 +11,9 @@ from pytest import approx
 
 from tests.support import leg, rows_of, run_sql, write_tables
 from tripledger.operators import graph, skew
-from tripledger.operators.graph import page_rank, shortest_paths
+from tripledger.operators.graph import connected_components, page_rank, shortest_paths
 from tripledger.plans import places, places_sql
+from tripledger.sources.scratch import estimated_bytes
 
 
 def positions(data_dir: str) -> np.ndarray:
@@ -65,6 +66,13 @@ def test_a_long_diagonal_chain_is_one_site_until_a_quiet_cell_breaks_it(spark, t
     assert set(rows_of(sites, "site_x", "site_y", "site_cells")) == {(-300, 300, 500), (201, -201, 99)}
 
 
+def test_the_size_estimate_of_components_does_not_compound_over_the_passes(spark):
+    chain = spark.range(15).selectExpr("stack(2, id, id + 1, id + 1, id) AS (source, target)")
+    components = connected_components(chain)
+    assert rows_of(components) in [[(node, name) for node in range(16)] for name in range(16)]
+    assert estimated_bytes(components).bit_length() <= 64
+
+
 def test_zone_rank_equals_the_solution_of_its_equations(spark, any_dir):
     moves = zone_links(any_dir, "num_segments")
     moves_in, moves_out = Counter(), Counter()

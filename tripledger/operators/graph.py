@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.skew import broadcast_if_few
-from tripledger.sources.scratch import checkpoint
+from tripledger.sources.scratch import checkpoint, stage, work_folder
 
 _STEPS_PER_CHECKPOINT = 4
 _LINKS_PER_PARTITION = 100_000
@@ -34,21 +34,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     source, target = F.col("source"), F.col("target")
     renamings = []
-    links = checkpoint(links.select(source, target))
-    while not links.isEmpty():
-        # A number would become part of the generated code, which Spark would then compile anew in every pass.
-        seed = F.lit(str(len(renamings)))
-        lower = F.when(F.xxhash64(seed, target) < F.xxhash64(seed, source), target).otherwise(source)
-        names = links.groupBy(source.alias("node")).agg(F.min_by(lower, F.xxhash64(seed, lower)).alias("name"))
-        renamings.append(checkpoint(names))
-        renamed = _rename(_rename(links, "source", renamings[-1]), "target", renamings[-1])
-        links = checkpoint(renamed.where(source != target).distinct())
-
-    # Compose from the smallest graph back to the largest, so that every join has only a few rows per key.
-    final_names = renamings.pop() if renamings else links.toDF("node", "name")
-    for names in reversed(renamings):
-        final_names = _rename(names, "name", final_names)
-    return final_names.withColumnRenamed("name", "component")
+    # A checkpoint inherits the size estimate of its plan, in which joins multiply sizes. That number would get three
+    # times as many digits in every pass, until it fills the heap. A staged table has the size of its files instead.
+    with work_folder(links.sparkSession) as work:
+        links = stage(links.select(source, target), work)
+        while not links.isEmpty():
+            # A number would become part of the generated code, which Spark would then compile anew in every pass.
+            seed = F.lit(str(len(renamings)))
+            lower = F.when(F.xxhash64(seed, target) < F.xxhash64(seed, source), target).otherwise(source)
+            names = links.groupBy(source.alias("node")).agg(F.min_by(lower, F.xxhash64(seed, lower)).alias("name"))
+            renamings.append(stage(names, work))
+            renamed = _rename(_rename(links, "source", renamings[-1]), "target", renamings[-1])
+            links = stage(renamed.where(source != target).distinct(), work)
+
+        # Compose from the smallest graph back to the largest, so that every join has only a few rows per key.
+        final_names = renamings.pop() if renamings else links.toDF("node", "name")
+        for step, names in enumerate(reversed(renamings), 1):
+            final_names = _rename(names, "name", final_names)
+            if step % _STEPS_PER_CHECKPOINT == 0:
+                final_names = stage(final_names, work)
+        return checkpoint(final_names.withColumnRenamed("name", "component"))
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
